@@ -51,7 +51,7 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(plain)
 
 
-def field_at(fields: Column, index: Column) -> Column:
+def field_at(fields: Column | str, index: Column | str) -> Column:
     """The field at a 0-based index; null if it is empty or there is no such field."""
     field = F.get(fields, index)
     return F.when(field != "", field)

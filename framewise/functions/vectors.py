@@ -27,7 +27,7 @@ SQL_FUNCTIONS = {
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even where the body uses it per element."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda unchanged, _: unchanged, body)
 
 
 def one_to(n: Column | str) -> Column:
@@ -61,21 +61,27 @@ def array_std(values: Column | str) -> Column:
     return F.sqrt(F.try_divide(squares, F.size(values) - 1))
 
 
-def array_skewness(values: Column | str) -> Column:
-    """The bias-corrected sample skewness; null for under three values and for constant ones.
+def sample_skewness(n: Column, population_skewness: Column, span: Column) -> Column:
+    """The bias-corrected skewness of ``n`` values; null for under three and for constant ones.
 
-    It gives 1.457863 for 1, 2, 6, where Spark's own ``skewness``, the population statistic, gives
-    0.595170. Constancy is judged by the span, as the computed variance of equal values may not be 0.
+    Spark's own ``skewness`` is the population statistic, which is far smaller for the few
+    iterations of a benchmark. Constancy is judged by the values' span, because the computed
+    variance of equal values need not be 0.
     """
+    corrected = population_skewness * F.sqrt(n * (n - 1.0)) / (n - 2.0)
+    return F.when((n >= 3) & (span >= TOLERANCE), corrected)
+
+
+def array_skewness(values: Column | str) -> Column:
+    """The `sample_skewness` of an array: 1.457863 for 1, 2, 6, and exactly 0 for symmetric ones."""
 
-    def skewness(offsets: Column) -> Column:
-        n = F.size(offsets)
+    def population_skewness(offsets: Column) -> Column:
         squares = array_sum(offsets, lambda d: d * d)
         cubes = array_sum(offsets, lambda d: d * d * d)
-        return n * F.sqrt(n - 1) / (n - 2) * cubes / F.pow(squares, 1.5)
+        return F.sqrt(F.size(offsets)) * cubes * F.pow(squares, -1.5)
 
-    defined = (F.size(values) >= 3) & (array_span(values) >= TOLERANCE)
-    return F.when(defined, let(let(deviations(values), skewness), snap_to_zero))
+    skewness = let(deviations(values), population_skewness)
+    return let(sample_skewness(F.size(values), skewness, array_span(values)), snap_to_zero)
 
 
 def sorted_quantile(ascending: Column, p: float) -> Column:

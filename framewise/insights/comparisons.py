@@ -4,20 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewise.functions.metrics import comparable, leader, snap_to_zero, totals, utc_date
-from framewise.functions.vectors import array_mean, array_std
-from framewise.operators.iterations import (
-    cpu_vectors,
-    function_means,
-    iteration_counts,
-    series_costs,
-)
+from framewise.functions.vectors import array_std
+from framewise.operators.iterations import cpu_vectors, iteration_counts, series_costs
 from framewise.operators.ordered import exact_median, with_preceding
-from framewise.operators.relational import (
-    fan_out,
-    join_on,
-    top_per_group,
-    with_group_totals,
-)
+from framewise.operators.relational import fan_out, join_on, top_per_group, with_group_totals
 from framewise.operators.runs import run_costs
 from framewise.schema import FUNCTION, MIN_CPU_TIME, SERIES, SERIES_FUNCTION, TOLERANCE
 from framewise.sources.scratch import stage
@@ -28,8 +18,8 @@ QUERY_FUNCTION = ("query_name", FUNCTION)
 
 def baseline_function_changes(samples: DataFrame) -> DataFrame:
     """Compare every test with its query's first, including functions that are new or gone."""
-    first_test = F.min("test_id").alias("baseline_test_id")
-    means = with_group_totals(stage(function_means(samples)), QUERY, first_test)
+    means = stage(cpu_vectors(samples).selectExpr(*SERIES_FUNCTION, "average AS avg_cpu_time"))
+    means = with_group_totals(means, QUERY, F.min("test_id").alias("baseline_test_id"))
     is_baseline = F.col("test_id") == F.col("baseline_test_id")
     later = means.where(~is_baseline)
     baseline = means.where(is_baseline).selectExpr(
@@ -61,7 +51,7 @@ def significant_regressions(
     estimates = stage(
         cpu_vectors(samples, min_iterations=3).select(
             *SERIES_FUNCTION,
-            array_mean("cpu_times").alias("mean"),
+            F.col("average").alias("mean"),
             (array_std("cpu_times") ** 2 / F.col("n_iterations")).alias("noise"),
         )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from framewise.functions.metrics import comparable, is_measured, leader, totals
 from framewise.functions.names import owner
-from framewise.operators.iterations import function_means
+from framewise.operators.iterations import cpu_vectors
 from framewise.operators.ordered import exact_median, with_preceding
 from framewise.operators.relational import join_on, top_per_group, with_group_totals
 from framewise.schema import FUNCTION, SERIES, SERIES_FUNCTION, TOLERANCE
@@ -18,7 +18,7 @@ def _cpu_time_by(samples: DataFrame, *keys: str) -> DataFrame:
 
 def top_hotspots(samples: DataFrame, k: int = 10) -> DataFrame:
     """Each series' ``k`` costliest functions, with their own and their running share of it."""
-    means = function_means(samples)
+    means = cpu_vectors(samples).selectExpr(*SERIES_FUNCTION, "average AS avg_cpu_time")
     mean = F.col("avg_cpu_time")
     order = [comparable(mean).desc(), FUNCTION]
     top = top_per_group(means.where(comparable(mean) > 0), SERIES, order, k, "hotspot_rank")

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewise.functions.metrics import comparable, totals
-from framewise.functions.vectors import array_span, array_sum, deviations, dot, let
+from framewise.functions.vectors import array_span, deviations, dot, let
 from framewise.operators.components import connected_components
 from framewise.operators.iterations import cpu_vectors
 from framewise.operators.matrices import blocks, dense_rows
-from framewise.operators.relational import join_on, top_per_group, with_computed, with_group_totals
+from framewise.operators.relational import join_on, top_per_group, with_group_totals
 from framewise.schema import FUNCTION, SERIES, TOLERANCE
 from framewise.sources.scratch import stage
 
@@ -144,15 +144,14 @@ def _active_functions(samples: DataFrame, min_share: float) -> DataFrame:
     Fewer than ``1 / min_share`` functions can qualify, which bounds the list.
     """
     vectors = cpu_vectors(samples, min_iterations=6).where(F.isnotnull(FUNCTION))
-    costs = with_computed(vectors, cost=array_sum("cpu_times"))
     shape = let(
         deviations("cpu_times"),
         lambda d: let(F.sqrt(dot(d, d)), lambda length: F.transform(d, lambda x: x / length)),
     )
     entry = F.struct(F.col(FUNCTION).alias("name"), shape.alias("shape"))
     return (
-        with_group_totals(costs, SERIES, F.sum("cost").alias("whole"))
-        .where(comparable(F.try_divide("cost", "whole")) > min_share)
+        with_group_totals(vectors, SERIES, F.sum("cpu_time").alias("whole"))
+        .where(comparable(F.try_divide("cpu_time", "whole")) > min_share)
         .where(array_span("cpu_times") > TOLERANCE)
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(entry)).alias("active"))

@@ -21,9 +21,8 @@ def series_stability(samples: DataFrame, precision: float = 0.05) -> DataFrame:
     variation = F.col("variation")
     described = with_computed(
         series_vectors(samples),
-        avg_total=array_mean("totals"),
         skew=array_skewness("totals"),
-        variation=let(F.try_divide(array_std("totals"), array_mean("totals")), snap_to_zero),
+        variation=let(F.try_divide(array_std("totals"), "avg_total"), snap_to_zero),
     )
     needed = F.greatest(F.ceil(comparable((Z_95 * variation / precision) ** 2)), F.lit(2))
     needed = F.when(variation.isNotNull(), needed).alias("iterations_needed")
@@ -70,5 +69,5 @@ def steady_state_start(samples: DataFrame, band: float = 1.25) -> DataFrame:
         n,
         start.alias("steady_from"),
         array_mean(F.slice("totals", start, length)).alias("steady_cpu_time"),
-        array_mean("totals").alias("overall_cpu_time"),
+        F.col("avg_total").alias("overall_cpu_time"),
     )

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from framewise.functions.metrics import or_zero
 from framewise.functions.names import fold_generated
-from framewise.functions.vectors import array_sum, register_sql_functions
+from framewise.functions.vectors import array_skewness, register_sql_functions
 from framewise.operators.filters import above_min_cpu
 from framewise.operators.iterations import (
     cpu_vectors,
     iteration_counts,
-    iteration_vectors,
-    with_average_and_skew,
+    sum_by_function,
+    summarize_iterations,
 )
 from framewise.operators.relational import join_on
 from framewise.schema import FUNCTION, MIN_CPU_TIME, SERIES, SERIES_FUNCTION
@@ -25,14 +25,16 @@ def min_cpu_summary(samples: DataFrame, threshold: float = MIN_CPU_TIME) -> Data
     N is taken before the cut, so an iteration that it empties still counts.
     """
     kept = above_min_cpu(threshold)
-    sides = {
-        "cpu_times": F.when(kept, F.col("cpu_time")),
-        "dropped": F.when(~kept, or_zero("cpu_time")),
-    }
-    vectors = iteration_vectors(samples.withColumns(sides), iteration_counts(samples), list(sides))
-    summary = with_average_and_skew(vectors).where(F.col("average") > 0)
-    dropped = array_sum("dropped").alias("dropped_cpu_time")
-    return summary.select(*SERIES_FUNCTION, "cpu_times", "average", "skew", dropped)
+    sides = {"kept": F.when(kept, F.col("cpu_time")), "dropped": F.when(~kept, or_zero("cpu_time"))}
+    totals = sum_by_function(samples.withColumns(sides), list(sides))
+    summary = summarize_iterations(totals, iteration_counts(samples), list(sides), with_vectors=True)
+    return summary.where("avg_kept > 0").selectExpr(
+        *SERIES_FUNCTION,
+        "kept AS cpu_times",
+        "avg_kept AS average",
+        "skew_kept AS skew",
+        "avg_dropped * n_iterations AS dropped_cpu_time",
+    )
 
 
 def folded_name_summary(samples: DataFrame) -> DataFrame:
@@ -48,8 +50,9 @@ def folded_name_summary(samples: DataFrame) -> DataFrame:
 
     names = folded(samples.select(*SERIES_FUNCTION).distinct())
     n_names = names.groupBy(*keys).agg(F.count("*").alias("n_names"))
-    summary = with_average_and_skew(cpu_vectors(folded(samples), keys))
-    return join_on(summary, n_names, keys).select(*keys, "n_names", "average", "skew")
+    return join_on(cpu_vectors(folded(samples), keys), n_names, keys).select(
+        *keys, "n_names", "average", array_skewness("cpu_times").alias("skew")
+    )
 
 
 def sql_module_statistics(samples: DataFrame) -> DataFrame:

@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from framewise.functions.metrics import comparable, leader, snap_to_zero
 from framewise.functions.vectors import (
-    array_mean,
+    array_skewness,
     array_span,
     array_std,
-    array_sum,
-    deviations,
     dot,
     one_to,
     sorted_quantile,
 )
-from framewise.operators.iterations import cpu_vectors, with_average_and_skew
+from framewise.operators.iterations import cpu_vectors
 from framewise.operators.relational import join_on, top_per_group, with_computed
 from framewise.schema import FUNCTION, MIN_CPU_TIME, SERIES, SERIES_FUNCTION, TOLERANCE
 
@@ -22,13 +20,13 @@ from framewise.schema import FUNCTION, MIN_CPU_TIME, SERIES, SERIES_FUNCTION, TO
 def most_skewed_functions(samples: DataFrame, k: int = 20) -> DataFrame:
     """Each query's ``k`` most right-skewed functions above the noise, with the peak iteration."""
     skew, average = comparable("skew"), comparable("average")
-    candidates = with_average_and_skew(cpu_vectors(samples, min_iterations=3)).where(
-        (skew > 0) & (average > MIN_CPU_TIME)
-    )
-    order = [skew.desc(), average.desc(), "test_id", FUNCTION]
+    costly = cpu_vectors(samples, min_iterations=3).where(average > MIN_CPU_TIME)
     peak = F.array_position("cpu_times", F.array_max("cpu_times")).cast("int")
-    return top_per_group(candidates, ["query_name"], order, k, "skew_rank").select(
-        "query_name", "skew_rank", "test_id", FUNCTION, "average", "skew", peak.alias("peak_iteration")
+    skewed = with_computed(costly, skew=array_skewness("cpu_times")).where(skew > 0)
+    order = [skew.desc(), average.desc(), "test_id", FUNCTION]
+    top = top_per_group(skewed, ["query_name"], order, k, "skew_rank")
+    return top.withColumn("peak_iteration", peak).select(
+        "query_name", "skew_rank", "test_id", FUNCTION, "average", "skew", "peak_iteration"
     )
 
 
@@ -56,7 +54,7 @@ def slowest_iteration_causes(samples: DataFrame, k: int = 5) -> DataFrame:
         .agg((leader("place", "cpu_time")["place"] + 1).alias("iteration"))
     )
     there = F.element_at("cpu_times", F.col("iteration"))
-    usual = (array_sum("cpu_times") - there) / (F.col("n_iterations") - 1)
+    usual = (F.col("cpu_time") - there) / (F.col("n_iterations") - 1)
     compared = with_computed(
         join_on(vectors, slowest, SERIES), cpu_time=there, usual_cpu_time=usual
     ).withColumn("excess", F.col("cpu_time") - F.col("usual_cpu_time"))
@@ -72,18 +70,19 @@ def warmup_functions(samples: DataFrame, factor: float = 2.0) -> DataFrame:
 
     That is the mark of compilation and of cold caches.
     """
-    first, later = F.col("first_cpu_time"), F.col("later_cpu_time")
-    split = with_computed(
-        cpu_vectors(samples, min_iterations=3),
-        first_cpu_time=F.get("cpu_times", 0),
-        later_cpu_time=array_mean(F.slice("cpu_times", 2, "n_iterations")),
-    )
-    return split.where(first - F.greatest(F.lit(MIN_CPU_TIME), factor * later) > TOLERANCE).select(
-        *SERIES_FUNCTION,
-        first,
-        later,
-        (first - later).alias("warmup_cost"),
-        F.try_divide(first, later).alias("warmup_ratio"),
+    first = F.get("cpu_times", 0)
+    later = (F.col("cpu_time") - first) / (F.col("n_iterations") - 1)
+    warms_up = first - F.greatest(F.lit(MIN_CPU_TIME), factor * later) > TOLERANCE
+    return (
+        cpu_vectors(samples, min_iterations=3)
+        .where(warms_up)
+        .select(
+            *SERIES_FUNCTION,
+            first.alias("first_cpu_time"),
+            later.alias("later_cpu_time"),
+            (first - later).alias("warmup_cost"),
+            F.try_divide(first, later).alias("warmup_ratio"),
+        )
     )
 
 
@@ -91,14 +90,10 @@ def drifting_functions(samples: DataFrame, min_r_squared: float = 0.8) -> DataFr
     """Functions whose CPU time follows a straight line over five or more iterations."""
     n = F.col("n_iterations").cast("double")
     spread_of_iterations = n * (n * n - 1) / 12
-    centred = with_computed(
-        cpu_vectors(samples, min_iterations=5),
-        average=array_mean("cpu_times"),
-        span=array_span("cpu_times"),
-        offsets=deviations("cpu_times"),
-    ).where(F.col("span") > TOLERANCE)
+    varying = cpu_vectors(samples, min_iterations=5).where(array_span("cpu_times") > TOLERANCE)
+    offsets = F.transform("cpu_times", lambda cpu_time: cpu_time - F.col("average"))
     fitted = with_computed(
-        centred,
+        with_computed(varying, offsets=offsets),
         slope=dot("offsets", one_to("n_iterations")) / spread_of_iterations,
         squares=dot("offsets", "offsets"),
     ).withColumn("r_squared", F.col("slope") ** 2 * spread_of_iterations / F.col("squares"))

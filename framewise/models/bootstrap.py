@@ -5,7 +5,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewise.functions.vectors import array_mean
 from framewise.operators.iterations import series_vectors
 from framewise.schema import SERIES
 
@@ -51,5 +50,4 @@ def bootstrap_mean_intervals(samples: DataFrame, confidence: float = 0.95) -> Da
         return _intervals(vectors, confidence)
 
     series = series_vectors(samples, min_iterations=3).withColumn("interval", interval("totals"))
-    mean = array_mean("totals").alias("avg_total")
-    return series.select(*SERIES, "n_iterations", mean, "interval.*")
+    return series.select(*SERIES, "n_iterations", "avg_total", "interval.*")

@@ -1,6 +1,7 @@
 """What tests, configuration tags and utilisation tiers contribute to the measured time."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,13 +77,12 @@ def learn_tier_divisors(raw_samples: DataFrame, marks: DataFrame) -> DataFrame:
     n_frames, *rows = frames.agg(F.count("*"), *equations).collect()[0]
     sums = np.nan_to_num(np.array(rows, float))
     weights = _unique_solution(sums[:, :-1], sums[:, -1])
-    fitted = [
-        (REPORT_HEADERS[tier].rpartition(":")[2], divisor, weight)
-        for (tier, divisor), weight in zip(TIER_DIVISORS.items(), weights, strict=True)
-    ]
-    weight = F.col("weight")
-    return marks.sparkSession.createDataFrame(
-        fitted, "tier string, default_divisor double, weight double"
-    ).withColumns(
-        {"learned_divisor": F.when(weight > 0, 1 / weight), "n_frames": F.lit(n_frames).cast("long")}
-    )
+    divisors = [1 / weight if weight and weight > 0 else None for weight in weights]
+    fitted = {
+        "tier": [REPORT_HEADERS[tier].rpartition(":")[2] for tier in TIER_DIVISORS],
+        "default_divisor": list(TIER_DIVISORS.values()),
+        "weight": pa.array(weights, pa.float64()),
+        "learned_divisor": pa.array(divisors, pa.float64()),
+        "n_frames": [n_frames] * len(weights),
+    }
+    return marks.sparkSession.createDataFrame(pa.table(fitted))

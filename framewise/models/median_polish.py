@@ -76,6 +76,6 @@ def iteration_slowdown_factors(
     series = with_computed(
         polished.where(F.col("n_functions") >= MIN_FUNCTIONS), usual=array_median("effects")
     )
-    return series.select("*", F.posexplode("effects").alias("place", "effect")).selectExpr(
+    return series.select("*", F.posexplode_outer("effects").alias("place", "effect")).selectExpr(
         *SERIES, "place + 1 AS iteration", "n_functions", "exp(effect - usual) AS slowdown"
     )

@@ -3,6 +3,9 @@
 Data stays long. Query, test and iteration are columns, so one plan with a fixed number of shuffles
 serves every series, whatever its number of iterations. A function without a value in an iteration
 counts as 0 there, so statistics always rest on all N iterations of the series.
+
+Spark interprets array lambdas instead of compiling them. The work per value is therefore done by
+aggregates, and lambdas are left with the exceptions.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,21 +13,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewise.functions.metrics import or_zero, total, wall_time
-from framewise.functions.vectors import array_mean, array_skewness, one_to
+from framewise.functions.metrics import or_zero, snap_to_zero, total, wall_time
+from framewise.functions.vectors import array_sum, sample_skewness
 from framewise.operators.filters import require_columns
 from framewise.operators.relational import join_on, with_computed
-from framewise.schema import FUNCTION, METRICS, REPORT, SERIES, SERIES_FUNCTION, TIER_DIVISORS
+from framewise.schema import METRICS, SERIES, SERIES_FUNCTION, TIER_DIVISORS
 
-# The most sums that one aggregation keeps per key. With more, the generated code grows too large
-# for the JIT compiler.
-MAX_SUMS = 48
+# The most iterations that are summed side by side in one aggregation buffer. With more, the
+# generated code would grow too large for the JIT compiler.
+MAX_PIVOT_WIDTH = 32
 
 
-def sum_by_function(samples: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+def sum_by_function(
+    samples: DataFrame, metrics: Sequence[str] = METRICS, keys: Sequence[str] = SERIES_FUNCTION
+) -> DataFrame:
     """Sum each metric per function and iteration. Only nulls give null, and any NaN gives NaN."""
-    sums = (F.sum(metric).alias(metric) for metric in metrics)
-    return samples.groupBy(*REPORT, FUNCTION).agg(*sums)
+    return samples.groupBy(*keys, "iteration").agg(*(F.sum(name).alias(name) for name in metrics))
 
 
 def iteration_counts(rows: DataFrame) -> DataFrame:
@@ -33,113 +37,100 @@ def iteration_counts(rows: DataFrame) -> DataFrame:
 
 
 def add_wall_time(totals: DataFrame, divisors: Mapping[str, float] = TIER_DIVISORS) -> DataFrame:
-    """Add the wall time estimate, which is null where one of its tiers is."""
+    """Add the wall time estimate. It is null where one of its tiers is, and so later counts as 0."""
     require_columns(totals.columns, list(divisors), "Wall time")
     return totals.withColumn("wall_time", wall_time(divisors))
 
 
-def _sum_blocks(
-    samples: DataFrame,
-    keys: Sequence[str],
-    metrics: Sequence[str],
-    divisors: Mapping[str, float],
-    width: int,
+def _across_iterations(
+    totals: DataFrame, counts: DataFrame, keys: Sequence[str], *aggregates: Column
 ) -> DataFrame:
-    """Per key and block of ``width`` iterations, each metric's sums as an array."""
+    """Aggregate each key's totals, of which it has at most N, and add its series' n_iterations.
 
-    def cell(metric: str, slot: int) -> str:
-        if metric in samples.columns:
-            return f"sum({metric}) FILTER (WHERE slot = {slot})"
-        return " + ".join(f"{cell(tier, slot)} / {cores}D" for tier, cores in divisors.items())
+    The totals are scattered by iteration, so partial aggregation would merge next to nothing and
+    shuffle wide buffers. Moving the plain totals first is cheaper.
+    """
+    return join_on(totals.repartition(*keys).groupBy(*keys).agg(*aggregates), counts, SERIES)
 
-    def block(metric: str) -> Column:
-        cells = ", ".join(cell(metric, slot) for slot in range(width))
-        return F.expr(f"array({cells})").alias(metric)
 
-    offset = F.col("iteration") - 1
-    slotted = samples.withColumns({"block": (offset / width).cast("int"), "slot": offset % width})
-    return slotted.groupBy(*keys, "block").agg(*map(block, metrics))
+def _cells(metrics: Sequence[str]) -> Column:
+    """Aggregate: the iterations that have a total, in order, each with its metrics."""
+    cell = F.struct("iteration", *(or_zero(metric).alias(metric) for metric in metrics))
+    return F.sort_array(F.collect_list(cell)).alias("cells")
 
 
-def _chain_blocks(
-    blocks: DataFrame, keys: Sequence[str], metrics: Sequence[str], width: int
-) -> DataFrame:
-    """Concatenate each key's blocks, with a block of nulls for every one that it skips."""
-    nulls = F.array_repeat(F.lit(None).cast("double"), width)
-    gap = F.struct(F.lit(0).alias("block"), *(nulls.alias(metric) for metric in metrics))
-
-    def after_gaps(block: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get("blocks", index - 1)["block"], F.lit(-1))
-        return F.concat(F.array_repeat(gap, block["block"] - previous - 1), F.array(block))
-
-    # A key's few blocks are scattered, so partial aggregation would merge nothing.
-    gathered = (
-        blocks.repartition(*keys)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("block", *metrics))).alias("blocks"))
-    )
-    chained = with_computed(gathered, chain=F.flatten(F.transform("blocks", after_gaps)))
-    return chained.select(*keys, *(F.flatten(f"chain.{name}").alias(name) for name in metrics))
+def _cells_to_vectors(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    cells, n = F.col("cells"), F.col("n_iterations")
+    gap = F.struct(F.lit(0).alias("iteration"), *(F.lit(0.0).alias(metric) for metric in metrics))
 
+    def after_gaps(cell: Column, index: Column) -> Column:
+        previous = F.coalesce(F.get(cells, index - 1)["iteration"], F.lit(0))
+        return F.concat(F.array_repeat(gap, cell["iteration"] - previous - 1), F.array(cell))
 
-def _zero_filled(sums: str) -> Column:
-    return F.transform(one_to("n_iterations"), lambda i: or_zero(F.try_element_at(sums, i)))
+    trailing = F.array_repeat(gap, n - F.element_at(cells, -1)["iteration"])
+    with_gaps = F.concat(F.flatten(F.transform(cells, after_gaps)), trailing)
+    filled = with_computed(rows, cells=F.when(F.size(cells) == n, cells).otherwise(with_gaps))
+    return filled.withColumns({metric: cells[metric] for metric in metrics}).drop("cells")
 
 
 def iteration_vectors(
-    samples: DataFrame,
+    totals: DataFrame,
     counts: DataFrame,
     metrics: Sequence[str] = METRICS,
     keys: Sequence[str] = SERIES_FUNCTION,
-    divisors: Mapping[str, float] = TIER_DIVISORS,
 ) -> DataFrame:
-    """Per key, n_iterations and each metric as the array of its sums in iterations 1..N.
-
-    An absent, null or NaN sum becomes 0. The metric wall_time is derived from the tiers' sums
-    before that, so one null tier makes it 0. Series that ``counts`` does not list are left out.
+    """Turn each metric into the array of its N totals, with 0 for an absent, null or NaN one.
 
-    Iterations are pivoted into the aggregation buffer, so each task shuffles one row per function
-    instead of one per function and iteration, and a hot function arrives pre-aggregated. Series
-    too long for one buffer are summed in blocks, which a second shuffle puts together.
+    Series that ``counts`` does not list are left out.
     """
-    summed = {metric: None for metric in metrics}
-    if "wall_time" in summed and "wall_time" not in samples.columns:
-        require_columns(samples.columns, list(divisors), "Wall time")
-        summed |= divisors
-    require_columns([*samples.columns, "wall_time"], metrics, "The analysis")
-
-    longest = counts.agg(F.max("n_iterations")).collect()[0][0] or 1
-    width = min(longest, max(MAX_SUMS // len(summed), 1))
-    vectors = _sum_blocks(samples, keys, metrics, divisors, width)
-    if longest > width:
-        vectors = _chain_blocks(vectors, keys, metrics, width)
-    filled = {metric: _zero_filled(metric) for metric in metrics}
-    return with_computed(join_on(vectors, counts, SERIES), **filled).drop("block")
-
-
-def summarize_vectors(vectors: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Add ``avg_<metric>`` and ``skew_<metric>`` to iteration vectors."""
-    statistics = F.transform(
-        F.array(*metrics),
-        lambda x: F.struct(array_mean(x).alias("avg"), array_skewness(x).alias("skew")),
-    )
-    named = (
-        f"statistics[{place}].{statistic} AS {statistic}_{metric}"
-        for place, metric in enumerate(metrics)
-        for statistic in ("avg", "skew")
-    )
-    return with_computed(vectors, statistics=statistics).selectExpr(*vectors.columns, *named)
+    return _cells_to_vectors(_across_iterations(totals, counts, keys, _cells(metrics)), metrics)
+
+
+def _moments(metric: str) -> Column:
+    """Aggregate: the sum, population moments and extremes of the totals that are there."""
+    value = or_zero(metric)
+    moments = (of(value) for of in (F.sum, F.var_pop, F.skewness, F.min, F.max))
+    return F.array(*moments).alias(f"moments_of_{metric}")
+
+
+def _statistics_with_zeros(moments: Column) -> Column:
+    """Mean and skewness of a mixture: the present totals with weight p, and zeros with weight q."""
+    whole, variance, skewness, low, high = (moments[place] for place in range(5))
+    present, n = F.col("n_present"), F.col("n_iterations")
+    mean, p, q = whole / present, present / n, (n - present) / n
+    second = p * (variance + q * mean * mean)
+    own_third = F.coalesce(skewness, F.lit(0.0)) * variance * F.sqrt(variance)
+    third = p * (own_third + q * mean * (3 * variance + (q - p) * mean * mean))
+    zero = F.when(present < n, 0.0)
+    span = F.greatest(high, zero) - F.least(low, zero)
+    return F.struct(whole / n, sample_skewness(n, third * F.pow(second, -1.5), span))
 
 
 def summarize_iterations(
-    samples: DataFrame,
+    totals: DataFrame,
     counts: DataFrame,
     metrics: Sequence[str] = METRICS,
-    keys: Sequence[str] = SERIES_FUNCTION,
+    with_vectors: bool = False,
 ) -> DataFrame:
-    """Per key, n_iterations and each metric's mean and skewness over those iterations."""
-    vectors = iteration_vectors(samples, counts, metrics, keys)
-    return summarize_vectors(vectors, metrics).drop(*metrics)
+    """Each function's ``avg_<metric>`` and ``skew_<metric>`` over all N iterations.
+
+    The zeros are accounted for by formula, so the `iteration_vectors` are built only on request.
+    """
+    vectors = list(metrics) if with_vectors else []
+    aggregates = [F.count("*").alias("n_present"), *map(_moments, metrics)]
+    if with_vectors:
+        aggregates.append(_cells(metrics))
+    rows = _across_iterations(totals, counts, SERIES_FUNCTION, *aggregates)
+
+    # A generator per metric gives each copy of the formula a method of its own in generated code.
+    statistics = F.inline(F.array(_statistics_with_zeros(F.col("moments"))))
+    columns = [*SERIES_FUNCTION, "n_iterations", *vectors]
+    for metric in metrics:
+        average, skew = f"avg_{metric}", f"skew_{metric}"
+        rows = rows.withColumnRenamed(f"moments_of_{metric}", "moments")
+        rows = rows.select("*", statistics.alias(average, skew)).drop("moments")
+        columns += [average, snap_to_zero(F.col(skew)).alias(skew)]
+    return (_cells_to_vectors(rows, metrics) if with_vectors else rows).select(*columns)
 
 
 def profile_report(samples: DataFrame, counts: DataFrame | None = None) -> DataFrame:
@@ -148,33 +139,49 @@ def profile_report(samples: DataFrame, counts: DataFrame | None = None) -> DataF
     Pass ``counts`` if N is known from a catalog: the rows cannot show trailing empty iterations.
     """
     counts = iteration_counts(samples) if counts is None else counts
-    return summarize_iterations(samples, counts, [*METRICS, "wall_time"])
+    totals = add_wall_time(sum_by_function(samples))
+    return summarize_iterations(totals, counts, [*METRICS, "wall_time"])
+
+
+def _pivot_cpu_time(samples: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    cells = [f"iteration_{i}" for i in range(1, width + 1)]
+    sums = (
+        F.expr(f"coalesce(nanvl(sum(cpu_time) FILTER (WHERE iteration = {i}), 0D), 0D) AS {cell}")
+        for i, cell in enumerate(cells, 1)
+    )
+    vector, whole = f"array({', '.join(cells)}) AS cpu_times", f"{' + '.join(cells)} AS cpu_time"
+    return samples.groupBy(*keys).agg(*sums).selectExpr(*keys, vector, whole)
 
 
 def cpu_vectors(
     samples: DataFrame, keys: Sequence[str] = SERIES_FUNCTION, min_iterations: int = 1
 ) -> DataFrame:
-    """Per key, n_iterations and the CPU time in each of them, as the array cpu_times."""
-    counts = iteration_counts(samples).where(F.col("n_iterations") >= min_iterations)
-    vectors = iteration_vectors(samples, counts, ["cpu_time"], keys)
-    return vectors.withColumnRenamed("cpu_time", "cpu_times")
-
+    """Per key: n_iterations, the zero-filled vector cpu_times, its sum cpu_time and its average.
 
-def function_means(samples: DataFrame) -> DataFrame:
-    """Each function's avg_cpu_time over the iterations of its series."""
-    means = with_computed(cpu_vectors(samples), avg_cpu_time=array_mean("cpu_times"))
-    return means.select(*SERIES_FUNCTION, "avg_cpu_time")
-
-
-def with_average_and_skew(vectors: DataFrame) -> DataFrame:
-    """Add the mean and the skewness of cpu_times."""
-    return with_computed(vectors, average=array_mean("cpu_times"), skew=array_skewness("cpu_times"))
+    Where the series are short enough, iterations are pivoted into the aggregation buffer. That
+    takes a single shuffle, of a row per function instead of one per function and iteration.
+    """
+    counts = iteration_counts(samples).where(F.col("n_iterations") >= min_iterations)
+    longest = samples.agg(F.max("iteration")).collect()[0][0] or 1
+    if longest <= MAX_PIVOT_WIDTH:
+        vectors = join_on(_pivot_cpu_time(samples, keys, longest), counts, SERIES)
+        vectors = vectors.withColumn("cpu_times", F.slice("cpu_times", 1, "n_iterations"))
+    else:
+        totals = sum_by_function(samples, ["cpu_time"], keys)
+        vectors = iteration_vectors(totals, counts, ["cpu_time"], keys).withColumns(
+            {"cpu_times": F.col("cpu_time"), "cpu_time": array_sum("cpu_time")}
+        )
+    return vectors.selectExpr(
+        *keys, "n_iterations", "cpu_times", "cpu_time", "cpu_time / n_iterations AS average"
+    )
 
 
 def series_vectors(samples: DataFrame, min_iterations: int = 1) -> DataFrame:
-    """Each series' CPU time per iteration, as the array totals. Null and NaN lines add nothing."""
+    """Each series' CPU time per iteration as totals, and avg_total. Null and NaN lines add 0."""
     measured = samples.withColumn("cpu_time", or_zero("cpu_time"))
-    return cpu_vectors(measured, SERIES, min_iterations).withColumnRenamed("cpu_times", "totals")
+    return cpu_vectors(measured, SERIES, min_iterations).selectExpr(
+        *SERIES, "n_iterations", "cpu_times AS totals", "average AS avg_total"
+    )
 
 
 def series_costs(samples: DataFrame) -> DataFrame:

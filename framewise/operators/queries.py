@@ -20,11 +20,15 @@ def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "profiler_runs")
 
 
-def _side_by_side(spark: SparkSession, data_dir: str, *metrics: str) -> DataFrame:
+def _totals_and_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     samples = _archive(spark, data_dir)
-    counts = iterations.iteration_counts(samples)
-    lined_up = iterations.iteration_vectors(samples, counts, metrics)
-    return wide.side_by_side(iterations.summarize_vectors(lined_up, metrics), counts, metrics)
+    return iterations.sum_by_function(samples), iterations.iteration_counts(samples)
+
+
+def _side_by_side(spark: SparkSession, data_dir: str, *metrics: str) -> DataFrame:
+    totals, counts = _totals_and_counts(spark, data_dir)
+    result = iterations.summarize_iterations(totals, counts, metrics, with_vectors=True)
+    return wide.side_by_side(result, counts, metrics)
 
 
 def parse_run_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +95,12 @@ def iteration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iteration_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each function's six metrics as arrays over the iterations."""
-    samples = _archive(spark, data_dir)
-    return iterations.iteration_vectors(samples, iterations.iteration_counts(samples))
+    return iterations.iteration_vectors(*_totals_and_counts(spark, data_dir))
 
 
 def summarize_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each function's mean and skewness of the six metrics."""
-    samples = _archive(spark, data_dir)
-    return iterations.summarize_iterations(samples, iterations.iteration_counts(samples))
+    return iterations.summarize_iterations(*_totals_and_counts(spark, data_dir))
 
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +135,7 @@ def register_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each function's CPU time with the iterations side by side, null where it is absent."""
-    totals, counts = sum_by_function(spark, data_dir), iteration_counts(spark, data_dir)
-    return wide.align_iterations(totals, counts, ["cpu_time"])
+    return wide.align_iterations(*_totals_and_counts(spark, data_dir), ["cpu_time"])
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:

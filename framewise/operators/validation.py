@@ -4,18 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewise.functions import delimited
+from framewise.functions.metrics import totals
 from framewise.functions.paths import expected_report_path
 from framewise.functions.vectors import let, one_to
 from framewise.operators.iterations import iteration_counts
 from framewise.operators.relational import join_on, with_computed
 from framewise.schema import REPORT
-from framewise.sources.reports import (
-    find_reports,
-    is_sound,
-    parse_report_paths,
-    parse_reports,
-    split_header,
-)
+from framewise.sources.reports import find_reports, parse_report_paths, parse_reports, split_header
 from framewise.sources.scratch import stage
 
 
@@ -36,28 +31,45 @@ def validate_reports(listing: DataFrame) -> DataFrame:
     return present.where(F.isnotnull("problem")).unionByName(missing)
 
 
-def find_problems(listing: DataFrame, reports: DataFrame) -> DataFrame:
+def find_problems(listing: DataFrame, parsed: DataFrame) -> DataFrame:
     """All that keeps a series from being analysed: `validate_reports`, and damaged reports."""
-    problem = F.when(F.col("status") == "empty", "empty_report").otherwise(F.col("status"))
-    damaged = reports.where(~is_sound()).select("file_path", *REPORT, problem.alias("problem"))
-    return validate_reports(listing).unionByName(damaged).distinct()
+    problem = F.when(F.col("problem") == "empty", "empty_report")
+    problem = problem.otherwise(F.coalesce("header_problem", F.lit("bad_lines")))
+    damaged = parsed.where(F.isnotnull("problem")).withColumn("problem", problem)
+    return validate_reports(listing).union(damaged.select("file_path", *REPORT, "problem")).distinct()
 
 
-def quarantine_rows(reports: DataFrame) -> DataFrame:
-    """A row with path and reason for each bad line, and for each report that is unreadable."""
-    damaged = reports.where(~is_sound()).select("file_path", "status", F.inline_outer("bad_lines"))
-    reason = F.coalesce("problem", "status").alias("reason")
-    return damaged.select("file_path", reason, "line_no", "text")
+def quarantine_rows(parsed: DataFrame) -> DataFrame:
+    """The path, reason and text of each bad line, and of the header of each unreadable report."""
+    stands_for_itself = F.isnull("header_problem") | (F.col("line_no") == 0)
+    bad = parsed.where(F.isnotnull("problem") & stands_for_itself)
+    return bad.select("file_path", F.col("problem").alias("reason"), "line_no", "text")
 
 
-def validate_report_contents(files: DataFrame) -> DataFrame:
-    """Each report's status, with its numbers of lines and bad lines and its missing columns."""
-    n_bad_lines = F.array_size("bad_lines").cast("bigint").alias("n_bad_lines")
-    return parse_reports(files).select(
-        "file_path", *REPORT, "status", "n_lines", n_bad_lines, "missing_columns"
+def report_statuses(parsed: DataFrame) -> DataFrame:
+    """Each parsed report's status, numbers of lines and bad lines, missing columns and CPU time.
+
+    The status is the first that applies of 'empty', 'bad_header', 'bad_lines' and 'ok'. Lines
+    cannot be judged without a usable header, so n_bad_lines is then null.
+    """
+    n_bad_lines = F.when(F.isnull("header_problem"), F.count("problem"))
+    status = F.coalesce("header_problem", F.when(n_bad_lines > 0, "bad_lines"), F.lit("ok"))
+    counted = parsed.groupBy("file_path", *REPORT, "header_problem", "missing_columns").agg(
+        status.alias("status"),
+        F.count_if(F.col("line_no") > 0).alias("n_lines"),
+        n_bad_lines.alias("n_bad_lines"),
+        *totals(["cpu_time"]),
+    )
+    return counted.select(
+        "file_path", *REPORT, "status", "n_lines", "n_bad_lines", "missing_columns", "cpu_time"
     )
 
 
+def validate_report_contents(files: DataFrame) -> DataFrame:
+    """Check every report's header and lines, to catch failed, cut-off or garbled exports."""
+    return report_statuses(parse_reports(files)).drop("cpu_time")
+
+
 def _describe_column(name: Column, index: Column) -> Column:
     def describe(filled: Column) -> Column:
         def all_match(pattern: str) -> Column:
@@ -86,7 +98,7 @@ def report_schema_catalog(files: DataFrame) -> DataFrame:
 
     Types are inferred from the non-empty fields of the lines that have the header's field count.
     """
-    rows = F.transform("body", delimited.split_fields)
+    rows = F.transform(F.slice("lines", 2, F.size("lines")), delimited.split_fields)
     reports = with_computed(
         split_header(find_reports(files)),
         rows=F.filter(rows, lambda row: F.size(row) == F.size("header")),

@@ -15,13 +15,18 @@ from framewise.operators.filters import (
     require_columns,
     select_metrics,
 )
-from framewise.operators.iterations import iteration_counts, iteration_vectors, summarize_vectors
+from framewise.operators.iterations import (
+    add_wall_time,
+    iteration_counts,
+    sum_by_function,
+    summarize_iterations,
+)
 from framewise.operators.relational import join_on, top_per_group
 from framewise.operators.validation import find_problems
 from framewise.plans.audit import write_audit
 from framewise.schema import FUNCTION, METRICS, SERIES, TIER_DIVISORS, TIERS
 from framewise.sources.file_tree import list_files
-from framewise.sources.reports import entry_rows, parse_report_paths, read_reports
+from framewise.sources.reports import good_lines, parse_report_paths, read_reports
 from framewise.sources.results import describe_results, result_header, write_results
 from framewise.sources.scratch import stage
 
@@ -113,24 +118,33 @@ def analyze_samples(
     counts = filter_queries(iteration_counts(samples) if counts is None else counts, options.include)
     if options.min_cpu is not None:
         samples = filter_min_cpu(samples, options.min_cpu)
-    metrics = options.result_metrics
     lines = select_metrics(samples.where(F.col("iteration") >= 1), options.metrics)
-    vectors = iteration_vectors(lines, counts, metrics, divisors=options.divisors)
-    return Analysis(metrics, counts, summarize_vectors(vectors, metrics))
+    totals = sum_by_function(lines, options.metrics)
+    if options.wall_time:
+        totals = add_wall_time(totals, options.divisors)
+    metrics = options.result_metrics
+    return Analysis(metrics, counts, summarize_iterations(totals, counts, metrics, True))
+
+
+def _analyze_series(
+    parsed: DataFrame, series: DataFrame, problems: DataFrame, options: AnalysisOptions
+) -> Analysis:
+    return replace(analyze_samples(good_lines(parsed), options, series), problems=problems)
 
 
 def analyze_reports(
-    listing: DataFrame, reports: DataFrame, options: AnalysisOptions = ALL_METRICS
+    listing: DataFrame, parsed: DataFrame, options: AnalysisOptions = ALL_METRICS
 ) -> Analysis:
     """Analyse a tree's parsed reports, skipping every series that has a problem.
 
     A series with a stray file, a damaged report or a missing iteration is skipped as a whole,
     because zero filling would otherwise pass off lost lines as idle functions.
     """
-    reports = stage(reports)
-    problems = stage(find_problems(listing, reports))
-    sound = stage(join_on(iteration_counts(reports), problems, SERIES, "left_anti"))
-    return replace(analyze_samples(entry_rows(reports), options, sound), problems=problems)
+    parsed = stage(parsed)
+    problems = stage(find_problems(listing, parsed))
+    counts = iteration_counts(parsed.where(F.col("line_no") == 0))
+    sound = join_on(counts, problems, SERIES, "left_anti")
+    return _analyze_series(parsed, sound, problems, options)
 
 
 def analyze_report_tree(
@@ -190,11 +204,11 @@ def resume_analysis(
     """
     if listing is None:
         listing = stage(list_files(spark, root, options.include))
-    reports = stage(read_reports(listing, root))
-    problems = stage(find_problems(listing, reports))
+    parsed = stage(read_reports(listing, root))
+    problems = stage(find_problems(listing, parsed))
     states = stage(_series_states(listing, problems))
     to_redo = states.where(F.col("state").isin("stale", "partial", "new")).drop("state")
-    lines = entry_rows(join_on(reports, to_redo, SERIES, "left_semi"))
-    published = replace(analyze_samples(lines, options, to_redo), problems=problems).publish(root)
+    needed = join_on(parsed, to_redo, SERIES, "left_semi")
+    published = _analyze_series(needed, to_redo, problems, options).publish(root)
     written = describe_results(published.files, root).select(*SERIES, "n_rows")
     return states.join(written, list(SERIES), "left")

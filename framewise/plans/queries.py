@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framewise.operators.filters import select_metrics
 from framewise.operators.iterations import add_wall_time, sum_by_function
 from framewise.plans import analysis, archive, extraction, workflow
 from framewise.plans.analysis import CPU_AND_WALL_TIME, CPU_TIME_ONLY
@@ -99,7 +100,7 @@ def runs_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_test_iteration_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Function totals and wall time per iteration of the per-test folders, before zero filling."""
     lines = reports.read_test_reports(spark, unpacked_reports(spark, data_dir))
-    return add_wall_time(sum_by_function(lines))
+    return add_wall_time(select_metrics(sum_by_function(lines)))
 
 
 def load_report_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def export_report_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archive as a report tree, and return what reading the reports gives."""
     root = scratch_path(spark, "reports")
     written = reports.write_report_tree(read_table(spark, data_dir, "profile_samples"), root)
-    return reports.entry_rows(reports.read_reports(written, root))
+    return reports.good_lines(reports.read_reports(written, root))
 
 
 def upsert_reexported_reports(spark: SparkSession, data_dir: str) -> DataFrame:

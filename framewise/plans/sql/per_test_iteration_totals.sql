@@ -4,4 +4,4 @@ lines AS (
     WHERE NOT is_flat
 ),
 {{ sums }}
-SELECT * FROM sums
+SELECT query_name, test_id, iteration, * EXCLUDE (query_name, test_id, iteration) FROM sums

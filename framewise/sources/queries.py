@@ -1,9 +1,9 @@
 """The readers and writers, ready to run on a data folder. What they write goes to scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from framewise.operators.iterations import iteration_counts, iteration_vectors, summarize_vectors
+from framewise.operators.iterations import iteration_counts, sum_by_function, summarize_iterations
+from framewise.operators.validation import report_statuses
 from framewise.schema import METRICS, REPORT
 from framewise.sources import reports, results
 from framewise.sources.packed import unpacked_reports
@@ -31,13 +31,13 @@ def write_report_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archive as a report tree, and return each written report's status and length."""
     root = scratch_path(spark, "reports")
     written = reports.write_report_tree(read_table(spark, data_dir, "profile_samples"), root)
-    blocks = reports.read_reports(written, root)
-    return blocks.groupBy("file_path", *REPORT, "status").agg(F.sum("n_lines").alias("n_lines"))
+    statuses = report_statuses(reports.read_reports(written, root))
+    return statuses.select("file_path", *REPORT, "status", "n_lines")
 
 
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archive's results with all six metrics, and describe the written files."""
     samples, root = read_table(spark, data_dir, "profile_samples"), scratch_path(spark, "results")
     counts = iteration_counts(samples)
-    result = summarize_vectors(iteration_vectors(samples, counts))
+    result = summarize_iterations(sum_by_function(samples), counts, with_vectors=True)
     return results.describe_results(results.write_results(result, counts, METRICS, root), root)

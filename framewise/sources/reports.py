@@ -3,14 +3,13 @@
 import re
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewise.functions import delimited
 from framewise.functions.paths import RESULT_FOLDER, report_path
-from framewise.functions.vectors import let
 from framewise.operators.relational import join_on, with_computed
 from framewise.schema import FUNCTION, LINE_COLUMNS, METRICS, NAMES, REPORT, REPORT_HEADERS, SERIES
 from framewise.sources.file_tree import BLOCK_BYTES, list_files, read_files, write_files
@@ -18,8 +17,9 @@ from framewise.sources.scratch import stage
 
 NEEDED_HEADERS = sorted(REPORT_HEADERS[column] for column in (FUNCTION, *METRICS))
 
-_SERIES_FILE = rf"\A([^/]+)/(?:test([0-9]+)/)?({re.escape(RESULT_FOLDER)}/)?([^/]+)\z"
-_REPORT_NAME = r"\Ait([0-9]+)\.csv\z"
+_SERIES_FILE = (
+    rf"\A([^/]+)/(?:test([0-9]+)/)?({re.escape(RESULT_FOLDER)}/)?(?:it([0-9]+)\.csv|[^/]+)\z"
+)
 
 
 def read_report(spark: SparkSession, path: str, sep: str = delimited.DELIMITER) -> DataFrame:
@@ -27,29 +27,27 @@ def read_report(spark: SparkSession, path: str, sep: str = delimited.DELIMITER)
     return spark.read.csv(path, sep=sep, header=True, inferSchema=True, enforceSchema=False)
 
 
-def _capture(text: Column | str, pattern: str, group: int) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
-
-
 def parse_report_paths(files: DataFrame) -> DataFrame:
     """Keep the files that belong to a series, and add what their paths say.
 
     That is query_name, test_id (0 if is_flat), the iteration of a report, and the file's role:
     'report', 'output' of an earlier analysis, or 'stray' for anything else in a series folder.
     """
-    query, test, output, name = (_capture("file_path", _SERIES_FILE, n) for n in (1, 2, 3, 4))
-    iteration = F.when(output.isNull(), _capture(name, _REPORT_NAME, 1).try_cast("int"))
-    role = F.when(output.isNotNull(), "output").when(iteration.isNull(), "stray")
-    parsed = files.withColumns(
-        {
-            "query_name": query,
-            "test_id": F.coalesce(test, F.lit("0")).try_cast("bigint"),
-            "is_flat": test.isNull(),
-            "iteration": iteration,
-            "role": role.otherwise("report"),
-        }
+    parts = {
+        name: F.regexp_extract("file_path", _SERIES_FILE, group)
+        for group, name in enumerate(("query_name", "test", "output", "number"), 1)
+    }
+    is_flat, is_output = F.col("test") == "", F.col("output") != ""
+    iteration = F.when(~is_output & (F.col("number") != ""), F.col("number").try_cast("int"))
+    parsed = with_computed(
+        with_computed(files, **parts),
+        test_id=F.when(is_flat, 0).otherwise(F.col("test").try_cast("bigint")),
+        is_flat=is_flat,
+        iteration=iteration,
+        role=F.when(is_output, "output").when(iteration.isNull(), "stray").otherwise("report"),
     )
-    return parsed.dropna(subset=list(SERIES))
+    in_series = (F.col("query_name") != "") & F.isnotnull("test_id")
+    return parsed.where(in_series).drop("test", "output", "number")
 
 
 def find_reports(files: DataFrame) -> DataFrame:
@@ -58,91 +56,80 @@ def find_reports(files: DataFrame) -> DataFrame:
 
 
 def split_header(files: DataFrame) -> DataFrame:
-    """Replace file_text with the header's fields (null without a header) and the body's lines."""
-    lines = with_computed(files, lines=delimited.split_lines("file_text"))
-    header = delimited.split_fields(F.get("lines", 0))
-    body = F.slice("lines", 2, F.size("lines"))
-    return with_computed(lines, header=header, body=body).drop("file_text", "lines")
-
-
-def _field(fields: Column, column: str) -> Column:
-    return delimited.field_at(fields, F.col("places")[column])
-
-
-def _check_line(text: Column, index: Column) -> Column:
-    def checked(fields: Column) -> Column:
-        metrics = (F.get(fields, F.col("places")[metric]) for metric in METRICS)
-        numeric = reduce(and_, (delimited.matches(m, f"{delimited.NUMBER}|") for m in metrics))
-        problem = F.when(F.size(fields) != F.size("header"), "field_count")
-        return F.struct(
-            (index + 1).alias("line_no"),
-            problem.when(~numeric, "bad_number").alias("problem"),
-            text.alias("text"),
-            fields.alias("fields"),
-        )
-
-    return let(delimited.split_fields(text), checked)
-
+    """Replace file_text with its lines, and add the fields of the first as header, if any."""
+    lines = with_computed(files, lines=delimited.split_lines("file_text")).drop("file_text")
+    return with_computed(lines, header=delimited.split_fields(F.get("lines", 0)))
 
-def _typed_entry(line: Column) -> Column:
-    names = (_field(line["fields"], name).alias(name) for name in NAMES)
-    metrics = (_field(line["fields"], metric).cast("double").alias(metric) for metric in METRICS)
-    return F.struct(*names, *metrics)
 
-
-def parse_reports(files: DataFrame) -> DataFrame:
-    """Parse each report among the files (file_path, file_text) by its own header.
-
-    Gives a row per report with its status ('empty', 'bad_header', 'bad_lines' or 'ok'), n_lines,
-    missing_columns, its good lines as typed entries, and its bad_lines. The last two are null if
-    the header is unusable. Nothing is shuffled and no state is kept, so it also parses a stream.
-    """
+def _bind_columns(reports: DataFrame) -> DataFrame:
+    """Check each report's header, and find the place of every known column in it."""
     header = F.coalesce("header", F.array())
     missing = F.array_except(F.lit(NEEDED_HEADERS), header)
     unusable = (F.size(missing) > 0) | (F.size(F.array_distinct(header)) < F.size(header))
-    places = (delimited.index_of(header, REPORT_HEADERS[c]).alias(c) for c in LINE_COLUMNS)
-    reports = with_computed(
-        split_header(find_reports(files.select("file_path", "file_text"))),
+    return with_computed(
+        reports,
         missing_columns=missing,
         header_problem=F.when(F.isnull("header"), "empty").when(unusable, "bad_header"),
-        places=F.struct(*places),
-        n_lines=F.size("body").cast("bigint"),
+        width=F.size(header),
+        **{f"{name}_at": delimited.index_of(header, REPORT_HEADERS[name]) for name in LINE_COLUMNS},
     )
-    reports = with_computed(
-        reports, lines=F.when(F.isnull("header_problem"), F.transform("body", _check_line))
-    )
-    good = F.filter("lines", lambda line: line["problem"].isNull())
-    bad = F.filter("lines", lambda line: line["problem"].isNotNull())
-    status = F.coalesce("header_problem", F.when(F.size(bad) > 0, "bad_lines"), F.lit("ok"))
-    return reports.select(
+
+
+def parse_reports(files: DataFrame) -> DataFrame:
+    """Parse each report among the files (file_path, file_text) by its own header.
+
+    Gives a row per line. Line 0 is the header and stands for the report, even for an empty one.
+    Its problem is 'empty', 'bad_header' or null, and that of a data line also 'field_count' or
+    'bad_number'. Good data lines have their typed columns, and bad ones keep their text. Nothing
+    is shuffled and no state is kept, so this also parses a stream.
+    """
+    reports = _bind_columns(split_header(find_reports(files.select("file_path", "file_text"))))
+    lines = reports.select("*", F.posexplode_outer("lines").alias("line_no", "text"))
+    lines = with_computed(lines, fields=delimited.split_fields(F.col("text")))
+    cells = {name: delimited.field_at("fields", f"{name}_at") for name in LINE_COLUMNS}
+    lines = with_computed(lines, **cells)
+
+    is_data = F.col("line_no") > 0
+    not_numeric = reduce(or_, (~delimited.matches(F.col(m), delimited.NUMBER) for m in METRICS))
+    line_problem = F.when(F.size("fields") != F.col("width"), "field_count")
+    line_problem = line_problem.when(is_data & not_numeric, "bad_number")
+    lines = with_computed(lines, problem=F.coalesce("header_problem", line_problem))
+    return lines.select(
         "file_path",
         *REPORT,
-        status.alias("status"),
-        "n_lines",
         "missing_columns",
-        F.transform(good, _typed_entry).alias("entries"),
-        F.transform(bad, lambda line: line.dropFields("fields")).alias("bad_lines"),
+        "header_problem",
+        F.coalesce("line_no", F.lit(0)).alias("line_no"),
+        "problem",
+        F.when(F.isnotnull("problem"), F.col("text")).alias("text"),
+        *NAMES,
+        *(F.when(_is_good(), F.col(metric).cast("double")).alias(metric) for metric in METRICS),
     )
 
 
-def is_sound() -> Column:
-    """True for a parsed report that is not damaged."""
-    return F.col("status") == "ok"
+def _is_good() -> Column:
+    return (F.col("line_no") > 0) & F.isnull("problem")
+
+
+def good_lines(parsed: DataFrame) -> DataFrame:
+    """The readable data lines of parsed reports, damaged or not, in the shape of the archive."""
+    return parsed.where(_is_good()).select(*REPORT, *LINE_COLUMNS)
 
 
-def entry_rows(reports: DataFrame, *carried: str) -> DataFrame:
-    """A row per entry of parsed or re-exported reports, in the shape of the archive."""
-    return reports.select(*REPORT, F.inline(F.array_compact("entries")), *carried)
+def undamaged_lines(parsed: DataFrame) -> DataFrame:
+    """The data lines of the parsed reports that have no problem at all."""
+    damaged = parsed.where(F.isnotnull("problem")).select("file_path").distinct()
+    return good_lines(join_on(parsed, damaged, ["file_path"], "left_anti"))
 
 
 def read_reports(files: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Read and parse the reports among the listed files; a large one gives a row per block."""
+    """Read the reports among the listed files (file_path, size), and `parse_reports` them."""
     return parse_reports(read_files(find_reports(files), root, block_bytes))
 
 
 def read_report_tree(spark: SparkSession, root: str, include: Sequence[str] = ()) -> DataFrame:
     """Every readable line of the reports below ``root``, in either layout."""
-    return entry_rows(read_reports(list_files(spark, root, include), root))
+    return good_lines(read_reports(list_files(spark, root, include), root))
 
 
 def find_test_reports(files: DataFrame, tests: Sequence[int] = ()) -> DataFrame:
@@ -153,9 +140,8 @@ def find_test_reports(files: DataFrame, tests: Sequence[int] = ()) -> DataFrame:
 
 def read_test_reports(spark: SparkSession, root: str, tests: Sequence[int] = ()) -> DataFrame:
     """The lines of the undamaged reports in the per-test folders below ``root``."""
-    reports = stage(read_reports(find_test_reports(list_files(spark, root), tests), root))
-    damaged = reports.where(~is_sound()).select("file_path")
-    return entry_rows(join_on(reports, damaged, ["file_path"], "left_anti"))
+    files = find_test_reports(list_files(spark, root), tests)
+    return undamaged_lines(stage(read_reports(files, root)))
 
 
 def write_reports(planned: DataFrame, lines: DataFrame, root: str) -> DataFrame:

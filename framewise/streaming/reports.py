@@ -4,18 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewise.functions.metrics import or_zero
-from framewise.functions.vectors import array_sum
-from framewise.operators.iterations import (
-    cpu_vectors,
-    series_costs,
-    sum_by_function,
-    with_average_and_skew,
-)
+from framewise.functions.vectors import array_skewness, array_sum
+from framewise.operators.iterations import cpu_vectors, series_costs, sum_by_function
 from framewise.operators.relational import join_on
-from framewise.operators.validation import quarantine_rows
+from framewise.operators.validation import quarantine_rows, report_statuses
 from framewise.plans.archive import EXPORT_VERSION
 from framewise.schema import FUNCTION, REPORT, SERIES, TOLERANCE
-from framewise.sources.reports import entry_rows, is_sound, parse_reports
+from framewise.sources.reports import parse_reports, undamaged_lines
 from framewise.sources.scratch import stage
 from framewise.streaming.job import StreamHome, StreamJob
 
@@ -29,13 +24,8 @@ def _entries_cpu_time() -> Column:
     return or_zero(array_sum("entries.cpu_time", or_zero))
 
 
-def _ledger_rows(reports: DataFrame) -> DataFrame:
-    cpu_time = _entries_cpu_time().alias("cpu_time")
-    return reports.select("file_path", *REPORT, "status", "n_lines", cpu_time)
-
-
 def _readiness(ledger: DataFrame) -> DataFrame:
-    iteration, sound = F.col("iteration"), is_sound()
+    iteration, sound = F.col("iteration"), F.col("status") == "ok"
     has_all = F.count_distinct(F.when(iteration >= 1, iteration)) == F.max(iteration)
     return ledger.groupBy(*SERIES).agg(
         F.max(iteration).alias("n_iterations"),
@@ -54,19 +44,21 @@ def ingest_reports(files: DataFrame, home: StreamHome) -> StreamJob:
     ``quarantine``, and a row per report to ``ledger``. Each batch has its own partition in them,
     which a replay overwrites. A series is ready once it has every report and none is damaged.
     """
-    reports = parse_reports(files)
+    parsed = parse_reports(files)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         tables = {
-            "lines": entry_rows(batch.where(is_sound())),
+            "lines": undamaged_lines(batch),
             "quarantine": quarantine_rows(batch),
-            "ledger": _ledger_rows(batch),
+            "ledger": report_statuses(batch),
         }
         for name, rows in tables.items():
             rows.write.parquet(f"{home.path}/{name}/batch={batch_id}", mode="overwrite")
 
-    query = home.for_each_batch("reports", reports, store)
-    return StreamJob([query], lambda: _readiness(home.read("ledger", _ledger_rows(reports).schema)))
+    def readiness() -> DataFrame:
+        return _readiness(home.read("ledger", report_statuses(parsed).schema))
+
+    return StreamJob([home.for_each_batch("reports", parsed, store)], readiness)
 
 
 def summarize_lines(lines: DataFrame, home: StreamHome) -> StreamJob:
@@ -83,7 +75,8 @@ def summarize_lines(lines: DataFrame, home: StreamHome) -> StreamJob:
         totals.replace(changed.select(*REPORT, FUNCTION), changed)
         touched = changed.select(*SERIES).distinct()
         current = join_on(totals.read(near=touched), touched, SERIES, "left_semi")
-        summary.replace(touched, with_average_and_skew(cpu_vectors(current)).drop("cpu_times"))
+        summarized = cpu_vectors(current).withColumn("skew", array_skewness("cpu_times"))
+        summary.replace(touched, summarized.drop("cpu_times", "cpu_time"))
 
     return StreamJob([home.for_each_batch("totals", running, store)], summary.read)
 

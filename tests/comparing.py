@@ -64,3 +64,8 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     got, wanted = ([(f.name, _type_name(f.type)) for f in t.schema] for t in (table, expected))
     assert got == wanted, f"got {got}, expected {wanted}"
     assert_rows(table, _tuples(expected))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text. Once the rows were fetched, it is the plan that adaptive execution ran."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
