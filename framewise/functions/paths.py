@@ -2,28 +2,53 @@
 
 A series folder is ``<query>/`` (the flat layout, test 0) or ``<query>/test<id>/``. It holds one
 report ``it<iteration>.csv`` per iteration, and the analysis' output in ``result.csv/``.
+
+Any series can be written and read back: a query that cannot be a folder name is URL-encoded behind
+``%%``, and the minus of a negative test id is written as ``%2D``.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RESULT_FOLDER = "result.csv"
 SUCCESS_MARKER = "_SUCCESS"
 
+_ENCODED = "%%"
+_MINUS = "%2D"
+
+# The path of a file that belongs to a series. Its groups are the query's folder, the test's number,
+# the result folder and a report's number; the last three are optional.
+SERIES_FILE = (
+    rf"\A([^/]+)/(?:test((?:{_MINUS})?[0-9]+)/)?({re.escape(RESULT_FOLDER)}/)?"
+    r"(?:it([0-9]+)\.csv|[^/]+)\z"
+)
+
+
+def decode_query(folder: Column) -> Column:
+    """The query that a folder is named after."""
+    decoded = F.try_url_decode(F.substr(folder, F.lit(len(_ENCODED) + 1)))
+    return F.when(folder.startswith(_ENCODED), decoded).otherwise(folder)
+
+
+def decode_test(number: Column) -> Column:
+    """The test id that a folder's number stands for; null if it is too large."""
+    return F.replace(number, F.lit(_MINUS), F.lit("-")).try_cast("bigint")
+
 
-def _query_folder() -> Column:
-    query = F.col("query_name")
-    unusable = query.isin("", ".", "..") | query.contains("/")
-    message = F.concat(F.lit("This query name cannot be a folder name: "), query)
-    return F.concat(F.when(unusable, F.raise_error(message)).otherwise(query), F.lit("/"))
+def _query_label() -> Column:
+    is_unfit = F.col("query_name").rlike(rf"[/\x00]|\A(\.{{0,2}}\z|{_ENCODED})")
+    encoded = F.concat(F.lit(_ENCODED), F.url_encode("query_name"))
+    return F.when(is_unfit, encoded).otherwise(F.col("query_name"))
 
 
-def _test_folder() -> Column:
-    return F.concat(_query_folder(), F.lit("test"), "test_id", F.lit("/"))
+def _test_label() -> Column:
+    return F.concat(F.lit("test"), F.replace("test_id", F.lit("-"), F.lit(_MINUS)))
 
 
-def _series_folder() -> Column:
-    return F.when(F.col("test_id") == 0, _query_folder()).otherwise(_test_folder())
+def _in_series_folder(*parts: Column) -> Column:
+    return F.concat_ws("/", _query_label(), F.when(F.col("test_id") != 0, _test_label()), *parts)
 
 
 def _report_name() -> Column:
@@ -32,14 +57,14 @@ def _report_name() -> Column:
 
 def report_path() -> Column:
     """Where the report of a row's query, test and iteration is written."""
-    return F.concat(_test_folder(), _report_name())
+    return F.concat_ws("/", _query_label(), _test_label(), _report_name())
 
 
 def expected_report_path() -> Column:
     """Where a report is looked for: as `report_path`, but in the flat layout for test 0."""
-    return F.concat(_series_folder(), _report_name())
+    return _in_series_folder(_report_name())
 
 
 def result_path() -> Column:
     """Where the result of a row's series is published: in a file named after the query."""
-    return F.concat(_series_folder(), F.lit(f"{RESULT_FOLDER}/"), "query_name", F.lit(".csv"))
+    return _in_series_folder(F.lit(RESULT_FOLDER), F.concat(_query_label(), F.lit(".csv")))

@@ -8,13 +8,18 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=8)
+def _default_file_system(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").collect()[0]["value"]
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder on a mounted file system, HDFS or an object store. Paths are relative to it."""
@@ -26,7 +31,7 @@ class Folder:
         """Read a location as Spark does: one without a scheme lies on the default file system."""
         location = os.fspath(location)
         if not re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", location):
-            default = spark.sql("SET fs.defaultFS").collect()[0]["value"]
+            default = _default_file_system(spark)
             if default.startswith("file:"):
                 return cls(os.path.abspath(location))
             if not location.startswith("/"):

@@ -1,6 +1,5 @@
 """Profiler reports: finding them in a tree, parsing and checking them, and writing them."""
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -9,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewise.functions import delimited
-from framewise.functions.paths import RESULT_FOLDER, report_path
+from framewise.functions.paths import SERIES_FILE, decode_query, decode_test, report_path
 from framewise.operators.relational import join_on, with_computed
 from framewise.schema import FUNCTION, LINE_COLUMNS, METRICS, NAMES, REPORT, REPORT_HEADERS, SERIES
 from framewise.sources.file_tree import BLOCK_BYTES, list_files, read_files, write_files
@@ -17,10 +16,6 @@ from framewise.sources.scratch import stage
 
 NEEDED_HEADERS = sorted(REPORT_HEADERS[column] for column in (FUNCTION, *METRICS))
 
-_SERIES_FILE = (
-    rf"\A([^/]+)/(?:test([0-9]+)/)?({re.escape(RESULT_FOLDER)}/)?(?:it([0-9]+)\.csv|[^/]+)\z"
-)
-
 
 def read_report(spark: SparkSession, path: str, sep: str = delimited.DELIMITER) -> DataFrame:
     """Read a single report as it stands: every column, under its header, with inferred types."""
@@ -33,21 +28,19 @@ def parse_report_paths(files: DataFrame) -> DataFrame:
     That is query_name, test_id (0 if is_flat), the iteration of a report, and the file's role:
     'report', 'output' of an earlier analysis, or 'stray' for anything else in a series folder.
     """
-    parts = {
-        name: F.regexp_extract("file_path", _SERIES_FILE, group)
-        for group, name in enumerate(("query_name", "test", "output", "number"), 1)
-    }
-    is_flat, is_output = F.col("test") == "", F.col("output") != ""
-    iteration = F.when(~is_output & (F.col("number") != ""), F.col("number").try_cast("int"))
+    names = ("folder", "test", "output", "number")
+    parts = {name: F.regexp_extract("file_path", SERIES_FILE, n) for n, name in enumerate(names, 1)}
+    folder, test, output, number = map(F.col, names)
+    iteration = F.when((output == "") & (number != ""), number.try_cast("int"))
     parsed = with_computed(
-        with_computed(files, **parts),
-        test_id=F.when(is_flat, 0).otherwise(F.col("test").try_cast("bigint")),
-        is_flat=is_flat,
+        with_computed(files, **parts).where(folder != ""),
+        query_name=decode_query(folder),
+        test_id=F.when(test == "", 0).otherwise(decode_test(test)),
+        is_flat=test == "",
         iteration=iteration,
-        role=F.when(is_output, "output").when(iteration.isNull(), "stray").otherwise("report"),
+        role=F.when(output != "", "output").when(iteration.isNull(), "stray").otherwise("report"),
     )
-    in_series = (F.col("query_name") != "") & F.isnotnull("test_id")
-    return parsed.where(in_series).drop("test", "output", "number")
+    return parsed.where(F.isnotnull("query_name") & F.isnotnull("test_id")).drop(*names)
 
 
 def find_reports(files: DataFrame) -> DataFrame:
