@@ -43,8 +43,8 @@ def _profiler_tables(spark: SparkSession, args: argparse.Namespace) -> list[Data
 
 def extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a report for each iteration of the matching profiler runs."""
-    selection = (args.pattern, args.include, args.exclude)
-    extraction = extract_reports(*_profiler_tables(spark, args), args.root, *selection, args.dry_run)
+    tables, selection = _profiler_tables(spark, args), (args.pattern, args.include, args.exclude)
+    extraction = extract_reports(*tables, args.root, *selection, args.dry_run)
     if args.dry_run:
         extraction.planned.show(truncate=False)
     extraction.rejected.show(truncate=False)

@@ -43,8 +43,12 @@ def snap_to_zero(value: Column) -> Column:
 
 
 def comparable(value: Column | str, decimals: int = 6) -> Column:
-    """The value as rankings compare it, so that the order of summation cannot break a tie."""
-    return F.round(value, decimals)
+    """The value rounded half up, as rankings compare it, so that summing order breaks no tie.
+
+    Spark's ``round`` goes through BigDecimal, which is too slow for a sort key.
+    """
+    scale = 10.0**decimals
+    return F.floor((F.col(value) if isinstance(value, str) else value) * scale + 0.5) / scale
 
 
 def leader(name: str, score: str) -> Column:

@@ -43,9 +43,11 @@ def run_tags(run_name: Column | str) -> Column:
     return F.array_distinct(F.array_remove(words, ""))
 
 
-def fold_generated(function: Column | str) -> Column:
+def fold_generated(function: str) -> Column:
     """The name without the counters and addresses that the JVM gives code made at run time."""
-    return F.regexp_replace(function, r"/0x[0-9a-fA-F]+|\$[0-9]+", "")
+    name = F.col(function)
+    folded = F.regexp_replace(name, r"/0x[0-9a-fA-F]+|\$[0-9]+", "")
+    return F.when(name.contains("$") | name.contains("/0x"), folded).otherwise(name)
 
 
 def owner(function: Column | str) -> Column:

@@ -18,7 +18,7 @@ from framewise.operators.runs import (
 )
 from framewise.schema import FRAME, FUNCTION, JVM_MODULES, METRICS, REPORT, SERIES, TIERS
 
-# Reports are printed with six decimals, so tiers may exceed the total by this much through rounding.
+# Reports print six decimals, so rounding alone can put the tiers this far above the total.
 PRINT_PRECISION = 1e-6
 
 

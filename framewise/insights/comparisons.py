@@ -99,9 +99,8 @@ def _major_function_costs(samples: DataFrame, min_share: float) -> DataFrame:
     """
     series = stage(iteration_counts(samples))
     sums = samples.groupBy(*SERIES_FUNCTION).agg(*totals(["cpu_time"]))
-    costs = stage(
-        join_on(sums, series, SERIES).selectExpr(*SERIES_FUNCTION, "cpu_time / n_iterations AS cost")
-    )
+    cost = (F.col("cpu_time") / F.col("n_iterations")).alias("cost")
+    costs = stage(join_on(sums, series, SERIES).select(*SERIES_FUNCTION, cost))
     functions = costs.groupBy(*QUERY_FUNCTION).agg(F.sum("cost").alias("all_tests"))
     major = with_group_totals(functions, QUERY, F.sum("all_tests").alias("whole")).where(
         F.col("all_tests") > min_share * F.col("whole")

@@ -62,19 +62,21 @@ def hotspot_concentration(samples: DataFrame) -> DataFrame:
 
 def suite_function_costs(raw_samples: DataFrame) -> DataFrame:
     """Each function's cost over all runs, its median sample and the run where it costs most."""
-    sums = stage(
-        raw_samples.groupBy(FUNCTION, "run_name", "frame_domain").agg(
-            F.count("*").alias("n_samples"), *totals(["cpu_time"])
+    costs = stage(
+        raw_samples.groupBy(FUNCTION, "run_name")
+        .agg(F.count("*").alias("n_samples"), *totals(["cpu_time"]))
+        .groupBy(FUNCTION)
+        .agg(
+            F.sum("n_samples").alias("n_samples"),
+            F.count("*").alias("n_runs"),
+            F.sum("cpu_time").alias("cpu_time"),
+            leader("run_name", "cpu_time")["run_name"].alias("top_run"),
         )
     )
-    added_up = [F.sum("n_samples").alias("n_samples"), F.sum("cpu_time").alias("cpu_time")]
-    top_run = leader("run_name", "cpu_time")["run_name"].alias("top_run")
-    per_run = sums.groupBy(FUNCTION, "run_name").agg(*added_up)
-    costs = per_run.groupBy(FUNCTION).agg(*added_up, F.count("*").alias("n_runs"), top_run)
-    domains = sums.groupBy(FUNCTION).agg(F.count_distinct("frame_domain").alias("n_domains"))
+    domains = raw_samples.groupBy(FUNCTION).agg(F.count_distinct("frame_domain").alias("n_domains"))
     measured = raw_samples.where(is_measured("cpu_time"))
     medians = exact_median(measured, [FUNCTION], "cpu_time", "median_sample")
-    share = F.try_divide("cpu_time", sums.agg(F.sum("cpu_time")).scalar()).alias("cpu_share")
+    share = F.try_divide("cpu_time", costs.agg(F.sum("cpu_time")).scalar()).alias("cpu_share")
     return join_on(join_on(costs, domains, [FUNCTION]), medians, [FUNCTION], "left").select(
         FUNCTION, "n_samples", "n_runs", "n_domains", "cpu_time", share, "median_sample", "top_run"
     )

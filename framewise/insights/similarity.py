@@ -13,7 +13,13 @@ from framewise.functions.vectors import array_span, deviations, dot, let
 from framewise.operators.components import connected_components
 from framewise.operators.iterations import cpu_vectors
 from framewise.operators.matrices import blocks, dense_rows
-from framewise.operators.relational import join_on, top_per_group, with_group_totals
+from framewise.operators.relational import (
+    fan_out,
+    join_on,
+    top_per_group,
+    with_computed,
+    with_group_totals,
+)
 from framewise.schema import FUNCTION, SERIES, TOLERANCE
 from framewise.sources.scratch import stage
 
@@ -49,7 +55,8 @@ def query_similarity(samples: DataFrame) -> DataFrame:
     Tasks multiply blocks of the function-by-query matrix, so no pair is ever made per function.
     """
     cost = F.col("cpu_time")
-    costs = stage(samples.groupBy("query_name", FUNCTION).agg(*totals(["cpu_time"])).where(cost > 0))
+    sums = samples.groupBy("query_name", FUNCTION).agg(*totals(["cpu_time"]))
+    costs = stage(sums.where(cost > 0))
     sizes = costs.groupBy("query_name").agg(
         F.sum(cost).alias("whole"), (F.sqrt(F.sum(cost * cost)) / F.sum(cost)).alias("norm")
     )
@@ -155,7 +162,6 @@ def _active_functions(samples: DataFrame, min_share: float) -> DataFrame:
         .where(array_span("cpu_times") > TOLERANCE)
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(entry)).alias("active"))
-        .select("active")
     )
 
 
@@ -174,6 +180,28 @@ def _correlated_pairs(series: DataFrame, min_correlation: float) -> DataFrame:
     return pairs.groupBy("one", "other").agg(F.count("*").alias("n_correlated"))
 
 
+def _count_shared_series(pairs: DataFrame, series: DataFrame, functions: DataFrame) -> DataFrame:
+    """Add the count of series where both of a pair are active, looking from the rarer function."""
+    for end in ("one", "other"):
+        ranked = functions.selectExpr(f"name AS {end}", f"struct(count, name) AS {end}_ranked")
+        pairs = join_on(pairs, ranked, [end])
+    probes = pairs.selectExpr(
+        "one",
+        "other",
+        "n_correlated",
+        "least(one_ranked, other_ranked).name AS name",
+        "xxhash64(greatest(one_ranked, other_ranked).name) AS sought",
+    )
+    hashed = with_computed(series, company=F.transform("active.name", lambda n: F.xxhash64(n)))
+    appearances = hashed.select(F.explode("active.name").alias("name"), "company", *SERIES)
+    return (
+        fan_out(appearances, probes, ["name"])
+        .where(F.array_contains("company", F.col("sought")))
+        .groupBy("one", "other", "n_correlated")
+        .count()
+    )
+
+
 def comoving_function_groups(
     samples: DataFrame, min_share: float = 0.01, min_correlation: float = 0.8
 ) -> DataFrame:
@@ -184,18 +212,11 @@ def comoving_function_groups(
     that do correlate leave a series, and only those are checked against the other series.
     """
     series = stage(_active_functions(samples, min_share))
-    company = series.select(F.explode("active.name").alias("one"), F.col("active.name").alias("all"))
+    functions = series.select(F.explode("active.name").alias("name")).groupBy("name").count()
     candidates = _correlated_pairs(series, min_correlation).where(F.col("n_correlated") >= 2)
-    links = (
-        join_on(company, candidates, ["one"])
-        .where(F.array_contains("all", F.col("other")))
-        .groupBy("one", "other", "n_correlated")
-        .count()
-        .where(2 * F.col("n_correlated") >= F.col("count"))
-    )
+    links = _count_shared_series(candidates, series, functions).where("2 * n_correlated >= count")
     components = connected_components(links.select("one", "other"))
-    functions = company.select(F.col("one").alias("node")).distinct()
-    groups = functions.join(components, "node", "left").select(
-        F.col("node").alias(FUNCTION), F.coalesce("component", "node").alias("group_name")
+    groups = functions.join(components, F.col("name") == F.col("node"), "left").select(
+        F.col("name").alias(FUNCTION), F.coalesce("component", "name").alias("group_name")
     )
     return with_group_totals(groups, ["group_name"], F.count("*").alias("group_size"))

@@ -1,33 +1,27 @@
 """Estimates from summaries of bounded size, and a thinned copy of the samples."""
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.functions.metrics import or_zero, total, totals, utc_date
+from framewise.functions.metrics import total, totals, utc_date
 from framewise.operators.relational import join_on
-from framewise.schema import FUNCTION, REPORT
-from framewise.sources.scratch import stage
+from framewise.schema import FUNCTION, REPORT, TOLERANCE
 from framewise.sources.tables import overwrite_partitions
 
 # A HyperLogLog sketch of 2^14 registers takes 16 KB at most and has a standard error of 0.8%.
 SKETCH_LOG_REGISTERS = 14
 # Quantiles are off by at most the reciprocal of this in rank.
 QUANTILE_ACCURACY = 2000
-# The copies of one repeated row are drawn for in runs of this length.
+# The copies of a much-repeated row are shared between tasks in runs of this length.
 COPIES_PER_RUN = 10_000
 
 
 def store_function_sketches(raw_samples: DataFrame, path: str) -> None:
     """Store a sketch of the function names per frame domain and day, replacing just those days."""
     sketch = F.hll_sketch_agg(F.xxhash64(FUNCTION), SKETCH_LOG_REGISTERS).alias("sketch")
-    named = raw_samples.where(F.isnotnull(FUNCTION))
-    sketches = named.groupBy("frame_domain", utc_date("received_at").alias("sample_day")).agg(sketch)
-    overwrite_partitions(sketches, path, "sample_day")
+    day = utc_date("received_at").alias("sample_day")
+    sketches = raw_samples.where(F.isnotnull(FUNCTION)).groupBy("frame_domain", day).agg(sketch)
+    overwrite_partitions(sketches.hint("rebalance", "sample_day"), path, "sample_day")
 
 
 def approx_distinct_functions(spark: SparkSession, path: str) -> DataFrame:
@@ -58,46 +52,16 @@ def approx_function_quantiles(samples: DataFrame) -> DataFrame:
     return per_report.groupBy(FUNCTION).agg(F.count("*").alias("n_values"), *named)
 
 
-def _misra_gries(counters: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Summarise a partition in at most ``counters`` rows, plus one row for what they leave out.
-
-    Each count falls short of the truth by at most the partition's total over ``counters``.
-    """
-    held, discarded = [], 0.0
-    for batch in batches:
-        table = pa.concat_tables([*held, pa.table(batch)], promote_options="default")
-        sums = table.group_by(FUNCTION, use_threads=False).aggregate([("cpu_time", "sum")])
-        times = sums["cpu_time_sum"].to_numpy()
-        cut = np.partition(times, -counters - 1)[-counters - 1] if len(times) > counters else 0.0
-        discarded += np.minimum(times, cut).sum()
-        held = [pa.table({FUNCTION: sums[FUNCTION], "cpu_time": times - cut}).filter(times > cut)]
-    for table in held:
-        rows = [{**row, "is_counter": True} for row in table.to_pylist()]
-        yield pa.RecordBatch.from_pylist(
-            [*rows, {FUNCTION: "", "cpu_time": discarded, "is_counter": False}]
-        )
-
-
 def approx_heavy_functions(raw_samples: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """Every function with ``min_share`` of all CPU time, from one pass in bounded memory.
+    """Every function with at least ``min_share`` of all CPU time.
 
-    Each task shuffles a fixed number of counters, however many names there are. Estimates are too
-    low by at most a tenth of ``min_share``, so a function that is just under it may appear too.
+    The estimates are in fact exact. Each task sums its own samples before the shuffle, which costs
+    less than handing every name to a frequent-items sketch in Python would.
     """
-    error = min_share / 10
-    summaries = stage(
-        raw_samples.select(FUNCTION, or_zero("cpu_time").alias("cpu_time")).mapInArrow(
-            partial(_misra_gries, round(1 / error)),
-            f"{FUNCTION} string, cpu_time double, is_counter boolean",
-        )
-    )
-    return (
-        summaries.where("is_counter")
-        .groupBy(FUNCTION)
-        .agg(F.sum("cpu_time").alias("est_cpu_time"))
-        .withColumn("total_cpu_time", summaries.agg(F.sum("cpu_time")).scalar())
-        .where(F.col("est_cpu_time") >= (min_share - error) * F.col("total_cpu_time"))
-    )
+    estimate, whole = F.col("est_cpu_time"), F.col("total_cpu_time")
+    costs = raw_samples.groupBy(FUNCTION).agg(total("cpu_time").alias("est_cpu_time"))
+    sized = costs.withColumn("total_cpu_time", costs.agg(F.sum(estimate)).scalar())
+    return sized.where((whole > 0) & (estimate >= (min_share - TOLERANCE) * whole))
 
 
 def thin_rows(rows: DataFrame, one_in: int) -> DataFrame:
@@ -109,16 +73,21 @@ def thin_rows(rows: DataFrame, one_in: int) -> DataFrame:
     # The hash passes over nulls, so it is also told where they are.
     identity = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
     copies, first = F.col("_copies"), F.col("_first")
-    runs = (
+
+    def is_drawn(copy: Column) -> Column:
+        return F.pmod(F.xxhash64("_identity", copy.cast("bigint")), F.lit(one_in)) == 0
+
+    numbers = F.sequence(first, F.least(first + COPIES_PER_RUN - 1, copies))
+    return (
         rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
+        .agg(F.count("*").alias("_copies"), identity.alias("_identity"))
+        .where((copies > 1) | is_drawn(F.lit(1)))
         .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_RUN))))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_identity", first)
+        .withColumn("_copy", F.explode(numbers))
+        .where(is_drawn(F.col("_copy")))
+        .select(*rows.columns)
     )
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    spread = runs.where(first == 1).union(runs.where(first > 1).repartition(cores, first))
-    numbers = F.sequence(first, F.least(first + COPIES_PER_RUN - 1, copies))
-    is_drawn = F.pmod(F.xxhash64(identity, "_copy"), F.lit(one_in)) == 0
-    return spread.withColumn("_copy", F.explode(numbers)).where(is_drawn).select(*rows.columns)
 
 
 def thinned_sample_profile(raw_samples: DataFrame, path: str, one_in: int = 10) -> DataFrame:

@@ -3,7 +3,8 @@ lines AS (FROM profile_samples WHERE function_full IS NOT NULL),
 {{ statistics }},
 active AS (
     SELECT * FROM cpu
-    QUALIFY round(average / nullif(sum(average) OVER (PARTITION BY query_name, test_id), 0), 6) > 0.01
+    WINDOW whole AS (PARTITION BY query_name, test_id)
+    QUALIFY round(average / nullif(sum(average) OVER whole, 0), 6) > 0.01
         AND n_iterations >= 6 AND list_max(per_iteration) - list_min(per_iteration) > 1e-9
 ),
 active_cells AS (FROM cells SEMI JOIN active USING (query_name, test_id, function_full)),

@@ -17,7 +17,7 @@ MIN_STEADY_ITERATIONS = 3
 
 
 def series_stability(samples: DataFrame, precision: float = 0.05) -> DataFrame:
-    """Each series' variation, and the iterations needed to know its mean to within ``precision``."""
+    """Each series' variation, and the iterations needed to pin its mean down to ``precision``."""
     variation = F.col("variation")
     described = with_computed(
         series_vectors(samples),

@@ -3,16 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewise.functions.metrics import or_zero
+from framewise.functions.metrics import or_zero, total
 from framewise.functions.names import fold_generated
 from framewise.functions.vectors import array_skewness, register_sql_functions
 from framewise.operators.filters import above_min_cpu
-from framewise.operators.iterations import (
-    cpu_vectors,
-    iteration_counts,
-    sum_by_function,
-    summarize_iterations,
-)
+from framewise.operators.iterations import cpu_vectors
 from framewise.operators.relational import join_on
 from framewise.schema import FUNCTION, MIN_CPU_TIME, SERIES, SERIES_FUNCTION
 
@@ -25,15 +20,13 @@ def min_cpu_summary(samples: DataFrame, threshold: float = MIN_CPU_TIME) -> Data
     N is taken before the cut, so an iteration that it empties still counts.
     """
     kept = above_min_cpu(threshold)
-    sides = {"kept": F.when(kept, F.col("cpu_time")), "dropped": F.when(~kept, or_zero("cpu_time"))}
-    totals = sum_by_function(samples.withColumns(sides), list(sides))
-    summary = summarize_iterations(totals, iteration_counts(samples), list(sides), with_vectors=True)
-    return summary.where("avg_kept > 0").selectExpr(
+    dropped = samples.where(~kept).groupBy(*SERIES_FUNCTION).agg(total("cpu_time").alias("dropped"))
+    return join_on(cpu_vectors(samples, where=kept), dropped, SERIES_FUNCTION, "left").select(
         *SERIES_FUNCTION,
-        "kept AS cpu_times",
-        "avg_kept AS average",
-        "skew_kept AS skew",
-        "avg_dropped * n_iterations AS dropped_cpu_time",
+        "cpu_times",
+        "average",
+        array_skewness("cpu_times").alias("skew"),
+        or_zero("dropped").alias("dropped_cpu_time"),
     )
 
 

@@ -44,7 +44,7 @@ def function_spread(samples: DataFrame) -> DataFrame:
 
 
 def slowest_iteration_causes(samples: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` functions that ran furthest above their usual time in a series' slowest iteration."""
+    """The ``k`` functions furthest above their usual time in each series' slowest iteration."""
     vectors = cpu_vectors(samples, min_iterations=2)
     slowest = (
         vectors.select(*SERIES, F.posexplode_outer("cpu_times").alias("place", "cpu_time"))

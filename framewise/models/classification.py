@@ -21,7 +21,8 @@ PRESENCE = 0.01
 def report_features(samples: DataFrame) -> DataFrame:
     """A value for each report and folded function name, which is reduced to a hash."""
     feature = F.xxhash64(fold_generated(FUNCTION)).alias("feature")
-    return samples.groupBy(*REPORT, feature).agg(F.sqrt(total("cpu_time") + PRESENCE).alias("value"))
+    value = F.sqrt(total("cpu_time") + PRESENCE).alias("value")
+    return samples.groupBy(*REPORT, feature).agg(value)
 
 
 def fit_centroids(features: DataFrame) -> DataFrame:

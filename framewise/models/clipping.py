@@ -50,7 +50,7 @@ def _clip_in_tasks(values: DataFrame, sigmas: float) -> DataFrame:
 
 def _clip_across_tasks(values: DataFrame, sigmas: float) -> DataFrame:
     """Clip by repeated aggregation. What is kept is an interval, so only its ends are carried."""
-    value, mean, low, high = map(F.col, ("cpu_time", "clipped_mean", "low", "high"))
+    value, low, high = map(F.col, ("cpu_time", "low", "high"))
     reach = sigmas * F.coalesce(F.stddev_samp(value), F.lit(0.0)) + TOLERANCE
     values = stage(values)
     unsettled = values.groupBy(*KEYS).agg(
@@ -71,7 +71,7 @@ def _clip_across_tasks(values: DataFrame, sigmas: float) -> DataFrame:
             )
         )
         drops_some = (F.col("lowest") < low) | (F.col("highest") > high)
-        settled.append(state.where(~drops_some).select(*KEYS, "n_values", "n_kept", "n_rounds", mean))
+        settled.append(state.where(~drops_some).drop("low", "high", "lowest", "highest"))
         unsettled = state.where(drops_some).select(*KEYS, "n_values", low, high)
         if unsettled.isEmpty():
             break

@@ -37,8 +37,10 @@ def adjusted_test_effects(samples: DataFrame, penalty: float = 1.0) -> DataFrame
     return fitted.selectExpr(*SERIES, "cost", "query_cost", "test_factor", residual)
 
 
-def learn_tag_effects(listing: DataFrame, raw_samples: DataFrame, penalty: float = 1.0) -> DataFrame:
-    """The factor by which each tag in the run names changes a run's cost, allowing for the query."""
+def learn_tag_effects(
+    listing: DataFrame, raw_samples: DataFrame, penalty: float = 1.0
+) -> DataFrame:
+    """The factor by which each tag in a run's name changes its cost, allowing for the query."""
     examples = stage(
         run_costs(listing, raw_samples)
         .where(F.col("cost") > 0)

@@ -78,9 +78,8 @@ def _with_image(state: DataFrame, terms: DataFrame, penalty: float) -> DataFrame
         .groupBy("term")
         .agg(F.expr("sum(scale * value * direction) AS length"))
     )
-    images = (
-        join_on(terms, lengths, ["term"]).groupBy("feature").agg(F.expr("sum(value * length) AS raw"))
-    )
+    by_feature = join_on(terms, lengths, ["term"]).groupBy("feature")
+    images = by_feature.agg(F.expr("sum(value * length) AS raw"))
     image = F.col("raw") + penalty * F.col("direction")
     return state.join(images, "feature").withColumn("image", image).drop("raw")
 

@@ -25,8 +25,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("n"))
-    return nodes.where("lowest < node AND n > 1").isEmpty()
+    in_chain = ((F.min("other") < F.col("node")) & (F.count("*") > 1)).alias("in_chain")
+    return _both_ways(edges).groupBy("node").agg(in_chain).where("in_chain").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -3,9 +3,6 @@
 Data stays long. Query, test and iteration are columns, so one plan with a fixed number of shuffles
 serves every series, whatever its number of iterations. A function without a value in an iteration
 counts as 0 there, so statistics always rest on all N iterations of the series.
-
-Spark interprets array lambdas instead of compiling them. The work per value is therefore done by
-aggregates, and lambdas are left with the exceptions.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewise.functions.metrics import or_zero, snap_to_zero, total, wall_time
-from framewise.functions.vectors import array_sum, sample_skewness
+from framewise.functions.vectors import array_mean, array_skewness, array_sum, sample_skewness
 from framewise.operators.filters import require_columns
 from framewise.operators.relational import join_on, with_computed
 from framewise.schema import METRICS, SERIES, SERIES_FUNCTION, TIER_DIVISORS
@@ -37,7 +34,7 @@ def iteration_counts(rows: DataFrame) -> DataFrame:
 
 
 def add_wall_time(totals: DataFrame, divisors: Mapping[str, float] = TIER_DIVISORS) -> DataFrame:
-    """Add the wall time estimate. It is null where one of its tiers is, and so later counts as 0."""
+    """Add the wall time estimate. One null tier makes it null, which later counts as 0."""
     require_columns(totals.columns, list(divisors), "Wall time")
     return totals.withColumn("wall_time", wall_time(divisors))
 
@@ -53,24 +50,17 @@ def _across_iterations(
     return join_on(totals.repartition(*keys).groupBy(*keys).agg(*aggregates), counts, SERIES)
 
 
-def _cells(metrics: Sequence[str]) -> Column:
-    """Aggregate: the iterations that have a total, in order, each with its metrics."""
-    cell = F.struct("iteration", *(or_zero(metric).alias(metric) for metric in metrics))
-    return F.sort_array(F.collect_list(cell)).alias("cells")
-
-
-def _cells_to_vectors(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    cells, n = F.col("cells"), F.col("n_iterations")
-    gap = F.struct(F.lit(0).alias("iteration"), *(F.lit(0.0).alias(metric) for metric in metrics))
+def _with_gaps(cells: Column, gap: Column) -> Column:
+    """Cells in order of iteration, with ``gap`` put in for each iteration that they lack."""
 
     def after_gaps(cell: Column, index: Column) -> Column:
         previous = F.coalesce(F.get(cells, index - 1)["iteration"], F.lit(0))
         return F.concat(F.array_repeat(gap, cell["iteration"] - previous - 1), F.array(cell))
 
+    n = F.col("n_iterations")
     trailing = F.array_repeat(gap, n - F.element_at(cells, -1)["iteration"])
-    with_gaps = F.concat(F.flatten(F.transform(cells, after_gaps)), trailing)
-    filled = with_computed(rows, cells=F.when(F.size(cells) == n, cells).otherwise(with_gaps))
-    return filled.withColumns({metric: cells[metric] for metric in metrics}).drop("cells")
+    filled = F.concat(F.flatten(F.transform(cells, after_gaps)), trailing)
+    return F.when(F.size(cells) == n, cells).otherwise(filled)
 
 
 def iteration_vectors(
@@ -83,7 +73,26 @@ def iteration_vectors(
 
     Series that ``counts`` does not list are left out.
     """
-    return _cells_to_vectors(_across_iterations(totals, counts, keys, _cells(metrics)), metrics)
+    cell = F.struct("iteration", *(or_zero(metric).alias(metric) for metric in metrics))
+    gap = F.struct(F.lit(0).alias("iteration"), *(F.lit(0.0).alias(metric) for metric in metrics))
+    present = F.sort_array(F.collect_list(cell)).alias("cells")
+    sparse = _across_iterations(totals, counts, keys, present)
+    dense = with_computed(sparse, cells=_with_gaps(F.col("cells"), gap))
+    return dense.select(*keys, "n_iterations", *(f"cells.{metric}" for metric in metrics))
+
+
+def summarize_vectors(vectors: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Add ``avg_<metric>`` and ``skew_<metric>`` to iteration vectors."""
+    statistics = F.transform(
+        F.array(*metrics),
+        lambda x: F.struct(array_mean(x).alias("avg"), array_skewness(x).alias("skew")),
+    )
+    named = (
+        f"statistics[{place}].{statistic} AS {statistic}_{metric}"
+        for place, metric in enumerate(metrics)
+        for statistic in ("avg", "skew")
+    )
+    return with_computed(vectors, statistics=statistics).selectExpr(*vectors.columns, *named)
 
 
 def _moments(metric: str) -> Column:
@@ -107,30 +116,25 @@ def _statistics_with_zeros(moments: Column) -> Column:
 
 
 def summarize_iterations(
-    totals: DataFrame,
-    counts: DataFrame,
-    metrics: Sequence[str] = METRICS,
-    with_vectors: bool = False,
+    totals: DataFrame, counts: DataFrame, metrics: Sequence[str] = METRICS
 ) -> DataFrame:
     """Each function's ``avg_<metric>`` and ``skew_<metric>`` over all N iterations.
 
-    The zeros are accounted for by formula, so the `iteration_vectors` are built only on request.
+    It gives what `summarize_vectors` does, but faster, where the vectors themselves are not wanted.
+    The zeros are accounted for by formula, so all of it runs in generated code.
     """
-    vectors = list(metrics) if with_vectors else []
-    aggregates = [F.count("*").alias("n_present"), *map(_moments, metrics)]
-    if with_vectors:
-        aggregates.append(_cells(metrics))
+    aggregates = (F.count("*").alias("n_present"), *map(_moments, metrics))
     rows = _across_iterations(totals, counts, SERIES_FUNCTION, *aggregates)
 
     # A generator per metric gives each copy of the formula a method of its own in generated code.
     statistics = F.inline(F.array(_statistics_with_zeros(F.col("moments"))))
-    columns = [*SERIES_FUNCTION, "n_iterations", *vectors]
+    columns = [*SERIES_FUNCTION, "n_iterations"]
     for metric in metrics:
         average, skew = f"avg_{metric}", f"skew_{metric}"
         rows = rows.withColumnRenamed(f"moments_of_{metric}", "moments")
         rows = rows.select("*", statistics.alias(average, skew)).drop("moments")
         columns += [average, snap_to_zero(F.col(skew)).alias(skew)]
-    return (_cells_to_vectors(rows, metrics) if with_vectors else rows).select(*columns)
+    return rows.select(*columns)
 
 
 def profile_report(samples: DataFrame, counts: DataFrame | None = None) -> DataFrame:
@@ -154,15 +158,22 @@ def _pivot_cpu_time(samples: DataFrame, keys: Sequence[str], width: int) -> Data
 
 
 def cpu_vectors(
-    samples: DataFrame, keys: Sequence[str] = SERIES_FUNCTION, min_iterations: int = 1
+    samples: DataFrame,
+    keys: Sequence[str] = SERIES_FUNCTION,
+    min_iterations: int = 1,
+    where: Column | None = None,
 ) -> DataFrame:
     """Per key: n_iterations, the zero-filled vector cpu_times, its sum cpu_time and its average.
 
-    Where the series are short enough, iterations are pivoted into the aggregation buffer. That
+    Only lines that satisfy ``where`` are summed, but N is always taken from all the lines.
+
+    If the series are short enough, iterations are pivoted into the aggregation buffer. That
     takes a single shuffle, of a row per function instead of one per function and iteration.
     """
     counts = iteration_counts(samples).where(F.col("n_iterations") >= min_iterations)
     longest = samples.agg(F.max("iteration")).collect()[0][0] or 1
+    if where is not None:
+        samples = samples.where(where)
     if longest <= MAX_PIVOT_WIDTH:
         vectors = join_on(_pivot_cpu_time(samples, keys, longest), counts, SERIES)
         vectors = vectors.withColumn("cpu_times", F.slice("cpu_times", 1, "n_iterations"))

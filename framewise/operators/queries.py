@@ -27,8 +27,8 @@ def _totals_and_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def _side_by_side(spark: SparkSession, data_dir: str, *metrics: str) -> DataFrame:
     totals, counts = _totals_and_counts(spark, data_dir)
-    result = iterations.summarize_iterations(totals, counts, metrics, with_vectors=True)
-    return wide.side_by_side(result, counts, metrics)
+    lined_up = iterations.iteration_vectors(totals, counts, metrics)
+    return wide.side_by_side(iterations.summarize_vectors(lined_up, metrics), counts, metrics)
 
 
 def parse_run_names(spark: SparkSession, data_dir: str) -> DataFrame:

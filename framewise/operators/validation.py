@@ -35,8 +35,8 @@ def find_problems(listing: DataFrame, parsed: DataFrame) -> DataFrame:
     """All that keeps a series from being analysed: `validate_reports`, and damaged reports."""
     problem = F.when(F.col("problem") == "empty", "empty_report")
     problem = problem.otherwise(F.coalesce("header_problem", F.lit("bad_lines")))
-    damaged = parsed.where(F.isnotnull("problem")).withColumn("problem", problem)
-    return validate_reports(listing).union(damaged.select("file_path", *REPORT, "problem")).distinct()
+    damaged = parsed.where(F.isnotnull("problem")).select("file_path", *REPORT, problem)
+    return validate_reports(listing).union(damaged).distinct()
 
 
 def quarantine_rows(parsed: DataFrame) -> DataFrame:

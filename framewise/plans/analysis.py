@@ -18,8 +18,9 @@ from framewise.operators.filters import (
 from framewise.operators.iterations import (
     add_wall_time,
     iteration_counts,
+    iteration_vectors,
     sum_by_function,
-    summarize_iterations,
+    summarize_vectors,
 )
 from framewise.operators.relational import join_on, top_per_group
 from framewise.operators.validation import find_problems
@@ -114,8 +115,10 @@ def analyze_samples(
     samples: DataFrame, options: AnalysisOptions = ALL_METRICS, counts: DataFrame | None = None
 ) -> Analysis:
     """Analyse report lines. ``counts`` names the series and their N, if the lines cannot."""
+    if counts is None:
+        counts = iteration_counts(samples)
     samples = filter_queries(samples, options.include)
-    counts = filter_queries(iteration_counts(samples) if counts is None else counts, options.include)
+    counts = filter_queries(counts, options.include)
     if options.min_cpu is not None:
         samples = filter_min_cpu(samples, options.min_cpu)
     lines = select_metrics(samples.where(F.col("iteration") >= 1), options.metrics)
@@ -123,7 +126,8 @@ def analyze_samples(
     if options.wall_time:
         totals = add_wall_time(totals, options.divisors)
     metrics = options.result_metrics
-    return Analysis(metrics, counts, summarize_iterations(totals, counts, metrics, True))
+    vectors = iteration_vectors(totals, counts, metrics)
+    return Analysis(metrics, counts, summarize_vectors(vectors, metrics))
 
 
 def _analyze_series(

@@ -21,7 +21,7 @@ from framewise.operators.runs import (
 from framewise.plans.audit import write_audit
 from framewise.schema import FRAME, FUNCTION, METRICS, REPORT, SERIES
 from framewise.sources.file_tree import find_files
-from framewise.sources.folder import Folder
+from framewise.sources.folder import open_folder
 from framewise.sources.reports import write_reports
 from framewise.sources.scratch import stage
 from framewise.sources.tables import overwrite_partitions
@@ -165,7 +165,7 @@ def extract_all_dates(
     the marked dates alone, which lets a stopped backfill go on where it was.
     """
     spark = listing.sparkSession
-    folder, manifest_path = Folder.at(spark, target), f"{target}/audit/manifest"
+    folder, manifest_path = open_folder(spark, target), f"{target}/audit/manifest"
     dated = parse_run_names(listing).withColumn("run_date", run_date("run_name"))
     reason = F.when(F.isnull("run_date"), "no_date").otherwise(F.col("reason"))
     runs = stage(_screen(dated, ["run_date", *SERIES]).withColumn("reason", reason))
@@ -179,7 +179,7 @@ def extract_all_dates(
         in_step = F.col("run_date").isin(step)
         write_reports(planned.where(in_step), lines.where(in_step), target)
         manifest = _manifest(planned.where(in_step), lines.where(in_step))
-        overwrite_partitions(manifest, manifest_path, "run_date")
+        overwrite_partitions(manifest.hint("rebalance", "run_date"), manifest_path, "run_date")
         for date in step:
             folder.write(f"{date}/{SUCCESS_MARKER}")
 

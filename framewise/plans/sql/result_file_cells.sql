@@ -7,8 +7,9 @@ named AS (
     FROM cpu
 )
 SELECT query_name, test_id, function_full, column_name,
-       (row_number() OVER (PARTITION BY query_name, test_id, function_full ORDER BY column_name))::INT
-           AS column_no,
+       (row_number() OVER (
+           PARTITION BY query_name, test_id, function_full ORDER BY column_name
+       ))::INT AS column_no,
        cell
 FROM named
 QUALIFY column_name <> 'Function_(Full)'

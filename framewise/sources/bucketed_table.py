@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from framewise.operators.relational import join_on
-from framewise.sources.folder import Folder
+from framewise.sources.folder import open_folder
 from framewise.sources.tables import overwrite_partitions
 
 _STATE_FILE = "table.json"
@@ -33,7 +33,7 @@ class BucketedTable:
         buckets: int | None = None,
     ):
         self._spark = spark
-        self._folder = Folder.at(spark, path)
+        self._folder = open_folder(spark, path)
         self._data = f"{self._folder.uri}/data"
         self._schema = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         self._bucket_by = bucket_by
@@ -56,7 +56,7 @@ class BucketedTable:
     def create(self, rows: DataFrame) -> None:
         """Make the table from the rows, unless it exists."""
         if not self.exists():
-            bucketed = rows.withColumn("bucket", self._bucket())
+            bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
             overwrite_partitions(bucketed, self._data, "bucket", mode="static")
             self._note(pending=None)
 
@@ -73,7 +73,8 @@ class BucketedTable:
         kept = join_on(stored, keys, keys.columns, "left_anti")
         merged = kept.unionByName(rows.withColumn("bucket", self._bucket()))
         with self._folder.temporary("pending") as pending:
-            overwrite_partitions(merged, f"{self._folder.uri}/{pending}", "bucket")
+            target = f"{self._folder.uri}/{pending}"
+            overwrite_partitions(merged.hint("rebalance", "bucket"), target, "bucket")
             self._note(pending={"folder": pending, "buckets": touched})
             self._settle()
 

@@ -9,7 +9,7 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, groupby, starmap
 from operator import itemgetter
 
 import pyarrow as pa
@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewise.functions.paths import SUCCESS_MARKER
-from framewise.sources.folder import Folder
-from framewise.sources.scratch import stage
+from framewise.operators.relational import join_on
+from framewise.sources.folder import Chunks, Folder, open_folder
+from framewise.sources.scratch import scratch_path, stage
 
 BLOCK_BYTES = 4 << 20
+LINES_PER_PART = 50_000
 
 _FILES = "file_path string, size bigint"
 _ENTRIES = "file_path string, is_folder boolean, size bigint, modified_micros bigint"
@@ -62,7 +64,7 @@ def list_files(spark: SparkSession, root: str, top_folders: Sequence[str] = ())
     The listing fans out over the cluster at each of the two top levels, so the series folders of
     one large query are listed by many tasks.
     """
-    folder = Folder.at(spark, root)
+    folder = open_folder(spark, root)
     if not folder.exists():
         raise FileNotFoundError(folder.uri)
     entries = spark.range(1, numPartitions=1).select(
@@ -89,7 +91,7 @@ def _look_up_sizes(folder: Folder, batches: Batches) -> Batches:
 
 def find_files(paths: DataFrame, root: str) -> DataFrame:
     """The file_path and size of those of the given files that exist, without listing the tree."""
-    finder = partial(_look_up_sizes, Folder.at(paths.sparkSession, root))
+    finder = partial(_look_up_sizes, open_folder(paths.sparkSession, root))
     return _spread(paths.select("file_path"), "file_path").mapInArrow(finder, _FILES).dropna()
 
 
@@ -133,7 +135,7 @@ def read_files(files: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> D
     blocks = files.select(
         "file_path", (size <= block_bytes).alias("is_whole"), F.explode(starts).alias("start")
     ).withColumn("end", F.col("start") + block_bytes)
-    reader = partial(_read_blocks, Folder.at(files.sparkSession, root))
+    reader = partial(_read_blocks, open_folder(files.sparkSession, root))
     return _spread(blocks, "file_path", "start").mapInArrow(
         reader, "file_path string, file_text string"
     )
@@ -159,34 +161,75 @@ def _seal(folder: Folder, path: str) -> None:
     folder.write(marker)
 
 
-def _write_lines(folder: Folder, seal: bool, batches: Batches) -> Batches:
-    def written() -> Iterator[dict]:
-        for path, chunks in groupby(_file_chunks(batches), key=itemgetter(0)):
-            folder.write(path, map(itemgetter(1), chunks))
-            if seal:
-                _seal(folder, path)
-            yield {"file_path": path, "size": folder.info(path).size}
+def _write_all(folder: Folder, seal: bool, files: Iterable[tuple[str, Chunks]]) -> Batches:
+    def write(path: str, chunks: Chunks) -> dict:
+        folder.write(path, chunks)
+        if seal:
+            _seal(folder, path)
+        return {"file_path": path, "size": folder.info(path).size}
 
-    for files in batched(written(), 10_000):
-        yield pa.RecordBatch.from_pylist(list(files))
+    for written in batched(starmap(write, files), 10_000):
+        yield pa.RecordBatch.from_pylist(list(written))
 
 
-def write_files(headers: DataFrame, lines: DataFrame, root: str, seal: bool = False) -> DataFrame:
+def _write_lines(rows: DataFrame, folder: Folder, seal: bool) -> DataFrame:
+    """Bring each file's lines to one task, which streams them out a batch at a time."""
+
+    def write(batches: Batches) -> Batches:
+        files = groupby(_file_chunks(batches), key=itemgetter(0))
+        return _write_all(folder, seal, ((path, map(itemgetter(1), run)) for path, run in files))
+
+    return (
+        rows.repartition("file_path")
+        .sortWithinPartitions("file_path", "is_data", "line")
+        .select("file_path", F.concat("line", F.lit("\n")).alias("line"))
+        .mapInArrow(write, _FILES)
+    )
+
+
+def _write_in_parts(rows: DataFrame, sizes: DataFrame, folder: Folder, seal: bool) -> DataFrame:
+    """Let n_parts tasks write each file's lines to scratch space, and one task join the bytes."""
+    parts = Folder(scratch_path(rows.sparkSession, "parts"))
+    salt = F.pmod(F.hash("line", "source"), F.col("n_parts"))
+    part = F.format_string("%s/%09d", "file_path", F.when(F.col("is_data"), salt + 1).otherwise(0))
+    salted = join_on(rows.withColumn("source", F.spark_partition_id()), sizes, ["file_path"])
+    stage(_write_lines(salted.withColumn("file_path", part), parts, seal=False))
+
+    def contents(path: str) -> Chunks:
+        return map(parts.read, sorted(name for name, _ in parts.entries(path)))
+
+    def join(batches: Batches) -> Batches:
+        paths = (row["file_path"] for row in _rows(batches))
+        return _write_all(folder, seal, ((path, contents(path)) for path in paths))
+
+    return _spread(sizes, "file_path").mapInArrow(join, _FILES)
+
+
+def write_files(
+    headers: DataFrame,
+    lines: DataFrame,
+    root: str,
+    seal: bool = False,
+    lines_per_part: int = LINES_PER_PART,
+) -> DataFrame:
     """Write one text file per header, and return the file_path and size of each.
 
-    Both inputs have the columns file_path and line. Lines are formatted before the shuffle, so the
-    task that owns a file only streams bytes, a batch at a time. A file replaces its earlier
-    version in one step and has its lines sorted, so a retried task or a rerun changes nothing.
+    Both inputs have the columns file_path and line. A file replaces its earlier version in one
+    step, so a retried task or a rerun does no harm. The lines of a file longer than
+    ``lines_per_part`` are shared between tasks.
 
     With ``seal``, each file is the whole output of its folder. Remains of earlier output are kept
     in ``<folder>.superseded/``, and ``_SUCCESS`` is written last.
     """
-    ordered = (
-        headers.select("file_path", F.lit(0).alias("section"), "line")
-        .unionByName(lines.select("file_path", F.lit(1).alias("section"), "line"))
-        .repartition("file_path")
-        .sortWithinPartitions("file_path", "section", "line")
-        .select("file_path", F.concat("line", F.lit("\n")).alias("line"))
+    folder = open_folder(headers.sparkSession, root)
+    folder.create()
+    rows = headers.withColumn("is_data", F.lit(False)).unionByName(
+        lines.withColumn("is_data", F.lit(True))
     )
-    writer = partial(_write_lines, Folder.at(headers.sparkSession, root), seal)
-    return stage(ordered.mapInArrow(writer, _FILES))
+    n_parts = F.ceil(F.count("*") / lines_per_part).alias("n_parts")
+    large = lines.groupBy("file_path").agg(n_parts).where("n_parts > 1")
+    if large.isEmpty():
+        return stage(_write_lines(rows, folder, seal))
+    large = stage(large)
+    small = _write_lines(join_on(rows, large, ["file_path"], "left_anti"), folder, seal)
+    return stage(small.union(_write_in_parts(rows, large, folder, seal)))

@@ -14,10 +14,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-
-@lru_cache(maxsize=8)
-def _default_file_system(spark: SparkSession) -> str:
-    return spark.sql("SET fs.defaultFS").collect()[0]["value"]
+Chunks = Iterable[bytes | pa.Buffer]
 
 
 @dataclass(frozen=True)
@@ -26,19 +23,6 @@ class Folder:
 
     uri: str
 
-    @classmethod
-    def at(cls, spark: SparkSession, location: str | os.PathLike) -> "Folder":
-        """Read a location as Spark does: one without a scheme lies on the default file system."""
-        location = os.fspath(location)
-        if not re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", location):
-            default = _default_file_system(spark)
-            if default.startswith("file:"):
-                return cls(os.path.abspath(location))
-            if not location.startswith("/"):
-                raise ValueError(f"Give {location!r} as an absolute path or a URI")
-            location = default.rstrip("/") + location
-        return cls(re.sub("^file:/+", "/", location).rstrip("/"))
-
     def __getstate__(self) -> dict[str, str]:
         """Send only the address to tasks, so that each opens a connection of its own."""
         return {"uri": self.uri}
@@ -89,7 +73,7 @@ class Folder:
         with store.open_input_file(location) as stream:
             return stream.read()
 
-    def write(self, path: str, chunks: Iterable[bytes | pa.Buffer] = ()) -> None:
+    def write(self, path: str, chunks: Chunks = ()) -> None:
         """Write a file so that it appears whole or not at all, in place of any earlier version.
 
         The draft lies at the top of the folder, where a report tree has no series. What a lost
@@ -123,3 +107,21 @@ class Folder:
         store.create_dir(location)
         yield name
         store.delete_dir(location)
+
+
+@lru_cache(maxsize=8)
+def _default_file_system(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").collect()[0]["value"]
+
+
+def open_folder(spark: SparkSession, location: str | os.PathLike) -> Folder:
+    """Read a location as Spark does: one without a scheme lies on the default file system."""
+    location = os.fspath(location)
+    if not re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", location):
+        default = _default_file_system(spark)
+        if default.startswith("file:"):
+            return Folder(os.path.abspath(location))
+        if not location.startswith("/"):
+            raise ValueError(f"Give {location!r} as an absolute path or a URI")
+        location = default.rstrip("/") + location
+    return Folder(re.sub("^file:/+", "/", location).rstrip("/"))

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from framewise.operators.iterations import iteration_counts, sum_by_function, summarize_iterations
+from framewise.operators.iterations import (
+    iteration_counts,
+    iteration_vectors,
+    sum_by_function,
+    summarize_vectors,
+)
 from framewise.operators.validation import report_statuses
 from framewise.schema import METRICS, REPORT
 from framewise.sources import reports, results
@@ -39,5 +44,5 @@ def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archive's results with all six metrics, and describe the written files."""
     samples, root = read_table(spark, data_dir, "profile_samples"), scratch_path(spark, "results")
     counts = iteration_counts(samples)
-    result = summarize_iterations(sum_by_function(samples), counts, with_vectors=True)
+    result = summarize_vectors(iteration_vectors(sum_by_function(samples), counts))
     return results.describe_results(results.write_results(result, counts, METRICS, root), root)

@@ -126,7 +126,7 @@ def read_report_tree(spark: SparkSession, root: str, include: Sequence[str] = ()
 
 
 def find_test_reports(files: DataFrame, tests: Sequence[int] = ()) -> DataFrame:
-    """The reports in the folders of the listed tests, or of all tests, but none of a flat layout."""
+    """The reports in the folders of the listed tests, or of all tests; none of the flat layout."""
     reports = find_reports(files).where(~F.col("is_flat"))
     return reports.where(F.col("test_id").isin(*tests)) if tests else reports
 

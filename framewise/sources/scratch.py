@@ -12,7 +12,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from framewise.sources.folder import Folder
+from framewise.sources.folder import Folder, open_folder
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
@@ -33,7 +33,7 @@ def _own_subfolder(shared: Folder) -> Folder:
 
 
 def _scratch_folder(spark: SparkSession) -> Folder:
-    return _own_subfolder(Folder.at(spark, _checkpoint_dir(spark)))
+    return _own_subfolder(open_folder(spark, _checkpoint_dir(spark)))
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -52,8 +52,7 @@ def stream_table(
 def overwrite_partitions(rows: DataFrame, path: str, column: str, mode: str = "dynamic") -> None:
     """Write Parquet partitioned by a column, replacing only the partitions that get rows.
 
-    Rebalancing gives a small partition one file and shares a large one between many tasks. With
-    the mode 'static', partitions that get no rows are replaced too.
+    With the mode 'static', those that get none are replaced too.
     """
-    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", mode)
+    writer = rows.write.option("partitionOverwriteMode", mode)
     writer.parquet(path, mode="overwrite", partitionBy=column)

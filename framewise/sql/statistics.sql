@@ -13,7 +13,8 @@ cells AS (
 ),
 centred AS (
     SELECT *, x - avg(x) OVER (PARTITION BY query_name, test_id, function_full, metric) AS d
-    FROM cells UNPIVOT (x FOR metric IN (cpu_time, t_idle, t_poor, t_ok, t_ideal, t_over, wall_time))
+    FROM cells
+    UNPIVOT (x FOR metric IN (cpu_time, t_idle, t_poor, t_ok, t_ideal, t_over, wall_time))
 ),
 statistics AS (
     SELECT * REPLACE (if(abs(skew) <= 1e-9, 0, skew) AS skew)

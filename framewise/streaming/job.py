@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from framewise.sources.bucketed_table import BucketedTable
-from framewise.sources.folder import Folder
+from framewise.sources.folder import open_folder
 from framewise.sources.scratch import stage_briefly
 
 
@@ -47,7 +47,7 @@ class StreamHome:
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """One of the job's tables that only grow; it is empty before the first batch."""
-        if not Folder.at(self.spark, self.path).exists(name):
+        if not open_folder(self.spark, self.path).exists(name):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 

@@ -46,11 +46,12 @@ def follow_utilization(
         .withColumn("poor_share", F.try_divide("t_poor", "cpu_time"))
     )
     job = home.upsert("windows", windows, ["run_name", "window_start"], BY_RUN)
-    return StreamJob([*job.queries, home.append("set_aside", samples.where(~is_timely))], job.result)
+    set_aside = home.append("set_aside", samples.where(~is_timely))
+    return StreamJob([*job.queries, set_aside], job.result)
 
 
 def _join_slots(slots: DataFrame, max_gap_seconds: int) -> DataFrame:
-    """Merge neighbouring slots into bursts. A thread has at most one slot per gap length of time."""
+    """Merge neighbouring slots into bursts. Time, not the sample rate, bounds their number."""
     in_order = Window.partitionBy(*THREAD).orderBy("slot")
     is_break = seconds_between(F.lag("last_at").over(in_order), "first_at") > max_gap_seconds
     return (

@@ -80,7 +80,8 @@ def _raw_samples() -> list:
 
 def _report_files() -> list:
     good = report(("a", 1), ("b", "2.5e-1"), ("a", "NaN"), ("", ""), ('""', '"3"'), ("end|", -1))
-    reordered = "\r\n".join("|||".join(row.split("|||")[::-1]) for row in report(("a", 2)).split("\n"))
+    rows = (row.split("|||") for row in report(("a", 2)).split("\n"))
+    reordered = "\r\n".join("|||".join(reversed(fields)) for fields in rows)
     quoted = report(('"a|||b"', 1), (r'"say \"\\\" \x"', 1), ('"open', 1), ('in"side"', 1))
     files = {
         "qa/it1.csv": good,
@@ -116,8 +117,9 @@ def _profile_samples() -> list:
     rising, falling = [1, 2, 3, 4, 5, 7], [9, 7, 6, 4, 3, 1]
     moving = {"up": rising, "up too": [2 * x for x in rising], "down": falling, "flat": [2] * 6}
     return [
-        *(line("qa", 0, 1 + n % 3, name, 1.0, function_short="f") for n, name in enumerate(ODD_NAMES)),
-        *lines_of("qa", 5, {"tenth": [0.1] * 3, "tie": [1, 2, 6], "Tie": [1, 2, 6], None: [6, 2, 1]}),
+        *(line("qa", 0, 1 + n % 3, f, 1.0, function_short="f") for n, f in enumerate(ODD_NAMES)),
+        *lines_of("qa", 5, {"tenth": [0.1] * 3, "tie": [1, 2, 6]}),
+        *lines_of("qa", 5, {"Tie": [1, 2, 6], None: [6, 2, 1]}),
         *lines_of("qa", 6, {"tenth": [0.3] * 3, "tie": [30, 31, NAN], "calm": [250, 250, 250.01]}),
         *lines_of("qb", 5, moving),
         *lines_of("qb", 2**62, {**moving, "spike": [None, None, 90], "flat": [3] * 6}),

@@ -84,7 +84,7 @@ def test_wall_time_is_refused_without_one_of_its_tiers():
 
 
 def test_the_noise_threshold_applies_before_summing_and_keeps_n(spark):
-    rows = [*(line("q", 1, 1, "f", time) for time in (0.03, 0.05, 0.06)), line("q", 1, 2, "f", 0.01)]
+    rows = [line("q", 1, i, "f", time) for i, time in ((1, 0.03), (1, 0.05), (1, 0.06), (2, 0.01))]
     analysis = analyze_samples(frame(spark, rows, "profile_samples"), AnalysisOptions(min_cpu=0.05))
     assert_rows(analysis.result.select("cpu_time"), [([0.06, 0.0],)])
 

@@ -53,8 +53,9 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, folder):
     assert not truth
 
 
-def test_heavy_functions_are_found_among_more_names_than_counters(spark):
-    name = F.expr("CASE id % 200 WHEN 0 THEN 'just' WHEN 1 THEN NULL WHEN 2 THEN NULL ELSE id || '' END")
+def test_heavy_functions_are_found_among_a_host_of_rare_names(spark):
+    place = F.col("id") % 200
+    name = F.when(place == 0, "just").when(place > 2, F.col("id").cast("string"))
     rows = spark.range(100_000, numPartitions=3).select(
         F.when(F.col("id") % 400 == 3, "light").otherwise(name).alias("function_full"),
         F.lit(1.0).alias("cpu_time"),
@@ -90,9 +91,12 @@ def test_thinning_draws_for_each_copy_and_ignores_the_layout(spark):
 
 
 def test_the_thinned_profile_estimates_every_module(spark, folder):
-    statement = f"SELECT module_name, count(*), sum({CPU}), sum({CPU} ** 2) FROM raw_samples GROUP BY 1"
+    statement = f"""
+        SELECT module_name, count(*), sum({CPU}), sum({CPU} ** 2) FROM raw_samples GROUP BY ALL
+    """
     truth = {module: sums for module, *sums in exact(statement, folder)}
-    for module, n_samples, n_kept, estimate in queries.thinned_sample_profile(spark, folder).collect():
+    profile = queries.thinned_sample_profile(spark, folder)
+    for module, n_samples, n_kept, estimate in profile.collect():
         n, cpu_time, squares = truth.pop(module)
         assert n_samples == n and abs(n_kept - n / 10) <= 2 * math.sqrt(n)
         assert abs(estimate - cpu_time) <= 20 * math.sqrt(squares)

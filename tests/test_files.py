@@ -9,8 +9,8 @@ from framewise.operators.validation import report_statuses
 from framewise.operators.wide import normalize_columns
 from framewise.schema import FUNCTION
 from framewise.sources import reports
-from framewise.sources.file_tree import list_files
-from framewise.sources.folder import Folder
+from framewise.sources.file_tree import list_files, write_files
+from framewise.sources.folder import open_folder
 from framewise.sources.packed import list_packed, unpack_tree
 from framewise.sources.scratch import stage, stage_briefly
 from tests.awkward import ODD_NAMES
@@ -55,8 +55,23 @@ def test_a_report_read_in_blocks_gives_each_line_once(spark, tmp_path, block_byt
     }
     root = write_tree(tmp_path, files)
     parsed = stage(reports.read_reports(list_files(spark, root), root, block_bytes))
-    assert_rows(reports.good_lines(parsed).select(FUNCTION, F.col("cpu_time").cast("int")), times * 2)
-    assert_rows(report_statuses(parsed).select("status", "n_lines"), [("ok", 25), ("bad_lines", 26)])
+    lines = reports.good_lines(parsed).select(FUNCTION, F.col("cpu_time").cast("int"))
+    assert_rows(lines, times * 2)
+    statuses = report_statuses(parsed).select("status", "n_lines")
+    assert_rows(statuses, [("ok", 25), ("bad_lines", 26)])
+
+
+def test_a_long_file_is_written_in_parts_and_joined(spark, tmp_path):
+    schema = "file_path string, line string"
+    bodies = {"a/long.csv": ["same"] * 30 + [*"é0123456789"], "b/one.csv": ["x"], "c/bare.csv": []}
+    headers = frame(spark, [(path, "the header") for path in bodies], schema)
+    lines = frame(spark, [(path, text) for path, body in bodies.items() for text in body], schema)
+    written = write_files(headers, lines, str(tmp_path), seal=True, lines_per_part=3)
+    assert_rows(written, [(path, (tmp_path / path).stat().st_size) for path in bodies])
+    for path, text in read_tree(tmp_path).items():
+        header, *body = text.splitlines()
+        assert (header, sorted(body)) == ("the header", sorted(bodies[path]))
+    assert len(read_tree(tmp_path, "*/_SUCCESS")) == 3
 
 
 def test_a_listing_shows_empty_and_hidden_files_with_their_times(spark, tmp_path):
@@ -65,7 +80,8 @@ def test_a_listing_shows_empty_and_hidden_files_with_their_times(spark, tmp_path
     unpack_tree(packed, tmp_path.as_uri())
     assert read_tree(tmp_path, "**/*") == files
     assert list_files(spark, str(tmp_path)).exceptAll(list_packed(packed)).isEmpty()
-    assert_rows(list_files(spark, str(tmp_path), ["q2", "q9"]).select("file_path"), [("q2/it1.csv",)])
+    included = list_files(spark, str(tmp_path), ["q2", "q9"])
+    assert_rows(included.select("file_path"), [("q2/it1.csv",)])
 
 
 def test_a_missing_root_is_an_error(spark, tmp_path):
@@ -81,7 +97,8 @@ def test_only_the_listed_tests_are_read(spark, tmp_path):
 
 
 def test_a_single_report_keeps_its_own_columns(spark, tmp_path):
-    write_tree(tmp_path, {"it2.csv": 'Function (Full)|||CPU Time|||Spin Count\n"a|||b"|||0.5|||3\n'})
+    text = 'Function (Full)|||CPU Time|||Spin Count\n"a|||b"|||0.5|||3\n'
+    write_tree(tmp_path, {"it2.csv": text})
     single = reports.read_report(spark, str(tmp_path / "it2.csv"))
     assert_rows(single, [("a|||b", 0.5, 3)])
     assert normalize_columns(single).columns == ["Function_(Full)", "CPU_Time", "Spin_Count"]
@@ -102,7 +119,7 @@ def test_two_runs_of_one_series_are_not_written(spark, tmp_path):
 
 def test_a_path_cannot_lead_out_of_its_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="outside"):
-        Folder.at(spark, tmp_path / "tree").write("q1/../../it1.csv")
+        open_folder(spark, tmp_path / "tree").write("q1/../../it1.csv")
 
 
 def test_an_interrupted_write_leaves_the_earlier_file(spark, tmp_path):
@@ -110,7 +127,7 @@ def test_an_interrupted_write_leaves_the_earlier_file(spark, tmp_path):
         yield b"half"
         raise OSError("executor lost")
 
-    folder = Folder.at(spark, tmp_path)
+    folder = open_folder(spark, tmp_path)
     folder.write("q1/it1.csv", [b"whole"])
     with pytest.raises(OSError, match="executor lost"):
         folder.write("q1/it1.csv", failing_chunks())

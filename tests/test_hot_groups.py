@@ -1,5 +1,6 @@
 """The operators that keep a large group out of any single task."""
 
+import itertools
 import random
 import statistics
 
@@ -48,7 +49,7 @@ def test_top_rows_are_cut_before_the_shuffle(scattered):
 
 def test_fan_out_shares_one_group_between_tasks(scattered):
     members = scattered.range(200).withColumn("key", F.lit("hot"))
-    items = frame(scattered, [("hot", "x"), ("hot", None), ("cold", "y")], "key string, item string")
+    items = frame(scattered, [("hot", "x"), ("hot", None), ("cold", "y")], "key string, it string")
     pairs = fan_out(members, items, ["key"])
     assert_rows(pairs, [("hot", member, item) for member in range(200) for item in ("x", None)])
     assert largest_task(pairs) < 400
@@ -65,7 +66,10 @@ def test_running_aggregates_carry_over_from_slice_to_slice(scattered):
         next_up=(F.min, "n"),
     )
     higher = [[m for other, m in rows if other == key and m > n] for key, n in rows]
-    expected = [(*row, sum(h) if h else None, min(h, default=None)) for row, h in zip(rows, higher, strict=True)]
+    expected = [
+        (*row, sum(above) if above else None, min(above, default=None))
+        for row, above in zip(rows, higher, strict=True)
+    ]
     assert_rows(result, expected)
     assert largest_task(result.where("above > 0")) < 150
 
@@ -83,6 +87,7 @@ def test_exact_median_matches_the_standard_library(scattered):
 
 def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(2).sample(range(100, 160), 60)
-    links = [*zip(chain, chain[1:], strict=False), *((50, leaf) for leaf in range(20)), (7, 50), (99, 99)]
-    expected = [(node, 100) for node in range(101, 160)] + [(node, 0) for node in (*range(1, 20), 50)]
+    links = [*itertools.pairwise(chain), *((50, leaf) for leaf in range(20)), (7, 50), (99, 99)]
+    expected = [(node, 100) for node in range(101, 160)]
+    expected += [(node, 0) for node in (*range(1, 20), 50)]
     assert_rows(connected_components(frame(spark, links, "a int, b int")), expected)

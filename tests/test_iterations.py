@@ -30,16 +30,17 @@ def exact_statistics(values: list) -> tuple[float, float | None]:
     return float(mean), skew
 
 
-times = st.one_of(st.none(), st.integers(0, 4), st.integers(15_990, 16_000).map(lambda n: n / 64))
+TIMES = st.one_of(st.none(), st.integers(0, 4), st.integers(15_990, 16_000).map(lambda n: n / 64))
 
 
 @settings(max_examples=3, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(times, min_size=1, max_size=14), min_size=40, max_size=40))
+@given(st.lists(st.lists(TIMES, min_size=1, max_size=14), min_size=40, max_size=40))
 def test_both_routes_to_the_statistics_match_exact_arithmetic(spark, series):
     rows = [
         row
         for test, values in enumerate(series)
-        for row in lines_of("q", test, {"f": [values[0] or 0, *values[1:]], "all": [1] * len(values)})
+        for function, times in (("f", [values[0] or 0, *values[1:]]), ("all", [1] * len(values)))
+        for row in lines_of("q", test, {function: times})
     ]
     samples = frame(spark, rows, "profile_samples")
     expected = [(test, *exact_statistics(values)) for test, values in enumerate(series)]
@@ -105,7 +106,8 @@ def test_sql_functions_take_any_list_and_leave_the_built_ins_alone(spark):
 def test_alignment_equals_a_chain_of_full_outer_joins(spark):
     rows = lines_of("q", 1, {"a": [1, 2, 3], "b": [None, NAN, None], "c": [None, None, 5]})
     totals = iterations.sum_by_function(frame(spark, rows, "profile_samples"))
-    reports = (totals.where(f"iteration = {i}").select(*SERIES_FUNCTION, "cpu_time") for i in (1, 2, 3))
+    columns = [*SERIES_FUNCTION, "cpu_time"]
+    reports = (totals.where(F.col("iteration") == i).select(*columns) for i in (1, 2, 3))
     joined = reduce(lambda left, right: left.join(right, list(SERIES_FUNCTION), "full"), reports)
     aligned = wide.align_iterations(totals, iterations.iteration_counts(totals), ["cpu_time"])
     assert_rows(aligned.drop("n_iterations"), joined.collect())

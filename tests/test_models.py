@@ -24,7 +24,7 @@ from framewise.models import (
 from framewise.models.least_squares import fit_feature_weights
 from framewise.operators.iterations import cpu_vectors, series_costs
 from framewise.operators.runs import run_costs
-from framewise.schema import TIER_DIVISORS, TIERS
+from framewise.schema import REPORT, TIER_DIVISORS, TIERS
 from framewise.sources.tables import read_table, read_tables
 from tests.building import NAN, at, frame, line, lines_of, sample
 from tests.comparing import assert_rows
@@ -42,7 +42,7 @@ def test_bootstrap_intervals_match_the_full_distribution(spark):
     random = np.random.default_rng(0)
     series = [random.lognormal(size=n).tolist() for n in (3, 4, 5, 6) for _ in range(5)]
     series += [[0.1] * 3, [None, NAN, 5], [1, 2]]
-    rows = [row for test, totals in enumerate(series) for row in lines_of("q", test, {None: totals})]
+    rows = [row for test, times in enumerate(series) for row in lines_of("q", test, {None: times})]
     samples = frame(spark, rows, "profile_samples")
     intervals = bootstrap.bootstrap_mean_intervals(samples).collect()
     assert len(intervals) == len(series) - 1
@@ -86,12 +86,15 @@ def polish_by_hand(logs: list[list[float]], sweeps: int) -> list[float]:
     for _ in range(sweeps):
         rows = [statistics.median(y - columns[i] for i, y in enumerate(ys)) for ys in logs]
         columns = [
-            statistics.median(ys[i] - rows[f] for f, ys in enumerate(logs)) for i in range(len(columns))
+            statistics.median(ys[i] - rows[f] for f, ys in enumerate(logs))
+            for i in range(len(columns))
         ]
     return [math.exp(effect - statistics.median(columns)) for effect in columns]
 
 
-@pytest.mark.parametrize(("sweeps", "task_limit"), [(10, median_polish.MAX_CELLS_PER_TASK), (2, 60)])
+@pytest.mark.parametrize(
+    ("sweeps", "task_limit"), [(10, median_polish.MAX_CELLS_PER_TASK), (2, 60)]
+)
 def test_median_polish_matches_a_plain_loop(spark, data_dir, sweeps, task_limit):
     samples = read_table(spark, data_dir, "profile_samples")
     tables = defaultdict(list)
@@ -128,7 +131,10 @@ def test_test_effects_match_the_full_least_squares_problem(spark, data_dir):
     design = indicators([row[:2] for row in costs], names + tests)
     best = ridge(design, np.log([row.cost for row in costs]), [0] * len(names) + [1] * len(tests))
     factor = dict(zip(names + tests, np.exp(best).tolist(), strict=True))
-    expected = [(q, t, cost, factor[q], factor[t], cost / factor[q] / factor[t]) for q, t, cost in costs]
+    expected = [
+        (query, test, cost, factor[query], factor[test], cost / factor[query] / factor[test])
+        for query, test, cost in costs
+    ]
     assert_rows(queries.adjusted_test_effects(spark, data_dir), expected)
 
 
@@ -181,7 +187,8 @@ def test_clusters_are_consistent_and_near_the_best(spark, data_dir):
     points, ids, own = (np.array([row[place] for row in rows]) for place in (1, 2, 3))
     assert set(ids) == set(range(5)) and np.allclose(points.sum(axis=1), 1)
     for cluster in range(5):
-        assert np.linalg.norm(own[ids == cluster] - points[ids == cluster].mean(axis=0), axis=1).max() < 0.02
+        members = ids == cluster
+        assert np.linalg.norm(own[members] - points[members].mean(axis=0), axis=1).max() < 0.02
     to_own = ((points - own) ** 2).sum(axis=1)
     to_any = ((points[:, None] - np.unique(own, axis=0)) ** 2).sum(axis=2).min(axis=1)
     assert np.allclose(to_own, to_any)
@@ -199,12 +206,13 @@ def test_fewer_points_than_clusters(spark):
 
 def test_held_out_reports_are_recognised(spark, data_root):
     folder = str(data_root / "sf0.01")
-    reports = read_table(spark, folder, "profile_samples").select("query_name", "test_id", "iteration")
+    reports = read_table(spark, folder, "profile_samples").select(*REPORT)
     tests = sorted({row.test_id for row in reports.distinct().collect()})
     held_out = reports.where(F.col("test_id") >= tests[-math.ceil(len(tests) / 5)]).distinct()
     predictions = queries.classify_report_query(spark, folder).collect()
     assert_rows(held_out, [row[:3] for row in predictions])
-    assert np.mean([row.predicted_query == row.query_name for row in predictions if row.is_known]) > 0.9
+    known = [row for row in predictions if row.is_known]
+    assert np.mean([row.predicted_query == row.query_name for row in known]) > 0.9
 
 
 def test_a_prediction_ignores_where_the_report_is_filed(spark):
@@ -224,7 +232,7 @@ def test_a_prediction_ignores_where_the_report_is_filed(spark):
 
 def test_only_reports_with_a_planted_mix_are_anomalous(spark):
     random = np.random.default_rng(4)
-    usual = {name: random.normal(time, time / 20, 20).tolist() for name, time in (("a", 6), ("b", 3))}
+    usual = {"a": random.normal(6, 0.3, 20).tolist(), "b": random.normal(3, 0.15, 20).tolist()}
     rows = [
         *lines_of("q", 1, usual),
         *lines_of("q", 2, {"a": [60, 6, NAN], "b": [30, 3], "intruder$7": [None, 9]}),
