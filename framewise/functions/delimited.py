@@ -62,12 +62,12 @@ def index_of(header: Column | str, name: str) -> Column:
     return (F.array_position(header, name) - 1).cast("int")
 
 
-def text_field(text: Column | str) -> Column:
+def text_field(text: Column) -> Column:
     """Text as a field, quoted where a reader could otherwise take it for something else."""
     escaped = F.regexp_replace(text, r'(["\\])', r"\\$1")
     for line_break, escape in _LINE_BREAK_ESCAPES.items():
         escaped = F.replace(escaped, F.lit(line_break), F.lit(escape))
-    needs_quotes = F.regexp_like(text, F.lit(r'[|"\\\r\n]')) | (F.trim(text) != F.concat(text))
+    needs_quotes = text.rlike(r'[|"\\\r\n]') | text.startswith(" ") | text.endswith(" ")
     quoted = F.concat(F.lit('"'), escaped, F.lit('"'))
     return F.when(needs_quotes, quoted).otherwise(F.coalesce(text, F.lit("")))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from framewise.functions.metrics import total, totals, utc_date
 from framewise.operators.relational import join_on
 from framewise.schema import FUNCTION, REPORT, TOLERANCE
+from framewise.session import task_count
 from framewise.sources.tables import overwrite_partitions
 
 # A HyperLogLog sketch of 2^14 registers takes 16 KB at most and has a standard error of 0.8%.
@@ -83,7 +84,7 @@ def thin_rows(rows: DataFrame, one_in: int) -> DataFrame:
         .agg(F.count("*").alias("_copies"), identity.alias("_identity"))
         .where((copies > 1) | is_drawn(F.lit(1)))
         .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_RUN))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_identity", first)
+        .repartition(task_count(rows.sparkSession), "_identity", first)
         .withColumn("_copy", F.explode(numbers))
         .where(is_drawn(F.col("_copy")))
         .select(*rows.columns)

@@ -23,7 +23,8 @@ def with_preceding(
 
     ``order`` must be unique within a group. An aggregate is a pair such as ``(F.sum, "cost")``,
     whose function can be applied to its own results: sum, min or max. Each slice of a group gets
-    one extra leading row, which carries the aggregates of all the slices before it.
+    one extra leading row, which carries the aggregates of all the slices before it. The only window
+    over a whole group therefore sees one row per slice.
     """
     sliced = stage(
         rows.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id())

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from framewise.session import core_count
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -34,7 +36,7 @@ def fan_out(members: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFr
     The output is far larger than the inputs, which adaptive execution cannot foresee. So the
     members of a group are salted over all cores, and the items are repeated for each salt.
     """
-    cores = members.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(members.sparkSession)
     salted = members.withColumn("_salt", F.pmod(F.hash(*members.columns), F.lit(cores)))
     repeated = items.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(cores - 1))))
     on = [*keys, "_salt"]
@@ -65,7 +67,7 @@ def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
 
 def fill_cores(table: DataFrame) -> DataFrame:
     """Spread a table that is scanned by fewer tasks than there are cores; leave others alone."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(table.sparkSession)
     return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from framewise.functions import delimited
 from framewise.functions.metrics import totals
 from framewise.functions.paths import expected_report_path
-from framewise.functions.vectors import let, one_to
+from framewise.functions.vectors import one_to
 from framewise.operators.iterations import iteration_counts
 from framewise.operators.relational import join_on, with_computed
 from framewise.schema import REPORT
@@ -70,40 +70,38 @@ def validate_report_contents(files: DataFrame) -> DataFrame:
     return report_statuses(parse_reports(files)).drop("cpu_time")
 
 
-def _describe_column(name: Column, index: Column) -> Column:
-    def describe(filled: Column) -> Column:
-        def all_match(pattern: str) -> Column:
-            return F.forall(filled, lambda field: delimited.matches(field, pattern))
+def _cells(files: DataFrame) -> DataFrame:
+    """A row per field of the lines with the header's field count; null if empty or a header's."""
+    reports = split_header(find_reports(files))
+    lines = reports.select("*", F.posexplode("lines").alias("line_no", "text"))
+    lines = with_computed(lines, fields=delimited.split_fields(F.col("text")))
+    return (
+        lines.where(F.size("fields") == F.size("header"))
+        .select("*", F.posexplode("header").alias("place", "raw_name"))
+        .withColumn("field", F.when(F.col("line_no") > 0, delimited.field_at("fields", "place")))
+    )
 
-        inferred = (
-            F.when(F.size(filled) == 0, "string")
-            .when(all_match(delimited.INTEGER), "integer")
-            .when(all_match(delimited.NUMBER), "double")
-            .otherwise("string")
-        )
-        suffix = F.when(~name.contains("Function"), F.col("iteration").cast("string"))
-        return F.struct(
-            (index + 1).alias("column_no"),
-            name.alias("raw_name"),
+
+def report_schema_catalog(files: DataFrame) -> DataFrame:
+    """Each report's columns with their normalised names and inferred types, to show drift."""
+
+    def all_match(pattern: str) -> Column:
+        return F.bool_and(delimited.matches(F.col("field"), pattern))
+
+    name = F.col("raw_name")
+    suffix = F.when(~name.contains("Function"), F.col("iteration").cast("string"))
+    inferred = F.when(all_match(delimited.INTEGER), "integer")
+    inferred = inferred.when(all_match(delimited.NUMBER), "double").otherwise("string")
+    return (
+        _cells(files)
+        .groupBy("file_path", "iteration", (F.col("place") + 1).alias("column_no"), name)
+        .agg(
             F.concat_ws("_", F.translate(name, " ", "_"), suffix).alias("normalized_name"),
             inferred.alias("inferred_type"),
-            F.size(filled).cast("bigint").alias("n_filled"),
+            F.count("field").alias("n_filled"),
         )
-
-    return let(F.array_remove(F.transform("rows", lambda row: row[index]), ""), describe)
-
-
-def report_schema_catalog(files: DataFrame) -> DataFrame:
-    """Each report's columns with their normalised names and inferred types, to show drift.
-
-    Types are inferred from the non-empty fields of the lines that have the header's field count.
-    """
-    rows = F.transform(F.slice("lines", 2, F.size("lines")), delimited.split_fields)
-    reports = with_computed(
-        split_header(find_reports(files)),
-        rows=F.filter(rows, lambda row: F.size(row) == F.size("header")),
+        .drop("iteration")
     )
-    return reports.select("file_path", F.inline(F.transform("header", _describe_column)))
 
 
 def duplicate_reports(files: DataFrame) -> DataFrame:

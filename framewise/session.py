@@ -12,7 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A job runs many plans that share generated code, more than the default cache holds.
+    # Function names compress so well that a table could pass as small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
+    # A job's many plans share generated code. Keep all of it, and compile it once per JVM rather
+    # than once per class loader.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operation triples the time to build a plan.
@@ -26,3 +29,16 @@ def build_session(
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("framewise").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at a time."""
+    return spark.sparkContext.defaultParallelism
+
+
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks to cut work whose size Spark cannot see, such as a list of paths.
+
+    It is the session's number of shuffle partitions if that was set, and at least one per core.
+    """
+    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))

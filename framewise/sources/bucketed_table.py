@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from framewise.operators.relational import join_on
+from framewise.session import task_count
 from framewise.sources.folder import open_folder
 from framewise.sources.tables import overwrite_partitions
 
@@ -18,10 +19,10 @@ class BucketedTable:
     """Parquet files in ``<path>/data``, partitioned by a hash of the ``bucket_by`` columns.
 
     A change rewrites only the buckets that it touches, by dynamic partition overwrite. That is not
-    atomic, so the new buckets are first written elsewhere and noted in ``table.json``. Whoever
-    opens the table after a stop finishes the noted change. Only one job may use it at a time.
+    atomic, so the new buckets are first written elsewhere and noted in ``table.json``. After a
+    stop, readers take them from there, and the next change first puts them in place.
 
-    The number of buckets is fixed when the table is made; it defaults to the number of cores.
+    There may be one writer at a time. The number of buckets is fixed when the table is made.
     """
 
     def __init__(
@@ -37,7 +38,7 @@ class BucketedTable:
         self._data = f"{self._folder.uri}/data"
         self._schema = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         self._bucket_by = bucket_by
-        self._buckets = buckets or spark.sparkContext.defaultParallelism
+        self._buckets = buckets or task_count(spark)
 
     def exists(self) -> bool:
         """Whether a first write has been completed."""
@@ -47,8 +48,10 @@ class BucketedTable:
         """The table's rows, or just the buckets into which the rows of ``near`` would fall."""
         if not self.exists():
             return self._spark.createDataFrame([], self._schema)
-        self._settle()
-        rows = self._scan(self._data)
+        rows = self._scan("data")
+        if pending := self._load_state():
+            untouched = rows.where(~F.col("bucket").isin(pending["buckets"]))
+            rows = untouched.union(self._scan(pending["folder"]))
         if near is not None:
             rows = rows.where(F.col("bucket").isin(self._buckets_of(near)))
         return rows.drop("bucket")
@@ -58,40 +61,44 @@ class BucketedTable:
         if not self.exists():
             bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
             overwrite_partitions(bucketed, self._data, "bucket", mode="static")
-            self._note(pending=None)
+            self._save_state(pending=None)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that match a row of ``keys`` in its columns."""
         if not self.exists():
             self.create(rows)
             return
-        self._settle()
+        if interrupted := self._load_state():
+            self._put_in_place(interrupted)
         touched = self._buckets_of(keys)
         if not touched:
             return
-        stored = self._scan(self._data).where(F.col("bucket").isin(touched))
+        stored = self._scan("data").where(F.col("bucket").isin(touched))
         kept = join_on(stored, keys, keys.columns, "left_anti")
         merged = kept.unionByName(rows.withColumn("bucket", self._bucket()))
-        with self._folder.temporary("pending") as pending:
-            target = f"{self._folder.uri}/{pending}"
+        with self._folder.temporary("pending") as name:
+            target = f"{self._folder.uri}/{name}"
             overwrite_partitions(merged.hint("rebalance", "bucket"), target, "bucket")
-            self._note(pending={"folder": pending, "buckets": touched})
-            self._settle()
-
-    def _settle(self) -> None:
-        """Adopt the stored number of buckets, and finish the noted change if there is one."""
+            pending = {"folder": name, "buckets": touched}
+            self._save_state(pending)
+            self._put_in_place(pending)
+
+    def _put_in_place(self, pending: dict) -> None:
+        new_rows = self._scan(pending["folder"])
+        overwrite_partitions(new_rows, self._data, "bucket")
+        filled = {info.base_name for _, info in self._folder.entries(pending["folder"])}
+        for emptied in {f"bucket={bucket}" for bucket in pending["buckets"]} - filled:
+            nothing = new_rows.drop("bucket").limit(0)
+            nothing.write.parquet(f"{self._data}/{emptied}", mode="overwrite")
+        self._save_state(pending=None)
+
+    def _load_state(self) -> dict | None:
+        """Adopt the stored number of buckets, and return the change that is not yet in place."""
         state = json.loads(self._folder.read(_STATE_FILE))
         self._buckets = state["buckets"]
-        if pending := state["pending"]:
-            new_rows = self._scan(f"{self._folder.uri}/{pending['folder']}")
-            overwrite_partitions(new_rows, self._data, "bucket")
-            filled = {info.base_name for _, info in self._folder.entries(pending["folder"])}
-            for emptied in {f"bucket={bucket}" for bucket in pending["buckets"]} - filled:
-                nothing = new_rows.drop("bucket").limit(0)
-                nothing.write.parquet(f"{self._data}/{emptied}", mode="overwrite")
-            self._note(pending=None)
-
-    def _note(self, pending: dict | None) -> None:
+        return state["pending"]
+
+    def _save_state(self, pending: dict | None) -> None:
         state = {"buckets": self._buckets, "pending": pending}
         self._folder.write(_STATE_FILE, [json.dumps(state).encode()])
 
@@ -101,5 +108,6 @@ class BucketedTable:
     def _buckets_of(self, rows: DataFrame) -> list[int]:
         return [row[0] for row in rows.select(self._bucket()).distinct().collect()]
 
-    def _scan(self, path: str) -> DataFrame:
-        return self._spark.read.schema(f"{self._schema}, bucket int").parquet(path)
+    def _scan(self, subfolder: str) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, bucket int")
+        return reader.parquet(f"{self._folder.uri}/{subfolder}")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from framewise.functions.paths import SUCCESS_MARKER
 from framewise.operators.relational import join_on
+from framewise.session import task_count
 from framewise.sources.folder import Chunks, Folder, open_folder
 from framewise.sources.scratch import scratch_path, stage
 
@@ -34,7 +35,7 @@ Batches = Iterable[pa.RecordBatch]
 
 def _spread(files: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share. Paths are tiny, so adaptive execution would put them in one task."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, *keys)
+    return files.repartition(task_count(files.sparkSession), *keys)
 
 
 def _rows(batches: Batches) -> Iterator[dict]:

@@ -106,7 +106,8 @@ class Folder:
         store, location = self._locate(name)
         store.create_dir(location)
         yield name
-        store.delete_dir(location)
+        if self.exists(name):
+            store.delete_dir(location)
 
 
 @lru_cache(maxsize=8)

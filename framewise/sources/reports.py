@@ -145,7 +145,7 @@ def write_reports(planned: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     columns = [column for column in REPORT_HEADERS if column in lines.columns]
     header = F.lit(delimited.DELIMITER.join(REPORT_HEADERS[column] for column in columns))
     fields = (
-        delimited.text_field(column) if column in NAMES else delimited.number_field(F.col(column))
+        (delimited.text_field if column in NAMES else delimited.number_field)(F.col(column))
         for column in columns
     )
     path = F.col("report_path").alias("file_path")

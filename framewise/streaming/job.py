@@ -1,16 +1,41 @@
 """What all streaming jobs share: a home folder, a trigger and sinks that are safe to replay."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from framewise.session import task_count
 from framewise.sources.bucketed_table import BucketedTable
 from framewise.sources.folder import open_folder
 from framewise.sources.scratch import stage_briefly
 
+# State that no watermark ever clears must not live on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset, while a starting query copies its settings."""
+    wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -49,7 +74,7 @@ class StreamHome:
         """One of the job's tables that only grow; it is empty before the first batch."""
         if not open_folder(self.spark, self.path).exists(name):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").drop("batch")
 
     def append(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Start appending each row of a stream to a Parquet table, exactly once."""
@@ -71,17 +96,33 @@ class StreamHome:
 
         return self._start(name, updates.writeStream.outputMode("update").foreachBatch(handle))
 
+    def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Append a batch's rows to a table, in their own partition that a replay overwrites."""
+        rows.write.parquet(f"{self.path}/{name}/batch={batch_id}", mode="overwrite")
+
     def upsert(
-        self, name: str, totals: DataFrame, keys: Sequence[str], bucket_by: Sequence[str]
+        self,
+        name: str,
+        totals: DataFrame,
+        keys: Sequence[str],
+        bucket_by: Sequence[str],
+        enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> StreamJob:
-        """Start keeping a streaming aggregation's current rows in a table."""
-        table = self.table(name, totals.schema, bucket_by)
-        query = self.for_each_batch(
-            name, totals, lambda rows, _: table.replace(rows.select(*keys), rows)
-        )
-        return StreamJob([query], table.read)
+        """Start keeping a streaming aggregation's current rows in a table.
+
+        ``enrich`` is applied to each batch of changed totals. It is the place for a join: there it
+        moves totals instead of events, and adaptive execution, which streams lack, can split it.
+        """
+        table = self.table(name, enrich(totals).schema, bucket_by)
+
+        def store(changed: DataFrame, _: int) -> None:
+            rows = enrich(changed)
+            table.replace(rows.select(*keys), rows)
+
+        return StreamJob([self.for_each_batch(name, totals, store)], table.read)
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.path}/checkpoints/{name}"
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        with _state_defaults(self.spark):
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -41,19 +41,15 @@ def ingest_reports(files: DataFrame, home: StreamHome) -> StreamJob:
     """Parse report files (file_path, file_text) as they land, and tell which series are ready.
 
     The lines of undamaged reports go to the table ``lines``, what is wrong with the others to
-    ``quarantine``, and a row per report to ``ledger``. Each batch has its own partition in them,
-    which a replay overwrites. A series is ready once it has every report and none is damaged.
+    ``quarantine``, and a row per report to ``ledger``. A series is ready once it has every report
+    and none is damaged.
     """
     parsed = parse_reports(files)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        tables = {
-            "lines": undamaged_lines(batch),
-            "quarantine": quarantine_rows(batch),
-            "ledger": report_statuses(batch),
-        }
-        for name, rows in tables.items():
-            rows.write.parquet(f"{home.path}/{name}/batch={batch_id}", mode="overwrite")
+        home.append_batch("lines", undamaged_lines(batch), batch_id)
+        home.append_batch("quarantine", quarantine_rows(batch), batch_id)
+        home.append_batch("ledger", report_statuses(batch), batch_id)
 
     def readiness() -> DataFrame:
         return _readiness(home.read("ledger", report_statuses(parsed).schema))
@@ -103,16 +99,18 @@ def alert_on_slowdowns(
 ) -> StreamJob:
     """Append to ``alerts`` each export that costs over ``factor`` times its series' usual cost.
 
-    Usual costs are taken from the archive once, when the job starts. Repeats are removed last, so
-    the state holds only the ids of exports that raised an alert.
+    Usual costs are taken from the archive once, when the job starts.
     """
     cpu_time, usual = F.col("cpu_time"), F.col("usual_cpu_time")
     usual_costs = stage(series_costs(samples).withColumnRenamed("cost", "usual_cpu_time"))
-    costs = exports.select("export_id", *REPORT, _entries_cpu_time().alias("cpu_time"))
-    alerts = (
-        join_on(costs, usual_costs, SERIES)
-        .where(cpu_time - factor * usual > TOLERANCE)
-        .withColumn("ratio", cpu_time / usual)
-        .dropDuplicates(["export_id"])
-    )
-    return StreamJob([home.append("alerts", alerts)], lambda: home.read("alerts", alerts.schema))
+
+    def alerts(costs: DataFrame) -> DataFrame:
+        slow = join_on(costs, usual_costs, SERIES).where(cpu_time - factor * usual > TOLERANCE)
+        return slow.withColumn("ratio", cpu_time / usual)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        home.append_batch("alerts", alerts(batch), batch_id)
+
+    delivered = exports.select("export_id", *REPORT, _entries_cpu_time().alias("cpu_time"))
+    query = home.for_each_batch("alerts", delivered.dropDuplicates(["export_id"]), store)
+    return StreamJob([query], lambda: home.read("alerts", alerts(delivered).schema))

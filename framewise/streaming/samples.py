@@ -16,14 +16,19 @@ THREAD = ("run_name", "thread_id")
 
 def extract_frames(samples: DataFrame, listing: DataFrame, home: StreamHome) -> StreamJob:
     """Keep each run's totals per iteration in the table ``frames``, as its samples arrive."""
+    runs = usable_runs(listing).select(*RUN)
+
+    def of_planned_frames(frames: DataFrame) -> DataFrame:
+        estimate = wall_time().alias("wall_time")
+        planned = select_frames(frames, runs)
+        return planned.select("run_name", *REPORT, "n_samples", "cpu_time", estimate)
+
     frames = (
-        select_frames(filter_modules(samples), usable_runs(listing).select(*RUN))
-        .groupBy("run_name", *REPORT)
+        filter_modules(samples.dropna(subset=FRAME))
+        .groupBy(*FRAME)
         .agg(F.count("*").alias("n_samples"), *totals(["cpu_time", *TIER_DIVISORS]))
-        .withColumn("wall_time", wall_time())
-        .drop(*TIER_DIVISORS)
     )
-    return home.upsert("frames", frames, ["run_name", "iteration"], BY_RUN)
+    return home.upsert("frames", frames, ["run_name", "iteration"], BY_RUN, of_planned_frames)
 
 
 def follow_utilization(

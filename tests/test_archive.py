@@ -1,9 +1,11 @@
 """Loading the archive, merging re-exports into it and refreshing its results."""
 
+import re
+
 import pytest
 
 from framewise.plans.analysis import CPU_TIME_ONLY, analyze_samples
-from framewise.plans.archive import Archive, load_report_tree, refresh_results
+from framewise.plans.archive import Archive, load_report_tree, read_loaded_query, refresh_results
 from framewise.schema import FUNCTION
 from framewise.sources import bucketed_table
 from framewise.sources.bucketed_table import BucketedTable
@@ -17,7 +19,7 @@ from tests.building import (
     report,
     write_tree,
 )
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 
 PAIRS = "key int, value string"
 
@@ -34,7 +36,9 @@ def test_loading_twice_doubles_nothing_and_quarantines_what_is_bad(spark, tmp_pa
     for _ in range(2):
         table = load_report_tree(spark, root, str(target))
     assert_rows(table.select("query_name", "cpu_time"), [("q1", 1.0), ("007", 2.0)])
-    assert (target / "lines/query_name=q1").is_dir()
+    one_query = read_loaded_query(spark, str(target), "007")
+    assert_rows(one_query.select("cpu_time"), [(2.0,)])
+    assert re.search(r"PartitionFilters: \[[^]]*bucket", physical_plan(one_query))
     assert_rows(
         spark.read.parquet(str(target / "quarantine")).select("file_path", "reason"),
         [
@@ -71,7 +75,7 @@ def test_a_change_rewrites_only_its_buckets_and_can_empty_one(spark, tmp_path):
     assert {path.name for path in tmp_path.iterdir()} == {"data", "table.json"}
 
 
-def test_a_change_stopped_halfway_is_finished_by_the_next_reader(spark, tmp_path, monkeypatch):
+def test_a_change_stopped_halfway_loses_nothing(spark, tmp_path, monkeypatch):
     table = BucketedTable(spark, str(tmp_path), PAIRS, ["key"], buckets=1)
     table.create(frame(spark, [(1, "a"), (2, "b")], PAIRS))
     overwrite = bucketed_table.overwrite_partitions
@@ -85,7 +89,12 @@ def test_a_change_stopped_halfway_is_finished_by_the_next_reader(spark, tmp_path
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(bucketed_table, "overwrite_partitions", stop_with_the_bucket_cleared)
         table.replace(frame(spark, [(1,)], "key int"), frame(spark, [(1, "new")], PAIRS))
-    assert_rows(BucketedTable(spark, str(tmp_path), PAIRS, ["key"]).read(), [(1, "new"), (2, "b")])
+
+    reopened = BucketedTable(spark, str(tmp_path), PAIRS, ["key"])
+    assert_rows(reopened.read(), [(1, "new"), (2, "b")])
+    reopened.replace(frame(spark, [(3,)], "key int"), frame(spark, [(3, "c")], PAIRS))
+    stored = spark.read.parquet(str(tmp_path / "data")).drop("bucket")
+    assert_rows(stored, [(1, "new"), (2, "b"), (3, "c")])
 
 
 def test_a_refresh_touches_only_changed_series_and_settles(spark, tmp_path):
