@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from framewise.catalog import all_queries
 from framewise.plans.analysis import AnalysisOptions, analyze_report_tree, resume_analysis
-from framewise.plans.archive import load_report_tree
+from framewise.plans.archive import Archive, load_report_tree
 from framewise.plans.extraction import extract_all_dates, extract_reports
 from framewise.plans.workflow import runs_to_results
 from framewise.session import build_session
 from framewise.sources.tables import read_tables
+from framewise.streaming.job import StreamHome
 
+QUERIES = all_queries()
+STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 LOG_LEVELS = ("ALL", "TRACE", "DEBUG", "INFO", "WARN", "ERROR", "FATAL", "OFF")
 
 _ARGUMENTS = {
-    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "the query to run"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "the query to run"},
+    "job": {"choices": STREAMS, "metavar": "job", "help": f"one of {', '.join(STREAMS)}"},
     "data": {"help": "the folder of Parquet tables"},
     "root": {"help": "the root of the report tree"},
     "target": {"help": "the folder to write to"},
@@ -28,6 +32,7 @@ _ARGUMENTS = {
     "--wall-time": {"action": "store_true", "help": "add the wall time estimate"},
     "--drop-tiers": {"action": "store_true", "help": "leave out the utilisation tiers"},
     "--min-cpu": {"type": float, "help": "drop lines of at most this many CPU seconds"},
+    "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--dry-run": {"action": "store_true", "help": "show what would be written"},
 }
 _ANALYSIS = "--include --wall-time --drop-tiers --min-cpu"
@@ -80,9 +85,22 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_report_tree(spark, args.root, args.target)
 
 
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the re-exported reports into a stored archive, which is made if need be."""
+    lines, exports = read_tables(spark, args.data, "profile_samples", "report_reexports")
+    archive = Archive(spark, args.target)
+    archive.create(lines)
+    archive.merge(exports)
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start or resume a streaming job, which keeps its tables and checkpoints in the target."""
+    QUERIES[args.job](spark, args.data, StreamHome(spark, args.target, args.interval)).show()
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and show its result or write it as Parquet."""
-    result = all_queries()[args.name](spark, args.data)
+    result = QUERIES[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -96,6 +114,8 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
     resume: f"root {_ANALYSIS}",
     workflow: f"data root --pattern {_ANALYSIS} --exclude",
     load: "root target",
+    merge: "data target",
+    stream: "job data target --interval",
     query: "name data --output",
 }
 

@@ -7,7 +7,7 @@ from framewise.functions.metrics import or_zero, total
 from framewise.functions.names import fold_generated
 from framewise.functions.vectors import array_skewness, register_sql_functions
 from framewise.operators.filters import above_min_cpu
-from framewise.operators.iterations import cpu_vectors
+from framewise.operators.iterations import cpu_vectors, iteration_counts
 from framewise.operators.relational import join_on
 from framewise.schema import FUNCTION, MIN_CPU_TIME, SERIES, SERIES_FUNCTION
 
@@ -21,7 +21,8 @@ def min_cpu_summary(samples: DataFrame, threshold: float = MIN_CPU_TIME) -> Data
     """
     kept = above_min_cpu(threshold)
     dropped = samples.where(~kept).groupBy(*SERIES_FUNCTION).agg(total("cpu_time").alias("dropped"))
-    return join_on(cpu_vectors(samples, where=kept), dropped, SERIES_FUNCTION, "left").select(
+    vectors = cpu_vectors(samples.where(kept), counts=iteration_counts(samples))
+    return join_on(vectors, dropped, SERIES_FUNCTION, "left").select(
         *SERIES_FUNCTION,
         "cpu_times",
         "average",

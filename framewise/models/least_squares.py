@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from framewise.operators.matrices import blocks, dense_rows
 from framewise.operators.relational import join_on
 from framewise.sources.scratch import stage
 
-MAX_DIRECT_FEATURES = 500
+MAX_DIRECT_FEATURES = 1000
 # Conjugate gradients stop once the residual has shrunk by this factor.
 CONVERGED = 1e-12
 
@@ -60,15 +61,15 @@ def _solve_directly(terms: DataFrame, targets: dict[str, float], penalty: float)
         .agg(F.collect_list(F.struct("feature", "value")).alias("vector"))
         .mapInArrow(_partial_matrices, _ENTRIES)
         .groupBy("feature", "other")
-        .agg(F.sum("entry"))
+        .agg(F.sum("entry").alias("entry"))
+        .toArrow()
     )
-    place = {feature: index for index, feature in enumerate(targets)}
-    matrix = penalty * np.eye(len(place))
-    for feature, other, entry in entries.collect():
-        matrix[place[feature], place[other]] += entry
+    features = pa.array(targets, pa.string())
+    rows, columns = (pc.index_in(entries[end], features).to_numpy() for end in ("feature", "other"))
+    matrix = penalty * np.eye(len(features))
+    matrix[rows, columns] += entries["entry"].to_numpy()
     weights = np.linalg.solve(matrix, np.array(list(targets.values())))
-    solution = pa.table({"feature": pa.array(targets, pa.string()), "weight": weights})
-    return terms.sparkSession.createDataFrame(solution)
+    return terms.sparkSession.createDataFrame(pa.table({"feature": features, "weight": weights}))
 
 
 def _with_image(state: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:

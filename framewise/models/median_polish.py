@@ -20,18 +20,23 @@ MIN_FUNCTIONS = 3
 MAX_CELLS_PER_TASK = 2_000_000
 
 
-def _polish(logs: np.ndarray, sweeps: int) -> np.ndarray:
-    effects = np.zeros(logs.shape[1])
+def _polish(tables: np.ndarray, sweeps: int) -> np.ndarray:
+    """The iteration effects of a stack of function-by-iteration tables of one shape."""
+    effects = np.zeros_like(tables[:, :1])
     for _ in range(sweeps):
-        effects = np.median(logs - np.median(logs - effects, axis=1, keepdims=True), axis=0)
-    return effects
+        function_effects = np.median(tables - effects, axis=2, keepdims=True)
+        effects = np.median(tables - function_effects, axis=1, keepdims=True)
+    return effects[:, 0]
 
 
 def _polish_in_tasks(logs: DataFrame, sweeps: int) -> DataFrame:
     @F.pandas_udf("array<double>")
     def polish(cells: pd.Series, n_functions: pd.Series) -> pd.Series:
-        tables = (flat.reshape(n, -1) for flat, n in zip(cells, n_functions, strict=True))
-        return pd.Series([_polish(table, sweeps) for table in tables])
+        effects = []
+        for (height, _), alike in cells.groupby([n_functions, cells.map(len)]):
+            stack = np.stack(alike).reshape(len(alike), height, -1)
+            effects.append(pd.Series(list(_polish(stack, sweeps)), alike.index))
+        return pd.concat(effects).sort_index()
 
     tables = logs.groupBy(*SERIES).agg(
         F.count("*").alias("n_functions"), F.flatten(F.collect_list("logs")).alias("cells")

@@ -33,6 +33,11 @@ def iteration_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SERIES).agg(F.max("iteration").alias("n_iterations"))
 
 
+def highest(rows: DataFrame, column: str) -> int:
+    """The highest value of an integer column, or 0 if there are no rows."""
+    return rows.agg(F.max(column)).collect()[0][0] or 0
+
+
 def add_wall_time(totals: DataFrame, divisors: Mapping[str, float] = TIER_DIVISORS) -> DataFrame:
     """Add the wall time estimate. One null tier makes it null, which later counts as 0."""
     require_columns(totals.columns, list(divisors), "Wall time")
@@ -161,20 +166,21 @@ def cpu_vectors(
     samples: DataFrame,
     keys: Sequence[str] = SERIES_FUNCTION,
     min_iterations: int = 1,
-    where: Column | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Per key: n_iterations, the zero-filled vector cpu_times, its sum cpu_time and its average.
 
-    Only lines that satisfy ``where`` are summed, but N is always taken from all the lines.
+    Pass ``counts`` if the lines cannot show N, for example because they were filtered.
 
     If the series are short enough, iterations are pivoted into the aggregation buffer. That
     takes a single shuffle, of a row per function instead of one per function and iteration.
     """
-    counts = iteration_counts(samples).where(F.col("n_iterations") >= min_iterations)
-    longest = samples.agg(F.max("iteration")).collect()[0][0] or 1
-    if where is not None:
-        samples = samples.where(where)
-    if longest <= MAX_PIVOT_WIDTH:
+    if counts is None:
+        counts, longest = iteration_counts(samples), highest(samples, "iteration")
+    else:
+        longest = highest(counts, "n_iterations")
+    counts = counts.where(F.col("n_iterations") >= min_iterations)
+    if 0 < longest <= MAX_PIVOT_WIDTH:
         vectors = join_on(_pivot_cpu_time(samples, keys, longest), counts, SERIES)
         vectors = vectors.withColumn("cpu_times", F.slice("cpu_times", 1, "n_iterations"))
     else:

@@ -26,6 +26,11 @@ def with_preceding(
     one extra leading row, which carries the aggregates of all the slices before it. The only window
     over a whole group therefore sees one row per slice.
     """
+    if not keys:
+        # Spark warns about any window without keys, however few rows it sees.
+        as_one_group = rows.withColumn("_group", F.lit(0))
+        return with_preceding(as_one_group, ["_group"], order, **aggregates).drop("_group")
+
     sliced = stage(
         rows.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id())
     ).withColumns({name: F.col(column) for name, (_, column) in aggregates.items()})

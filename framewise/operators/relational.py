@@ -60,9 +60,9 @@ def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     After ``withColumns``, the optimizer may copy a costly expression into every filter and array
     lambda that uses it. It never does that with the output of a generator.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    kept = (name for name in rows.columns if name not in columns)
-    return rows.select(*kept, F.inline(F.array(values)))
+    values = F.inline(F.array(F.struct(*columns.values()))).alias(*columns)
+    replaced = [rows[name] for name in rows.columns if name in columns]
+    return rows.select("*", values).drop(*replaced)
 
 
 def fill_cores(table: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framewise.functions.metrics import or_zero
+from framewise.operators.iterations import highest
 from framewise.operators.relational import join_on
 from framewise.schema import FUNCTION, METRICS, RESULT_HEADERS, SERIES, SERIES_FUNCTION, TIERS
 
@@ -39,7 +40,7 @@ def normalize_columns(report: DataFrame, iteration: int | None = None) -> DataFr
 
 
 def _all_iterations(counts: DataFrame) -> range:
-    return range(1, (counts.agg(F.max("n_iterations")).first()[0] or 0) + 1)
+    return range(1, highest(counts, "n_iterations") + 1)
 
 
 def align_iterations(

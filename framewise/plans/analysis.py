@@ -17,6 +17,7 @@ from framewise.operators.filters import (
 )
 from framewise.operators.iterations import (
     add_wall_time,
+    cpu_vectors,
     iteration_counts,
     iteration_vectors,
     sum_by_function,
@@ -25,7 +26,7 @@ from framewise.operators.iterations import (
 from framewise.operators.relational import join_on, top_per_group
 from framewise.operators.validation import find_problems
 from framewise.plans.audit import write_audit
-from framewise.schema import FUNCTION, METRICS, SERIES, TIER_DIVISORS, TIERS
+from framewise.schema import FUNCTION, METRICS, SERIES, SERIES_FUNCTION, TIER_DIVISORS, TIERS
 from framewise.sources.file_tree import list_files
 from framewise.sources.reports import good_lines, parse_report_paths, read_reports
 from framewise.sources.results import describe_results, result_header, write_results
@@ -111,6 +112,17 @@ class Analysis:
         return first.withColumn("n_columns", 1 + len(self.metrics) * (F.col("n_iterations") + 2))
 
 
+def _line_up(lines: DataFrame, counts: DataFrame, options: AnalysisOptions) -> DataFrame:
+    """The result's iteration vectors. CPU time alone can take a route with one shuffle less."""
+    if options.result_metrics == ["cpu_time"]:
+        vectors = cpu_vectors(lines, counts=counts)
+        return vectors.selectExpr(*SERIES_FUNCTION, "n_iterations", "cpu_times AS cpu_time")
+    totals = sum_by_function(lines, options.metrics)
+    if options.wall_time:
+        totals = add_wall_time(totals, options.divisors)
+    return iteration_vectors(totals, counts, options.result_metrics)
+
+
 def analyze_samples(
     samples: DataFrame, options: AnalysisOptions = ALL_METRICS, counts: DataFrame | None = None
 ) -> Analysis:
@@ -122,12 +134,8 @@ def analyze_samples(
     if options.min_cpu is not None:
         samples = filter_min_cpu(samples, options.min_cpu)
     lines = select_metrics(samples.where(F.col("iteration") >= 1), options.metrics)
-    totals = sum_by_function(lines, options.metrics)
-    if options.wall_time:
-        totals = add_wall_time(totals, options.divisors)
     metrics = options.result_metrics
-    vectors = iteration_vectors(totals, counts, metrics)
-    return Analysis(metrics, counts, summarize_vectors(vectors, metrics))
+    return Analysis(metrics, counts, summarize_vectors(_line_up(lines, counts, options), metrics))
 
 
 def _analyze_series(

@@ -12,14 +12,15 @@ from framewise.session import task_count
 from framewise.sources.folder import open_folder
 from framewise.sources.tables import overwrite_partitions
 
-_STATE_FILE = "table.json"
+_TABLE_FILE = "table.json"
+_PENDING_FILE = "pending.json"
 
 
 class BucketedTable:
     """Parquet files in ``<path>/data``, partitioned by a hash of the ``bucket_by`` columns.
 
     A change rewrites only the buckets that it touches, by dynamic partition overwrite. That is not
-    atomic, so the new buckets are first written elsewhere and noted in ``table.json``. After a
+    atomic, so the new buckets are first written elsewhere and noted in ``pending.json``. After a
     stop, readers take them from there, and the next change first puts them in place.
 
     There may be one writer at a time. The number of buckets is fixed when the table is made.
@@ -38,18 +39,19 @@ class BucketedTable:
         self._data = f"{self._folder.uri}/data"
         self._schema = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         self._bucket_by = bucket_by
-        self._buckets = buckets or task_count(spark)
+        stored = self._load(_TABLE_FILE)
+        self._buckets = stored["buckets"] if stored else buckets or task_count(spark)
 
     def exists(self) -> bool:
         """Whether a first write has been completed."""
-        return self._folder.exists(_STATE_FILE)
+        return self._folder.exists(_TABLE_FILE)
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table's rows, or just the buckets into which the rows of ``near`` would fall."""
         if not self.exists():
             return self._spark.createDataFrame([], self._schema)
         rows = self._scan("data")
-        if pending := self._load_state():
+        if pending := self._load(_PENDING_FILE):
             untouched = rows.where(~F.col("bucket").isin(pending["buckets"]))
             rows = untouched.union(self._scan(pending["folder"]))
         if near is not None:
@@ -61,14 +63,14 @@ class BucketedTable:
         if not self.exists():
             bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
             overwrite_partitions(bucketed, self._data, "bucket", mode="static")
-            self._save_state(pending=None)
+            self._save(_TABLE_FILE, {"buckets": self._buckets})
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that match a row of ``keys`` in its columns."""
         if not self.exists():
             self.create(rows)
             return
-        if interrupted := self._load_state():
+        if interrupted := self._load(_PENDING_FILE):
             self._put_in_place(interrupted)
         touched = self._buckets_of(keys)
         if not touched:
@@ -80,7 +82,7 @@ class BucketedTable:
             target = f"{self._folder.uri}/{name}"
             overwrite_partitions(merged.hint("rebalance", "bucket"), target, "bucket")
             pending = {"folder": name, "buckets": touched}
-            self._save_state(pending)
+            self._save(_PENDING_FILE, pending)
             self._put_in_place(pending)
 
     def _put_in_place(self, pending: dict) -> None:
@@ -90,17 +92,13 @@ class BucketedTable:
         for emptied in {f"bucket={bucket}" for bucket in pending["buckets"]} - filled:
             nothing = new_rows.drop("bucket").limit(0)
             nothing.write.parquet(f"{self._data}/{emptied}", mode="overwrite")
-        self._save_state(pending=None)
+        self._save(_PENDING_FILE, None)
 
-    def _load_state(self) -> dict | None:
-        """Adopt the stored number of buckets, and return the change that is not yet in place."""
-        state = json.loads(self._folder.read(_STATE_FILE))
-        self._buckets = state["buckets"]
-        return state["pending"]
+    def _load(self, file: str) -> dict | None:
+        return json.loads(self._folder.read(file)) if self._folder.exists(file) else None
 
-    def _save_state(self, pending: dict | None) -> None:
-        state = {"buckets": self._buckets, "pending": pending}
-        self._folder.write(_STATE_FILE, [json.dumps(state).encode()])
+    def _save(self, file: str, contents: dict | None) -> None:
+        self._folder.write(file, [json.dumps(contents).encode()])
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._buckets)).cast("int")

@@ -1,16 +1,14 @@
-"""Listing, reading and writing trees of many text files, all of it in tasks.
+"""Listing and reading trees of many text files, all of it in tasks.
 
-Spark's file sources do not fit report trees. They keep the whole listing in one process, skip the
-zero-byte and underscore files that validation has to see, and choose their own output file names.
+Spark's file sources do not fit report trees. They keep the whole listing in one process, and they
+skip the zero-byte and underscore files that validation has to see.
 """
 
 import io
-import posixpath
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import batched, groupby, starmap
-from operator import itemgetter
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,27 +16,25 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.functions.paths import SUCCESS_MARKER
-from framewise.operators.relational import join_on
 from framewise.session import task_count
-from framewise.sources.folder import Chunks, Folder, open_folder
-from framewise.sources.scratch import scratch_path, stage
+from framewise.sources.folder import Folder, open_folder
 
 BLOCK_BYTES = 4 << 20
-LINES_PER_PART = 50_000
+READS_IN_FLIGHT = 16
 
-_FILES = "file_path string, size bigint"
+FILE_SIZES = "file_path string, size bigint"
 _ENTRIES = "file_path string, is_folder boolean, size bigint, modified_micros bigint"
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def _spread(files: DataFrame, *keys: str) -> DataFrame:
+def spread(files: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share. Paths are tiny, so adaptive execution would put them in one task."""
     return files.repartition(task_count(files.sparkSession), *keys)
 
 
-def _rows(batches: Batches) -> Iterator[dict]:
+def rows_of(batches: Batches) -> Iterator[dict]:
+    """The rows of a task's batches, one by one."""
     for batch in batches:
         yield from batch.to_pylist()
 
@@ -79,7 +75,7 @@ def list_files(spark: SparkSession, root: str, top_folders: Sequence[str] = ())
         entries = entries.where(F.col("file_path").isin(*top_folders))
     for recursive in (False, True):
         lister = partial(_open_folders, folder, recursive)
-        entries = _spread(entries, "file_path").mapInArrow(lister, _ENTRIES)
+        entries = spread(entries, "file_path").mapInArrow(lister, _ENTRIES)
     modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
     return entries.where(~F.col("is_folder")).select("file_path", "size", modified_at)
 
@@ -93,7 +89,7 @@ def _look_up_sizes(folder: Folder, batches: Batches) -> Batches:
 def find_files(paths: DataFrame, root: str) -> DataFrame:
     """The file_path and size of those of the given files that exist, without listing the tree."""
     finder = partial(_look_up_sizes, open_folder(paths.sparkSession, root))
-    return _spread(paths.select("file_path"), "file_path").mapInArrow(finder, _FILES).dropna()
+    return spread(paths.select("file_path"), "file_path").mapInArrow(finder, FILE_SIZES).dropna()
 
 
 def _header_and_block(stream: io.BufferedReader, start: int, end: int) -> bytes:
@@ -107,22 +103,21 @@ def _header_and_block(stream: io.BufferedReader, start: int, end: int) -> bytes:
     return header + body + rest_of_line
 
 
+def _read_block(folder: Folder, block: dict) -> dict:
+    path = block["file_path"]
+    if block["is_whole"]:
+        content = folder.read(path)
+    else:
+        with folder.open(path) as stream:
+            content = _header_and_block(stream, block["start"], block["end"])
+    return {"file_path": path, "file_text": content.decode(errors="replace")}
+
+
 def _read_blocks(folder: Folder, batches: Batches) -> Batches:
-    held, held_bytes = [], 0
-    for block in _rows(batches):
-        path = block["file_path"]
-        if block["is_whole"]:
-            content = folder.read(path)
-        else:
-            with folder.open(path) as stream:
-                content = _header_and_block(stream, block["start"], block["end"])
-        held.append({"file_path": path, "file_text": content.decode(errors="replace")})
-        held_bytes += len(path) + len(content)
-        if held_bytes >= BLOCK_BYTES:
-            yield pa.RecordBatch.from_pylist(held)
-            held, held_bytes = [], 0
-    if held:
-        yield pa.RecordBatch.from_pylist(held)
+    """Read several blocks at a time, as small files on remote storage are mostly waiting."""
+    with ThreadPoolExecutor(READS_IN_FLIGHT) as pool:
+        for blocks in batched(rows_of(batches), READS_IN_FLIGHT):
+            yield pa.RecordBatch.from_pylist(list(pool.map(partial(_read_block, folder), blocks)))
 
 
 def read_files(files: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -137,100 +132,6 @@ def read_files(files: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> D
         "file_path", (size <= block_bytes).alias("is_whole"), F.explode(starts).alias("start")
     ).withColumn("end", F.col("start") + block_bytes)
     reader = partial(_read_blocks, open_folder(files.sparkSession, root))
-    return _spread(blocks, "file_path", "start").mapInArrow(
+    return spread(blocks, "file_path", "start").mapInArrow(
         reader, "file_path string, file_text string"
     )
-
-
-def _file_chunks(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
-    """Join each batch's consecutive lines of one file into a single buffer."""
-    for batch in batches:
-        files = pc.run_end_encode(batch["file_path"])
-        lines = pa.ListArray.from_arrays([0, *files.run_ends.to_pylist()], batch["line"])
-        texts = pc.binary_join(lines, pa.scalar("", batch["line"].type))
-        yield from zip(files.values.to_pylist(), (text.as_buffer() for text in texts), strict=True)
-
-
-def _seal(folder: Folder, path: str) -> None:
-    """Make a file the only data file of its folder, then mark the folder as finished."""
-    parent = posixpath.dirname(path)
-    marker = f"{parent}/{SUCCESS_MARKER}"
-    aside = f"{parent}.superseded/{uuid.uuid4().hex}"
-    for other, info in folder.entries(parent):
-        if info.is_file and other not in (path, marker):
-            folder.move(other, f"{aside}/{info.base_name}")
-    folder.write(marker)
-
-
-def _write_all(folder: Folder, seal: bool, files: Iterable[tuple[str, Chunks]]) -> Batches:
-    def write(path: str, chunks: Chunks) -> dict:
-        folder.write(path, chunks)
-        if seal:
-            _seal(folder, path)
-        return {"file_path": path, "size": folder.info(path).size}
-
-    for written in batched(starmap(write, files), 10_000):
-        yield pa.RecordBatch.from_pylist(list(written))
-
-
-def _write_lines(rows: DataFrame, folder: Folder, seal: bool) -> DataFrame:
-    """Bring each file's lines to one task, which streams them out a batch at a time."""
-
-    def write(batches: Batches) -> Batches:
-        files = groupby(_file_chunks(batches), key=itemgetter(0))
-        return _write_all(folder, seal, ((path, map(itemgetter(1), run)) for path, run in files))
-
-    return (
-        rows.repartition("file_path")
-        .sortWithinPartitions("file_path", "is_data", "line")
-        .select("file_path", F.concat("line", F.lit("\n")).alias("line"))
-        .mapInArrow(write, _FILES)
-    )
-
-
-def _write_in_parts(rows: DataFrame, sizes: DataFrame, folder: Folder, seal: bool) -> DataFrame:
-    """Let n_parts tasks write each file's lines to scratch space, and one task join the bytes."""
-    parts = Folder(scratch_path(rows.sparkSession, "parts"))
-    salt = F.pmod(F.hash("line", "source"), F.col("n_parts"))
-    part = F.format_string("%s/%09d", "file_path", F.when(F.col("is_data"), salt + 1).otherwise(0))
-    salted = join_on(rows.withColumn("source", F.spark_partition_id()), sizes, ["file_path"])
-    stage(_write_lines(salted.withColumn("file_path", part), parts, seal=False))
-
-    def contents(path: str) -> Chunks:
-        return map(parts.read, sorted(name for name, _ in parts.entries(path)))
-
-    def join(batches: Batches) -> Batches:
-        paths = (row["file_path"] for row in _rows(batches))
-        return _write_all(folder, seal, ((path, contents(path)) for path in paths))
-
-    return _spread(sizes, "file_path").mapInArrow(join, _FILES)
-
-
-def write_files(
-    headers: DataFrame,
-    lines: DataFrame,
-    root: str,
-    seal: bool = False,
-    lines_per_part: int = LINES_PER_PART,
-) -> DataFrame:
-    """Write one text file per header, and return the file_path and size of each.
-
-    Both inputs have the columns file_path and line. A file replaces its earlier version in one
-    step, so a retried task or a rerun does no harm. The lines of a file longer than
-    ``lines_per_part`` are shared between tasks.
-
-    With ``seal``, each file is the whole output of its folder. Remains of earlier output are kept
-    in ``<folder>.superseded/``, and ``_SUCCESS`` is written last.
-    """
-    folder = open_folder(headers.sparkSession, root)
-    folder.create()
-    rows = headers.withColumn("is_data", F.lit(False)).unionByName(
-        lines.withColumn("is_data", F.lit(True))
-    )
-    n_parts = F.ceil(F.count("*") / lines_per_part).alias("n_parts")
-    large = lines.groupBy("file_path").agg(n_parts).where("n_parts > 1")
-    if large.isEmpty():
-        return stage(_write_lines(rows, folder, seal))
-    large = stage(large)
-    small = _write_lines(join_on(rows, large, ["file_path"], "left_anti"), folder, seal)
-    return stage(small.union(_write_in_parts(rows, large, folder, seal)))

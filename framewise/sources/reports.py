@@ -11,7 +11,8 @@ from framewise.functions import delimited
 from framewise.functions.paths import SERIES_FILE, decode_query, decode_test, report_path
 from framewise.operators.relational import join_on, with_computed
 from framewise.schema import FUNCTION, LINE_COLUMNS, METRICS, NAMES, REPORT, REPORT_HEADERS, SERIES
-from framewise.sources.file_tree import BLOCK_BYTES, list_files, read_files, write_files
+from framewise.sources.file_tree import BLOCK_BYTES, list_files, read_files
+from framewise.sources.file_writer import write_files
 from framewise.sources.scratch import stage
 
 NEEDED_HEADERS = sorted(REPORT_HEADERS[column] for column in (FUNCTION, *METRICS))

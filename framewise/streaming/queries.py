@@ -1,4 +1,7 @@
-"""The streaming jobs, each run over a table of a data folder until it has caught up."""
+"""The streaming jobs, each run over a table of a data folder until it has caught up.
+
+A job starts afresh in scratch space, unless it is given a home in which to resume.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,56 +10,58 @@ from framewise.sources.tables import read_table, stream_table
 from framewise.streaming import reports, samples
 from framewise.streaming.job import StreamHome
 
+Home = StreamHome | None
+
 
-def _home(spark: SparkSession) -> StreamHome:
+def _scratch(spark: SparkSession) -> StreamHome:
     return StreamHome(spark, scratch_path(spark, "stream"))
 
 
-def stream_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_report_ingest(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """Ingest the report files, and tell which series are ready for analysis."""
     files = stream_table(spark, data_dir, "report_files")
-    return reports.ingest_reports(files, _home(spark)).finish()
+    return reports.ingest_reports(files, home or _scratch(spark)).finish()
 
 
-def stream_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_profile_summary(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """Every function's mean and skewness, kept current while report lines arrive."""
     lines = stream_table(spark, data_dir, "profile_samples")
-    return reports.summarize_lines(lines, _home(spark)).finish()
+    return reports.summarize_lines(lines, home or _scratch(spark)).finish()
 
 
-def stream_report_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_report_upserts(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """The newest version of each re-exported report."""
     exports = stream_table(spark, data_dir, "report_reexports")
-    return reports.keep_newest_exports(exports, _home(spark)).finish().drop("entries")
+    return reports.keep_newest_exports(exports, home or _scratch(spark)).finish().drop("entries")
 
 
-def stream_slowdown_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_slowdown_alerts(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """One alert for each export that costs half as much again as its series usually does."""
     exports = stream_table(spark, data_dir, "report_reexports")
     archive = read_table(spark, data_dir, "profile_samples")
-    return reports.alert_on_slowdowns(exports, archive, _home(spark)).finish()
+    return reports.alert_on_slowdowns(exports, archive, home or _scratch(spark)).finish()
 
 
-def stream_frame_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_frame_extraction(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """Each run's totals per iteration, from the sample feed."""
     feed = stream_table(spark, data_dir, "raw_samples")
     listing = read_table(spark, data_dir, "profiler_runs")
-    return samples.extract_frames(feed, listing, _home(spark)).finish()
+    return samples.extract_frames(feed, listing, home or _scratch(spark)).finish()
 
 
-def stream_utilization_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_utilization_windows(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """Each run's CPU use over sliding one-minute windows, late samples set aside."""
     feed = stream_table(spark, data_dir, "raw_samples")
-    return samples.follow_utilization(feed, _home(spark)).finish()
+    return samples.follow_utilization(feed, home or _scratch(spark)).finish()
 
 
-def stream_thread_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_thread_bursts(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """Each thread's bursts of activity."""
     feed = stream_table(spark, data_dir, "raw_samples")
-    return samples.follow_bursts(feed, _home(spark)).finish()
+    return samples.follow_bursts(feed, home or _scratch(spark)).finish()
 
 
-def stream_frame_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_frame_durations(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """Each frame's elapsed time, and the frames that never closed."""
     marks = stream_table(spark, data_dir, "frame_marks")
-    return samples.follow_frame_durations(marks, _home(spark)).finish()
+    return samples.follow_frame_durations(marks, home or _scratch(spark)).finish()

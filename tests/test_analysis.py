@@ -83,9 +83,11 @@ def test_wall_time_is_refused_without_one_of_its_tiers():
         AnalysisOptions(wall_time=True, metrics=["cpu_time", "t_poor", "t_ok", "t_ideal"])
 
 
-def test_the_noise_threshold_applies_before_summing_and_keeps_n(spark):
+@pytest.mark.parametrize("drop_tiers", [False, True])
+def test_the_noise_threshold_applies_before_summing_and_keeps_n(spark, drop_tiers):
     rows = [line("q", 1, i, "f", time) for i, time in ((1, 0.03), (1, 0.05), (1, 0.06), (2, 0.01))]
-    analysis = analyze_samples(frame(spark, rows, "profile_samples"), AnalysisOptions(min_cpu=0.05))
+    options = AnalysisOptions(drop_tiers=drop_tiers, min_cpu=0.05)
+    analysis = analyze_samples(frame(spark, rows, "profile_samples"), options)
     assert_rows(analysis.result.select("cpu_time"), [([0.06, 0.0],)])
 
 

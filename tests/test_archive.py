@@ -72,7 +72,7 @@ def test_a_change_rewrites_only_its_buckets_and_can_empty_one(spark, tmp_path):
     table.replace(frame(spark, [(1,), (2,)], "key int"), frame(spark, [(1, "new")], PAIRS))
     assert_rows(table.read(), [(1, "new"), (3, "c")])
     assert len(before.items() & modification_times(tmp_path, "**/*.parquet").items()) == 1
-    assert {path.name for path in tmp_path.iterdir()} == {"data", "table.json"}
+    assert {path.name for path in tmp_path.iterdir()} == {"data", "table.json", "pending.json"}
 
 
 def test_a_change_stopped_halfway_loses_nothing(spark, tmp_path, monkeypatch):

@@ -9,12 +9,13 @@ from framewise.operators.validation import report_statuses
 from framewise.operators.wide import normalize_columns
 from framewise.schema import FUNCTION
 from framewise.sources import reports
-from framewise.sources.file_tree import list_files, write_files
+from framewise.sources.file_tree import list_files
+from framewise.sources.file_writer import write_files, write_sorted_lines
 from framewise.sources.folder import open_folder
 from framewise.sources.packed import list_packed, unpack_tree
 from framewise.sources.scratch import stage, stage_briefly
 from tests.awkward import ODD_NAMES
-from tests.building import HEADER, NAN, at, frame, line, read_tree, report, write_tree
+from tests.building import HEADER, NAN, arrow_table, at, frame, line, read_tree, report, write_tree
 from tests.comparing import assert_rows
 
 
@@ -134,6 +135,14 @@ def test_an_interrupted_write_leaves_the_earlier_file(spark, tmp_path):
     assert read_tree(tmp_path / "q1", "*") == {"it1.csv": "whole"}
 
 
+def test_a_file_whose_input_breaks_off_is_not_published(spark, tmp_path):
+    rows = [("a/f", 0, "head\n"), ("a/f", 1, "line\n"), ("a/f", 2, ""), ("b/f", 0, "head\n")]
+    table = arrow_table(rows, "file_path string, section int, text string")
+    with pytest.raises(EOFError):
+        list(write_sorted_lines(open_folder(spark, tmp_path), True, table.to_batches(2)))
+    assert read_tree(tmp_path, "*/*") == {"a/f": "head\nline\n", "a/_SUCCESS": ""}
+
+
 def test_a_brief_stage_removes_only_itself(spark):
     lasting = stage(spark.range(3))
     with stage_briefly(spark.range(2), spark) as rows:

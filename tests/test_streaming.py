@@ -1,6 +1,7 @@
 """Streaming jobs reach the batch result in any order of arrival, across stops and replays."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,8 +9,8 @@ import pytest
 
 from framewise.plain_sql import plain_sql
 from framewise.sources.reports import parse_reports, undamaged_lines
-from framewise.sources.tables import read_table, stream_table
-from framewise.streaming import queries, reports, samples
+from framewise.sources.tables import read_table
+from framewise.streaming import queries
 from framewise.streaming.job import StreamHome
 from tests.comparing import assert_rows, assert_same_table, run_sql
 
@@ -26,25 +27,25 @@ def forget_last_commits(home: Path) -> None:
 def check(spark, data_dir, tmp_path):
     """Feed a table to a job in two shuffled halves, with a stop and a replay in between."""
 
-    def run(query, job, table, *static_tables):
+    def run(query, table, *static):
         rows = pq.read_table(f"{data_dir}/{table}.parquet")
         order = random.Random(3).sample(range(len(rows)), len(rows))
         feed = tmp_path / f"feed/{table}.parquet"
         feed.mkdir(parents=True)
-        static = [read_table(spark, data_dir, name) for name in static_tables]
+        for name in static:
+            shutil.copy(f"{data_dir}/{name}.parquet", feed.parent)
         for half in (0, 1):
             forget_last_commits(tmp_path)
             pq.write_table(rows.take(order[half::2]), feed / f"{half}.parquet")
-            stream = stream_table(spark, str(feed.parent), table)
-            result = job(stream, *static, StreamHome(spark, str(tmp_path))).finish()
-        assert_same_table(result.drop("entries"), run_sql(plain_sql(query), data_dir))
+            result = query(spark, str(feed.parent), StreamHome(spark, str(tmp_path)))
+        assert_same_table(result, run_sql(plain_sql(query), data_dir))
         return result
 
     return run
 
 
 def test_report_ingest(check, spark, data_dir, tmp_path):
-    readiness = check(queries.stream_report_ingest, reports.ingest_reports, "report_files")
+    readiness = check(queries.stream_report_ingest, "report_files")
     lines = undamaged_lines(parse_reports(read_table(spark, data_dir, "report_files")))
     assert_rows(spark.read.parquet(str(tmp_path / "lines")).drop("batch"), lines.collect())
     quarantined = spark.read.parquet(str(tmp_path / "quarantine")).select("file_path").distinct()
@@ -52,33 +53,33 @@ def test_report_ingest(check, spark, data_dir, tmp_path):
 
 
 def test_profile_summary(check):
-    check(queries.stream_profile_summary, reports.summarize_lines, "profile_samples")
+    check(queries.stream_profile_summary, "profile_samples")
 
 
-def test_report_upserts(check):
-    stored = check(queries.stream_report_upserts, reports.keep_newest_exports, "report_reexports")
+def test_report_upserts(check, spark, tmp_path):
+    check(queries.stream_report_upserts, "report_reexports")
+    stored = spark.read.parquet(str(tmp_path / "reports/data"))
     winner = stored.where("query_name = 'qa' AND iteration = 1").select("entries.function_full")
     assert_rows(winner, [(["tie", "tie", None],)])
 
 
 def test_slowdown_alerts(check):
-    job = reports.alert_on_slowdowns
-    assert check(queries.stream_slowdown_alerts, job, "report_reexports", "profile_samples").count()
+    assert check(queries.stream_slowdown_alerts, "report_reexports", "profile_samples").count()
 
 
 def test_frame_extraction(check):
-    check(queries.stream_frame_extraction, samples.extract_frames, "raw_samples", "profiler_runs")
+    check(queries.stream_frame_extraction, "raw_samples", "profiler_runs")
 
 
 def test_utilization_windows(check, spark, data_dir, tmp_path):
-    check(queries.stream_utilization_windows, samples.follow_utilization, "raw_samples")
+    check(queries.stream_utilization_windows, "raw_samples")
     late = "FROM raw_samples WHERE (received_at <= sampled_at + INTERVAL 10 MINUTES) IS NOT TRUE"
     assert_same_table(spark.read.parquet(str(tmp_path / "set_aside")), run_sql(late, data_dir))
 
 
 def test_thread_bursts(check):
-    check(queries.stream_thread_bursts, samples.follow_bursts, "raw_samples")
+    check(queries.stream_thread_bursts, "raw_samples")
 
 
 def test_frame_durations(check):
-    check(queries.stream_frame_durations, samples.follow_frame_durations, "frame_marks")
+    check(queries.stream_frame_durations, "frame_marks")
