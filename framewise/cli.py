@@ -12,6 +12,7 @@ from framewise.plans.archive import Archive, load_report_tree
 from framewise.plans.extraction import extract_all_dates, extract_reports
 from framewise.plans.workflow import runs_to_results
 from framewise.session import build_session
+from framewise.sources.packed import pack_tree
 from framewise.sources.tables import read_tables
 from framewise.streaming.job import StreamHome
 
@@ -85,6 +86,11 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_report_tree(spark, args.root, args.target)
 
 
+def pack(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a report tree as the table report_files of a data folder, for the queries to read."""
+    pack_tree(spark, args.root).write.parquet(f"{args.data}/report_files.parquet")
+
+
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the re-exported reports into a stored archive, which is made if need be."""
     lines, exports = read_tables(spark, args.data, "profile_samples", "report_reexports")
@@ -114,6 +120,7 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
     resume: f"root {_ANALYSIS}",
     workflow: f"data root --pattern {_ANALYSIS} --exclude",
     load: "root target",
+    pack: "root data",
     merge: "data target",
     stream: "job data target --interval",
     query: "name data --output",

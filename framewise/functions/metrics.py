@@ -37,6 +37,11 @@ def wall_time(divisors: Mapping[str, float] = TIER_DIVISORS) -> Column:
     return reduce(add, (F.col(tier) / cores for tier, cores in divisors.items()))
 
 
+def parallelism() -> Column:
+    """The mean number of busy cores: the CPU time that is not idle over the wall time."""
+    return F.try_divide(reduce(add, map(F.col, TIER_DIVISORS)), wall_time())
+
+
 def snap_to_zero(value: Column) -> Column:
     """The value, or exactly 0 if it is no more than floating-point noise."""
     return F.when(F.abs(value) <= TOLERANCE, 0.0).otherwise(value)

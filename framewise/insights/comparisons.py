@@ -3,13 +3,28 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from framewise.functions.metrics import comparable, leader, snap_to_zero, totals, utc_date
+from framewise.functions.metrics import (
+    comparable,
+    leader,
+    parallelism,
+    snap_to_zero,
+    totals,
+    utc_date,
+    wall_time,
+)
 from framewise.functions.vectors import array_std
 from framewise.operators.iterations import cpu_vectors, iteration_counts, series_costs
 from framewise.operators.ordered import exact_median, with_preceding
 from framewise.operators.relational import fan_out, join_on, top_per_group, with_group_totals
 from framewise.operators.runs import run_costs
-from framewise.schema import FUNCTION, MIN_CPU_TIME, SERIES, SERIES_FUNCTION, TOLERANCE
+from framewise.schema import (
+    FUNCTION,
+    MIN_CPU_TIME,
+    SERIES,
+    SERIES_FUNCTION,
+    TIER_DIVISORS,
+    TOLERANCE,
+)
 from framewise.sources.scratch import stage
 
 QUERY = ("query_name",)
@@ -39,6 +54,18 @@ def baseline_function_changes(samples: DataFrame) -> DataFrame:
     )
 
 
+def _with_previous_test(functions: DataFrame, series: DataFrame) -> DataFrame:
+    """Add to each function's row its values in the query's previous series, as ``previous_*``."""
+    steps = with_preceding(
+        series.select(*SERIES), QUERY, F.col("test_id"), previous_test_id=(F.max, "test_id")
+    )
+    earlier = functions.withColumnsRenamed(
+        {name: f"previous_{name}" for name in functions.columns if name not in QUERY_FUNCTION}
+    )
+    later = join_on(functions, steps, SERIES)
+    return join_on(later, earlier, [*QUERY_FUNCTION, "previous_test_id"])
+
+
 def significant_regressions(
     samples: DataFrame, min_delta: float = MIN_CPU_TIME, min_t_score: float = 3.0
 ) -> DataFrame:
@@ -46,8 +73,7 @@ def significant_regressions(
 
     Only series of three or more iterations take part. t_score is null where neither has any noise.
     """
-    series = iteration_counts(samples).where(F.col("n_iterations") >= 3).select(*SERIES)
-    steps = with_preceding(series, QUERY, F.col("test_id"), previous_test_id=(F.max, "test_id"))
+    series = iteration_counts(samples).where(F.col("n_iterations") >= 3)
     estimates = stage(
         cpu_vectors(samples, min_iterations=3).select(
             *SERIES_FUNCTION,
@@ -55,13 +81,9 @@ def significant_regressions(
             (array_std("cpu_times") ** 2 / F.col("n_iterations")).alias("noise"),
         )
     )
-    earlier = estimates.withColumnsRenamed(
-        {"test_id": "previous_test_id", "mean": "previous_mean", "noise": "previous_noise"}
-    )
-    later = join_on(estimates, steps, SERIES)
     delta = F.col("mean") - F.col("previous_mean")
     error = F.sqrt(F.col("noise") + F.col("previous_noise"))
-    compared = join_on(later, earlier, [*QUERY_FUNCTION, "previous_test_id"]).select(
+    compared = _with_previous_test(estimates, series).select(
         *SERIES_FUNCTION,
         "previous_test_id",
         delta.alias("delta"),
@@ -71,6 +93,31 @@ def significant_regressions(
     return compared.where((comparable("delta") > min_delta) & beyond_noise)
 
 
+def parallelism_regressions(samples: DataFrame, min_loss: float = MIN_CPU_TIME) -> DataFrame:
+    """Functions that keep fewer cores busy than in the query's previous test.
+
+    CPU time alone does not show this. lost_wall_time is the wall time per iteration that a function
+    would save if its present work ran at its previous parallelism.
+    """
+    series = stage(iteration_counts(samples))
+    tiers = samples.groupBy(*SERIES_FUNCTION).agg(*totals(list(TIER_DIVISORS)))
+    functions = stage(
+        join_on(tiers, series, SERIES).select(
+            *SERIES_FUNCTION,
+            (wall_time() / F.col("n_iterations")).alias("wall_time"),
+            parallelism().alias("parallelism"),
+        )
+    )
+    compared = _with_previous_test(functions, series).selectExpr(
+        *SERIES_FUNCTION,
+        "previous_test_id",
+        "parallelism",
+        "previous_parallelism",
+        "wall_time * (1 - parallelism / previous_parallelism) AS lost_wall_time",
+    )
+    return compared.where(comparable("lost_wall_time") > min_loss)
+
+
 def rank_tests_by_cost(samples: DataFrame) -> DataFrame:
     """Rank tests by the geometric mean of their series' costs, each over its query's median."""
     costs = stage(series_costs(samples))

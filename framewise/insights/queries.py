@@ -94,6 +94,11 @@ def slowest_iteration_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return variability.slowest_iteration_causes(read_table(spark, data_dir, "profile_samples"))
 
 
+def noise_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The functions that contribute most to each series' variance from iteration to iteration."""
+    return variability.noise_sources(read_table(spark, data_dir, "profile_samples"))
+
+
 def warmup_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The functions that cost far more in the first iteration than later."""
     return variability.warmup_functions(read_table(spark, data_dir, "profile_samples"))
@@ -134,6 +139,11 @@ def significant_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.significant_regressions(read_table(spark, data_dir, "profile_samples"))
 
 
+def parallelism_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The functions that lose wall time by keeping fewer cores busy than in the previous test."""
+    return comparisons.parallelism_regressions(read_table(spark, data_dir, "profile_samples"))
+
+
 def rank_tests_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tests, ranked by their cost relative to other tests of the same queries."""
     return comparisons.rank_tests_by_cost(read_table(spark, data_dir, "profile_samples"))

@@ -1,12 +1,9 @@
 """How well the cores are used: utilisation tiers, wall time and the balance between threads."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewise.functions.metrics import comparable, leader, totals, wall_time
+from framewise.functions.metrics import comparable, leader, parallelism, totals, wall_time
 from framewise.operators.relational import top_per_group, with_group_totals
 from framewise.operators.runs import frame_spans, frame_tier_totals
 from framewise.schema import FRAME, FUNCTION, METRICS, SERIES, SERIES_FUNCTION, TIER_DIVISORS
@@ -21,14 +18,13 @@ def utilization_cube(samples: DataFrame) -> DataFrame:
     """
     dimensions = [*SERIES, "module_name"]
     measures = ["n_rows", *METRICS]
-    busy = reduce(add, map(F.col, TIER_DIVISORS))
     return (
         samples.groupBy(*dimensions)
         .agg(F.count("*").alias("n_rows"), *totals(METRICS))
         .cube(*dimensions)
         .agg(F.grouping_id().cast("int").alias("rolled_up"), *(F.sum(m).alias(m) for m in measures))
         .select("rolled_up", *dimensions, *measures, wall_time().alias("wall_time"))
-        .withColumn("parallelism", F.try_divide(busy, "wall_time"))
+        .withColumn("parallelism", parallelism())
     )
 
 

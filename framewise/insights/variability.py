@@ -8,6 +8,7 @@ from framewise.functions.vectors import (
     array_skewness,
     array_span,
     array_std,
+    deviations,
     dot,
     one_to,
     sorted_quantile,
@@ -15,6 +16,7 @@ from framewise.functions.vectors import (
 from framewise.operators.iterations import cpu_vectors
 from framewise.operators.relational import join_on, top_per_group, with_computed
 from framewise.schema import FUNCTION, MIN_CPU_TIME, SERIES, SERIES_FUNCTION, TOLERANCE
+from framewise.sources.scratch import stage
 
 
 def most_skewed_functions(samples: DataFrame, k: int = 20) -> DataFrame:
@@ -43,16 +45,17 @@ def function_spread(samples: DataFrame) -> DataFrame:
     )
 
 
+def _iteration_totals(vectors: DataFrame) -> DataFrame:
+    """The sum of a series' vectors at each place, counted from 0."""
+    cells = vectors.select(*SERIES, F.posexplode_outer("cpu_times").alias("place", "cpu_time"))
+    return cells.groupBy(*SERIES, "place").agg(F.sum("cpu_time").alias("cpu_time"))
+
+
 def slowest_iteration_causes(samples: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` functions furthest above their usual time in each series' slowest iteration."""
     vectors = cpu_vectors(samples, min_iterations=2)
-    slowest = (
-        vectors.select(*SERIES, F.posexplode_outer("cpu_times").alias("place", "cpu_time"))
-        .groupBy(*SERIES, "place")
-        .agg(F.sum("cpu_time").alias("cpu_time"))
-        .groupBy(*SERIES)
-        .agg((leader("place", "cpu_time")["place"] + 1).alias("iteration"))
-    )
+    iteration = (leader("place", "cpu_time")["place"] + 1).alias("iteration")
+    slowest = _iteration_totals(vectors).groupBy(*SERIES).agg(iteration)
     there = F.element_at("cpu_times", F.col("iteration"))
     usual = (F.col("cpu_time") - there) / (F.col("n_iterations") - 1)
     compared = with_computed(
@@ -65,6 +68,25 @@ def slowest_iteration_causes(samples: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def noise_sources(samples: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` functions that contribute most to the variance of each series' total CPU time.
+
+    variance_share is a function's covariance with the total over the total's variance. The shares
+    of all of a series' functions add up to 1, so they tell what to pin down for a steadier result.
+    """
+    vectors = stage(cpu_vectors(samples, min_iterations=3))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "cpu_time")))["cpu_time"]
+    series = _iteration_totals(vectors).groupBy(*SERIES).agg(in_order.alias("totals"))
+    series = with_computed(series.where(array_span("totals") > TOLERANCE), d=deviations("totals"))
+    series = with_computed(series, squares=dot("d", "d")).drop("totals")
+    shares = with_computed(
+        join_on(vectors, series, SERIES), variance_share=dot("cpu_times", "d") / F.col("squares")
+    )
+    share = comparable("variance_share")
+    top = top_per_group(shares.where(share > 0), SERIES, [share.desc(), FUNCTION], k, "noise_rank")
+    return top.select(*SERIES, "noise_rank", FUNCTION, "average", "variance_share")
+
+
 def warmup_functions(samples: DataFrame, factor: float = 2.0) -> DataFrame:
     """Functions whose first iteration costs over ``factor`` times their later mean.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewise.functions.metrics import or_zero, snap_to_zero, total, wall_time
-from framewise.functions.vectors import array_mean, array_skewness, array_sum, sample_skewness
+from framewise.functions.vectors import array_mean, array_skewness, sample_skewness
 from framewise.operators.filters import require_columns
 from framewise.operators.relational import join_on, with_computed
 from framewise.schema import METRICS, SERIES, SERIES_FUNCTION, TIER_DIVISORS
@@ -55,14 +55,21 @@ def _across_iterations(
     return join_on(totals.repartition(*keys).groupBy(*keys).agg(*aggregates), counts, SERIES)
 
 
-def _with_gaps(cells: Column, gap: Column) -> Column:
-    """Cells in order of iteration, with ``gap`` put in for each iteration that they lack."""
+def _cells(metrics: Sequence[str]) -> Column:
+    """Aggregate: the iterations that have a total, in order, each with its metrics."""
+    cell = F.struct("iteration", *(or_zero(metric).alias(metric) for metric in metrics))
+    return F.sort_array(F.collect_list(cell)).alias("cells")
+
+
+def _cells_with_zeros(metrics: Sequence[str]) -> Column:
+    """The `_cells` of all N iterations, with a cell of zeros for each that has none."""
+    cells, n = F.col("cells"), F.col("n_iterations")
+    gap = F.struct(F.lit(0).alias("iteration"), *(F.lit(0.0).alias(metric) for metric in metrics))
 
     def after_gaps(cell: Column, index: Column) -> Column:
         previous = F.coalesce(F.get(cells, index - 1)["iteration"], F.lit(0))
         return F.concat(F.array_repeat(gap, cell["iteration"] - previous - 1), F.array(cell))
 
-    n = F.col("n_iterations")
     trailing = F.array_repeat(gap, n - F.element_at(cells, -1)["iteration"])
     filled = F.concat(F.flatten(F.transform(cells, after_gaps)), trailing)
     return F.when(F.size(cells) == n, cells).otherwise(filled)
@@ -78,11 +85,8 @@ def iteration_vectors(
 
     Series that ``counts`` does not list are left out.
     """
-    cell = F.struct("iteration", *(or_zero(metric).alias(metric) for metric in metrics))
-    gap = F.struct(F.lit(0).alias("iteration"), *(F.lit(0.0).alias(metric) for metric in metrics))
-    present = F.sort_array(F.collect_list(cell)).alias("cells")
-    sparse = _across_iterations(totals, counts, keys, present)
-    dense = with_computed(sparse, cells=_with_gaps(F.col("cells"), gap))
+    sparse = _across_iterations(totals, counts, keys, _cells(metrics))
+    dense = with_computed(sparse, cells=_cells_with_zeros(metrics))
     return dense.select(*keys, "n_iterations", *(f"cells.{metric}" for metric in metrics))
 
 
@@ -172,8 +176,9 @@ def cpu_vectors(
 
     Pass ``counts`` if the lines cannot show N, for example because they were filtered.
 
-    If the series are short enough, iterations are pivoted into the aggregation buffer. That
-    takes a single shuffle, of a row per function instead of one per function and iteration.
+    If the series are short enough, iterations are pivoted into the aggregation buffer. That takes
+    a single shuffle, of a row per function instead of one per function and iteration. Either way,
+    the vector is built only if the caller uses it.
     """
     if counts is None:
         counts, longest = iteration_counts(samples), highest(samples, "iteration")
@@ -185,9 +190,9 @@ def cpu_vectors(
         vectors = vectors.withColumn("cpu_times", F.slice("cpu_times", 1, "n_iterations"))
     else:
         totals = sum_by_function(samples, ["cpu_time"], keys)
-        vectors = iteration_vectors(totals, counts, ["cpu_time"], keys).withColumns(
-            {"cpu_times": F.col("cpu_time"), "cpu_time": array_sum("cpu_time")}
-        )
+        aggregates = (_cells(["cpu_time"]), total("cpu_time").alias("cpu_time"))
+        vectors = _across_iterations(totals, counts, keys, *aggregates)
+        vectors = vectors.withColumn("cpu_times", _cells_with_zeros(["cpu_time"])["cpu_time"])
     return vectors.selectExpr(
         *keys, "n_iterations", "cpu_times", "cpu_time", "cpu_time / n_iterations AS average"
     )

@@ -9,7 +9,7 @@ ROWS_PER_BLOCK = 1024
 
 
 def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in slices that are short enough to be made dense."""
+    """The batches in slices that are short enough to be expanded in memory."""
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_PER_BLOCK):
             yield batch.slice(start, ROWS_PER_BLOCK)

@@ -12,7 +12,7 @@ from framewise.sources import reports
 from framewise.sources.file_tree import list_files
 from framewise.sources.file_writer import write_files, write_sorted_lines
 from framewise.sources.folder import open_folder
-from framewise.sources.packed import list_packed, unpack_tree
+from framewise.sources.packed import list_packed, pack_tree, unpack_tree
 from framewise.sources.scratch import stage, stage_briefly
 from tests.awkward import ODD_NAMES
 from tests.building import HEADER, NAN, arrow_table, at, frame, line, read_tree, report, write_tree
@@ -81,6 +81,7 @@ def test_a_listing_shows_empty_and_hidden_files_with_their_times(spark, tmp_path
     unpack_tree(packed, tmp_path.as_uri())
     assert read_tree(tmp_path, "**/*") == files
     assert list_files(spark, str(tmp_path)).exceptAll(list_packed(packed)).isEmpty()
+    assert_rows(pack_tree(spark, str(tmp_path)), [(p, at(0.5), text) for p, text in files.items()])
     included = list_files(spark, str(tmp_path), ["q2", "q9"])
     assert_rows(included.select("file_path"), [("q2/it1.csv",)])
 

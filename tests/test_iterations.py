@@ -71,6 +71,14 @@ def test_vectors_have_a_zero_for_each_absent_null_or_nan_sum(spark, n):
     )
 
 
+def test_statistics_of_an_absurdly_long_series_need_no_vector(spark):
+    n = 2**31 - 1
+    samples = frame(spark, [line("q", 1, n, "f", n)], "profile_samples")
+    assert_rows(iterations.cpu_vectors(samples).select("average"), [(1.0,)])
+    report = iterations.profile_report(samples)
+    assert_rows(report.select("avg_cpu_time", "skew_cpu_time"), [(1.0, n**0.5)])
+
+
 def test_one_null_tier_makes_the_wall_time_zero(spark):
     rows = [line("q", 1, 1, "f", 6, t_poor=None, t_ok=6), line("q", 1, 1, "g", 6, t_poor=0, t_ok=6)]
     report = iterations.profile_report(frame(spark, rows, "profile_samples"))

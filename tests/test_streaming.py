@@ -8,10 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from framewise.plain_sql import plain_sql
+from framewise.sources.packed import watch_tree
 from framewise.sources.reports import parse_reports, undamaged_lines
 from framewise.sources.tables import read_table
 from framewise.streaming import queries
 from framewise.streaming.job import StreamHome
+from framewise.streaming.reports import ingest_reports
+from tests.building import report, write_tree
 from tests.comparing import assert_rows, assert_same_table, run_sql
 
 
@@ -52,6 +55,18 @@ def test_report_ingest(check, spark, data_dir, tmp_path):
     assert quarantined.count() == sum(series.n_damaged for series in readiness.collect())
 
 
+def test_a_series_becomes_ready_when_its_last_report_lands(spark, tmp_path):
+    root, home = tmp_path / "a tree+%20", StreamHome(spark, str(tmp_path / "home"))
+
+    def land(path):
+        write_tree(root, {path: report(("f", 1))})
+        series = ingest_reports(watch_tree(spark, str(root)), home).finish()
+        return series.select("query_name", "test_id", "n_reports", "is_ready")
+
+    assert_rows(land("q 1+/test3/it2.csv"), [("q 1+", 3, 1, False)])
+    assert_rows(land("q 1+/test3/it1.csv"), [("q 1+", 3, 2, True)])
+
+
 def test_profile_summary(check):
     check(queries.stream_profile_summary, "profile_samples")
 
