@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from framewise.insights import (
     audits,
+    comovement,
     comparisons,
     hotspots,
+    neighbours,
     recovery,
     similarity,
     sketches,
@@ -167,12 +169,12 @@ def query_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_nearest_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every series, another that ran nearly the same code."""
-    return similarity.approx_nearest_series(read_table(spark, data_dir, "profile_samples"))
+    return neighbours.approx_nearest_series(read_table(spark, data_dir, "profile_samples"))
 
 
 def comoving_function_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of functions whose CPU time rises and falls together."""
-    return similarity.comoving_function_groups(read_table(spark, data_dir, "profile_samples"))
+    return comovement.comoving_function_groups(read_table(spark, data_dir, "profile_samples"))
 
 
 def metric_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,32 +1,18 @@
-"""Which queries, series and functions resemble each other."""
+"""How alike the queries' profiles are."""
 
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewise.functions.metrics import comparable, totals
-from framewise.functions.vectors import array_span, deviations, dot, let
-from framewise.operators.components import connected_components
-from framewise.operators.iterations import cpu_vectors
+from framewise.functions.metrics import totals
 from framewise.operators.matrices import blocks, dense_rows
-from framewise.operators.relational import (
-    fan_out,
-    join_on,
-    top_per_group,
-    with_computed,
-    with_group_totals,
-)
-from framewise.schema import FUNCTION, SERIES, TOLERANCE
+from framewise.operators.relational import join_on
+from framewise.schema import FUNCTION
 from framewise.sources.scratch import stage
 
-# How many MinHash values must agree in each band. Narrow bands find a neighbour for a series that
-# has only distant ones, and wide bands single out the close ones in a crowd.
-BAND_WIDTHS = (1, 1, 1, 1, 2, 2, 2, 2, 2, 2, 3, 3, 3, 3, 3, 3, 4, 4, 4, 4, 6, 6, 8, 8)
-
 _OVERLAPS = "one string, other string, n_shared bigint, product double, overlap double"
 
 
@@ -76,147 +62,3 @@ def query_similarity(samples: DataFrame) -> DataFrame:
     return pairs.selectExpr(
         "query_a", "query_b", "n_shared", "product / (norm_a * norm_b) AS cosine", "overlap"
     )
-
-
-def _band_keys() -> Column:
-    """Aggregate: a bucket key per band, from MinHash values of a series' shared functions."""
-    keys = []
-    for end, width in zip(accumulate(BAND_WIDTHS), BAND_WIDTHS, strict=True):
-        minima = ", ".join(f"min(hash(member, {seed}))" for seed in range(end - width, end))
-        keys.append(f"xxhash64({end}, {minima})")
-    return F.expr(f"array({', '.join(keys)})")
-
-
-def _candidate_pairs(shared: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pair each series with the hub of each of its buckets, as the structs smaller and larger.
-
-    The hub is the member with the smallest part of functions that no other series has, as those
-    only dilute its similarity. A bucket of any size thus gives one pair per member.
-    """
-    signatures = shared.groupBy(*SERIES).agg(
-        _band_keys().alias("buckets"), F.count("*").alias("n_shared")
-    )
-    placed = signatures.join(sizes, list(SERIES)).select(
-        F.struct("size", *SERIES).alias("series"),
-        (1 - F.col("n_shared") / F.col("size")).alias("dilution"),
-        F.explode("buckets").alias("bucket"),
-    )
-    hub = F.min_by("series", F.struct("dilution", F.xxhash64("bucket", "series"))).alias("hub")
-    return (
-        with_group_totals(stage(placed), ["bucket"], hub)
-        .where("series != hub")
-        .selectExpr("least(series, hub) AS smaller", "greatest(series, hub) AS larger")
-        .distinct()
-    )
-
-
-def approx_nearest_series(samples: DataFrame) -> DataFrame:
-    """For each series, another whose set of functions is about as close as any, by Jaccard index.
-
-    Candidates come from MinHash buckets. Each is then measured exactly, by looking up the smaller
-    set's functions in the larger. The neighbour is null if no other series shares a function.
-    """
-    named = samples.where(F.isnotnull(FUNCTION))
-    members = stage(named.select(*SERIES, F.xxhash64(FUNCTION).alias("member")).distinct())
-    sizes = members.groupBy(*SERIES).agg(F.count("*").alias("size"))
-    recurring = members.groupBy("member").count().where(F.col("count") > 1)
-    shared = stage(join_on(members, recurring, ["member"], "left_semi"))
-
-    def keyed_by(pairs: DataFrame, side: str) -> DataFrame:
-        return pairs.withColumns({key: F.col(side)[key] for key in SERIES})
-
-    probes = join_on(keyed_by(_candidate_pairs(shared, sizes), "smaller"), shared, SERIES)
-    common = join_on(keyed_by(probes, "larger"), shared, [*SERIES, "member"], "left_semi")
-    neighbours = (
-        common.groupBy("smaller", "larger")
-        .count()
-        .selectExpr(
-            "stack(2, smaller, larger, larger, smaller) AS (own, near)",
-            "count / (smaller.size + larger.size - count) AS similarity",
-        )
-        .selectExpr(
-            *(f"own.{key}" for key in SERIES),
-            *(f"near.{key} AS near_{key}" for key in SERIES),
-            "similarity",
-        )
-    )
-    closest_first = [F.desc("similarity"), "near_query_name", "near_test_id"]
-    nearest = top_per_group(neighbours, SERIES, closest_first, 1, "place").drop("place")
-    return sizes.select(*SERIES).join(nearest, list(SERIES), "left")
-
-
-def _active_functions(samples: DataFrame, min_share: float) -> DataFrame:
-    """Per series, the varying functions above ``min_share`` of it, with their z-scored times.
-
-    Fewer than ``1 / min_share`` functions can qualify, which bounds the list.
-    """
-    vectors = cpu_vectors(samples, min_iterations=6).where(F.isnotnull(FUNCTION))
-    shape = let(
-        deviations("cpu_times"),
-        lambda d: let(F.sqrt(dot(d, d)), lambda length: F.transform(d, lambda x: x / length)),
-    )
-    entry = F.struct(F.col(FUNCTION).alias("name"), shape.alias("shape"))
-    return (
-        with_group_totals(vectors, SERIES, F.sum("cpu_time").alias("whole"))
-        .where(comparable(F.try_divide("cpu_time", "whole")) > min_share)
-        .where(array_span("cpu_times") > TOLERANCE)
-        .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list(entry)).alias("active"))
-    )
-
-
-def _correlated_pairs(series: DataFrame, min_correlation: float) -> DataFrame:
-    """Pairs of functions (one < other) with the number of series in which they correlate."""
-
-    def partners(one: Column, index: Column) -> Column:
-        def correlates(other: Column) -> Column:
-            return comparable(dot(one["shape"], other["shape"])) > min_correlation
-
-        later = F.filter(F.slice("active", index + 2, F.size("active")), correlates)
-        return F.struct(one["name"].alias("one"), later["name"].alias("others"))
-
-    lists = series.select(F.inline(F.transform("active", partners)))
-    pairs = lists.select("one", F.explode("others").alias("other"))
-    return pairs.groupBy("one", "other").agg(F.count("*").alias("n_correlated"))
-
-
-def _count_shared_series(pairs: DataFrame, series: DataFrame, functions: DataFrame) -> DataFrame:
-    """Add the count of series where both of a pair are active, looking from the rarer function."""
-    for end in ("one", "other"):
-        ranked = functions.selectExpr(f"name AS {end}", f"struct(count, name) AS {end}_ranked")
-        pairs = join_on(pairs, ranked, [end])
-    probes = pairs.selectExpr(
-        "one",
-        "other",
-        "n_correlated",
-        "least(one_ranked, other_ranked).name AS name",
-        "xxhash64(greatest(one_ranked, other_ranked).name) AS sought",
-    )
-    hashed = with_computed(series, company=F.transform("active.name", lambda n: F.xxhash64(n)))
-    appearances = hashed.select(F.explode("active.name").alias("name"), "company", *SERIES)
-    return (
-        fan_out(appearances, probes, ["name"])
-        .where(F.array_contains("company", F.col("sought")))
-        .groupBy("one", "other", "n_correlated")
-        .count()
-    )
-
-
-def comoving_function_groups(
-    samples: DataFrame, min_share: float = 0.01, min_correlation: float = 0.8
-) -> DataFrame:
-    """Group the functions whose CPU time rises and falls together across iterations.
-
-    Two functions are linked if they correlate in at least two of the series where both are active,
-    and in at least half of them. Groups are the connected components of these links. Only pairs
-    that do correlate leave a series, and only those are checked against the other series.
-    """
-    series = stage(_active_functions(samples, min_share))
-    functions = series.select(F.explode("active.name").alias("name")).groupBy("name").count()
-    candidates = _correlated_pairs(series, min_correlation).where(F.col("n_correlated") >= 2)
-    links = _count_shared_series(candidates, series, functions).where("2 * n_correlated >= count")
-    components = connected_components(links.select("one", "other"))
-    groups = functions.join(components, F.col("name") == F.col("node"), "left").select(
-        F.col("name").alias(FUNCTION), F.coalesce("component", "name").alias("group_name")
-    )
-    return with_group_totals(groups, ["group_name"], F.count("*").alias("group_size"))

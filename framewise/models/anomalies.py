@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewise.functions.metrics import leader, snap_to_zero, total, totals
+from framewise.functions.metrics import leader, or_zero, snap_to_zero, total, totals
 from framewise.functions.names import fold_generated
 from framewise.operators.relational import join_on, with_group_totals
 from framewise.schema import FUNCTION, REPORT, TIERS
@@ -15,26 +15,28 @@ NORMAL_IQR = 1.349
 MIN_SPREAD = 0.01
 
 
-def _distance_from_usual(amounts: DataFrame) -> DataFrame:
-    """Each report's Hellinger distance from the mean mix of its query's other reports.
+def _distance_from_usual(amounts: DataFrame, n_reports: DataFrame) -> DataFrame:
+    """Each report's Hellinger distance from the usual mix of its query's other reports.
 
-    ``amounts`` has the report, a part and its amount. Leaving the report out of the mean keeps it
-    from vouching for itself. The distance is 1 for a report without any amount, and null for a
-    query's only report. The excess_part is the one whose share is furthest above the usual.
+    ``amounts`` has the report, a part and its amount. Under a square root, the distance follows
+    from the angle between a report and the sum of the others. A report is taken out of its query's
+    sum by formula, so that it cannot vouch for itself. The distance is 1 for a report without any
+    amount and null for a query's only one. The excess_part lies furthest above its usual amount.
     """
-    share = F.coalesce(F.try_divide("amount", "whole"), F.lit(0.0)).alias("share")
-    sized = with_group_totals(amounts, REPORT, F.sum("amount").alias("whole"))
-    shares = stage(sized.select(*REPORT, "part", share))
-    n_reports = shares.select(*REPORT).distinct().groupBy("query_name").count()
-    pooled = shares.groupBy("query_name", "part").agg(F.sum("share").alias("pooled"))
-    usual = F.try_divide(snap_to_zero(F.col("pooled") - F.col("share")), F.col("count") - 1)
-    affinity = F.sum(F.sqrt(F.col("share") * usual))
+    own, pooled, n_others = F.sqrt("amount"), F.col("pooled"), F.col("count") - 1
+    parts = stage(amounts.groupBy("query_name", "part").agg(F.sum(own).alias("pooled")))
+    lengths = parts.groupBy("query_name").agg(F.sum(pooled * pooled).alias("all_squared"))
+    usual = join_on(parts, lengths.join(n_reports, "query_name"), ["query_name"])
+
+    own_squared, with_others = F.sum("amount"), F.sum(own * (pooled - own))
+    others_squared = snap_to_zero(F.max("all_squared") - 2 * with_others - own_squared)
+    cosine = or_zero(F.try_divide(with_others, F.sqrt(own_squared * others_squared)))
     return (
-        join_on(shares, join_on(pooled, n_reports, ["query_name"]), ["query_name", "part"])
-        .withColumn("excess", F.col("share") - usual)
+        join_on(amounts, usual, ["query_name", "part"])
+        .withColumn("excess", own - F.try_divide(pooled - own, n_others))
         .groupBy(*REPORT)
         .agg(
-            F.sqrt(snap_to_zero(1 - affinity)).alias("distance"),
+            F.when(F.max(n_others) > 0, F.sqrt(F.greatest(1 - cosine, F.lit(0)))).alias("distance"),
             F.when(F.max("excess") > 0, leader("part", "excess")["part"]).alias("excess_part"),
         )
     )
@@ -56,14 +58,15 @@ def score_anomalous_reports(samples: DataFrame, threshold: float = 3.5) -> DataF
     not change if a report is just slower throughout. anomaly_score is the larger of their robust
     z-scores among the query's reports. unusual_function is where to start looking.
     """
-    by_function = samples.groupBy(*REPORT, fold_generated(FUNCTION).alias("part")).agg(
-        total("cpu_time").alias("amount")
-    )
-    by_tier = samples.groupBy(*REPORT).agg(*totals(TIERS)).unpivot(REPORT, TIERS, "part", "amount")
-    functions = _distance_from_usual(by_function).selectExpr(
+    function = fold_generated(FUNCTION).alias("part")
+    by_function = stage(samples.groupBy(*REPORT, function).agg(total("cpu_time").alias("amount")))
+    tier_sums = stage(samples.groupBy(*REPORT).agg(*totals(TIERS)))
+    n_reports = tier_sums.groupBy("query_name").count()
+    functions = _distance_from_usual(by_function, n_reports).selectExpr(
         *REPORT, "excess_part AS unusual_function", "distance AS function_distance"
     )
-    tiers = _distance_from_usual(by_tier).selectExpr(*REPORT, "distance AS tier_distance")
+    tiers = _distance_from_usual(tier_sums.unpivot(REPORT, TIERS, "part", "amount"), n_reports)
+    tiers = tiers.selectExpr(*REPORT, "distance AS tier_distance")
     reports = stage(functions.join(tiers, list(REPORT)))
     distances = ("function_distance", "tier_distance")
     score = F.greatest(*map(_robust_z, distances), F.lit(0.0))

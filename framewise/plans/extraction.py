@@ -106,7 +106,8 @@ def extract_reports(
     """Write ``<target>/<query>/test<id>/it<i>.csv`` for the runs whose name matches the pattern.
 
     A planned iteration without samples gets a header-only report, so that the analysis counts it.
-    Rejected runs are listed in ``<target>/audit/rejected_runs``. A rerun replaces the reports.
+    Rejected runs are listed in ``<target>/audit/rejected_runs``. A rerun replaces the reports that
+    it plans, and removes no others.
     """
     matching = parse_run_names(filter_runs(listing, pattern))
     chosen = filter_queries(matching.where("usable"), include, exclude)

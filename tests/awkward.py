@@ -79,6 +79,7 @@ def _raw_samples() -> list:
 
 
 def _report_files() -> list:
+    # The error text and the corrupted lines are made up for the tests.
     good = report(("a", 1), ("b", "2.5e-1"), ("a", "NaN"), ("", ""), ('""', '"3"'), ("end|", -1))
     rows = (row.split("|||") for row in report(("a", 2)).split("\n"))
     reordered = "\r\n".join("|||".join(reversed(fields)) for fields in rows)

@@ -93,6 +93,7 @@ def test_the_noise_threshold_applies_before_summing_and_keeps_n(spark, drop_tier
 
 def test_skipped_series_are_listed_and_a_rerun_replaces_only_included_queries(spark, tmp_path):
     good = report(("f", 1))
+    # The damaged reports are made up for the test.
     files = {
         **REPORTS,
         "q2/test1/it1.csv": good,
@@ -134,6 +135,7 @@ def test_a_dry_run_shows_schema_and_rows_and_writes_nothing(spark, tmp_path, cap
 
 def test_resuming_redoes_just_the_unfinished_series(spark, tmp_path):
     queries = ("done", "stale", "partial", "new", "rejected")
+    # These remains of an interrupted analysis are made up for the test.
     earlier_output = {
         "done/result.csv/done.csv": "kept",
         "done/result.csv/_SUCCESS": "",

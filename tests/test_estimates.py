@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from framewise.insights import queries, similarity, sketches
+from framewise.insights import neighbours, queries, sketches
 from tests.building import NAN, frame, line, sample
 from tests.comparing import assert_rows, run_sql
 
@@ -128,6 +128,14 @@ def test_nearest_series_come_close_to_the_best_of_all_pairs(spark, folder):
 def test_a_crowd_of_equal_series_and_a_loner(spark):
     rows = [line("crowd", test, 1, name, 1) for test in range(300) for name in "abc"]
     rows += [line("loner", 1, 1, "z", 1), line("nameless", 1, 1, None, 1)]
-    nearest = similarity.approx_nearest_series(frame(spark, rows, "profile_samples"))
+    nearest = neighbours.approx_nearest_series(frame(spark, rows, "profile_samples"))
     expected = [*[("crowd", "crowd", 1.0)] * 300, ("loner", None, None)]
     assert_rows(nearest.select("query_name", "near_query_name", "similarity"), expected)
+
+
+def test_sets_held_in_different_numbers_of_pieces_are_compared_exactly(spark):
+    sets = {"small": range(10), "large": range(4, 100)}
+    rows = [line(query, 1, 1, f"f{n}", 1) for query, names in sets.items() for n in names]
+    nearest = neighbours.approx_nearest_series(frame(spark, rows, "profile_samples"), piece_size=4)
+    expected = [("small", "large", 0.06), ("large", "small", 0.06)]
+    assert_rows(nearest.select("query_name", "near_query_name", "similarity"), expected)

@@ -49,6 +49,7 @@ def test_the_reports_hold_the_lines_and_a_rerun_repairs_them(spark, inputs, tmp_
         "q1/test1/it2.csv": 1,
     }
 
+    # The cut-off report is made up for the test.
     (tmp_path / "q1/test1/it2.csv").write_text("cut o")
     extract()
     assert read_tree(tmp_path) == tree

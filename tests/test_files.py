@@ -50,6 +50,7 @@ def test_every_series_key_survives_a_round_trip_inside_the_tree(spark, tmp_path)
 @pytest.mark.parametrize("block_bytes", [1, 97, 500])
 def test_a_report_read_in_blocks_gives_each_line_once(spark, tmp_path, block_bytes):
     times = [(f"größe{'ß' * n}", n) for n in range(25)]
+    # The garbled last line is made up for the test.
     files = {
         "q1/it1.csv": "\n \n" + report(*times).replace("\n", "\r\n"),
         "q1/it2.csv": report(*times, ("bad", "1.5s")).rstrip(),
