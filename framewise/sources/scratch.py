@@ -4,6 +4,7 @@ Each process works in a subfolder of its own, which it removes when it exits.
 """
 
 import atexit
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from framewise.sources.folder import Folder, open_folder
 
+log = logging.getLogger(__name__)
+
 
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -29,7 +32,13 @@ def _checkpoint_dir(spark: SparkSession) -> str:
 def _own_subfolder(shared: Folder) -> Folder:
     until_exit = ExitStack()
     atexit.register(until_exit.close)
-    return Folder(f"{shared.uri}/{until_exit.enter_context(shared.temporary('framewise'))}")
+    try:
+        name = until_exit.enter_context(shared.temporary("framewise"))
+    except (OSError, ValueError) as error:
+        # Staging needs only Spark, which may reach a file system that pyarrow cannot.
+        name = f"framewise-{uuid.uuid4().hex}"
+        log.warning("%s/%s will not be removed at exit: %s", shared.uri, name, error)
+    return Folder(f"{shared.uri}/{name}")
 
 
 def _scratch_folder(spark: SparkSession) -> Folder:
