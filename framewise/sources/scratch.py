@@ -7,16 +7,19 @@ import atexit
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from framewise.session import setting
 from framewise.sources.folder import Folder, open_folder
 
 log = logging.getLogger(__name__)
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,8 +27,7 @@ def _checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="framewise-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 @cache
@@ -50,9 +52,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_folder(spark).uri}/{label}-{uuid.uuid4().hex}"
 
 
-def _store(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
-    return reader.read.schema(rows.schema).parquet(path)
+def store(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write the rows to a new Parquet table and return that table.
+
+    Spark is told to free the write's shuffle files as soon as it ends, since the table replaces
+    them. Otherwise a job of many steps holds the disk space of all of them at once.
+    """
+    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+        rows.write.parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -61,12 +69,19 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Later readers get column pruning,
     and joins get the table's real size.
     """
-    return _store(rows, scratch_path(rows.sparkSession, "stage"), rows.sparkSession)
+    return store(rows, scratch_path(rows.sparkSession, "stage"))
 
 
 @contextmanager
-def stage_briefly(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
-    """Like `stage`, but read by the given session and removed when the block ends."""
+def staging_area(reader: SparkSession) -> Iterator[Stage]:
+    """Give a function like `stage`, whose tables are removed when the block ends."""
     folder = _scratch_folder(reader)
     with folder.temporary("stage") as name:
-        yield _store(rows, f"{folder.uri}/{name}/rows", reader)
+        yield lambda rows: store(rows, f"{folder.uri}/{name}/{uuid.uuid4().hex}", reader)
+
+
+@contextmanager
+def stage_briefly(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
+    """Like `stage`, but read by the given session and removed when the block ends."""
+    with staging_area(reader) as stage_here:
+        yield stage_here(rows)
