@@ -30,16 +30,21 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return join_on(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast, if counting shows that it is small."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def fan_out(members: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every member of a group each of the group's items, such as a query's functions.
 
     The output is far larger than the inputs, which adaptive execution cannot foresee. So the
-    members of a group are salted over all cores, and the items are repeated for each salt.
+    members of a group are salted over all cores. An item is repeated only for the salts that have a
+    member of its group, so there are never more copies than rows of output.
     """
-    cores = core_count(members.sparkSession)
+    cores, on = core_count(members.sparkSession), [*keys, "_salt"]
     salted = members.withColumn("_salt", F.pmod(F.hash(*members.columns), F.lit(cores)))
-    repeated = items.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(cores - 1))))
-    on = [*keys, "_salt"]
+    repeated = join_on(items, salted.select(*on).distinct(), keys)
     return salted.repartition(cores, *on).join(repeated.repartition(cores, *on), on).drop("_salt")
 
 
