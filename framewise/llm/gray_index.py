@@ -35,12 +35,13 @@ class GrayIndex:
     def __init__(self, patterns: np.ndarray, masks: np.ndarray | None = None):
         masks = ~np.zeros_like(patterns) if masks is None else masks
         self._levels = []
-        while len(patterns) > 1 or not self._levels:
+        while len(patterns) > 1:
             size, patterns, masks = len(patterns), _by_parent(patterns), _by_parent(masks)
             ones = np.bitwise_and.reduce(patterns & masks, axis=1)
             shared = ones | np.bitwise_and.reduce(~patterns & masks, axis=1)
             self._levels.insert(0, (size, patterns, masks & ~shared[:, None]))
             patterns, masks = ones, shared
+        self._levels.insert(0, (1, _by_parent(patterns), _by_parent(masks)))
 
     def search(self, queries: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions of all queries and patterns that differ in at most ``limit`` bits.
