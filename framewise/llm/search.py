@@ -195,8 +195,7 @@ def _deal(
     groups = cells.group(sizes, block_rows)
     n_blocks = np.ceil(np.bincount(groups, sizes) / block_rows).astype(np.int64)
     queries = queries.select("vec_id", "vector", _looked_up(groups, "cell").alias("part"))
-    data = data.select("vec_id", "vector", cells.groups_in_reach(groups, reach).alias("parts"))
-    data = data.select("vec_id", "vector", F.explode_outer("parts").alias("part"))
+    data = data.select("vec_id", "vector", F.explode(cells.groups_in_reach(groups, reach)).alias("part"))
     blocks = _looked_up(n_blocks, "part")
     return (
         queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks)),
