@@ -2,9 +2,12 @@
 
 Scores are relative: 1 is what an entry scores for its own terms. A search returns all entries
 that reach a fixed threshold. Many queries take their WAND steps together, as array operations.
+Before these, maxima over fixed ranges of entries show which ranges are live for a query at all
+(Dimopoulos et al., 2013), and only lists with a posting in one get a cursor.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,6 +21,7 @@ K1, B = 1.2, 0.75
 
 # Bounds are sums in another order than the scores, and must not fall short by a rounding error.
 _SLACK = 1e-9
+_QUERIES_AT_ONCE = 2048
 
 
 class Bm25Index:
@@ -27,7 +31,7 @@ class Bm25Index:
     each posting list, and so does the bound on what is left of it.
     """
 
-    def __init__(self, entries: np.ndarray, words: np.ndarray, block_size: int = 8):
+    def __init__(self, entries: np.ndarray, words: np.ndarray, block_size: int = 4):
         terms, vocabulary = pd.factorize(words)
         self._vocabulary = pd.Index(vocabulary)
         lengths = np.bincount(entries)
@@ -48,7 +52,6 @@ class Bm25Index:
         self._keys = keys[order]
         self._term, self._entry = self._keys >> 32, self._keys & 0xFFFFFFFF
         self._weight = np.append(weight / own_score[entry], np.zeros(len(stops)))[order]
-        self._list_start = run_starts(self._term)
         backwards = pd.Series(self._weight[::-1]).groupby(self._term[::-1])
         self._rest_max = backwards.cummax().to_numpy()[::-1].copy()
         self._by_entry = np.argsort(self._entry, kind="stable")
@@ -58,6 +61,15 @@ class Bm25Index:
         self._block_max = np.maximum.reduceat(self._weight, block_starts)
         self._block_last_key = np.maximum.reduceat(self._keys, block_starts)
 
+        # A span is what one list holds of one range of entries.
+        self._n_ranges = self._end // block_size + 1
+        self._span_start = run_starts(self._term << 32 | self._entry // block_size)
+        self._span_start = self._span_start[self._entry[self._span_start] < self._end]
+        self._span_range = self._entry[self._span_start] // block_size
+        self._span_max = np.maximum.reduceat(self._weight, self._span_start)
+        self._n_spans = np.bincount(self._term[self._span_start])
+        self._first_span = run_starts(self._term[self._span_start])
+
     def terms(self, words: np.ndarray) -> np.ndarray:
         """The term number of each hashed word, or -1 if no entry has the word."""
         return self._vocabulary.get_indexer(words)
@@ -65,13 +77,27 @@ class Bm25Index:
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[Matches]:
         """The query, entry and score of all matches, for pairs of a query and one of its terms."""
         pairs = sorted_distinct(queries << 32 | terms)
-        query, cursor = pairs >> 32, self._list_start[pairs & 0xFFFFFFFF]
-        while len(query):
-            query, cursor, pivot = self._pivots(query, cursor, threshold)
-            if len(query):
-                yield self._step(query, cursor, pivot, threshold)
-                unfinished = np.flatnonzero(self._entry[cursor] < self._end)
-                query, cursor = query[unfinished], cursor[unfinished]
+        for start, stop in pairwise([*run_starts((pairs >> 32) // _QUERIES_AT_ONCE), len(pairs)]):
+            query, cursor = self._live_cursors(pairs[start:stop], threshold)
+            while len(query):
+                query, cursor, pivot = self._pivots(query, cursor, threshold)
+                if len(query):
+                    yield self._step(query, cursor, pivot, threshold)
+                    unfinished = np.flatnonzero(self._entry[cursor] < self._end)
+                    query, cursor = query[unfinished], cursor[unfinished]
+
+    def _live_cursors(self, pairs: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """The query and first useful posting of each list that has one in a live range."""
+        query, term = pairs >> 32, pairs & 0xFFFFFFFF
+        sizes = self._n_spans[term]
+        ends = np.cumsum(sizes)
+        span = np.repeat(self._first_span[term] - ends + sizes, sizes) + np.arange(ends[-1])
+        cell = np.repeat((query - query[0]) * self._n_ranges, sizes) + self._span_range[span]
+        is_live = np.bincount(cell, self._span_max[span]) >= threshold - _SLACK
+        live = np.flatnonzero(is_live[cell])
+        pair = np.searchsorted(ends, live, side="right")
+        first = run_starts(pair)
+        return query[pair[first]], self._span_start[span[live[first]]]
 
     def _pivots(self, query: np.ndarray, cursor: np.ndarray, threshold: float) -> Matches:
         """Sort the cursors by entry, and find each query's first entry that might still match.

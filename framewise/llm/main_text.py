@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from framewise.llm.arrays import covered, doubling_shifts, running_total, sorted_distinct
 from framewise.llm.markup import Block, Page
 from framewise.llm.words import utf8
+from framewise.operators.relational import broadcast_if_small
 from framewise.sources.scratch import stage
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
-# The table of split hosts has 16 bytes a row, and is broadcast up to this many rows.
-_MAX_BROADCAST_HOSTS = 1_000_000
 _PAGE_OVERHEAD_BYTES = 256
 _RESULT = "page_id long, url string, text string, repeated_share double"
 
@@ -143,9 +142,7 @@ def _with_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
     """Deal the pages of a large host to shards at random; each shard then shows its template."""
     size = F.sum(F.length("html") + _PAGE_OVERHEAD_BYTES)
     hosts = pages.groupBy("host").agg(F.ceil(size / shard_bytes).alias("n_shards"))
-    large = stage(hosts.where("n_shards > 1"))
-    if large.count() <= _MAX_BROADCAST_HOSTS:
-        large = F.broadcast(large)
+    large = broadcast_if_small(stage(hosts.where("n_shards > 1")))
     shard = F.pmod(F.xxhash64("page_id", "url", F.length("html")), F.coalesce("n_shards", F.lit(1)))
     return pages.join(large, "host", "left").withColumn("shard", shard).drop("n_shards")
 
