@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from framewise.llm import gru
 from framewise.llm.arrays import enumerate_groups
-from framewise.llm.training import Weights, minimise
+from framewise.llm.training import Weights, may_be_drawn, minimise
 from framewise.llm.words import concatenated, utf8
 from framewise.operators.relational import top_per_group
+from framewise.sources.scratch import stage
 
 UNDETERMINED = "und"
 
@@ -82,6 +83,10 @@ def _excerpts(docs: DataFrame, per_language: int, max_examples: int) -> pa.Table
     start = F.pmod(draw, F.greatest(F.length(data) - _EXCERPT_BYTES + 1, F.lit(1))) + 1
     excerpt = F.substring(data, start.cast("int"), F.lit(_EXCERPT_BYTES))
     drawn = labelled.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
+    sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts"))
+    sizes = stage(sizes.orderBy(F.desc("n_texts"), "lang").limit(max_examples))
+    drawn = drawn.join(F.broadcast(sizes), "lang")
+    drawn = drawn.where(may_be_drawn(F.col("draw"), per_language, F.col("n_texts"))).distinct()
     sample = top_per_group(drawn, ["lang"], ["draw"], per_language, "turn")
     return sample.orderBy("turn", "lang").limit(max_examples).toArrow()
 

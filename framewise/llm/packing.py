@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewise.llm.words import WORD
-from framewise.session import core_count
 from framewise.sources.scratch import stage
 
 _PLACEMENT = pa.schema({"sequence_id": pa.int64(), "capacity": pa.int32(), "offset": pa.int32()})
@@ -98,8 +97,9 @@ def pack_documents(
 
     # The copies of a repeated row take turns over the shards, so that they cannot swell one.
     turns = F.sequence(F.lit(0), F.least("count", F.lit(n_shards)) - 1)
+    shard = F.pmod(F.hash("doc_id", "piece", "n_tokens") + F.col("turn"), n_shards)
     dealt = counted.withColumn("turn", F.explode(turns)).select(
-        F.pmod(F.hash("doc_id", "piece", "n_tokens") + F.col("turn"), n_shards).alias("shard"),
+        shard.cast("int").alias("shard"),
         F.expr(f"(count - turn + {n_shards - 1}) div {n_shards}").alias("copies"),
         *pieces.columns,
     )
@@ -118,5 +118,4 @@ def pack_documents(
             shard = shard.append_column(field, pa.array(values, field.type))
         return shard
 
-    n_tasks = max(n_shards, core_count(docs.sparkSession))
-    return dealt.repartition(n_tasks, "shard").groupBy("shard").applyInArrow(pack_shard, _RESULT)
+    return dealt.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(pack_shard, _RESULT)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from framewise.llm.arrays import rows_as_lists
 from framewise.llm.network import Network, train_network
+from framewise.llm.training import bounded_sample
 from framewise.llm.word_vectors import WordVectors, learn_word_vectors
 from framewise.llm.words import utf8
 from framewise.sources.scratch import stage
@@ -42,8 +43,8 @@ def _examples(docs: DataFrame, labels: DataFrame, vectors: WordVectors, limit: i
 
     labels = labels.select("doc_id", "quality").where("quality IN (0, 1)")
     labels = labels.groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = stage(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    labels = stage(labels.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    sample = stage(bounded_sample(labels, "doc_id", limit))
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     chosen = chosen.select("doc_id", "label", pooled_vectors(utf8("text")).alias("features"))
     once_each = chosen.groupBy("doc_id", "label").agg(F.min("features").alias("features"))

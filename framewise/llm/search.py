@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewise.llm.arrays import as_lists, enumerate_groups, running_total
+from framewise.llm.training import bounded_sample
 from framewise.operators.relational import top_per_group
 from framewise.session import core_count, task_count
 from framewise.sources.scratch import stage
@@ -85,7 +86,7 @@ class _Cells:
     @classmethod
     def fit(cls, data: DataFrame, sphere: _Sphere, n_pivots: int) -> "_Cells":
         """Place the pivots by k-means on a bounded sample. They affect speed, never the result."""
-        sample = data.orderBy(F.xxhash64("vec_id")).limit(_SAMPLE_PER_PIVOT * n_pivots).toArrow()
+        sample = bounded_sample(data, "vec_id", _SAMPLE_PER_PIVOT * n_pivots).toArrow()
         points = sphere.lift(sample["vector"], are_queries=False)
         pivots = points[:n_pivots]
         for _ in range(_PIVOT_STEPS):

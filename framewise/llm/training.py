@@ -1,9 +1,9 @@
-"""What the trained models share: the split into folds and the optimiser."""
+"""What the trained models share: folds, bounded samples and the optimiser."""
 
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Weights = dict[str, np.ndarray]
@@ -14,6 +14,20 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
 
 
+def may_be_drawn(draw: Column, n_wanted: int, n_rows: Column | int) -> Column:
+    """Whether a 64-bit hash can be among the ``n_wanted`` lowest of ``n_rows``, by a wide margin.
+
+    Without this filter, every task would send its own lowest to the one that picks among them.
+    """
+    return (draw / 2.0**64 + 0.5) * n_rows <= 2 * n_wanted + 64
+
+
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows, drawn by a hash of their unique key."""
+    draw = F.xxhash64(key)
+    return rows.where(may_be_drawn(draw, limit, rows.count())).orderBy(draw, key).limit(limit)
+
+
 def minimise(
     weights: Weights, gradients: Callable[[Weights], Weights], steps: int, rate: float
 ) -> Weights:
