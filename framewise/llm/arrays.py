@@ -1,7 +1,6 @@
 """Numpy and Arrow helpers for the work inside tasks."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa

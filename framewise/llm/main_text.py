@@ -120,8 +120,8 @@ def _extract_host(rows: pa.Table, rule: BoilerplateRule) -> pa.Table:
     identities = [distinct.setdefault(t, len(distinct)) for t in map(text, pages, candidates)]
     counts = _page_counts(pages, identities, rule.min_tokens)
     offsets = running_total([len(page.tokens) for page in pages]).tolist()
-    repeats = _Coverage(counts, 2, rule)
-    template = _Coverage(counts, max(rule.template_pages, rule.template_share * len(distinct)), rule)
+    most_pages = max(rule.template_pages, rule.template_share * len(distinct))
+    repeats, template = _Coverage(counts, 2, rule), _Coverage(counts, most_pages, rule)
 
     # A template that outweighs all else is none: the pages are versions of one text.
     own = list(map(template.unique, offsets, candidates))

@@ -139,9 +139,18 @@ class Page:
         if name in _VOID or (name not in _BLOCKS and attributes.endswith("/")):
             return
         top = self._open[-1]
-        place = (len(self.tokens), top.number, len(self._open)) if name in _BLOCKS else top[1:4]
-        zone = top.in_article or is_article, top.in_main or is_main, top.in_header or name == "header"
-        self._open.append(_Element(name, *place, *zone, top.is_furniture or is_furniture))
+        place = top.number, top.parent, top.depth
+        if name in _BLOCKS:
+            place = len(self.tokens), top.number, len(self._open)
+        element = _Element(
+            name,
+            *place,
+            in_article=top.in_article or is_article,
+            in_main=top.in_main or is_main,
+            in_header=top.in_header or name == "header",
+            is_furniture=is_furniture or (top.is_furniture and not is_main),
+        )
+        self._open.append(element)
         self._n_open[name] += 1
 
     def _end(self, name: str) -> None:

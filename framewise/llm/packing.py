@@ -118,4 +118,5 @@ def pack_documents(
             shard = shard.append_column(field, pa.array(values, field.type))
         return shard
 
-    return dealt.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(pack_shard, _RESULT)
+    shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
+    return shards.applyInArrow(pack_shard, _RESULT)

@@ -48,7 +48,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as rows of the given width. Missing components are 0, and further ones meet only 0."""
+    """Vectors as rows of the given width. Components past it would meet only zeros."""
     row, place = enumerate_groups(pc.list_value_length(vectors).to_numpy())
     matrix, fits = np.zeros((len(vectors), width), np.int64), place < width
     matrix[row[fits], place[fits]] = pc.list_flatten(vectors).to_numpy()[fits]
@@ -109,7 +109,9 @@ class _Cells:
 
         return rows.withColumn("home", nearest_pivot("vector")).select("vec_id", "vector", "home.*")
 
-    def summarise(self, queries: DataFrame, data: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def summarise(
+        self, queries: DataFrame, data: DataFrame, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each cell's number of queries, and how far from its pivot their k nearest rows can lie.
 
         If k rows lie within d of a pivot and its queries within r, then every query has k rows
@@ -196,7 +198,7 @@ def _deal(
     groups = cells.group(sizes, block_rows)
     n_blocks = np.ceil(np.bincount(groups, sizes) / block_rows).astype(np.int64)
     queries = queries.select("vec_id", "vector", _looked_up(groups, "cell").alias("part"))
-    data = data.select("vec_id", "vector", F.explode(cells.groups_in_reach(groups, reach)).alias("part"))
+    data = data.drop("norm").withColumn("part", F.explode(cells.groups_in_reach(groups, reach)))
     blocks = _looked_up(n_blocks, "part")
     return (
         queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks)),
@@ -242,8 +244,8 @@ def top_k_inner_products(
         parts = _solve(some_queries, some_data, width, k + 1)
         return pa.Table.from_batches((pa.record_batch(part, schema) for part in parts), schema)
 
-    keys = ["part", "block", "slice"]
-    queries, data = (x.repartition(task_count(spark), *keys).groupBy(*keys) for x in (queries, data))
+    keys, n_tasks = ["part", "block", "slice"], task_count(spark)
+    queries, data = (rows.repartition(n_tasks, *keys).groupBy(*keys) for rows in (queries, data))
     found = queries.cogroup(data).applyInArrow(solve, "query_id long, vec_id long, score long")
     found = found.where("query_id != vec_id")
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")

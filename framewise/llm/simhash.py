@@ -36,8 +36,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     if not words:
         return 0
-    shingles = zip(*(words[i:] for i in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), ">u8")
+    shingles = map(b" ".join, zip(*(words[i:] for i in range(min(shingle_words, len(words))))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), ">u8")
     votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
 
@@ -69,7 +69,7 @@ def _unsigned(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _route(batches: Batches, top: GrayIndex, blocks: np.ndarray, max_distance: int) -> Batches:
-    """Parcels of fingerprints for each block that may hold a match of theirs, their own included."""
+    """Parcels of fingerprints for each block that may hold a match, their own included."""
     for batch in batches:
         homes = batch["block"].to_numpy()
         for row, leaf in top.search(_unsigned(batch["fingerprint"]), max_distance):
@@ -132,7 +132,8 @@ def _link(batches: Batches, max_distance: int) -> Batches:
 def _links(blocks: DataFrame, max_distance: int) -> DataFrame:
     """Links that connect all nodes whose fingerprints are close."""
     shared = blocks.groupBy("block").agg(
-        F.bit_and("fingerprint").alias("ones"), F.bit_and(F.bitwise_not("fingerprint")).alias("zeros")
+        F.bit_and("fingerprint").alias("ones"),
+        F.bit_and(F.bitwise_not("fingerprint")).alias("zeros"),
     )
     shared = shared.toArrow().sort_by("block")
     if not shared:
@@ -143,7 +144,8 @@ def _links(blocks: DataFrame, max_distance: int) -> DataFrame:
         partial(_route, top=top, blocks=shared["block"].to_numpy(), max_distance=max_distance),
         "block int, visiting boolean, fingerprints array<long>, nodes array<long>",
     )
-    parcels = parcels.repartitionById(len(shared), "block").sortWithinPartitions("block", "visiting")
+    parcels = parcels.repartitionById(len(shared), "block")
+    parcels = parcels.sortWithinPartitions("block", "visiting")
     return parcels.mapInArrow(partial(_link, max_distance=max_distance), "node long, other long")
 
 

@@ -59,7 +59,8 @@ def page_id_of(record_id: Column) -> Column:
 def _header(first_line: str, fields: dict[str, Column]) -> Column:
     """A header with its closing blank line. Null fields are left out."""
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items()]
-    return F.concat(F.concat_ws("\r\n", F.lit(first_line), *lines).cast("binary"), F.lit(BLANK_LINE))
+    text = F.concat_ws("\r\n", F.lit(first_line), *lines)
+    return F.concat(text.cast("binary"), F.lit(BLANK_LINE))
 
 
 def _target_uri(url: str) -> Column:
@@ -120,7 +121,9 @@ class Archive:
         A null html is an empty payload, and a null url is 'about:blank'. Repeated rows give equal
         records. A row without a page_id is always a response, and nothing refers to it.
         """
-        pages = pages.select("page_id", _target_uri("url").alias("uri"), utf8("html").alias("payload"))
+        pages = pages.select(
+            "page_id", _target_uri("url").alias("uri"), utf8("html").alias("payload")
+        )
         pages = pages.withColumn("address", _address("payload"))
         facts = pages.withColumns({"sha1": base32_sha1("payload"), "n_bytes": F.length("payload")})
         facts = stage(facts.drop("payload"))

@@ -67,7 +67,8 @@ def write_warc_files(records: DataFrame, path: str, n_files: int) -> DataFrame:
         every = chain.from_iterable(batch["record"].to_pylist() for batch in batches)
         if (first := next(every, None)) is not None:
             name = f"records-{TaskContext.get().partitionId():05}.warc.gz"
-            folder.write(name, (gzip.compress(record, 6, mtime=0) for record in chain([first], every)))
+            members = (gzip.compress(record, 6, mtime=0) for record in chain([first], every))
+            folder.write(name, members)
             yield pa.record_batch({"file_name": [name]})
 
     dealt = records.select("record").dropna().repartition(n_files, "record")

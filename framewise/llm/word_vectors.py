@@ -23,6 +23,8 @@ _WITH_PUNCTUATION = byte_classes(string.whitespace, apart=string.punctuation)
 # An index vector has these entries, at places given by 16 bits of a hash each.
 _INDEX_ENTRIES = (1, 1, -1, -1)
 _WORDS_AT_ONCE = 1 << 14
+# Pooling looks for a vector's recurrence up to this many words back.
+_LAGS = 8
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -43,6 +45,15 @@ def _add_contexts(table: np.ndarray, words: Words) -> None:
         np.add.at(table.ravel(), rows[:-1] + (place[1:] + 1) % dimensions, values)
 
 
+def _recurrence(slots: np.ndarray) -> np.ndarray:
+    """For each lag, the share of words whose vector also stands at most that far before them."""
+    recurs, counts = np.zeros(len(slots), bool), []
+    for lag in range(1, _LAGS + 1):
+        recurs[lag:] |= slots[lag:] == slots[:-lag]
+        counts.append(np.count_nonzero(recurs))
+    return np.array(counts) / len(slots)
+
+
 @dataclass(frozen=True)
 class WordVectors:
     """Unit vectors by slot. A word's hash gives its slot, so every word has a vector."""
@@ -51,25 +62,23 @@ class WordVectors:
 
     @property
     def n_features(self) -> int:
-        return 2 * self.table.shape[1] + 3
+        return 2 * self.table.shape[1] + _LAGS + 2
 
     def _pool_text(self, slots: np.ndarray) -> np.ndarray:
-        total = squares = likeness = 0
+        total = squares = 0
         for start in range(0, len(slots), _WORDS_AT_ONCE):
-            vectors = self.table.take(slots[start : start + _WORDS_AT_ONCE + 1], axis=0)
-            likeness += np.einsum("ij,ij->", vectors[1:], vectors[:-1])
-            vectors = vectors[:_WORDS_AT_ONCE]
+            vectors = self.table.take(slots[start : start + _WORDS_AT_ONCE], axis=0)
             total += np.einsum("ij->j", vectors)
             squares += np.einsum("ij,ij->j", vectors, vectors)
         mean = total / len(slots)
         spread = np.sqrt(np.maximum(squares / len(slots) - mean**2, 0))
-        return np.concatenate([mean, spread, [mean @ mean, likeness / len(slots), np.log1p(len(slots))]])
+        return np.hstack([mean, spread, _recurrence(slots), mean @ mean, np.log1p(len(slots))])
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """A row of features for each text, from the vectors of all its words; zeros without any.
 
-        They are the vectors' mean and spread, the mean likeness of any two words and of
-        neighbouring words, and the logarithm of their number.
+        They are the vectors' mean and spread, how often they recur at short range, the mean
+        likeness of any two, and the logarithm of their number.
         """
         features = np.zeros((len(texts), self.n_features), np.float32)
         for rows in chunk_slices(texts):
@@ -102,7 +111,8 @@ def learn_word_vectors(docs: DataFrame, slots: int = 1 << 15, dimensions: int =
     sums = parts.groupBy("slot").agg(context.alias("context")).toArrow().sort_by("slot")
     table = np.zeros((slots, dimensions), np.float32)
     if sums:
-        vectors = _unit(sums["context"].combine_chunks().flatten().to_numpy().reshape(len(sums), -1))
+        contexts = sums["context"].combine_chunks().flatten().to_numpy()
+        vectors = _unit(contexts.reshape(len(sums), dimensions))
         # All contexts are full of the commonest words. What tells words apart is the rest.
         table[sums["slot"].to_numpy()] = _unit(vectors - vectors.mean(axis=0))
     return WordVectors(table)
