@@ -1,10 +1,12 @@
 """K-means clusters of functions by how their time splits over the utilisation tiers.
 
 Good starting centres need many restarts, and each would cost many passes over the points. So the
-restarts run on a grid summary of bounded size, and only the best is refined on all the points.
+restarts run on a weighted summary, which k-means|| (Bahmani et al., 2012) draws in a few passes
+at any size of the data, and only the best is refined on all the points.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +15,12 @@ from framewise.schema import FUNCTION, TIERS
 from framewise.sources.scratch import stage
 
 RESTARTS = 30
-# Grids to choose from, as cells per axis. Shares add up to 1, so the coarsest fills under
-# MAX_CELLS cells whatever the points are.
-GRIDS = (8, 16, 32, 128, 1024, 1 << 20)
-MAX_CELLS = 2000
+SEEDING_PASSES = 4
+SEEDS_PER_PASS = 100
 # Refinement ends once every centre is this close to the mean of its members.
 SETTLED = 0.002
 
 
-def _cell(grid: int) -> Column:
-    return F.xxhash64(*(F.floor(F.col(tier) * grid) for tier in TIERS))
-
-
 def _means_by(points: DataFrame, key: Column) -> tuple[list[int], np.ndarray, np.ndarray]:
     """The values of a key that has only a few, with the number and the mean of their points."""
     rows = sorted(points.groupBy(key).agg(F.count("*"), *map(F.avg, TIERS)).collect())
@@ -33,12 +29,6 @@ def _means_by(points: DataFrame, key: Column) -> tuple[list[int], np.ndarray, np
     return [row[0] for row in rows], table[:, 0], table[:, 1:].round(12)
 
 
-def _finest_grid(points: DataFrame) -> int:
-    filled = points.agg(*(F.approx_count_distinct(_cell(grid)) for grid in GRIDS)).collect()[0]
-    fitting = (grid for grid, cells in zip(GRIDS, filled, strict=True) if cells <= MAX_CELLS)
-    return max(fitting, default=GRIDS[0])
-
-
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None] - centres) ** 2).sum(axis=2)
 
@@ -59,10 +49,39 @@ def _weighted_k_means(cells: np.ndarray, weights: np.ndarray, k: int, seed: int)
         centres = moved
 
 
+def _nearest_seed(seeds: np.ndarray) -> Column:
+    """The number of a point's nearest seed, and its squared distance from it."""
+
+    @F.arrow_udf("seed bigint, distance double")
+    def nearest_seed(shares: pa.Array) -> pa.Array:
+        points = shares.flatten().to_numpy().reshape(len(shares), len(TIERS))
+        distances = sum((points[:, [i]] - seeds[:, i]) ** 2 for i in range(len(TIERS)))
+        columns = [distances.argmin(axis=1), distances.min(axis=1)]
+        return pa.StructArray.from_arrays(columns, ["seed", "distance"])
+
+    return nearest_seed(F.array(*TIERS))
+
+
+def _seeds(points: DataFrame) -> np.ndarray:
+    """In each pass, draw points with odds of their squared distance from the seeds so far."""
+    seeds, odds = np.empty((0, len(TIERS))), F.lit(1.0)
+    for number in range(SEEDING_PASSES):
+        uniform = (F.pmod(F.xxhash64(F.lit(number), FUNCTION), 1 << 40) + 0.5) / (1 << 40)
+        drawn = points.select(*TIERS, (odds / F.log(uniform)).alias("turn")).orderBy("turn")
+        rows = drawn.take(SEEDS_PER_PASS)
+        seeds = np.vstack([seeds, *(row[:-1] for row in rows)])
+        if len(rows) < SEEDS_PER_PASS:
+            break
+        odds = _nearest_seed(seeds)["distance"]
+    return np.unique(seeds.round(12), axis=0)
+
+
 def _starting_centres(points: DataFrame, k: int) -> np.ndarray:
-    _, weights, cells = _means_by(points, _cell(_finest_grid(points)))
-    if not len(cells):
+    seeds = _seeds(points)
+    if not len(seeds):
         return np.zeros((1, len(TIERS)))
+    seeded = points.withColumn("seed", _nearest_seed(seeds)["seed"])
+    _, weights, cells = _means_by(seeded, F.col("seed"))
     runs = (_weighted_k_means(cells, weights, k, seed) for seed in range(RESTARTS))
     best = min(runs, key=lambda centres: weights @ _squared_distances(cells, centres).min(axis=1))
     return np.unique(best, axis=0)

@@ -2,124 +2,150 @@
 
 Each series' split of CPU time over functions is modelled as a mix of a few patterns, and each
 pattern is itself such a split. The fit minimises Kullback-Leibler divergence by multiplicative
-updates (Lee and Seung, 2001). Function names are hashed into a fixed number of columns, so the
-patterns are small enough to send to every task, where the series' mixes are fitted.
+updates (Lee and Seung, 2001). The patterns are a table with a row for each function. A pass joins
+it to the profiles, fits every series' mix inside tasks, and sums what these attribute to each.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewise.functions.metrics import leader, totals
+from framewise.functions.metrics import totals
 from framewise.functions.names import fold_generated
 from framewise.operators.matrices import blocks
+from framewise.operators.relational import top_per_group
 from framewise.schema import FUNCTION, SERIES, SERIES_FUNCTION
-from framewise.sources.scratch import stage
+from framewise.session import task_count
+from framewise.sources.scratch import stage, staging_area
 
-COLUMNS = 1 << 14
-MIX_STEPS = 15
 TOP_FUNCTIONS = 5
-# Added to every cell of a pattern, so that no function is ever impossible.
+# A function with less of a pattern's weight is only a remnant of the start, and does not name it.
+MIN_TOP_WEIGHT = 1e-6
+# A mix is settled once no share of it moves by more in a step.
+MIX_TOLERANCE = 1e-4
+# Added to every weight of a pattern, so that no function is ever impossible.
 FLOOR = 1e-12
 
 Batches = Iterable[pa.RecordBatch]
 
 
 class _Profiles:
-    """A block of series as a sparse matrix whose rows add up to 1."""
+    """A block of series as a sparse matrix whose rows add up to 1, fitted to the given patterns.
 
-    def __init__(self, cells: pa.ListArray):
+    Attributes:
+        names: The function of each cell.
+        mixes: Each series' shares of the patterns.
+        parts: Each cell's share of its series, split between the patterns.
+        divergences: What each cell adds to its series' divergence.
+    """
+
+    def __init__(self, cells: pa.ListArray, pattern_totals: np.ndarray):
         lengths = cells.value_lengths().to_numpy()
-        self.columns, times = (field.to_numpy() for field in cells.flatten().flatten())
-        self.starts = np.cumsum(lengths) - lengths
-        self.rows = np.repeat(np.arange(len(cells)), lengths)
-        self.shares = times / np.add.reduceat(times, self.starts)[self.rows]
-
-    def explain(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each series' mix of the patterns, and each cell's share split between the patterns."""
-        odds = patterns[self.columns]
-        mixes = np.ones((len(self.starts), patterns.shape[1]))
-        for _ in range(MIX_STEPS):
-            parts = mixes[self.rows] * odds
-            parts *= (self.shares / parts.sum(axis=1))[:, None]
-            mixes = np.add.reduceat(parts, self.starts)
-        return mixes, parts
-
-
-def _pattern_mass(patterns: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """How much of each column a partition's series attribute to each pattern."""
-    mass = np.zeros_like(patterns)
+        self.names, times, weights = cells.flatten().flatten()
+        self.starts, times = np.cumsum(lengths) - lengths, times.to_numpy()
+        shares = times / np.repeat(np.add.reduceat(times, self.starts), lengths)
+        odds = weights.flatten().to_numpy().reshape(len(shares), -1) / pattern_totals + FLOOR
+
+        self.mixes = np.full((len(cells), len(pattern_totals)), 1 / len(pattern_totals))
+        for mix, start, length in zip(self.mixes, self.starts, lengths, strict=True):
+            own_odds, own_shares = odds[start : start + length], shares[start : start + length]
+            step = np.inf
+            while np.abs(step).max() > MIX_TOLERANCE:
+                step = mix * ((own_shares / (own_odds @ mix)) @ own_odds - 1)
+                mix += step
+
+        self.parts = np.repeat(self.mixes, lengths, axis=0) * odds
+        misfit = shares / self.parts.sum(axis=1)
+        self.parts *= misfit[:, None]
+        self.divergences = shares * np.log(np.maximum(misfit, FLOOR))
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(range(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+
+def _attributed(pattern_totals: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """How much of each function a block's series attribute to each pattern."""
     for block in blocks(batches):
-        profiles = _Profiles(block["cells"])
-        np.add.at(mass, profiles.columns, profiles.explain(patterns)[1])
-    places = np.flatnonzero(mass)
-    yield pa.record_batch({"place": places, "mass": mass.flat[places]})
+        fitted = _Profiles(block["cells"], pattern_totals)
+        names = fitted.names.dictionary_encode()
+        sums = [np.bincount(names.indices, x) for x in (fitted.divergences, *fitted.parts.T)]
+        weights = _as_lists(np.stack(sums[1:], axis=1))
+        yield pa.record_batch({"name": names.dictionary, "weights": weights, "divergence": sums[0]})
 
 
-def _mixes(patterns: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _mixes(pattern_totals: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each series' mix, with the pattern that explains most overall first, and its divergence."""
+    order = np.argsort(-pattern_totals, kind="stable")
     for block in blocks(batches):
-        mixes, _ = _Profiles(block["cells"]).explain(patterns)
-        yield block.select(list(SERIES)).append_column("mix", pa.array(mixes.tolist()))
-
-
-def _fit_patterns(profiles: DataFrame, k: int, passes: int, settled: float) -> np.ndarray:
-    """The patterns as the columns of a matrix, the one that explains most coming first."""
-    patterns = np.random.default_rng(k).dirichlet(np.full(COLUMNS, 10.0), k).T
-    for _ in range(passes):
-        parts = profiles.mapInArrow(partial(_pattern_mass, patterns), "place bigint, mass double")
-        sums = parts.groupBy("place").agg(F.sum("mass").alias("mass")).toArrow()
-        mass = np.full(patterns.shape, FLOOR)
-        mass.flat[sums["place"].to_numpy()] += sums["mass"].to_numpy()
-        previous, patterns = patterns, mass / mass.sum(axis=0)
-        if np.abs(patterns - previous).sum(axis=0).max() / 2 < settled:
-            break
-    return patterns[:, np.argsort(-mass.sum(axis=0))]
-
-
-def _top_functions(costs: DataFrame, patterns: np.ndarray) -> list[list[str]]:
-    """Name each pattern's heaviest columns after the costliest function hashed there."""
-    heaviest = np.argsort(-patterns, axis=0, kind="stable")[:TOP_FUNCTIONS].T
-    names = dict(
-        costs.where(F.col("column").isin(heaviest.ravel().tolist()))
-        .groupBy("column", "name")
-        .agg(F.sum("cpu_time").alias("cpu_time"))
-        .groupBy("column")
-        .agg(leader("name", "cpu_time")["name"])
-        .collect()
-    )
-    return [[names[column] for column in top if column in names] for top in heaviest.tolist()]
-
-
-def latent_workload_factors(
-    samples: DataFrame, k: int = 6, passes: int = 12, settled: float = 0.02
-) -> DataFrame:
+        fitted = _Profiles(block["cells"], pattern_totals)
+        divergence = np.add.reduceat(fitted.divergences, fitted.starts).clip(0)
+        series = block.select(list(SERIES)).append_column("mix", _as_lists(fitted.mixes[:, order]))
+        yield series.append_column("divergence", pa.array(divergence))
+
+
+def _profiles(costs: DataFrame, patterns: DataFrame) -> DataFrame:
+    cells = costs.join(patterns, "name").repartition(task_count(costs.sparkSession), *SERIES)
+    cell = F.struct("name", "cpu_time", "weights")
+    return cells.groupBy(*SERIES).agg(F.collect_list(cell).alias("cells"))
+
+
+def _summed_weights(k: int) -> Column:
+    return F.expr(f"array({', '.join(f'sum(weights[{i}])' for i in range(k))})").alias("weights")
+
+
+def _totals(patterns: DataFrame, k: int) -> tuple[np.ndarray, float]:
+    """The whole weight of each pattern, and the mean divergence of the series behind them."""
+    weights, divergence = patterns.agg(_summed_weights(k), F.sum("divergence")).first()
+    weights = np.array([weight or FLOOR for weight in weights])
+    return weights, (divergence or 0) / weights.sum()
+
+
+def _top_functions(patterns: DataFrame, pattern_totals: np.ndarray) -> list[list[str]]:
+    weights = patterns.select("name", F.posexplode("weights").alias("pattern", "weight"))
+    heaviest = top_per_group(weights, ["pattern"], [F.desc("weight"), "name"], TOP_FUNCTIONS, "n")
+    names = {pattern: [] for pattern in np.argsort(-pattern_totals, kind="stable").tolist()}
+    for name, pattern, weight, _ in sorted(heaviest.collect(), key=lambda row: row["n"]):
+        if weight >= MIN_TOP_WEIGHT * pattern_totals[pattern]:
+            names[pattern].append(name)
+    return list(names.values())
+
+
+def latent_workload_factors(samples: DataFrame, k: int = 6, tolerance: float = 0.01) -> DataFrame:
     """Each series' share of each of ``k`` workload patterns, named by their top_functions.
 
-    A series' shares add up to 1; one without CPU time has no rows. The fit reads the profiles at
-    most ``passes`` times, and stops early once no pattern moves by ``settled`` of its weight.
+    A series' shares add up to 1; one without CPU time has no rows. divergence tells, in nats, how
+    far its profile remains from that mix. The fit ends with the first pass that lowers the mean
+    divergence by less than ``tolerance`` of it, or by less than the square of ``tolerance``.
     """
-    name = F.coalesce(fold_generated(FUNCTION), F.lit("[unnamed]"))
-    costs = stage(
-        samples.groupBy(*SERIES_FUNCTION)
-        .agg(*totals(["cpu_time"]))
-        .where(F.col("cpu_time") > 0)
-        .select(*SERIES, name.alias("name"), "cpu_time")
-        .withColumn("column", F.pmod(F.xxhash64("name"), F.lit(COLUMNS)))
-    )
-    profiles = stage(
-        costs.groupBy(*SERIES, "column")
-        .agg(F.sum("cpu_time").alias("cpu_time"))
-        .groupBy(*SERIES)
-        .agg(F.collect_list(F.struct("column", "cpu_time")).alias("cells"))
-    )
-    patterns = _fit_patterns(profiles, k, passes, settled)
-    mixes = profiles.mapInArrow(
-        partial(_mixes, patterns), "query_name string, test_id bigint, mix array<double>"
-    )
-    labels = F.lit(_top_functions(costs, patterns)).cast("array<array<string>>")
-    shares = mixes.select(*SERIES, F.posexplode("mix").alias("factor_id", "share"))
-    return shares.withColumn("top_functions", labels[F.col("factor_id")])
+    name = F.coalesce(fold_generated(FUNCTION), F.lit("[unnamed]")).alias("name")
+    costs = samples.groupBy(*SERIES_FUNCTION).agg(*totals(["cpu_time"])).where("cpu_time > 0")
+    start = F.array(*(1 + F.pmod(F.xxhash64("name", F.lit(i)), 1000) / 1000 for i in range(k)))
+    with staging_area(samples.sparkSession) as stage_here:
+        costs = stage_here(costs.groupBy(*SERIES, name).agg(F.sum("cpu_time").alias("cpu_time")))
+        patterns = costs.groupBy("name").agg(start.alias("weights"), F.lit(0.0).alias("divergence"))
+        patterns = stage_here(patterns)
+        (pattern_totals, _), divergence, gain = _totals(patterns, k), math.inf, math.inf
+        while gain >= tolerance * max(divergence, tolerance):
+            parts = _profiles(costs, patterns).mapInArrow(
+                partial(_attributed, pattern_totals),
+                "name string, weights array<double>, divergence double",
+            )
+            sums = _summed_weights(k), F.sum("divergence").alias("divergence")
+            patterns, before = stage_here(parts.groupBy("name").agg(*sums)), divergence
+            pattern_totals, divergence = _totals(patterns, k)
+            gain = before - divergence
+
+        mixes = _profiles(costs, patterns).mapInArrow(
+            partial(_mixes, pattern_totals),
+            "query_name string, test_id bigint, mix array<double>, divergence double",
+        )
+        labels = F.lit(_top_functions(patterns, pattern_totals)).cast("array<array<string>>")
+        shares = stage(mixes).select("*", F.posexplode("mix").alias("factor_id", "share"))
+    top_functions = labels[F.col("factor_id")].alias("top_functions")
+    return shares.select(*SERIES, "factor_id", "share", top_functions, "divergence")

@@ -265,3 +265,34 @@ def test_planted_workload_patterns_are_recovered(spark):
         (0, "read", "decode"),
         (1, "hash", "[unnamed]"),
     }
+
+
+def test_patterns_keep_any_number_of_functions_apart_and_settle(spark):
+    # Each query has a leader and 20,000 minor functions of its own.
+    number, query = F.col("id") % 20_001, F.when(F.col("id") < 40_002, "scan").otherwise("sort")
+    samples = spark.range(60_003).select(
+        query.alias("query_name"),
+        F.floor(F.col("id") / 20_001).alias("test_id"),
+        F.concat(query, number).alias("function_full"),
+        F.when(number == 0, 1000.0).otherwise(1.0).alias("cpu_time"),
+    )
+    factors = factorization.latent_workload_factors(samples, k=2).where("share > 0.999").collect()
+    assert sorted(
+        (row.query_name, row.factor_id) for row in factors
+    ) == [("scan", 0)] * 2 + [("sort", 1)]
+    for row in factors:
+        assert row.divergence < 1e-3 and row.top_functions[0] == f"{row.query_name}0"
+        assert all(name.startswith(row.query_name) for name in row.top_functions)
+
+
+@pytest.mark.parametrize("spacing", [0.1, 0.0001])
+def test_many_points_are_clustered_near_the_best_at_any_scale(spark, spacing):
+    random = np.random.default_rng(5)
+    planted = random.choice(5, 30_000, p=[0.9, 0.07, 0.02, 0.009, 0.001])
+    tiers = 1 + spacing * (np.eye(5)[planted] + random.normal(0, 0.01, (30_000, 5)))
+    schema = ", ".join(["function_full string", *(f"{tier} double" for tier in TIERS)])
+    samples = frame(spark, [(str(n), *row) for n, row in enumerate(tiers.tolist())], schema)
+    rows = clustering.cluster_functions_by_tiers(samples).collect()
+    points = tiers / tiers.sum(axis=1, keepdims=True)
+    best = sum(points[planted == n].var(axis=0).sum() * (planted == n).sum() for n in range(5))
+    assert sum(math.dist(row.tier_shares, row.centre) ** 2 for row in rows) <= 1.05 * best
