@@ -1,16 +1,17 @@
 """The command line: ``python -m framewise <command>``."""
 
 import argparse
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from framewise.catalog import all_queries
 from framewise.plans.analysis import AnalysisOptions, analyze_report_tree, resume_analysis
 from framewise.plans.archive import Archive, load_report_tree
-from framewise.plans.extraction import extract_all_dates, extract_reports
-from framewise.plans.workflow import runs_to_results
+from framewise.plans.extraction import extract_all_dates, extract_reports, extraction_decisions
+from framewise.plans.workflow import deliver_runs, runs_to_results
+from framewise.schema import SERIES
 from framewise.session import build_session
 from framewise.sources.packed import pack_tree
 from framewise.sources.tables import read_tables
@@ -26,7 +27,7 @@ _ARGUMENTS = {
     "data": {"help": "the folder of Parquet tables"},
     "root": {"help": "the root of the report tree"},
     "target": {"help": "the folder to write to"},
-    "--output": {"help": "where to write the results"},
+    "--output": {"help": "where to write the results, or the lists of a dry run"},
     "--pattern": {"default": "", "help": "a regular expression for run names, usually a date"},
     "--include": {"nargs": "+", "default": (), "help": "only these queries"},
     "--exclude": {"nargs": "+", "default": (), "help": "never these queries"},
@@ -35,6 +36,7 @@ _ARGUMENTS = {
     "--min-cpu": {"type": float, "help": "drop lines of at most this many CPU seconds"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--dry-run": {"action": "store_true", "help": "show what would be written"},
+    "--write": {"action": "store_true", "help": "write the reports; without it, this is a dry run"},
 }
 _ANALYSIS = "--include --wall-time --drop-tiers --min-cpu"
 
@@ -47,27 +49,46 @@ def _profiler_tables(spark: SparkSession, args: argparse.Namespace) -> list[Data
     return read_tables(spark, args.data, "profiler_runs", "raw_samples")
 
 
+def _list_all(name: str, rows: DataFrame, order: Sequence[str], output: str | None = None) -> None:
+    """Give all rows as JSON lines: in ``<output>/<name>/``, or printed a partition at a time."""
+    rows = rows.orderBy(*order)
+    if output:
+        rows.write.json(f"{output}/{name}")
+        print(f"{name}: see {output}/{name}")
+        return
+    print(f"{name}:")
+    for (line,) in rows.select(F.to_json(F.struct("*"))).toLocalIterator():
+        print(line)
+
+
 def extract(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write a report for each iteration of the matching profiler runs."""
-    tables, selection = _profiler_tables(spark, args), (args.pattern, args.include, args.exclude)
-    extraction = extract_reports(*tables, args.root, *selection, args.dry_run)
-    if args.dry_run:
-        extraction.planned.show(truncate=False)
-    extraction.rejected.show(truncate=False)
+    """List, or with --write make, a report for each iteration of the matching profiler runs."""
+    listing, samples = _profiler_tables(spark, args)
+    selection = (args.pattern, args.include, args.exclude)
+    decisions = extraction_decisions(listing, *selection)
+    if args.write:
+        extract_reports(listing, samples, args.root, *selection)
+    if args.output or not args.write:
+        _list_all("decisions", decisions, ["outcome", "run_name"], args.output)
+    counts = F.count("*").alias("n_entries"), F.sum(F.size("report_paths")).alias("n_reports")
+    _list_all("outcomes", decisions.groupBy("outcome").agg(*counts), ["outcome"])
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a report tree for every date that does not have a finished one."""
     manifest = extract_all_dates(*_profiler_tables(spark, args), args.target)
-    manifest.groupBy("run_date").count().show()
+    _list_all("dates", manifest.groupBy("run_date").count(), ["run_date"])
 
 
 def analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a result for each series of a report tree."""
     analysis = analyze_report_tree(spark, args.root, _options(args), args.output, args.dry_run)
     if args.dry_run:
-        analysis.preview().show()
-    analysis.problems.show(truncate=False)
+        analysis.show_schemas()
+        _list_all("schemas", analysis.schemas(), [*SERIES, "column_no"], args.output)
+        _list_all("rows", analysis.preview(), [*SERIES, "row_no"], args.output)
+        _list_all("skipped_series", analysis.problems, ["file_path"], args.output)
+    _list_all("problems", analysis.problems.groupBy("problem").count(), ["problem"])
 
 
 def resume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,6 +102,12 @@ def workflow(spark: SparkSession, args: argparse.Namespace) -> None:
     runs_to_results(*tables, args.root, args.pattern, _options(args), args.exclude).files.show()
 
 
+def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a tree's reports and results up to date with each series' newest run."""
+    analysis = deliver_runs(*_profiler_tables(spark, args), args.root, _options(args))
+    print(f"{analysis.files.count()} results published")
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a report tree into a Parquet table, setting bad lines aside."""
     load_report_tree(spark, args.root, args.target)
@@ -114,11 +141,12 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
-    extract: "data root --pattern --include --exclude --dry-run",
+    extract: "data root --pattern --include --exclude --write --output",
     backfill: "data target",
     analyze: f"root --output {_ANALYSIS} --dry-run",
     resume: f"root {_ANALYSIS}",
     workflow: f"data root --pattern {_ANALYSIS} --exclude",
+    deliver: f"data root {_ANALYSIS}",
     load: "root target",
     pack: "root data",
     merge: "data target",
@@ -143,8 +171,6 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the current Spark session, or in a new one."""
     args = parse_arguments(arguments)
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("framewise").setLevel(logging.INFO)
     spark = build_session()
     spark.sparkContext.setLogLevel(args.log_level)
     args.run(spark, args)

@@ -3,7 +3,7 @@ r"""The text format of reports and results.
 Lines end in LF or CRLF, and blank ones are skipped. ``|||`` separates fields, read from the left.
 A field in double quotes may hold pipes; in it, ``\"`` is a quote and ``\\`` a backslash. Nothing is
 trimmed, and an empty field is null. No field spans lines, so a line break in a name is written as
-an escape.
+an escape. In a report even a quoted empty field is null; in a result it is the empty name.
 
 Spark's CSV source binds one schema by position to all the files of a read. These expressions let
 every file of one scan bind its columns by its own header.
@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DELIMITER = "|||"
+EMPTY_TEXT = '""'
 INTEGER = "-?[0-9]+"
 NUMBER = rf"NaN|{INTEGER}(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 
@@ -44,11 +45,15 @@ def _unquote(field: Column) -> Column:
     return F.when(matches(field, _QUOTED), inner).otherwise(field)
 
 
+def raw_fields(line: Column) -> Column:
+    """The fields of a line as they are written, with their quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(DELIMITER), line), F.lit(_FIELD), 1)
+
+
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a line, with '' for an empty one. A stray quote is ordinary text."""
-    fields = F.regexp_extract_all(F.concat(F.lit(DELIMITER), line), F.lit(_FIELD), 1)
     plain = F.split(line, _SEPARATOR)
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(plain)
+    return F.when(line.contains('"'), F.transform(raw_fields(line), _unquote)).otherwise(plain)
 
 
 def field_at(fields: Column | str, index: Column | str) -> Column:

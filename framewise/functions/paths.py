@@ -51,13 +51,18 @@ def _in_series_folder(*parts: Column) -> Column:
     return F.concat_ws("/", _query_label(), F.when(F.col("test_id") != 0, _test_label()), *parts)
 
 
-def _report_name() -> Column:
-    return F.concat(F.lit("it"), "iteration", F.lit(".csv"))
+def _report_name(iteration: Column | str = "iteration") -> Column:
+    return F.concat(F.lit("it"), iteration, F.lit(".csv"))
 
 
-def report_path() -> Column:
+def report_folder() -> Column:
+    """The folder to which the reports of a row's query and test are written."""
+    return F.concat_ws("/", _query_label(), _test_label())
+
+
+def report_path(iteration: Column | str = "iteration") -> Column:
     """Where the report of a row's query, test and iteration is written."""
-    return F.concat_ws("/", _query_label(), _test_label(), _report_name())
+    return F.concat_ws("/", report_folder(), _report_name(iteration))
 
 
 def expected_report_path() -> Column:

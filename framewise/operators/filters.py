@@ -10,10 +10,13 @@ from framewise.schema import FUNCTION, JVM_MODULES, METRICS, MIN_CPU_TIME, REPOR
 
 
 def filter_queries(
-    rows: DataFrame, include: Sequence[str] = (), exclude: Sequence[str] = ()
+    rows: DataFrame,
+    include: Sequence[str] = (),
+    exclude: Sequence[str] = (),
+    column: str = "query_name",
 ) -> DataFrame:
     """Keep the included queries, or all if none is listed. Exclusion wins over inclusion."""
-    query = F.col("query_name")
+    query = F.col(column)
     if include:
         rows = rows.where(query.isin(*include))
     return rows.where(~query.isin(*exclude)) if exclude else rows

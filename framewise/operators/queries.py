@@ -145,7 +145,8 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_tier_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of the side-by-side result of all six metrics once the tiers are dropped."""
-    return wide.drop_tier_columns(_side_by_side(spark, data_dir, *METRICS))
+    aligned = wide.align_iterations(*_totals_and_counts(spark, data_dir), METRICS)
+    return wide.drop_tier_columns(wide.add_statistics(wide.fill_missing(aligned)))
 
 
 def order_columns(spark: SparkSession, data_dir: str) -> DataFrame:

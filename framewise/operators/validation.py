@@ -1,6 +1,6 @@
 """Checks of a report tree: its layout, its reports' contents and columns, and copied reports."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewise.functions import delimited
@@ -40,10 +40,17 @@ def find_problems(listing: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def quarantine_rows(parsed: DataFrame) -> DataFrame:
-    """The path, reason and text of each bad line, and of the header of each unreadable report."""
+    """The path, reason and text of each bad line, and of the header of each unreadable report.
+
+    line_no counts the lines of the whole file that are not blank, from 0 for the header.
+    """
+    block = ["file_path", "block_start"]
+    so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("block_start"))
+    blocks = parsed.groupBy(*block).agg(F.max("line_no").alias("n_lines"))
+    blocks = blocks.select(*block, (so_far - F.col("n_lines")).alias("n_before"))
     stands_for_itself = F.isnull("header_problem") | (F.col("line_no") == 0)
-    bad = parsed.where(F.isnotnull("problem") & stands_for_itself)
-    return bad.select("file_path", F.col("problem").alias("reason"), "line_no", "text")
+    bad = join_on(parsed.where(F.isnotnull("problem") & stands_for_itself), blocks, block)
+    return bad.selectExpr("file_path", "problem AS reason", "n_before + line_no AS line_no", "text")
 
 
 def report_statuses(parsed: DataFrame) -> DataFrame:

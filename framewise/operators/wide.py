@@ -6,16 +6,18 @@ of iterations are null. Result files do not go through this layout; each has its
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewise.functions.metrics import or_zero
+from framewise.functions.vectors import array_mean, array_skewness
 from framewise.operators.iterations import highest
 from framewise.operators.relational import join_on
 from framewise.schema import FUNCTION, METRICS, RESULT_HEADERS, SERIES, SERIES_FUNCTION, TIERS
 
 FUNCTION_HEADER = RESULT_HEADERS[FUNCTION]
 PREVIEW_ROWS = 20
+MAX_ITERATIONS = 1000
 
 
 def iteration_header(metric: str, iteration: int | str) -> str:
@@ -40,7 +42,13 @@ def normalize_columns(report: DataFrame, iteration: int | None = None) -> DataFr
 
 
 def _all_iterations(counts: DataFrame) -> range:
-    return range(1, highest(counts, "n_iterations") + 1)
+    longest = highest(counts, "n_iterations")
+    if longest > MAX_ITERATIONS:
+        raise ValueError(
+            f"A series of {longest} iterations is too wide for one table. "
+            "Leave it out, or use the iteration vectors or the result files, which have any width"
+        )
+    return range(1, longest + 1)
 
 
 def align_iterations(
@@ -74,6 +82,27 @@ def fill_missing(aligned: DataFrame) -> DataFrame:
     return aligned.withColumns(filled)
 
 
+def add_statistics(filled: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Add each metric's mean and skewness to filled cells, in place of n_iterations.
+
+    Every column depends on its own metric alone. Spark therefore neither reads nor sums a metric
+    whose columns are dropped later.
+    """
+
+    def vector(metric: str) -> Column:
+        cells = [name for name in filled.columns if name.startswith(iteration_header(metric, ""))]
+        return F.slice(F.array(*cells).cast("array<double>"), 1, F.col("n_iterations"))
+
+    headers = statistic_headers(metrics)
+    statistics = {
+        headers[f"{statistic}_{metric}"]: of(metric)
+        for metric in metrics
+        for statistic, of in (("avg", array_mean), ("skew", array_skewness))
+    }
+    vectors = filled.withColumns({metric: vector(metric) for metric in metrics})
+    return vectors.withColumns(statistics).drop("n_iterations", *metrics)
+
+
 def drop_tier_columns(result: DataFrame) -> DataFrame:
     """Drop the columns of the five utilisation tiers, their statistics included."""
     tiers = [RESULT_HEADERS[tier] for tier in TIERS]

@@ -1,8 +1,8 @@
 """Analysis: from reports to one published result per series."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +27,16 @@ from framewise.operators.relational import join_on, top_per_group
 from framewise.operators.validation import find_problems
 from framewise.plans.audit import write_audit
 from framewise.schema import FUNCTION, METRICS, SERIES, SERIES_FUNCTION, TIER_DIVISORS, TIERS
-from framewise.sources.file_tree import list_files
-from framewise.sources.reports import good_lines, parse_report_paths, read_reports
-from framewise.sources.results import describe_results, result_header, write_results
+from framewise.sources.reports import good_lines, narrowed, parse_report_paths, read_reports
+from framewise.sources.results import describe_results, result_columns, write_results
 from framewise.sources.scratch import stage
+from framewise.sources.series_runs import (
+    current_files,
+    list_current_files,
+    with_unfinished_extractions,
+)
 
-log = logging.getLogger(__name__)
+SKIPPED_SERIES = "skipped_series"
 
 
 @dataclass(frozen=True)
@@ -65,6 +69,12 @@ class AnalysisOptions:
         kept = [metric for metric in self.metrics if not (self.drop_tiers and metric in TIERS)]
         return [*kept, "wall_time"] if self.wall_time else kept
 
+    @property
+    def needed_metrics(self) -> list[str]:
+        """The metrics that the result is computed from."""
+        needed = {*self.result_metrics, *(self.divisors if self.wall_time else ())}
+        return [metric for metric in self.metrics if metric in needed]
+
 
 ALL_METRICS = AnalysisOptions()
 CPU_TIME_ONLY = AnalysisOptions(drop_tiers=True)
@@ -92,8 +102,6 @@ class Analysis:
 
     def publish(self, root: str) -> "Analysis":
         """Replace the analysed series' result files below ``root``, and no others."""
-        if self.problems is not None:
-            write_audit(self.problems, root, "skipped_series")
         result = stage(self.result)
         files = write_results(result, self.series, self.metrics, root)
         return replace(self, result=result, files=files)
@@ -102,12 +110,20 @@ class Analysis:
         """All results in one wide table, with the column names and order of the result files."""
         return wide.order_columns(wide.side_by_side(self.result, self.series, self.metrics))
 
+    def schemas(self) -> DataFrame:
+        """A row per series and column of its result: column_no, column_name and column_type."""
+        return result_columns(self.series, self.metrics).drop("n_iterations")
+
+    def show_schemas(self) -> None:
+        """Print the typed schema of the results, once for each number of iterations."""
+        columns = result_columns(self.series.groupBy("n_iterations").count(), self.metrics)
+        rows = columns.orderBy("n_iterations", "column_no").toLocalIterator()
+        for (n_iterations, n_series), schema in groupby(rows, key=lambda row: row[:2]):
+            typed = ", ".join(f"{row.column_name} {row.column_type}" for row in schema)
+            print(f"{n_series} series of {n_iterations} iterations: {typed}")
+
     def preview(self, n: int = wide.PREVIEW_ROWS) -> DataFrame:
-        """Log the schema of each result, and return each series' first rows by function name."""
-        header = result_header(self.metrics)
-        widths = self.series.groupBy("n_iterations").count().withColumn("header", header)
-        for n_iterations, n_series, columns in widths.toLocalIterator():
-            log.info("%d series of %d iterations: %s", n_series, n_iterations, ", ".join(columns))
+        """Each series' first rows by function name, with row_no and the result's n_columns."""
         first = top_per_group(self.result, SERIES, [FUNCTION], n, "row_no")
         return first.withColumn("n_columns", 1 + len(self.metrics) * (F.col("n_iterations") + 2))
 
@@ -117,7 +133,7 @@ def _line_up(lines: DataFrame, counts: DataFrame, options: AnalysisOptions) -> D
     if options.result_metrics == ["cpu_time"]:
         vectors = cpu_vectors(lines, counts=counts)
         return vectors.selectExpr(*SERIES_FUNCTION, "n_iterations", "cpu_times AS cpu_time")
-    totals = sum_by_function(lines, options.metrics)
+    totals = sum_by_function(lines, options.needed_metrics)
     if options.wall_time:
         totals = add_wall_time(totals, options.divisors)
     return iteration_vectors(totals, counts, options.result_metrics)
@@ -133,7 +149,7 @@ def analyze_samples(
     counts = filter_queries(counts, options.include)
     if options.min_cpu is not None:
         samples = filter_min_cpu(samples, options.min_cpu)
-    lines = select_metrics(samples.where(F.col("iteration") >= 1), options.metrics)
+    lines = select_metrics(samples.where(F.col("iteration") >= 1), options.needed_metrics)
     metrics = options.result_metrics
     return Analysis(metrics, counts, summarize_vectors(_line_up(lines, counts, options), metrics))
 
@@ -144,16 +160,37 @@ def _analyze_series(
     return replace(analyze_samples(good_lines(parsed), options, series), problems=problems)
 
 
+def _check(
+    listing: DataFrame, parsed: DataFrame, options: AnalysisOptions, root: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """Stage what the analysis needs of the parsed reports, and the problems found."""
+    parsed = stage(narrowed(parsed, [FUNCTION, "cpu_time", *options.needed_metrics]))
+    problems = find_problems(listing, parsed)
+    if root is not None:
+        problems = with_unfinished_extractions(problems, root)
+    return parsed, stage(filter_queries(problems, options.include))
+
+
+def _list_skipped(problems: DataFrame, root: str, include: Sequence[str]) -> None:
+    def of_other_queries(earlier: DataFrame) -> DataFrame:
+        return filter_queries(earlier, exclude=include)
+
+    write_audit(problems, root, SKIPPED_SERIES, keep=of_other_queries if include else None)
+
+
 def analyze_reports(
-    listing: DataFrame, parsed: DataFrame, options: AnalysisOptions = ALL_METRICS
+    listing: DataFrame,
+    parsed: DataFrame,
+    options: AnalysisOptions = ALL_METRICS,
+    root: str | None = None,
 ) -> Analysis:
     """Analyse a tree's parsed reports, skipping every series that has a problem.
 
     A series with a stray file, a damaged report or a missing iteration is skipped as a whole,
-    because zero filling would otherwise pass off lost lines as idle functions.
+    because zero filling would otherwise pass off lost lines as idle functions. So is one whose
+    extraction into the tree at ``root`` was stopped halfway.
     """
-    parsed = stage(parsed)
-    problems = stage(find_problems(listing, parsed))
+    parsed, problems = _check(listing, parsed, options, root)
     counts = iteration_counts(parsed.where(F.col("line_no") == 0))
     sound = join_on(counts, problems, SERIES, "left_anti")
     return _analyze_series(parsed, sound, problems, options)
@@ -169,11 +206,15 @@ def analyze_report_tree(
     """Validate and analyse the reports below ``root``, and publish the results.
 
     Results go into the series' own folders, or into the same layout below ``output_root``.
-    Skipped series are listed in ``audit/skipped_series`` there. A dry run publishes nothing.
+    Skipped series are listed in ``audit/skipped_series`` there, where the entries of queries that
+    are not included stay. A dry run publishes nothing.
     """
-    listing = stage(list_files(spark, root, options.include))
-    analysis = analyze_reports(listing, read_reports(listing, root), options)
-    return analysis if dry_run else analysis.publish(output_root or root)
+    listing = stage(list_current_files(spark, root, options.include))
+    analysis = analyze_reports(listing, read_reports(listing, root), options, root)
+    if dry_run:
+        return analysis
+    _list_skipped(analysis.problems, output_root or root, options.include)
+    return analysis.publish(output_root or root)
 
 
 def _series_states(listing: DataFrame, problems: DataFrame) -> DataFrame:
@@ -215,10 +256,12 @@ def resume_analysis(
     exists, or if the tree was copied in a way that loses modification times.
     """
     if listing is None:
-        listing = stage(list_files(spark, root, options.include))
-    parsed = stage(read_reports(listing, root))
-    problems = stage(find_problems(listing, parsed))
-    states = stage(_series_states(listing, problems))
+        listing = stage(list_current_files(spark, root, options.include))
+    else:
+        listing = current_files(listing, root)
+    parsed, problems = _check(listing, read_reports(listing, root), options, root)
+    _list_skipped(problems, root, options.include)
+    states = stage(filter_queries(_series_states(listing, problems), options.include))
     to_redo = states.where(F.col("state").isin("stale", "partial", "new")).drop("state")
     needed = join_on(parsed, to_redo, SERIES, "left_semi")
     published = _analyze_series(needed, to_redo, problems, options).publish(root)

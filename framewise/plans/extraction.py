@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from framewise.functions.metrics import total
 from framewise.functions.names import run_date
 from framewise.functions.paths import SUCCESS_MARKER, report_path
+from framewise.functions.vectors import one_to
 from framewise.operators.filters import filter_modules, filter_queries, filter_runs
-from framewise.operators.relational import join_on, with_group_totals
+from framewise.operators.relational import broadcast_if_small, join_on, with_group_totals
 from framewise.operators.runs import (
     RUN,
     expand_iterations,
@@ -23,7 +24,8 @@ from framewise.schema import FRAME, FUNCTION, METRICS, REPORT, SERIES
 from framewise.sources.file_tree import find_files
 from framewise.sources.folder import open_folder
 from framewise.sources.reports import write_reports
-from framewise.sources.scratch import stage
+from framewise.sources.scratch import scratch_path, stage
+from framewise.sources.series_runs import EXTRACTED, EXTRACTING, record_runs
 from framewise.sources.tables import overwrite_partitions
 
 SAMPLE_COLUMNS = ("run_name", *REPORT, "module_name", FUNCTION, *METRICS)
@@ -77,11 +79,7 @@ def _rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.isnotnull("reason")).select("run_name", "reason")
 
 
-def _report_lines(raw_samples: DataFrame, runs: DataFrame) -> DataFrame:
-    """Sum the runs' samples per iteration, module and function.
-
-    A NaN sample makes its line NaN, so measured_cpu_time also gives the sum without such samples.
-    """
+def _sum_samples(raw_samples: DataFrame, runs: DataFrame) -> DataFrame:
     sums = (
         filter_modules(raw_samples)
         .where(F.col("frame") >= 1)
@@ -94,6 +92,56 @@ def _report_lines(raw_samples: DataFrame, runs: DataFrame) -> DataFrame:
     return select_frames(sums, runs).withColumn("report_path", report_path())
 
 
+def report_lines(raw_samples: DataFrame, runs: DataFrame) -> DataFrame:
+    """Sum the samples of a stored table of runs per iteration, module and function.
+
+    Other runs' samples are dropped before anything is summed. A NaN sample makes its line NaN, so
+    measured_cpu_time also gives the sum without such samples.
+    """
+    wanted = broadcast_if_small(runs.select(F.xxhash64("run_name").alias("wanted")))
+    samples = raw_samples.join(wanted, F.expr("xxhash64(run_name) = wanted"), "left_semi")
+    return _sum_samples(samples, runs)
+
+
+def write_runs(runs: DataFrame, lines: DataFrame, target: str) -> DataFrame:
+    """Write the reports of runs of distinct series in place of any earlier run's; list the files.
+
+    Both the start and the end are recorded, so that no reader takes two runs' reports for one.
+    """
+    record_runs(runs, target, EXTRACTING)
+    files = write_reports(expand_iterations(runs), lines, target)
+    record_runs(runs, target, EXTRACTED)
+    return files
+
+
+def extraction_decisions(
+    listing: DataFrame, pattern: str = "", include: Sequence[str] = (), exclude: Sequence[str] = ()
+) -> DataFrame:
+    """What `extract_reports` does with each entry of the listing, and the report_paths it writes.
+
+    The outcome is the first that applies of not_directory, no_match, excluded (by either list),
+    bad_name, shared_series and planned.
+    """
+    entries = parse_run_names(listing.selectExpr("run_name", "is_dir AS is_run", "true AS is_dir"))
+    query = F.col("query_name")
+    is_left_out = query.isin(list(exclude)) | (~query.isin(*include) if include else F.lit(False))
+    outcome = (
+        F.when(~F.col("is_run"), "not_directory")
+        .when(~F.col("run_name").rlike(pattern), "no_match")
+        .when(is_left_out, "excluded")
+        .when(~F.col("usable"), "bad_name")
+        .otherwise("planned")
+    )
+    judged = with_group_totals(
+        entries.withColumn("outcome", outcome), [*SERIES, "outcome"], F.count("*").alias("n_runs")
+    )
+    is_shared = (F.col("outcome") == "planned") & (F.col("n_runs") > 1)
+    outcome = F.when(is_shared, "shared_series").otherwise(F.col("outcome"))
+    iterations = one_to(F.when(outcome == "planned", F.col("n_iterations")).otherwise(0))
+    paths = F.transform(iterations, report_path).alias("report_paths")
+    return judged.select("run_name", outcome.alias("outcome"), paths)
+
+
 def extract_reports(
     listing: DataFrame,
     raw_samples: DataFrame,
@@ -107,7 +155,7 @@ def extract_reports(
 
     A planned iteration without samples gets a header-only report, so that the analysis counts it.
     Rejected runs are listed in ``<target>/audit/rejected_runs``. A rerun replaces the reports that
-    it plans, and removes no others.
+    it plans. Any that an earlier run had beyond those stay in the folder, but no longer count.
     """
     matching = parse_run_names(filter_runs(listing, pattern))
     chosen = filter_queries(matching.where("usable"), include, exclude)
@@ -117,16 +165,18 @@ def extract_reports(
     planned = expand_iterations(runs.where("usable")).select(
         "run_name", *REPORT, "report_path", F.isnotnull("reason").alias("collides")
     )
-    accepted = runs.where(F.isnull("reason")).select(*RUN)
-    lines = _report_lines(filter_runs(raw_samples, pattern), accepted)
-    lines = lines.select("report_path", *SAMPLE_COLUMNS)
+    accepted = runs.where(F.isnull("reason")).select(*RUN, "modified_at")
+    samples = filter_queries(filter_runs(raw_samples, pattern), include, exclude, "frame_domain")
+    lines = _sum_samples(samples, accepted).select("report_path", *SAMPLE_COLUMNS)
     if dry_run:
         return Extraction(planned, _rejected(runs), lines)
 
+    def of_other_runs(rejected: DataFrame) -> DataFrame:
+        return rejected.join(runs, "run_name", "left_anti")
+
     lines = stage(lines)
-    write_audit(_rejected(runs), target, "rejected_runs")
-    files = write_reports(planned.where("NOT collides"), lines, target)
-    return Extraction(planned, _rejected(runs), lines, files)
+    write_audit(_rejected(runs), target, "rejected_runs", keep=of_other_runs)
+    return Extraction(planned, _rejected(runs), lines, write_runs(accepted, lines, target))
 
 
 def _in_date_tree(reports: DataFrame) -> DataFrame:
@@ -148,6 +198,13 @@ def _date_steps(runs: DataFrame, size: int) -> Iterator[list[str]]:
         last = step[-1]
 
 
+def _stage_by_date(lines: DataFrame) -> DataFrame:
+    """Stage the lines so that a step reads only those of its own dates."""
+    path = scratch_path(lines.sparkSession, "lines")
+    lines.hint("rebalance", "run_date").write.parquet(path, partitionBy="run_date")
+    return lines.sparkSession.read.schema(lines.schema).parquet(path)
+
+
 def _manifest(planned: DataFrame, lines: DataFrame) -> DataFrame:
     contents = lines.groupBy("report_path").agg(
         F.count("*").alias("n_lines"), F.sum("measured_cpu_time").alias("cpu_time")
@@ -162,8 +219,8 @@ def extract_all_dates(
     """Extract every date into its own tree ``<target>/<date>/``, and return the manifest.
 
     The raw samples are scanned once. Dates are then written a step at a time, and each is marked
-    with ``_SUCCESS`` once its reports and its part of the manifest are whole. A later call leaves
-    the marked dates alone, which lets a stopped backfill go on where it was.
+    with ``_SUCCESS`` once its reports and its part of the manifest are whole. A later call neither
+    sums nor writes the marked dates, which lets a stopped backfill go on where it was.
     """
     spark = listing.sparkSession
     folder, manifest_path = open_folder(spark, target), f"{target}/audit/manifest"
@@ -174,7 +231,7 @@ def extract_all_dates(
 
     pending = stage(_unfinished(runs.where(F.isnull("reason")).select(*RUN, "run_date"), target))
     planned = _in_date_tree(expand_iterations(pending))
-    lines = stage(_in_date_tree(_report_lines(raw_samples, pending)))
+    lines = _stage_by_date(_in_date_tree(report_lines(raw_samples, pending)))
     folder.create("audit/manifest")
     for step in _date_steps(pending, dates_per_step):
         in_step = F.col("run_date").isin(step)

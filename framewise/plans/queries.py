@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from framewise.operators.filters import select_metrics
 from framewise.operators.iterations import add_wall_time, sum_by_function
+from framewise.operators.runs import usable_runs
 from framewise.plans import analysis, archive, extraction, workflow
 from framewise.plans.analysis import CPU_AND_WALL_TIME, CPU_TIME_ONLY
 from framewise.schema import FUNCTION, METRICS, SERIES, SERIES_FUNCTION
-from framewise.selection import DAY, EXCLUDED_QUERIES, REANALYZED_QUERIES, SELECTED_QUERIES
+from framewise.selection import (
+    DAY,
+    EXCLUDED_QUERIES,
+    REANALYZED_QUERIES,
+    SECOND_DELIVERY,
+    SELECTED_QUERIES,
+)
 from framewise.sources import reports, results
 from framewise.sources.packed import list_packed, packed_reports, unpacked_reports
 from framewise.sources.scratch import scratch_path
@@ -35,6 +42,12 @@ def extract_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extract_reports(*inputs, target, DAY, dry_run=True).planned
 
 
+def extraction_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every entry of the profiler's folder, one day's planned reports or why there are none."""
+    listing = read_table(spark, data_dir, "profiler_runs")
+    return extraction.extraction_decisions(listing, DAY, exclude=EXCLUDED_QUERIES)
+
+
 def extract_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a report tree for every date, and return the manifest."""
     target = scratch_path(spark, "reports")
@@ -70,11 +83,22 @@ def analyze_wall_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def analyze_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' result width and first twenty rows, with nothing published."""
+def _unpublished_analysis(spark: SparkSession, data_dir: str) -> analysis.Analysis:
     packed = packed_reports(spark, data_dir)
-    preview = analysis.analyze_reports(list_packed(packed), reports.parse_reports(packed)).preview()
-    return preview.select(*SERIES, "row_no", FUNCTION, "n_columns", "avg_cpu_time", "skew_cpu_time")
+    return analysis.analyze_reports(list_packed(packed), reports.parse_reports(packed))
+
+
+def analyze_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print the results' schemas, and return each series' width and first twenty rows."""
+    found = _unpublished_analysis(spark, data_dir)
+    found.show_schemas()
+    columns = ("row_no", FUNCTION, "n_columns", "avg_cpu_time", "skew_cpu_time")
+    return found.preview().select(*SERIES, *columns)
+
+
+def result_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed columns that each series' default result would have, with nothing published."""
+    return _unpublished_analysis(spark, data_dir).schemas()
 
 
 def publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +121,22 @@ def runs_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.result.select(*SERIES_FUNCTION, "n_iterations", *_STATISTICS)
 
 
+def supersede_rerun_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the runs to one tree in two parts, and describe each series' published result."""
+    (listing, samples), root = _runs_and_samples(spark, data_dir), scratch_path(spark, "reports")
+    is_late = F.col("modified_at") >= SECOND_DELIVERY
+    for delivery in (listing.where(~is_late), listing.where(is_late)):
+        workflow.deliver_runs(delivery, samples, root, CPU_TIME_ONLY)
+    state = F.when(F.bool_and(is_late), "added").when(F.bool_or(is_late), "replaced")
+    runs = usable_runs(listing).where("n_iterations >= 1")
+    states = runs.groupBy(*SERIES).agg(state.otherwise("kept").alias("state"))
+    published = workflow.published_runs(spark, root).join(states, list(SERIES))
+    return published.select(*SERIES, "run_name", "state", "n_rows", "totals")
+
+
 def per_test_iteration_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Function totals and wall time per iteration of the per-test folders, before zero filling."""
-    lines = reports.read_test_reports(spark, unpacked_reports(spark, data_dir))
+    lines = reports.parse_test_reports(packed_reports(spark, data_dir))
     return add_wall_time(select_metrics(sum_by_function(lines)))
 
 

@@ -2,11 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from framewise.plans.analysis import CPU_AND_WALL_TIME, Analysis, AnalysisOptions, analyze_reports
-from framewise.plans.extraction import extract_reports
-from framewise.sources.reports import read_reports
+from framewise.functions.paths import result_path
+from framewise.operators.filters import filter_queries
+from framewise.operators.relational import join_on, top_per_group
+from framewise.operators.runs import usable_runs
+from framewise.operators.wide import iteration_header
+from framewise.plans.analysis import (
+    CPU_AND_WALL_TIME,
+    SKIPPED_SERIES,
+    Analysis,
+    AnalysisOptions,
+    analyze_reports,
+)
+from framewise.plans.audit import write_audit
+from framewise.plans.extraction import extract_reports, report_lines, write_runs
+from framewise.schema import SERIES
+from framewise.sources.file_tree import find_files
+from framewise.sources.reports import find_reports, read_reports
+from framewise.sources.results import read_result_cells
+from framewise.sources.scratch import stage
+from framewise.sources.series_runs import PUBLISHED, record_runs, series_runs
+
+# Of two runs of one series, the one that is higher in these columns is the current one.
+RUN_VERSION = ("modified_at", "run_name")
+
+
+def _publish_written(written: DataFrame, root: str, options: AnalysisOptions) -> Analysis:
+    """Analyse exactly the given reports, and leave all that concerns other series as it is."""
+
+    def of_other_series(problems: DataFrame) -> DataFrame:
+        return join_on(problems, find_reports(written).select(*SERIES), SERIES, "left_anti")
+
+    analysis = analyze_reports(written, read_reports(written, root), options)
+    write_audit(analysis.problems, root, SKIPPED_SERIES, keep=of_other_series)
+    return analysis.publish(root)
 
 
 def runs_to_results(
@@ -23,4 +55,51 @@ def runs_to_results(
     in one step. A restart after any stage therefore ends with the same tree.
     """
     written = extract_reports(listing, raw_samples, root, pattern, options.include, exclude).files
-    return analyze_reports(written, read_reports(written, root), options).publish(root)
+    return _publish_written(written, root, options)
+
+
+def deliver_runs(
+    delivery: DataFrame,
+    raw_samples: DataFrame,
+    root: str,
+    options: AnalysisOptions = CPU_AND_WALL_TIME,
+) -> Analysis:
+    """Bring the reports and results below ``root`` up to date with newly listed runs.
+
+    A series' newest run with at least one iteration replaces the earlier one wholly. Other series
+    are not touched. A run counts as done only once its result is published, so a delivery that is
+    repeated finishes what a stop left undone, and otherwise changes nothing.
+    """
+    runs = filter_queries(usable_runs(delivery), options.include).where("n_iterations >= 1")
+    newest = top_per_group(runs, SERIES, [F.desc(column) for column in RUN_VERSION], 1, "place")
+    version = F.struct(*RUN_VERSION)
+    known = series_runs(delivery.sparkSession, root).read()
+    known = known.select(*SERIES, version.alias("known"), "progress")
+    is_undone = (version == F.col("known")) & (F.col("progress") != PUBLISHED)
+    is_due = F.isnull("known") | (version > F.col("known")) | is_undone
+    due = stage(newest.join(known, list(SERIES), "left").where(is_due).select(*runs.columns))
+
+    written = write_runs(due, stage(report_lines(raw_samples, due)), root)
+    analysis = _publish_written(written, root, options)
+    record_runs(due, root, PUBLISHED)
+    return analysis
+
+
+def published_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Each delivered series' run_name, and its result file's n_rows and CPU totals by iteration."""
+    runs = series_runs(spark, root).read().where(F.col("progress") == PUBLISHED)
+    cells = read_result_cells(find_files(runs.select(result_path().alias("file_path")), root), root)
+    iteration = F.regexp_extract("column_name", f"^{iteration_header('cpu_time', '([0-9]+)')}$", 1)
+    contents = (
+        cells.where(iteration != "")
+        .groupBy(*SERIES, iteration.cast("int").alias("iteration"))
+        .agg(F.count("*").alias("n_rows"), F.sum("cell").alias("total"))
+        .groupBy(*SERIES, "n_rows")
+        .agg(F.sort_array(F.collect_list(F.struct("iteration", "total")))["total"].alias("totals"))
+    )
+    return runs.join(contents, list(SERIES), "left").select(
+        *SERIES,
+        "run_name",
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        F.coalesce("totals", F.array_repeat(F.lit(0.0), "n_iterations")).alias("totals"),
+    )

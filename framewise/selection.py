@@ -1,6 +1,9 @@
 """The day and the queries that the ready-made queries select. The jobs take them as parameters."""
 
+from datetime import UTC, datetime
+
 DAY = "2021_8_19"
+SECOND_DELIVERY = datetime(2021, 8, 20, tzinfo=UTC)
 SELECTED_QUERIES = ("q1", "q2", "q3", "q4", "q5", "q6", "q7", "q8")
 EXCLUDED_QUERIES = ("q3", "q9")
 REANALYZED_QUERIES = ("q1", "q2", "q7", "q999")

@@ -1,29 +1,33 @@
-"""A plain Parquet table whose rows can be replaced by key."""
+"""A Parquet table whose rows can be replaced by key, at a cost that follows the change."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from framewise.operators.relational import join_on
+from framewise.operators.relational import join_on, with_group_totals
 from framewise.session import task_count
 from framewise.sources.folder import open_folder
-from framewise.sources.tables import overwrite_partitions
 
-_TABLE_FILE = "table.json"
-_PENDING_FILE = "pending.json"
+_MANIFEST = "table.json"
+# So many deltas of one generation are merged into one of the next.
+DELTAS_PER_MERGE = 8
+_BUCKET_BYTES = 256 << 20
 
 
 class BucketedTable:
-    """Parquet files in ``<path>/data``, partitioned by a hash of the ``bucket_by`` columns.
+    """A base that is partitioned by a hash of ``bucket_by``, and deltas that override it.
 
-    A change rewrites only the buckets that it touches, by dynamic partition overwrite. That is not
-    atomic, so the new buckets are first written elsewhere and noted in ``pending.json``. After a
-    stop, readers take them from there, and the next change first puts them in place.
+    A change is written once, as a new delta, and committed by one rename of the manifest. Of the
+    rows with one ``key``, which must include ``bucket_by``, those of the newest delta count. Data
+    files never change, so a stop loses nothing but the uncommitted change.
 
-    There may be one writer at a time. The number of buckets is fixed when the table is made.
+    Deltas are merged by generations, so each row is rewritten a logarithmic number of times, and
+    are folded into the base once they outweigh it. There may be one writer at a time. It removes
+    the folders that it wrote itself, one merge after they fell out of use; `unused_folders` names
+    those that earlier writers left.
     """
 
     def __init__(
@@ -31,81 +35,129 @@ class BucketedTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        bucket_by: Sequence[str],
+        key: Sequence[str],
+        bucket_by: Sequence[str] = (),
         buckets: int | None = None,
     ):
         self._spark = spark
         self._folder = open_folder(spark, path)
-        self._data = f"{self._folder.uri}/data"
         self._schema = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        self._bucket_by = bucket_by
-        stored = self._load(_TABLE_FILE)
-        self._buckets = stored["buckets"] if stored else buckets or task_count(spark)
+        self._key, self._bucket_by = key, bucket_by or key
+        self._min_buckets = buckets or task_count(spark)
+        self._own_folders: dict[str, Callable[[], None]] = {}
 
     def exists(self) -> bool:
         """Whether a first write has been completed."""
-        return self._folder.exists(_TABLE_FILE)
+        return self._folder.exists(_MANIFEST)
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or just the buckets into which the rows of ``near`` would fall."""
+        """The table's rows, or a part that has all whose ``bucket_by`` values occur in ``near``."""
         if not self.exists():
             return self._spark.createDataFrame([], self._schema)
-        rows = self._scan("data")
-        if pending := self._load(_PENDING_FILE):
-            untouched = rows.where(~F.col("bucket").isin(pending["buckets"]))
-            rows = untouched.union(self._scan(pending["folder"]))
+        state = self._state()
+        base = self._scan([state["base"]], "bucket int")
+        in_range = F.lit(True)
         if near is not None:
-            rows = rows.where(F.col("bucket").isin(self._buckets_of(near)))
-        return rows.drop("bucket")
+            buckets, in_range = self._around(near, state["buckets"])
+            base = base.where(F.col("bucket").isin(buckets) & in_range)
+        base = base.drop("bucket")
+        if not state["deltas"]:
+            return base
+        deltas = self._deltas(state["deltas"]).where(in_range)
+        kept = join_on(base, deltas.select(*self._key).distinct(), self._key, "left_anti")
+        return kept.union(self._newest(deltas).where("_is_row").select(*kept.columns))
 
     def create(self, rows: DataFrame) -> None:
         """Make the table from the rows, unless it exists."""
         if not self.exists():
-            bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-            overwrite_partitions(bucketed, self._data, "bucket", mode="static")
-            self._save(_TABLE_FILE, {"buckets": self._buckets})
+            self._commit(self._with_base(rows, self._min_buckets))
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows that match a row of ``keys`` in its columns."""
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of the stored rows that have their keys or one of ``keys``."""
         if not self.exists():
             self.create(rows)
             return
-        if interrupted := self._load(_PENDING_FILE):
-            self._put_in_place(interrupted)
-        touched = self._buckets_of(keys)
-        if not touched:
-            return
-        stored = self._scan("data").where(F.col("bucket").isin(touched))
-        kept = join_on(stored, keys, keys.columns, "left_anti")
-        merged = kept.unionByName(rows.withColumn("bucket", self._bucket()))
-        with self._folder.temporary("pending") as name:
-            target = f"{self._folder.uri}/{name}"
-            overwrite_partitions(merged.hint("rebalance", "bucket"), target, "bucket")
-            pending = {"folder": name, "buckets": touched}
-            self._save(_PENDING_FILE, pending)
-            self._put_in_place(pending)
-
-    def _put_in_place(self, pending: dict) -> None:
-        new_rows = self._scan(pending["folder"])
-        overwrite_partitions(new_rows, self._data, "bucket")
-        filled = {info.base_name for _, info in self._folder.entries(pending["folder"])}
-        for emptied in {f"bucket={bucket}" for bucket in pending["buckets"]} - filled:
-            nothing = new_rows.drop("bucket").limit(0)
-            nothing.write.parquet(f"{self._data}/{emptied}", mode="overwrite")
-        self._save(_PENDING_FILE, None)
-
-    def _load(self, file: str) -> dict | None:
-        return json.loads(self._folder.read(file)) if self._folder.exists(file) else None
-
-    def _save(self, file: str, contents: dict | None) -> None:
-        self._folder.write(file, [json.dumps(contents).encode()])
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._buckets)).cast("int")
-
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        return [row[0] for row in rows.select(self._bucket()).distinct().collect()]
-
-    def _scan(self, subfolder: str) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, bucket int")
-        return reader.parquet(f"{self._folder.uri}/{subfolder}")
+        state = self._state()
+        delta = rows.withColumn("_is_row", F.lit(True))
+        if keys is not None:
+            delta = delta.unionByName(keys.withColumn("_is_row", F.lit(False)), True)
+        state["version"] += 1
+        delta = delta.withColumn("_version", F.lit(state["version"]).cast("bigint"))
+        state["deltas"].append({**self._write(delta.hint("rebalance")), "generation": 0})
+        self._commit(state)
+        self._merge_deltas(state)
+
+    def compact(self) -> None:
+        """Fold all deltas into a new base, with as many buckets as its size calls for."""
+        state = self._state()
+        self._remove_own_folders_but(state)
+        size = sum(part["bytes"] for part in (state["base"], *state["deltas"]))
+        self._commit(self._with_base(self.read(), max(state["buckets"], size // _BUCKET_BYTES)))
+
+    def unused_folders(self) -> list[str]:
+        """The subfolders that the table no longer needs, once its readers and writer are done."""
+        folders = {name for name, info in self._folder.entries() if not info.is_file}
+        return sorted(folders - self._in_use(self._state()) if self.exists() else folders)
+
+    def _merge_deltas(self, state: dict) -> None:
+        deltas = state["deltas"]
+        while len(last := deltas[-DELTAS_PER_MERGE:]) == DELTAS_PER_MERGE:
+            if last[0]["generation"] != last[-1]["generation"]:
+                return
+            if sum(delta["bytes"] for delta in deltas) >= state["base"]["bytes"]:
+                self.compact()
+                return
+            self._remove_own_folders_but(state)
+            merged = self._write(self._newest(self._deltas(last)).hint("rebalance"))
+            deltas[-DELTAS_PER_MERGE:] = [{**merged, "generation": last[0]["generation"] + 1}]
+            self._commit(state)
+
+    def _newest(self, deltas: DataFrame) -> DataFrame:
+        newest = with_group_totals(deltas, self._key, F.max("_version").alias("_newest"))
+        return newest.where("_version = _newest").drop("_newest")
+
+    def _around(self, rows: DataFrame, n_buckets: int) -> tuple[list[int], Column]:
+        """The rows' buckets, and their range of values, by which Parquet can skip row groups."""
+        ranges = (F.array(F.min(column), F.max(column)) for column in self._bucket_by)
+        buckets, *ranges = rows.agg(F.collect_set(self._bucket(n_buckets)), *ranges).first()
+        in_range = F.lit(True)
+        for column, (low, high) in zip(self._bucket_by, ranges, strict=True):
+            in_range &= F.isnull(column) | F.col(column).between(low, high)
+        return buckets, in_range
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(n_buckets)).cast("int")
+
+    def _with_base(self, rows: DataFrame, n_buckets: int) -> dict:
+        bucketed = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
+        base = self._write(bucketed, "bucket")
+        return {"buckets": n_buckets, "base": base, "deltas": [], "version": 0}
+
+    def _write(self, rows: DataFrame, *partition_by: str) -> dict:
+        name, remove = self._folder.create_new("rows")
+        self._own_folders[name] = remove
+        clustered = rows.sortWithinPartitions(*partition_by, *self._bucket_by)
+        clustered.write.parquet(f"{self._folder.uri}/{name}", "append", list(partition_by))
+        sizes = (info.size or 0 for _, info in self._folder.entries(name, recursive=True))
+        return {"folder": name, "bytes": sum(sizes)}
+
+    def _scan(self, parts: Sequence[dict], extra_columns: str) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, {extra_columns}")
+        return reader.parquet(*(f"{self._folder.uri}/{part['folder']}" for part in parts))
+
+    def _deltas(self, parts: Sequence[dict]) -> DataFrame:
+        return self._scan(parts, "_is_row boolean, _version bigint")
+
+    def _state(self) -> dict:
+        return json.loads(self._folder.read(_MANIFEST))
+
+    def _commit(self, state: dict) -> None:
+        self._folder.write(_MANIFEST, [json.dumps(state).encode()])
+
+    @staticmethod
+    def _in_use(state: dict) -> set[str]:
+        return {part["folder"] for part in (state["base"], *state["deltas"])}
+
+    def _remove_own_folders_but(self, state: dict) -> None:
+        for name in self._own_folders.keys() - self._in_use(state):
+            self._own_folders.pop(name)()

@@ -110,7 +110,8 @@ def _read_block(folder: Folder, block: dict) -> dict:
     else:
         with folder.open(path) as stream:
             content = _header_and_block(stream, block["start"], block["end"])
-    return {"file_path": path, "file_text": content.decode(errors="replace")}
+    text = content.decode(errors="replace")
+    return {"file_path": path, "block_start": block["start"], "file_text": text}
 
 
 def _read_blocks(folder: Folder, batches: Batches) -> Batches:
@@ -121,10 +122,10 @@ def _read_blocks(folder: Folder, batches: Batches) -> Batches:
 
 
 def read_files(files: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Read the listed files (file_path, size) of a tree into rows of file_path and file_text.
+    """Read the listed files (file_path, size) of a tree into file_path, block_start and file_text.
 
     A file larger than ``block_bytes`` is shared between tasks. It gives several rows, each holding
-    the file's header line and a block of its data lines.
+    the file's header line and the data lines that begin in the block at byte block_start.
     """
     size = F.col("size")
     starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(block_bytes))
@@ -133,5 +134,5 @@ def read_files(files: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> D
     ).withColumn("end", F.col("start") + block_bytes)
     reader = partial(_read_blocks, open_folder(files.sparkSession, root))
     return spread(blocks, "file_path", "start").mapInArrow(
-        reader, "file_path string, file_text string"
+        reader, "file_path string, block_start bigint, file_text string"
     )

@@ -2,24 +2,27 @@
 
 import posixpath
 import uuid
+from collections import deque
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import batched, groupby, starmap
+from itertools import batched, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framewise.functions.paths import SUCCESS_MARKER
 from framewise.operators.relational import join_on
 from framewise.sources.file_tree import FILE_SIZES, Batches, rows_of, spread
 from framewise.sources.folder import Chunks, Folder, open_folder
-from framewise.sources.scratch import scratch_path, stage
+from framewise.sources.scratch import scratch_path, stage, staging_area
 
 LINES_PER_PART = 50_000
+WRITES_IN_FLIGHT = 8
 
 # The sections of a file, in order. The last has no text and only shows that nothing is missing.
 _HEADER, _DATA, _END = range(3)
@@ -64,20 +67,31 @@ def _seal(folder: Folder, path: str) -> None:
 
 
 def _write_all(folder: Folder, seal: bool, files: Iterable[tuple[str, Chunks]]) -> Batches:
+    """Write several files at a time, as small files on remote storage are mostly waiting."""
+
     def write(path: str, chunks: Chunks) -> dict:
-        folder.write(path, chunks)
+        size = folder.write(path, chunks)
         if seal:
             _seal(folder, path)
-        return {"file_path": path, "size": folder.info(path).size}
-
-    for written in batched(starmap(write, files), 10_000):
+        return {"file_path": path, "size": size}
+
+    def write_each() -> Iterator[dict]:
+        with ThreadPoolExecutor(WRITES_IN_FLIGHT) as pool:
+            begun = deque()
+            for file in files:
+                begun.append(pool.submit(write, *file))
+                if len(begun) > WRITES_IN_FLIGHT:
+                    yield begun.popleft().result()
+            yield from (future.result() for future in begun)
+
+    for written in batched(write_each(), 10_000):
         yield pa.RecordBatch.from_pylist(list(written))
 
 
 def write_sorted_lines(folder: Folder, seal: bool, batches: Batches) -> Batches:
     """The work of one task: stream out rows of file_path, section and text, sorted by file."""
     files = groupby(_pieces(batches), key=attrgetter("path"))
-    return _write_all(folder, seal, ((path, _up_to_the_end(pieces)) for path, pieces in files))
+    return _write_all(folder, seal, ((path, [*_up_to_the_end(pieces)]) for path, pieces in files))
 
 
 def _write_lines(paths: DataFrame, rows: DataFrame, folder: Folder, seal: bool) -> DataFrame:
@@ -91,18 +105,16 @@ def _write_lines(paths: DataFrame, rows: DataFrame, folder: Folder, seal: bool)
 
 
 def _write_in_parts(sizes: DataFrame, rows: DataFrame, folder: Folder, seal: bool) -> DataFrame:
-    """Let n_parts tasks write each file's lines to scratch space, and one task join the bytes."""
-
-    def in_part(files: DataFrame, number: Column) -> DataFrame:
-        path = F.format_string("%s/%09d", "file_path", "part")
-        return files.withColumn("part", number).withColumn("file_path", path)
-
-    parts = Folder(scratch_path(rows.sparkSession, "parts"))
-    sized = join_on(rows.withColumn("source", F.spark_partition_id()), sizes, ["file_path"])
-    salt = F.pmod(F.hash("text", "source"), F.col("n_parts"))
-    salted = in_part(sized, F.when(F.col("section") == _DATA, salt + 1).otherwise(0))
-    all_parts = in_part(sizes, F.explode(F.sequence(F.lit(0), "n_parts")))
-    stage(_write_lines(all_parts, salted, parts, seal=False))
+    """Let tasks write ranges of each file's sorted lines to scratch space, and one join them."""
+    spark = rows.sparkSession
+    parts = Folder(scratch_path(spark, "parts"))
+    # The task that a line comes from only breaks ties, so that equal lines can be shared too.
+    rows = join_on(rows.withColumn("source", F.spark_partition_id()), sizes, ["file_path"], "semi")
+    ranges = rows.repartitionByRange(sizes.agg(F.sum("n_parts")).first()[0], *rows.columns)
+    part_path = F.format_string("%s/%09d", "file_path", F.spark_partition_id())
+    with staging_area(spark) as stage_here:
+        ranges = stage_here(ranges.withColumn("file_path", part_path))
+        stage_here(_write_lines(ranges.select("file_path").distinct(), ranges, parts, seal=False))
 
     def contents(path: str) -> Chunks:
         return map(parts.read, sorted(name for name, _ in parts.entries(path)))
@@ -125,7 +137,8 @@ def write_files(
 
     Both inputs have the columns file_path and line. A file replaces its earlier version in one
     step, so a retried task or a rerun does no harm. The lines of a file longer than
-    ``lines_per_part`` are shared between tasks.
+    ``lines_per_part`` are shared between tasks. Either way they are sorted, so a file's bytes
+    depend only on its lines.
 
     With ``seal``, each file is the whole output of its folder. Remains of earlier output are kept
     in ``<folder>.superseded/``, and ``_SUCCESS`` is written last.

@@ -5,7 +5,7 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
@@ -73,19 +73,19 @@ class Folder:
         with store.open_input_file(location) as stream:
             return stream.read()
 
-    def write(self, path: str, chunks: Chunks = ()) -> None:
+    def write(self, path: str, chunks: Chunks = ()) -> int:
         """Write a file so that it appears whole or not at all, in place of any earlier version.
 
         The draft lies at the top of the folder, where a report tree has no series. What a lost
-        executor leaves behind therefore never counts as a stray file.
+        executor leaves behind therefore never counts as a stray file. Returns the file's size.
         """
         draft = f".{uuid.uuid4().hex}.draft"
         store, location = self._locate(draft)
         self.create(posixpath.dirname(path))
         with store.open_output_stream(location) as stream:
-            for chunk in chunks:
-                stream.write(chunk)
+            size = sum(map(stream.write, chunks))
         store.move(location, self._locate(path)[1])
+        return size
 
     def move(self, source: str, target: str) -> None:
         """Give a file another path in the folder."""
@@ -99,15 +99,24 @@ class Folder:
         if isinstance(store, fs.LocalFileSystem):
             os.utime(location, ns=(unix_micros * 1000, unix_micros * 1000))
 
-    @contextmanager
-    def temporary(self, prefix: str) -> Iterator[str]:
-        """Make a subfolder under a new name, and remove it if the block ends without an error."""
+    def create_new(self, prefix: str) -> tuple[str, Callable[[], None]]:
+        """Make a subfolder under a new name. Returns the name, and the only way to remove it."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         store, location = self._locate(name)
         store.create_dir(location)
+
+        def remove() -> None:
+            if self.exists(name):
+                store.delete_dir(location)
+
+        return name, remove
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder under a new name, and remove it if the block ends without an error."""
+        name, remove = self.create_new(prefix)
         yield name
-        if self.exists(name):
-            store.delete_dir(location)
+        remove()
 
 
 @lru_cache(maxsize=8)

@@ -11,9 +11,10 @@ from framewise.functions import delimited
 from framewise.functions.paths import SERIES_FILE, decode_query, decode_test, report_path
 from framewise.operators.relational import join_on, with_computed
 from framewise.schema import FUNCTION, LINE_COLUMNS, METRICS, NAMES, REPORT, REPORT_HEADERS, SERIES
-from framewise.sources.file_tree import BLOCK_BYTES, list_files, read_files
+from framewise.sources.file_tree import BLOCK_BYTES, read_files
 from framewise.sources.file_writer import write_files
 from framewise.sources.scratch import stage
+from framewise.sources.series_runs import list_current_files
 
 NEEDED_HEADERS = sorted(REPORT_HEADERS[column] for column in (FUNCTION, *METRICS))
 
@@ -76,9 +77,15 @@ def parse_reports(files: DataFrame) -> DataFrame:
     Its problem is 'empty', 'bad_header' or null, and that of a data line also 'field_count' or
     'bad_number'. Good data lines have their typed columns, and bad ones keep their text. Nothing
     is shuffled and no state is kept, so this also parses a stream.
+
+    Where `read_files` has cut a report into blocks, line_no counts within the block at block_start,
+    and only the first block has a line 0.
     """
-    reports = _bind_columns(split_header(find_reports(files.select("file_path", "file_text"))))
+    block_start = "block_start" if "block_start" in files.columns else "0L AS block_start"
+    files = files.selectExpr("file_path", block_start, "file_text")
+    reports = _bind_columns(split_header(find_reports(files)))
     lines = reports.select("*", F.posexplode_outer("lines").alias("line_no", "text"))
+    lines = lines.where("block_start = 0 OR line_no > 0")
     lines = with_computed(lines, fields=delimited.split_fields(F.col("text")))
     cells = {name: delimited.field_at("fields", f"{name}_at") for name in LINE_COLUMNS}
     lines = with_computed(lines, **cells)
@@ -93,6 +100,7 @@ def parse_reports(files: DataFrame) -> DataFrame:
         *REPORT,
         "missing_columns",
         "header_problem",
+        "block_start",
         F.coalesce("line_no", F.lit(0)).alias("line_no"),
         "problem",
         F.when(F.isnotnull("problem"), F.col("text")).alias("text"),
@@ -107,7 +115,14 @@ def _is_good() -> Column:
 
 def good_lines(parsed: DataFrame) -> DataFrame:
     """The readable data lines of parsed reports, damaged or not, in the shape of the archive."""
-    return parsed.where(_is_good()).select(*REPORT, *LINE_COLUMNS)
+    present = (column for column in LINE_COLUMNS if column in parsed.columns)
+    return parsed.where(_is_good()).select(*REPORT, *present)
+
+
+def narrowed(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Parsed reports with their problems, but with only the given columns of their lines."""
+    unused = (column for column in LINE_COLUMNS if column not in columns)
+    return parsed.drop("missing_columns", "block_start", "text", *unused)
 
 
 def undamaged_lines(parsed: DataFrame) -> DataFrame:
@@ -123,7 +138,7 @@ def read_reports(files: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) ->
 
 def read_report_tree(spark: SparkSession, root: str, include: Sequence[str] = ()) -> DataFrame:
     """Every readable line of the reports below ``root``, in either layout."""
-    return good_lines(read_reports(list_files(spark, root, include), root))
+    return good_lines(read_reports(list_current_files(spark, root, include), root))
 
 
 def find_test_reports(files: DataFrame, tests: Sequence[int] = ()) -> DataFrame:
@@ -134,10 +149,15 @@ def find_test_reports(files: DataFrame, tests: Sequence[int] = ()) -> DataFrame:
 
 def read_test_reports(spark: SparkSession, root: str, tests: Sequence[int] = ()) -> DataFrame:
     """The lines of the undamaged reports in the per-test folders below ``root``."""
-    files = find_test_reports(list_files(spark, root), tests)
+    files = find_test_reports(list_current_files(spark, root), tests)
     return undamaged_lines(stage(read_reports(files, root)))
 
 
+def parse_test_reports(packed: DataFrame, tests: Sequence[int] = ()) -> DataFrame:
+    """What `read_test_reports` gives for a tree that is packed into a table."""
+    return undamaged_lines(stage(parse_reports(find_test_reports(packed, tests))))
+
+
 def write_reports(planned: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     """Write the lines to their report_path, and a bare header for a planned report without any.
 

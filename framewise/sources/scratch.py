@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 Stage = Callable[[DataFrame], DataFrame]
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -58,7 +60,7 @@ def store(rows: DataFrame, path: str, reader: SparkSession | None = None) -> Dat
     Spark is told to free the write's shuffle files as soon as it ends, since the table replaces
     them. Otherwise a job of many steps holds the disk space of all of them at once.
     """
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+    with setting(rows.sparkSession, _FREE_SHUFFLE_FILES, True):
         rows.write.parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 

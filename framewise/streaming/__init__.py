@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep Parquet tables current and resume after a stop.
 
 Samples, reports and exports can arrive hours or days late and must still count, so no job sets a
-watermark. Each aggregates before it shuffles, which keeps its state far smaller than its input.
+watermark. Each aggregates before it shuffles and keeps one row of state for each key. That is far
+less than the input for samples, but nearly as much for report lines, which seldom share a key.
 """

@@ -66,9 +66,11 @@ class StreamHome:
     path: str
     interval: str | None = None
 
-    def table(self, name: str, schema: StructType | str, bucket_by: Sequence[str]) -> BucketedTable:
+    def table(
+        self, name: str, schema: StructType | str, key: Sequence[str], bucket_by: Sequence[str]
+    ) -> BucketedTable:
         """One of the job's tables whose rows are replaced by key."""
-        return BucketedTable(self.spark, f"{self.path}/{name}", schema, bucket_by)
+        return BucketedTable(self.spark, f"{self.path}/{name}", schema, key, bucket_by)
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """One of the job's tables that only grow; it is empty before the first batch."""
@@ -96,6 +98,11 @@ class StreamHome:
 
         return self._start(name, updates.writeStream.outputMode("update").foreachBatch(handle))
 
+    def repeat(self, name: str, action: Callable[[], None]) -> StreamingQuery:
+        """Start calling ``action`` once in every interval."""
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return self._start(name, ticks.writeStream.foreachBatch(lambda *_: action()))
+
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Append a batch's rows to a table, in their own partition that a replay overwrites."""
         rows.write.parquet(f"{self.path}/{name}/batch={batch_id}", mode="overwrite")
@@ -113,11 +120,10 @@ class StreamHome:
         ``enrich`` is applied to each batch of changed totals. It is the place for a join: there it
         moves totals instead of events, and adaptive execution, which streams lack, can split it.
         """
-        table = self.table(name, enrich(totals).schema, bucket_by)
+        table = self.table(name, enrich(totals).schema, keys, bucket_by)
 
         def store(changed: DataFrame, _: int) -> None:
-            rows = enrich(changed)
-            table.replace(rows.select(*keys), rows)
+            table.replace(enrich(changed))
 
         return StreamJob([self.for_each_batch(name, totals, store)], table.read)
 

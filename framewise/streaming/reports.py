@@ -10,10 +10,17 @@ from framewise.operators.relational import join_on
 from framewise.operators.validation import quarantine_rows, report_statuses
 from framewise.plans.archive import EXPORT_VERSION
 from framewise.schema import FUNCTION, REPORT, SERIES, TOLERANCE
-from framewise.sources.reports import parse_reports, undamaged_lines
-from framewise.sources.scratch import stage
+from framewise.sources.folder import open_folder
+from framewise.sources.packed import pack_files
+from framewise.sources.reports import find_reports, parse_reports, undamaged_lines
+from framewise.sources.scratch import stage, stage_briefly
+from framewise.sources.series_runs import list_current_files
+from framewise.sources.tables import read_table, stream_table
 from framewise.streaming.job import StreamHome, StreamJob
 
+# Live tests have the highest ids, so files sorted by test let a batch skip the history.
+BY_TEST = ("test_id", "query_name")
+
 _SUMMARY = (
     "query_name string, test_id bigint, function_full string, n_iterations int, "
     "average double, skew double"
@@ -57,6 +64,29 @@ def ingest_reports(files: DataFrame, home: StreamHome) -> StreamJob:
     return StreamJob([home.for_each_batch("reports", parsed, store)], readiness)
 
 
+def watch_tree(root: str, home: StreamHome) -> StreamJob:
+    """`ingest_reports` as they land below ``root``. They must appear whole, as by a rename.
+
+    Spark's file sources pass over zero-byte files, which here are damaged reports. So the tree is
+    listed in tasks, once in every interval, and the new reports are added to the table
+    ``report_files`` in the job's home, which feeds the stream.
+    """
+    spark, feed = home.spark, "report_files"
+    open_folder(spark, home.path).create(f"{feed}.parquet")
+
+    def take_in_new_reports() -> None:
+        reports = find_reports(list_current_files(spark, root))
+        new = reports.join(read_table(spark, home.path, feed), "file_path", "left_anti")
+        with stage_briefly(new, spark) as new:
+            if not new.isEmpty():
+                pack_files(new, root).write.parquet(f"{home.path}/{feed}.parquet", mode="append")
+
+    take_in_new_reports()
+    job = ingest_reports(stream_table(spark, home.path, feed), home)
+    watchers = [home.repeat("listing", take_in_new_reports)] if home.interval else []
+    return StreamJob([*job.queries, *watchers], job.result)
+
+
 def summarize_lines(lines: DataFrame, home: StreamHome) -> StreamJob:
     """Keep every function's mean and skewness in the table ``summary``, as report lines arrive.
 
@@ -64,15 +94,15 @@ def summarize_lines(lines: DataFrame, home: StreamHome) -> StreamJob:
     in the table ``totals``, and each batch summarises the series that it touched from there.
     """
     running = sum_by_function(lines, ["cpu_time"])
-    totals = home.table("totals", running.schema, SERIES)
-    summary = home.table("summary", _SUMMARY, SERIES)
+    totals = home.table("totals", running.schema, [*REPORT, FUNCTION], BY_TEST)
+    summary = home.table("summary", _SUMMARY, SERIES, BY_TEST)
 
     def store(changed: DataFrame, _: int) -> None:
-        totals.replace(changed.select(*REPORT, FUNCTION), changed)
+        totals.replace(changed)
         touched = changed.select(*SERIES).distinct()
         current = join_on(totals.read(near=touched), touched, SERIES, "left_semi")
         summarized = cpu_vectors(current).withColumn("skew", array_skewness("cpu_times"))
-        summary.replace(touched, summarized.drop("cpu_times", "cpu_time"))
+        summary.replace(summarized.drop("cpu_times", "cpu_time"))
 
     return StreamJob([home.for_each_batch("totals", running, store)], summary.read)
 
@@ -91,7 +121,7 @@ def keep_newest_exports(exports: DataFrame, home: StreamHome) -> StreamJob:
         .select(*REPORT, "newest.export_id", "newest.exported_at", "n_versions", "newest.entries")
         .withColumns({"n_lines": n_lines, "cpu_time": _entries_cpu_time()})
     )
-    return home.upsert("reports", reports, REPORT, SERIES)
+    return home.upsert("reports", reports, REPORT, BY_TEST)
 
 
 def alert_on_slowdowns(

@@ -9,9 +9,10 @@ from framewise.operators.runs import RUN, pair_marks, select_frames, usable_runs
 from framewise.schema import FRAME, REPORT, TIER_DIVISORS
 from framewise.streaming.job import StreamHome, StreamJob
 
-# Few runs are live at a time, so tables bucketed by run have few buckets to rewrite per batch.
 BY_RUN = ("run_name",)
 THREAD = ("run_name", "thread_id")
+# A task sorts at most this many slots of one thread together.
+SLOTS_PER_SPAN = 4096
 
 
 def extract_frames(samples: DataFrame, listing: DataFrame, home: StreamHome) -> StreamJob:
@@ -55,24 +56,40 @@ def follow_utilization(
     return StreamJob([*job.queries, set_aside], job.result)
 
 
-def _join_slots(slots: DataFrame, max_gap_seconds: int) -> DataFrame:
-    """Merge neighbouring slots into bursts. Time, not the sample rate, bounds their number."""
-    in_order = Window.partitionBy(*THREAD).orderBy("slot")
-    is_break = seconds_between(F.lag("last_at").over(in_order), "first_at") > max_gap_seconds
+def _join_neighbours(parts: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """Merge the parts of each thread and span that no gap divides, and tell the inner bursts."""
+    in_order = Window.partitionBy(*THREAD, "span").orderBy("first_at")
+    gap = seconds_between(F.lag("last_at").over(in_order), "first_at")
+    is_inner = F.isnotnull(gap) & F.isnotnull(F.lead("first_at").over(in_order))
     return (
-        slots.withColumn("is_break", is_break)
+        parts.withColumns({"is_break": gap > max_gap_seconds, "is_inner": is_inner})
         .withColumn("burst", F.count_if("is_break").over(in_order))
-        .groupBy(*THREAD, "burst")
+        .groupBy(*THREAD, "span", "burst")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("n_samples").alias("n_samples"),
             F.sum("cpu_time").alias("cpu_time"),
+            F.bool_and("is_inner").alias("is_inner"),
         )
         .drop("burst")
     )
 
 
+def join_slots(
+    slots: DataFrame, max_gap_seconds: int, slots_per_span: int = SLOTS_PER_SPAN
+) -> DataFrame:
+    """Merge neighbouring slots into bursts, first within spans of time and then across them.
+
+    Only a span's first and last burst can go on in another, so a long-lived thread brings two rows
+    for each span together, not all its slots.
+    """
+    spans = slots.withColumn("span", F.floor(F.col("slot") / slots_per_span))
+    bursts = _join_neighbours(spans, max_gap_seconds)
+    bursts = bursts.withColumn("span", F.when(F.col("is_inner"), F.col("span")))
+    return _join_neighbours(bursts, max_gap_seconds).drop("span", "is_inner")
+
+
 def follow_bursts(samples: DataFrame, home: StreamHome, max_gap_seconds: int = 5) -> StreamJob:
     """Cut each thread's samples into bursts, wherever two lie more than the gap apart.
 
@@ -91,7 +108,7 @@ def follow_bursts(samples: DataFrame, home: StreamHome, max_gap_seconds: int = 5
         )
     )
     job = home.upsert("slots", slots, [*THREAD, "slot"], BY_RUN)
-    return StreamJob(job.queries, lambda: _join_slots(job.result(), max_gap_seconds))
+    return StreamJob(job.queries, lambda: join_slots(job.result(), max_gap_seconds))
 
 
 def follow_frame_durations(marks: DataFrame, home: StreamHome) -> StreamJob:

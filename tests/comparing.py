@@ -1,21 +1,26 @@
 """Comparing tables without regard to row order or to the last digits of doubles."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from framewise.sources.tables import TABLE_SCHEMAS
 
 
-def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
+def run_sql(
+    statement: str, data_dir: str | Path, tables: Iterable[str] = TABLE_SCHEMAS
+) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_SCHEMAS:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(name)
@@ -69,3 +74,16 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text. Once the rows were fetched, it is the plan that adaptive execution ran."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_plans() -> Iterator[dict[SparkSession, list[str]]]:
+    """For each session, the plans of the Parquet tables that it writes, staged ones included."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans[writer._spark].append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans

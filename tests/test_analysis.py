@@ -1,6 +1,6 @@
 """From a report tree to published results."""
 
-import logging
+import json
 import os
 
 import pytest
@@ -106,30 +106,35 @@ def test_skipped_series_are_listed_and_a_rerun_replaces_only_included_queries(sp
     analyze_report_tree(spark, root, output_root=str(output))
     first = read_tree(output)
     assert set(first) == {"q1/result.csv/q1.csv", "q2/test1/result.csv/q2.csv"}
-    assert_rows(
-        spark.read.json(str(output / "audit/skipped_series")).select("file_path", "problem"),
-        [
-            ("q3/it1.csv", "missing_iteration"),
-            ("q3/it2.csv", "empty_report"),
-            ("q3/notes.txt", "stray_file"),
-            ("q4/it1.csv", "bad_lines"),
-        ],
-    )
+    audit = str(output / "audit/skipped_series")
+    problems = [
+        ("q3/it1.csv", "missing_iteration"),
+        ("q3/it2.csv", "empty_report"),
+        ("q3/notes.txt", "stray_file"),
+        ("q4/it1.csv", "bad_lines"),
+    ]
+    assert_rows(spark.read.json(audit).select("file_path", "problem"), problems)
 
     untouched, replaced = modification_times(output / "q2"), modification_times(output / "q1")
-    analyze_report_tree(spark, root, AnalysisOptions(include=["q1", "q9"]), str(output))
+    analyze_report_tree(spark, root, AnalysisOptions(include=["q1", "q4", "q9"]), str(output))
     assert read_tree(output) == first
     assert modification_times(output / "q2") == untouched
     assert modification_times(output / "q1") != replaced
+    assert_rows(spark.read.json(audit).select("file_path", "problem"), problems)
 
 
-def test_a_dry_run_shows_schema_and_rows_and_writes_nothing(spark, tmp_path, caplog, capsys):
-    root = write_tree(tmp_path, {**REPORTS, "q1/result.csv/q1.csv": "earlier"})
+def test_a_dry_run_shows_every_series_schema_and_rows_and_writes_nothing(spark, tmp_path, capsys):
+    long = {f"q{n}/it1.csv": report(*((f"f{i}", 1) for i in range(25))) for n in (2, 3)}
+    strays = {f"q4/note{n}": "" for n in range(30)}
+    root = write_tree(tmp_path, {**REPORTS, **long, **strays, "q1/result.csv/q1.csv": "earlier"})
     before = modification_times(tmp_path)
-    with caplog.at_level(logging.INFO, "framewise"):
-        main(["--log-level", "OFF", "analyze", root, "--wall-time", "--drop-tiers", "--dry-run"])
-    assert ", ".join(RESULT_COLUMNS) in caplog.text
-    assert "a.scan(long)" in capsys.readouterr().out
+    main(["--log-level", "OFF", "analyze", root, "--wall-time", "--drop-tiers", "--dry-run"])
+    shown = capsys.readouterr().out
+    typed = [f"{name} {'string' if 'Function' in name else 'double'}" for name in RESULT_COLUMNS]
+    assert ", ".join(typed) in shown and "a.scan(long)" in shown
+    rows = [json.loads(text) for text in shown.splitlines() if text.startswith("{")]
+    counts = [sum(key in row for row in rows) for key in ("column_type", "row_no", "file_path")]
+    assert counts == [11 + 7 + 7, 4 + 20 + 20, 30]
     assert modification_times(tmp_path) == before
 
 

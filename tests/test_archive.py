@@ -1,5 +1,6 @@
 """Loading the archive, merging re-exports into it and refreshing its results."""
 
+import random
 import re
 
 import pytest
@@ -7,8 +8,9 @@ import pytest
 from framewise.plans.analysis import CPU_TIME_ONLY, analyze_samples
 from framewise.plans.archive import Archive, load_report_tree, read_loaded_query, refresh_results
 from framewise.schema import FUNCTION
-from framewise.sources import bucketed_table
-from framewise.sources.bucketed_table import BucketedTable
+from framewise.sources.bucketed_table import DELTAS_PER_MERGE, BucketedTable
+from framewise.sources.folder import Folder
+from framewise.sources.results import read_result_cells
 from tests.building import (
     entry,
     export,
@@ -63,38 +65,77 @@ def test_an_older_export_merged_later_never_wins(spark, tmp_path):
     )
 
 
-def test_a_change_rewrites_only_its_buckets_and_can_empty_one(spark, tmp_path):
+def test_a_change_leaves_all_files_alone_and_can_remove_a_key(spark, tmp_path):
     BucketedTable(spark, str(tmp_path), PAIRS, ["key"], buckets=1000).create(
-        frame(spark, [(1, "a"), (2, "b"), (3, "c")], PAIRS)
+        frame(spark, [(1, "a"), (2, "b"), (3, "c"), (None, "d")], PAIRS)
     )
     before = modification_times(tmp_path, "**/*.parquet")
     table = BucketedTable(spark, str(tmp_path), PAIRS, ["key"])
-    table.replace(frame(spark, [(1,), (2,)], "key int"), frame(spark, [(1, "new")], PAIRS))
-    assert_rows(table.read(), [(1, "new"), (3, "c")])
-    assert len(before.items() & modification_times(tmp_path, "**/*.parquet").items()) == 1
-    assert {path.name for path in tmp_path.iterdir()} == {"data", "table.json", "pending.json"}
+    table.replace(
+        frame(spark, [(1, "new"), (None, "e")], PAIRS), frame(spark, [(1,), (2,)], "key int")
+    )
+    assert_rows(table.read(), [(1, "new"), (3, "c"), (None, "e")])
+    assert_rows(table.read(near=frame(spark, [(3,)], "key int")).dropna(), [(3, "c")])
+
+    table.compact()
+    table.compact()
+    assert_rows(table.read(), [(1, "new"), (3, "c"), (None, "e")])
+    assert before.items() <= modification_times(tmp_path, "**/*.parquet").items()
+    assert {path.parent.parent.name for path in before} < set(table.unused_folders())
+
+
+def test_a_batch_writes_as_much_as_it_changes_however_large_the_table(spark, tmp_path):
+    draw, table = random.Random(0), BucketedTable(spark, str(tmp_path), PAIRS, ["key"])
+    expected, sizes, written = {}, {}, []
+    for keys in (range(20_000), *(draw.sample(range(19_900, 20_300), 100) for _ in range(20))):
+        rows = {key: draw.randbytes(16).hex() for key in keys}
+        expected |= rows
+        table.replace(frame(spark, rows.items(), PAIRS))
+        new = {
+            path: path.stat().st_size for path in tmp_path.rglob("*.parquet") if path not in sizes
+        }
+        written.append(sum(new.values()))
+        sizes |= new
+    assert_rows(table.read(), expected.items())
+    plain = [size for batch, size in enumerate(written) if batch % DELTAS_PER_MERGE]
+    assert max(plain) < 1.1 * min(plain) and sum(written[1:]) < written[0] / 4
+
+
+def test_deltas_that_outweigh_the_base_become_the_base(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), PAIRS, ["key"], buckets=1)
+    for batch in range(DELTAS_PER_MERGE + 1):
+        table.replace(frame(spark, [(batch % 2, str(batch))], PAIRS))
+    assert_rows(table.read(), [(0, "8"), (1, "7")])
+    assert len(table.read().inputFiles()) == 1
 
 
 def test_a_change_stopped_halfway_loses_nothing(spark, tmp_path, monkeypatch):
     table = BucketedTable(spark, str(tmp_path), PAIRS, ["key"], buckets=1)
     table.create(frame(spark, [(1, "a"), (2, "b")], PAIRS))
-    overwrite = bucketed_table.overwrite_partitions
 
-    def stop_with_the_bucket_cleared(rows, path, column):
-        if not path.endswith("/data"):
-            return overwrite(rows, path, column)
-        frame(spark, [], PAIRS).write.parquet(f"{path}/bucket=0", mode="overwrite")
+    def stop_before_the_commit(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(bucketed_table, "overwrite_partitions", stop_with_the_bucket_cleared)
-        table.replace(frame(spark, [(1,)], "key int"), frame(spark, [(1, "new")], PAIRS))
+        patch.setattr(Folder, "write", stop_before_the_commit)
+        table.replace(frame(spark, [(1, "lost"), (4, "lost")], PAIRS))
 
     reopened = BucketedTable(spark, str(tmp_path), PAIRS, ["key"])
-    assert_rows(reopened.read(), [(1, "new"), (2, "b")])
-    reopened.replace(frame(spark, [(3,)], "key int"), frame(spark, [(3, "c")], PAIRS))
-    stored = spark.read.parquet(str(tmp_path / "data")).drop("bucket")
-    assert_rows(stored, [(1, "new"), (2, "b"), (3, "c")])
+    assert_rows(reopened.read(), [(1, "a"), (2, "b")])
+    reopened.replace(frame(spark, [(1, "new"), (3, "c")], PAIRS))
+    assert_rows(table.read(), [(1, "new"), (2, "b"), (3, "c")])
+
+
+def test_results_keep_the_empty_name_apart_from_null(spark, tmp_path):
+    samples = frame(spark, lines_of("q", 1, {"": [1], None: [2], '""': [3]}), "profile_samples")
+    files = analyze_samples(samples, CPU_TIME_ONLY).publish(str(tmp_path)).files
+    cells = read_result_cells(files, str(tmp_path)).where("column_name = 'CPU_Time_1'")
+    assert_rows(cells.select(FUNCTION, "cell"), [("", 1.0), (None, 2.0), ('""', 3.0)])
+
+    exports = frame(spark, [export(1, 0, "q", 1, 2, [entry("", 5)])], "report_reexports")
+    changes = refresh_results(samples, exports, str(tmp_path), CPU_TIME_ONLY)
+    expected = [("", 1.0, 3.0), (None, 2.0, 1.0), ('""', 3.0, 1.5)]
+    assert_rows(changes.select(FUNCTION, "old_average", "new_average"), expected)
 
 
 def test_a_refresh_touches_only_changed_series_and_settles(spark, tmp_path):

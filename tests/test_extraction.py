@@ -1,13 +1,19 @@
 """From profiler runs to report trees."""
 
+import json
+import re
+
 import pytest
 
 from framewise.cli import main
-from framewise.plans import extraction
+from framewise.operators.runs import usable_runs
+from framewise.plans import extraction, queries, workflow
+from framewise.plans.analysis import CPU_TIME_ONLY, analyze_report_tree
 from framewise.schema import FUNCTION, REPORT
 from framewise.sources.reports import read_report_tree
+from framewise.sources.scratch import stage
 from tests.building import at, frame, modification_times, read_tree, sample
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan, recorded_plans
 
 RUNS = {
     "good": "2021_8_19_LAB_Q1_IT2_TEST1",
@@ -96,3 +102,90 @@ def test_the_workflow_gives_the_same_tree_after_a_restart(spark, data_dir, tmp_p
         (tmp_path / path).write_text("")
     main(["--log-level", "OFF", "workflow", *selection, "--wall-time", "--drop-tiers"])
     assert read_tree(tmp_path) == tree
+
+
+def run_of(spark, name: str, second: int, cpu_time: float):
+    """The listing and samples of one made-up run, which has sampled frames 1 to 3."""
+    samples = [sample(name, f"q{query}", i, 0, cpu_time) for query in (1, 2) for i in (1, 2, 3)]
+    return frame(
+        spark, [(name, True, at(second))], "profiler_runs"
+    ), frame(spark, samples, "raw_samples")
+
+
+def stop(*_):
+    raise InterruptedError
+
+
+def test_two_runs_of_a_series_are_never_mixed(spark, tmp_path, monkeypatch):
+    root, shorter = str(tmp_path), run_of(spark, "b_Q1_IT2_TEST1", 1, 1.0)
+    extraction.extract_reports(*run_of(spark, "a_Q1_IT3_TEST1", 0, 9.0), root)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(extraction, "write_reports", stop)
+        extraction.extract_reports(*shorter, root)
+    stopped = analyze_report_tree(spark, root, CPU_TIME_ONLY, dry_run=True)
+    assert_rows(stopped.problems, [("q1/test1", "q1", 1, None, "unfinished_extraction")])
+    assert stopped.result.isEmpty()
+
+    extraction.extract_reports(*shorter, root)
+    analysis = analyze_report_tree(spark, root, CPU_TIME_ONLY, dry_run=True)
+    assert_rows(analysis.result.select("cpu_time"), [([1.0, 1.0],)])
+    assert_rows(read_report_tree(spark, root).select("iteration"), [(1,), (2,)])
+
+
+def test_a_delivery_replaces_just_its_series_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    older, other = run_of(spark, "z_Q1_IT3_TEST1", 0, 9.0), run_of(spark, "k_Q2_IT1_TEST1", 0, 4.0)
+    first = [one.union(two) for one, two in zip(older, other, strict=True)]
+    newer = run_of(spark, "a_Q1_IT2_TEST1", 1, 1.0)
+    workflow.deliver_runs(*first, root)
+    untouched = modification_times(tmp_path / "q2")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(workflow, "analyze_reports", stop)
+        workflow.deliver_runs(*newer, root)
+    workflow.deliver_runs(*newer, root)
+
+    done = modification_times(tmp_path / "q1")
+    workflow.deliver_runs(*first, root)
+    assert modification_times(tmp_path / "q1") == done
+    assert modification_times(tmp_path / "q2") == untouched
+    expected = [("q1", 1, "a_Q1_IT2_TEST1", 1, [1.0, 1.0]), ("q2", 1, "k_Q2_IT1_TEST1", 1, [4.0])]
+    assert_rows(workflow.published_runs(spark, root), expected)
+
+
+def test_the_query_lists_reach_the_scan_of_the_samples(scattered, inputs, tmp_path):
+    scattered.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    for name, rows in zip("ab", inputs, strict=True):
+        rows.write.parquet(str(tmp_path / name))
+    tables = (scattered.read.parquet(str(tmp_path / name)) for name in "ab")
+    with recorded_plans() as plans:
+        extraction.extract_reports(*tables, str(tmp_path / "tree"), "", ["q1", "q2"], ["q8", "q9"])
+    pushed = "".join(re.findall("PushedFilters: .*", "".join(plans[scattered])))
+    assert "In(frame_domain, [q1,q2])" in pushed and "Not(In(frame_domain, [q8,q9]))" in pushed
+
+
+def test_samples_of_other_runs_are_dropped_before_the_first_shuffle(scattered):
+    listing, samples = run_of(scattered, "a_Q1_IT2_TEST1", 0, 1.0)
+    plan = physical_plan(extraction.report_lines(stage(samples), stage(usable_runs(listing))))
+    below_the_sums = plan.rpartition("partial_sum")[2]
+    assert re.search(r"BroadcastHashJoin \[xxhash64\(run_name.*LeftSemi", below_the_sums)
+
+
+def test_the_command_line_lists_every_decision_and_by_default_writes_nothing(
+    spark, data_root, tmp_path, capsys
+):
+    folder = str(data_root / "sf0.01")
+    command = ["--log-level", "OFF", "extract", folder, str(tmp_path / "tree")]
+    command += ["--pattern", "2021_8_19", "--exclude", "q3", "q9"]
+    expected = queries.extraction_decisions(spark, folder)
+    main(command)
+    printed = [json.loads(x) for x in capsys.readouterr().out.splitlines() if x.startswith("{")]
+    assert_rows(expected, [tuple(row.values()) for row in printed if "run_name" in row])
+    n_reports = sum(len(row.report_paths) for row in expected.collect())
+    assert sum(row.get("n_reports", 0) for row in printed) == n_reports > 20
+
+    main([*command, "--output", str(tmp_path / "lists")])
+    stored = spark.read.schema(expected.schema).json(str(tmp_path / "lists/decisions"))
+    assert_rows(stored, expected.collect())
+    assert not (tmp_path / "tree").exists()
+    main([*command, "--write"])
+    assert set(read_tree(tmp_path / "tree")) == {p for row in stored.collect() for p in row[2]}

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from framewise.operators.validation import report_statuses
+from framewise.operators.validation import quarantine_rows, report_statuses
 from framewise.operators.wide import normalize_columns
 from framewise.schema import FUNCTION
 from framewise.sources import reports
@@ -63,16 +63,36 @@ def test_a_report_read_in_blocks_gives_each_line_once(spark, tmp_path, block_byt
     assert_rows(statuses, [("ok", 25), ("bad_lines", 26)])
 
 
-def test_a_long_file_is_written_in_parts_and_joined(spark, tmp_path):
+@pytest.mark.parametrize("block_bytes", [7, 300, 1 << 20])
+def test_the_quarantine_is_the_same_for_any_block_size(spark, tmp_path, block_bytes):
+    # The garbled lines are made up for the test.
+    body = report(*[("f", 1)] * 20).partition("\n")[2]
+    files = {"q/it1.csv": f"\n{HEADER}\n{body}\n \nbad\n{body}worse", "q/it2.csv": f"Error\n{body}"}
+    root = write_tree(tmp_path, {**files, "q/it3.csv": " \n" * 200})
+    assert_rows(
+        quarantine_rows(stage(reports.read_reports(list_files(spark, root), root, block_bytes))),
+        [
+            ("q/it1.csv", "field_count", 21, "bad"),
+            ("q/it1.csv", "field_count", 42, "worse"),
+            ("q/it2.csv", "bad_header", 0, "Error"),
+            ("q/it3.csv", "empty", 0, None),
+        ],
+    )
+
+
+@pytest.mark.parametrize(("lines_per_part", "n_partitions"), [(3, 2), (10, 3), (1000, 3)])
+def test_a_file_has_the_same_bytes_in_any_number_of_parts(
+    spark, tmp_path, lines_per_part, n_partitions
+):
     schema = "file_path string, line string"
     bodies = {"a/long.csv": ["same"] * 30 + [*"é0123456789"], "b/one.csv": ["x"], "c/bare.csv": []}
     headers = frame(spark, [(path, "the header") for path in bodies], schema)
     lines = frame(spark, [(path, text) for path, body in bodies.items() for text in body], schema)
-    written = write_files(headers, lines, str(tmp_path), seal=True, lines_per_part=3)
+    lines = lines.repartition(n_partitions)
+    written = write_files(headers, lines, str(tmp_path), seal=True, lines_per_part=lines_per_part)
     assert_rows(written, [(path, (tmp_path / path).stat().st_size) for path in bodies])
     for path, text in read_tree(tmp_path).items():
-        header, *body = text.splitlines()
-        assert (header, sorted(body)) == ("the header", sorted(bodies[path]))
+        assert text.split("\n") == ["the header", *sorted(bodies[path]), ""]
     assert len(read_tree(tmp_path, "*/_SUCCESS")) == 3
 
 
@@ -152,3 +172,9 @@ def test_a_brief_stage_removes_only_itself(spark):
         assert file.exists()
     assert not file.exists()
     assert lasting.count() == 3
+
+
+def test_staging_leaves_the_session_as_it_was(spark):
+    before = spark.conf.getAll, spark.sparkContext.getCheckpointDir()
+    stage(spark.range(3))
+    assert (spark.conf.getAll, spark.sparkContext.getCheckpointDir()) == before

@@ -150,3 +150,16 @@ def test_the_full_report_shuffles_functions_twice_and_reads_only_what_it_needs(s
 def test_filters_reach_the_scan(spark, data_dir):
     assert "In(query_name" in physical_plan(queries.filter_queries(spark, data_dir))
     assert "In(module_name" in physical_plan(queries.filter_modules(spark, data_dir))
+
+
+def test_dropped_tiers_are_not_even_read(spark, data_dir):
+    scanned = re.findall(
+        "ReadSchema: .*", physical_plan(queries.drop_tier_columns(spark, data_dir))
+    )
+    assert scanned and not re.search(r"[<,]t_|\.\.\.", "".join(scanned))
+
+
+def test_an_absurd_iteration_is_refused_before_a_wide_plan_is_built(spark):
+    samples = frame(spark, [line("q", 1, 2_000_000_000, "f", 1)], "profile_samples")
+    with pytest.raises(ValueError, match="too wide"):
+        wide.align_iterations(samples, iterations.iteration_counts(samples))

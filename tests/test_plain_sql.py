@@ -7,7 +7,7 @@ import pytest
 
 from framewise.catalog import all_queries
 from framewise.plain_sql import plain_sql
-from tests.comparing import assert_same_table, physical_plan, run_sql
+from tests.comparing import assert_same_table, physical_plan, recorded_plans, run_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if plain_sql(query)}
 
@@ -23,11 +23,14 @@ def comparisons(request, spark, data_dir) -> Iterator[dict[str, Future]]:
         session = spark.newSession()
         session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
         result = QUERIES[name](session, data_dir)
-        assert_same_table(result, run_sql(plain_sql(QUERIES[name]), data_dir))
-        assert not [operator for operator in UNSCALABLE if operator in physical_plan(result)]
+        expected = run_sql(plain_sql(QUERIES[name]), data_dir)
+        assert len(expected) > 0
+        assert_same_table(result, expected)
+        every_plan = "".join([physical_plan(result), *plans[session]])
+        assert not [operator for operator in UNSCALABLE if operator in every_plan]
 
     tests = (item for item in request.session.items if item.module is request.module)
-    with ThreadPoolExecutor(4) as pool:
+    with recorded_plans() as plans, ThreadPoolExecutor(4) as pool:
         names = (test.callspec.params["name"] for test in tests)
         yield {name: pool.submit(compare, name) for name in names}
         pool.shutdown(cancel_futures=True)

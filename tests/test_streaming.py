@@ -2,19 +2,21 @@
 
 import random
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from framewise.plain_sql import plain_sql
-from framewise.sources.packed import watch_tree
+from framewise.schema import REPORT
 from framewise.sources.reports import parse_reports, undamaged_lines
-from framewise.sources.tables import read_table
+from framewise.sources.tables import TABLE_SCHEMAS, read_table
 from framewise.streaming import queries
 from framewise.streaming.job import StreamHome
-from framewise.streaming.reports import ingest_reports
-from tests.building import report, write_tree
+from framewise.streaming.reports import watch_tree
+from framewise.streaming.samples import join_slots
+from tests.building import at, frame, report, write_tree
 from tests.comparing import assert_rows, assert_same_table, run_sql
 
 
@@ -58,13 +60,43 @@ def test_report_ingest(check, spark, data_dir, tmp_path):
 def test_a_series_becomes_ready_when_its_last_report_lands(spark, tmp_path):
     root, home = tmp_path / "a tree+%20", StreamHome(spark, str(tmp_path / "home"))
 
-    def land(path):
-        write_tree(root, {path: report(("f", 1))})
-        series = ingest_reports(watch_tree(spark, str(root)), home).finish()
-        return series.select("query_name", "test_id", "n_reports", "is_ready")
-
-    assert_rows(land("q 1+/test3/it2.csv"), [("q 1+", 3, 1, False)])
-    assert_rows(land("q 1+/test3/it1.csv"), [("q 1+", 3, 2, True)])
+    def land(path, text):
+        series = watch_tree(write_tree(root, {path: text}), home).finish()
+        return series.select("query_name", "test_id", "n_reports", "n_damaged", "is_ready")
+
+    assert_rows(land("q 1+/test3/it2.csv", report(("f", 1))), [("q 1+", 3, 1, 0, False)])
+    assert_rows(land("q 1+/test3/it1.csv", report(("f", 1))), [("q 1+", 3, 2, 0, True)])
+    assert_rows(land("q 1+/test3/it3.csv", ""), [("q 1+", 3, 3, 1, False)])
+
+
+def test_a_running_watch_sees_a_report_that_lands_later(spark, tmp_path):
+    root = write_tree(tmp_path / "tree", {"notes.txt": ""})
+    job = watch_tree(root, StreamHome(spark, str(tmp_path / "home"), "1 second"))
+    try:
+        write_tree(tmp_path / "tree", {"q/it1.csv": ""})
+        deadline = time.monotonic() + 120
+        while not list(tmp_path.glob("home/ledger/*/_SUCCESS")) and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        for query in job.queries:
+            query.stop()
+    assert_rows(job.result().select("query_name", "n_damaged"), [("q", 1)])
+
+
+@pytest.mark.parametrize("slots_per_span", [1, 4, 1000])
+def test_bursts_are_the_same_for_any_length_of_span(spark, slots_per_span):
+    bursts = [[0, 1, 2, 3, 4, 5, 6, 7, 8], [10], [12], [14], [16, 17], [19, 20], [40]]
+    rows = [("r", 1, n, at(n), at(n), 1, 0.5) for burst in bursts for n in burst]
+    slots = frame(
+        spark,
+        rows,
+        "run_name string, thread_id long, slot long, first_at timestamp, last_at timestamp, "
+        "n_samples long, cpu_time double",
+    )
+    expected = [
+        ("r", 1, at(burst[0]), at(burst[-1]), len(burst), len(burst) / 2) for burst in bursts
+    ]
+    assert_rows(join_slots(slots, 1, slots_per_span), expected)
 
 
 def test_profile_summary(check):
@@ -73,7 +105,8 @@ def test_profile_summary(check):
 
 def test_report_upserts(check, spark, tmp_path):
     check(queries.stream_report_upserts, "report_reexports")
-    stored = spark.read.parquet(str(tmp_path / "reports/data"))
+    home = StreamHome(spark, str(tmp_path))
+    stored = home.table("reports", TABLE_SCHEMAS["report_reexports"], REPORT, ()).read()
     winner = stored.where("query_name = 'qa' AND iteration = 1").select("entries.function_full")
     assert_rows(winner, [(["tie", "tie", None],)])
 
