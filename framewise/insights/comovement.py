@@ -1,13 +1,13 @@
 """Functions whose CPU time rises and falls together, which hints at a shared cause."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framewise.functions.metrics import comparable
 from framewise.functions.vectors import array_span, deviations, dot, let
 from framewise.operators.components import connected_components
 from framewise.operators.iterations import cpu_vectors
-from framewise.operators.relational import fan_out, join_on, with_computed, with_group_totals
+from framewise.operators.relational import fill_cores, with_group_totals
 from framewise.schema import FUNCTION, SERIES, TOLERANCE
 from framewise.sources.scratch import stage
 
@@ -33,40 +33,14 @@ def _active_functions(samples: DataFrame, min_share: float) -> DataFrame:
     )
 
 
-def _correlated_pairs(series: DataFrame, min_correlation: float) -> DataFrame:
-    """Pairs of functions (one < other) with the number of series in which they correlate."""
-
-    def partners(one: Column, index: Column) -> Column:
-        def correlates(other: Column) -> Column:
-            return comparable(dot(one["shape"], other["shape"])) > min_correlation
-
-        later = F.filter(F.slice("active", index + 2, F.size("active")), correlates)
-        return F.struct(one["name"].alias("one"), later["name"].alias("others"))
-
-    lists = series.select(F.inline(F.transform("active", partners)))
-    pairs = lists.select("one", F.explode("others").alias("other"))
-    return pairs.groupBy("one", "other").agg(F.count("*").alias("n_correlated"))
-
-
-def _count_shared_series(pairs: DataFrame, series: DataFrame, functions: DataFrame) -> DataFrame:
-    """Add the count of series where both of a pair are active, looking from the rarer function."""
-    for end in ("one", "other"):
-        ranked = functions.selectExpr(f"name AS {end}", f"struct(count, name) AS {end}_ranked")
-        pairs = join_on(pairs, ranked, [end])
-    probes = pairs.selectExpr(
-        "one",
-        "other",
-        "n_correlated",
-        "least(one_ranked, other_ranked).name AS name",
-        "xxhash64(greatest(one_ranked, other_ranked).name) AS sought",
-    )
-    hashed = with_computed(series, company=F.transform("active.name", lambda n: F.xxhash64(n)))
-    appearances = hashed.select(F.explode("active.name").alias("name"), "company", *SERIES)
-    return (
-        fan_out(appearances, probes, ["name"])
-        .where(F.array_contains("company", F.col("sought")))
-        .groupBy("one", "other", "n_correlated")
-        .count()
+def _pair_counts(series: DataFrame, min_correlation: float) -> DataFrame:
+    """Pairs of functions (one < other) with the series in which both are active, and correlate."""
+    later = F.slice("active", F.col("place") + 2, F.size("active"))
+    ones = series.select("active", F.posexplode("active").alias("place", "one"))
+    pairs = ones.select("one", F.explode(later).alias("other"))
+    correlates = comparable(dot(F.col("one.shape"), F.col("other.shape"))) > min_correlation
+    return pairs.groupBy(F.col("one.name").alias("one"), F.col("other.name").alias("other")).agg(
+        F.count("*").alias("n_shared"), F.count_if(correlates).alias("n_correlated")
     )
 
 
@@ -76,13 +50,13 @@ def comoving_function_groups(
     """Group the functions whose CPU time rises and falls together across iterations.
 
     Two functions are linked if they correlate in at least two of the series where both are active,
-    and in at least half of them. Groups are the connected components of these links. Only pairs
-    that do correlate leave a series, and only those are checked against the other series.
+    and in at least half of them. Groups are the connected components of these links. A series has
+    a bounded number of pairs, so the work grows with the series and not with the functions.
     """
     series = stage(_active_functions(samples, min_share))
-    functions = series.select(F.explode("active.name").alias("name")).groupBy("name").count()
-    candidates = _correlated_pairs(series, min_correlation).where(F.col("n_correlated") >= 2)
-    links = _count_shared_series(candidates, series, functions).where("2 * n_correlated >= count")
+    functions = series.select(F.explode("active.name").alias("name")).distinct()
+    pairs = _pair_counts(fill_cores(series), min_correlation)
+    links = pairs.where("n_correlated >= 2 AND 2 * n_correlated >= n_shared")
     components = connected_components(links.select("one", "other"))
     groups = functions.join(components, F.col("name") == F.col("node"), "left").select(
         F.col("name").alias(FUNCTION), F.coalesce("component", "name").alias("group_name")

@@ -6,12 +6,15 @@ from framewise.insights import (
     audits,
     comovement,
     comparisons,
+    concurrency,
     hotspots,
     neighbours,
+    phases,
     recovery,
     similarity,
     sketches,
     stability,
+    suite,
     summaries,
     utilization,
     variability,
@@ -221,3 +224,18 @@ def thinned_sample_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """CPU time by module, estimated from a stored random tenth of the raw samples."""
     raw_samples = read_table(spark, data_dir, "raw_samples")
     return sketches.thinned_sample_profile(raw_samples, scratch_path(spark, "thinned"))
+
+
+def concurrent_run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each frame ran while other runs were busy, and how many they were."""
+    return concurrency.concurrent_run_overlap(read_table(spark, data_dir, "frame_marks"))
+
+
+def query_phase_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busy cores and the leading function in each tenth of a query's iterations."""
+    return phases.query_phase_profile(*read_tables(spark, data_dir, "raw_samples", "frame_marks"))
+
+
+def reduced_benchmark_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queries of a short, cheap suite that still exercises every hot function."""
+    return suite.reduced_benchmark_suite(read_table(spark, data_dir, "profile_samples"))

@@ -1,20 +1,17 @@
 """Estimates from summaries of bounded size, and a thinned copy of the samples."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewise.functions.metrics import total, totals, utc_date
 from framewise.operators.relational import join_on
 from framewise.schema import FUNCTION, REPORT, TOLERANCE
-from framewise.session import task_count
 from framewise.sources.tables import overwrite_partitions
 
 # A HyperLogLog sketch of 2^14 registers takes 16 KB at most and has a standard error of 0.8%.
 SKETCH_LOG_REGISTERS = 14
 # Quantiles are off by at most the reciprocal of this in rank.
 QUANTILE_ACCURACY = 2000
-# The copies of a much-repeated row are shared between tasks in runs of this length.
-COPIES_PER_RUN = 10_000
 
 
 def store_function_sketches(raw_samples: DataFrame, path: str) -> None:
@@ -66,29 +63,14 @@ def approx_heavy_functions(raw_samples: DataFrame, min_share: float = 0.005) ->
 
 
 def thin_rows(rows: DataFrame, one_in: int) -> DataFrame:
-    """Keep each row with a chance of 1 in ``one_in``, and each copy of a repeated row on its own.
+    """Keep each row of a Parquet table with a chance of 1 in ``one_in``, as it is scanned.
 
-    The draw hashes a row's values and the number of its copy. It therefore does not depend on the
-    order of the rows, on how they are split into files, or on a task being retried.
+    The draw hashes the row's values and its place in its file. Each copy of a repeated row thus
+    has a draw of its own, which does not depend on how files are split or on a task being retried.
     """
-    # The hash passes over nulls, so it is also told where they are.
-    identity = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    copies, first = F.col("_copies"), F.col("_first")
-
-    def is_drawn(copy: Column) -> Column:
-        return F.pmod(F.xxhash64("_identity", copy.cast("bigint")), F.lit(one_in)) == 0
-
-    numbers = F.sequence(first, F.least(first + COPIES_PER_RUN - 1, copies))
-    return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"), identity.alias("_identity"))
-        .where((copies > 1) | is_drawn(F.lit(1)))
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_RUN))))
-        .repartition(task_count(rows.sparkSession), "_identity", first)
-        .withColumn("_copy", F.explode(numbers))
-        .where(is_drawn(F.col("_copy")))
-        .select(*rows.columns)
-    )
+    place = rows.metadataColumn("_metadata")
+    draw = F.xxhash64(place["file_name"], place["row_index"], *rows.columns)
+    return rows.where(F.pmod(draw, F.lit(one_in)) == 0)
 
 
 def thinned_sample_profile(raw_samples: DataFrame, path: str, one_in: int = 10) -> DataFrame:

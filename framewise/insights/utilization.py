@@ -18,11 +18,14 @@ def utilization_cube(samples: DataFrame) -> DataFrame:
     """
     dimensions = [*SERIES, "module_name"]
     measures = ["n_rows", *METRICS]
+    sums = [F.coalesce(F.sum(measure), F.lit(0)).alias(measure) for measure in measures]
+    finest = samples.groupBy(*dimensions).agg(F.count("*").alias("n_rows"), *totals(METRICS))
+    cube = finest.cube(*dimensions).agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
+    # Spark's cube has no row for an empty table, so the grand total is an aggregate of its own.
+    grand_total = finest.agg(F.lit(7).alias("rolled_up"), *sums)
     return (
-        samples.groupBy(*dimensions)
-        .agg(F.count("*").alias("n_rows"), *totals(METRICS))
-        .cube(*dimensions)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *(F.sum(m).alias(m) for m in measures))
+        cube.where("rolled_up < 7")
+        .unionByName(grand_total, allowMissingColumns=True)
         .select("rolled_up", *dimensions, *measures, wall_time().alias("wall_time"))
         .withColumn("parallelism", parallelism())
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from framewise.insights import neighbours, queries, sketches
 from tests.building import NAN, frame, line, sample
-from tests.comparing import assert_rows, run_sql
+from tests.comparing import assert_rows, physical_plan, run_sql
 
 CPU = "if(isfinite(cpu_time), cpu_time, 0)"
 
@@ -80,14 +80,19 @@ def test_heavy_functions_match_the_exact_sums(spark, folder):
         assert estimate == pytest.approx(truth[name], abs=0.001 * whole)
 
 
-def test_thinning_draws_for_each_copy_and_ignores_the_layout(spark):
+def test_thinning_draws_for_each_copy_as_it_scans_however_files_are_split(scattered, tmp_path):
     value = F.when(F.col("id") % 3 > 0, F.col("id")).alias("value")
-    rows = spark.range(90_000).select(value)
+    writer = scattered.range(90_000, numPartitions=2).select(value).write
+    writer.option("parquet.block.size", 20_000).parquet(str(tmp_path / "rows"))
+    rows = scattered.read.parquet(str(tmp_path / "rows"))
     kept = sketches.thin_rows(rows, 10).collect()
     copies = sum(row.value is None for row in kept)
     assert copies == pytest.approx(3000, abs=250)
     assert len(kept) - copies == pytest.approx(6000, abs=350)
-    assert_rows(sketches.thin_rows(rows.repartition(7), 10), kept)
+    scattered.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    in_small_splits = sketches.thin_rows(rows, 10)
+    assert_rows(in_small_splits, kept)
+    assert "Exchange" not in physical_plan(in_small_splits)
 
 
 def test_the_thinned_profile_estimates_every_module(spark, folder):

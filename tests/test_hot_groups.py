@@ -6,10 +6,11 @@ import statistics
 
 from pyspark.sql import functions as F
 
+from framewise.insights.suite import reduced_benchmark_suite
 from framewise.operators.components import connected_components
 from framewise.operators.ordered import exact_median, with_preceding
 from framewise.operators.relational import fan_out, join_on, top_per_group, with_group_totals
-from tests.building import frame
+from tests.building import frame, line
 from tests.comparing import assert_rows, physical_plan
 
 
@@ -91,3 +92,13 @@ def test_components_follow_long_chains_and_hubs(spark):
     expected = [(node, 100) for node in range(101, 160)]
     expected += [(node, 0) for node in (*range(1, 20), 50)]
     assert_rows(connected_components(frame(spark, links, "a int, b int")), expected)
+
+
+def test_a_suite_is_the_same_for_any_length_of_shortlist(spark):
+    draw = random.Random(4)
+    rows = [
+        line(f"q{n}", 1, 1, f"f{draw.randrange(12)}", draw.randint(1, 3)) for n in [*range(20)] * 3
+    ]
+    samples = frame(spark, rows, "profile_samples")
+    expected = reduced_benchmark_suite(samples).collect()
+    assert_rows(reduced_benchmark_suite(samples, shortlist_size=4), expected)
