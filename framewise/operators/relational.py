@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from framewise.session import core_count
 
+# The most rows of a few numbers each that are sent to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -30,9 +33,9 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return join_on(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast, if counting shows that it is small."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
 def fan_out(members: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
