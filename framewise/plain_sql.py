@@ -19,6 +19,5 @@ def _expand(file: Traversable) -> str:
 
 def plain_sql(query: Callable) -> str | None:
     """The statement for a function of a ``queries`` module; None if SQL cannot state its result."""
-    package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    file = resources.files(query.__module__) / "sql" / f"{query.__name__}.sql"
     return _expand(file) if file.is_file() else None

@@ -135,6 +135,7 @@ def test_side_by_side_queries_spread_the_vectors_over_columns(spark, data_dir):
 
     preview = queries.preview(spark, data_dir)
     assert preview.columns[:3] == ["Average_of_CPU_Time", "CPU_Time_1", "CPU_Time_10"]
+    assert preview.columns == sorted([*columns, "Average_of_CPU_Time", "Skewness_of_CPU_Time"])
     first = sorted(expected, key=lambda row: (*row[:2], row[2] or ""))[:20]
     assert_rows(preview.select(*columns), first)
 
