@@ -67,7 +67,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark, folder):
     } == {*ids}
 
 
-@pytest.mark.parametrize(("place", "kept"), enumerate([[], [1, 2], [1], [1, 2], [1, 2]]))
+@pytest.mark.parametrize(("place", "kept"), list(enumerate([[], [1, 2], [1], [1, 2], [1, 2]])))
 def test_a_stage_without_texts_and_without_rows(spark, folder, place, kept):
     _, apply = corpus_pipeline.STAGES[place]
     result = apply(spark, documents(spark, [(1, None), (2, "")]), folder)
