@@ -3,28 +3,39 @@
 Equal lines are merged first. The distinct ones get a signature over their character shingles,
 whose bands put likely matches into common buckets. Matches are verified by their exact Jaccard
 similarity, and a distributed union-find joins them into components.
+
+A distinct line is known by its place: the doc_id and line_no of its first appearance.
 """
 
 import math
-import random
 import string
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from framewise.functions.vectors import let
 from framewise.operators.components import connected_components
-from framewise.operators.relational import join_on, with_computed, with_group_totals
+from framewise.operators.relational import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_small,
+    join_on,
+    with_computed,
+    with_group_totals,
+)
 from framewise.sources.scratch import Stage, stage, staging_area
 
 # Lines are shingled as UTF-32, where a character is found by its position without a scan.
 _CHAR_BYTES = 4
-# One row of the signature's aggregation covers this many shingles, to spread the cost of a row.
+# One row of an aggregation over shingles covers this many, to spread the cost of a row.
 _STRIP = 16
-# Leaders are tried until the unsettled pairs number at most this many for each line involved.
-_PAIRS_PER_LINE = 32
+# Comparing a line with one more leader costs about as much as this many tests of bitmaps.
+_PAIRS_PER_LINE = 512
 # The lines of one bucket that a task compares with the rest of that bucket.
 _LINES_PER_SALT = 128
+# The bitmap of a line's shingles has this many words of 64 bits.
+_BITMAP_WORDS = 64
 
 
 @dataclass(frozen=True)
@@ -41,167 +52,242 @@ class LineMatching:
     bands: int = 10
     rows: int = 4
 
+    @property
+    def n_hashes(self) -> int:
+        return self.bands * self.rows
+
     @property
     def shingle_bytes(self) -> int:
         return self.shingle_chars * _CHAR_BYTES
 
 
-def _trimmed(line: Column | str) -> Column:
-    return F.btrim(line, F.lit(string.whitespace))
+def _trimmed(line: Column) -> Column:
+    """Spark's trim reads a whole line, so it is called only where an end may be white space."""
+    first, last = (F.substring(line.cast("binary"), end, 1) for end in (1, -1))
+    trimmed = F.btrim(line, F.lit(string.whitespace))
+    return F.when(F.least(first, last) > b" ", line).otherwise(trimmed)
 
 
 def _fixed_width(line: Column | str) -> Column:
     return F.encode(F.make_valid_utf8(line), "UTF-32")
 
 
-def _last_start(chars: str, matching: LineMatching) -> Column:
+def _last_start(chars: Column | str, matching: LineMatching) -> Column:
     """Where the last shingle begins. A line shorter than a shingle is its own only shingle."""
     return F.greatest(F.lit(1), F.length(chars) - (matching.shingle_bytes - 1))
 
 
-def _shingle(chars: str, start: Column, matching: LineMatching) -> Column:
+def _shingle(chars: Column | str, start: Column, matching: LineMatching) -> Column:
     return F.substring(chars, start, F.lit(matching.shingle_bytes))
 
 
+def _starts(chars: Column | str, matching: LineMatching, step: int = 1) -> Column:
+    return F.sequence(F.lit(1), _last_start(chars, matching), F.lit(step * _CHAR_BYTES))
+
+
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each distinct non-blank line, with its number of copies and the place of the first."""
+    """Each distinct non-blank line, with its place and the two halves of a 128-bit digest."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = with_computed(lines, line=_trimmed("line")).where(F.col("line") != "")
-    first = F.min(F.struct("doc_id", "line_no")).alias("first")
-    distinct = lines.groupBy("line").agg(first, F.count("*").alias("copies"))
-    return distinct.select("line", "first.*", "copies")
+    lines = with_computed(lines, line=_trimmed(F.col("line"))).where(F.col("line") != "")
+    digest = [F.xxhash64(F.lit(half), "line").alias(f"digest_{half}") for half in (0, 1)]
+    distinct = lines.groupBy(*digest).agg(F.min(F.struct(*lines.columns)).alias("first"))
+    return distinct.select("digest_0", "digest_1", "first.*")
+
 
+def _shingle_hashes(line: str, matching: LineMatching) -> Column:
+    """A 64-bit hash of each of a line's shingles."""
+
+    def hashes(chars: Column) -> Column:
+        starts = _starts(chars, matching)
+        return F.transform(starts, lambda start: F.xxhash64(_shingle(chars, start, matching)))
 
-def _with_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Replace each distinct line by an id and the buckets of its signature's bands.
+    # A lambda would copy a binary column for every element, but not a value that is bound by let.
+    return let(_fixed_width(line), hashes)
 
-    Every shingle is hashed once, and each MinHash permutation flips a fixed set of the hash's bits.
+
+def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each distinct line's place and its MinHash values, some of which may be null.
+
+    Every shingle is hashed once, and each permutation flips a fixed set of the hash's bits. These
+    are spread evenly, so each brings another bin of hashes to the front, as in one permutation
+    hashing (Li et al., 2012). A minimum is sought only in that bin, and is null if it is empty.
+    The lines are still partitioned by their digest, so this needs no shuffle.
     """
-    place = ["doc_id", "line_no", "copies"]
-    last = _last_start("chars", matching)
-    starts = F.sequence(F.lit(1), last, F.lit(_STRIP * _CHAR_BYTES))
-    strips = lines.select(*place, _fixed_width("line").alias("chars"))
-    strips = strips.select("*", last.alias("last"), F.explode(starts).alias("start"))
-    hashes = {
-        f"hash_{i}": F.hash(
-            _shingle("chars", F.least(F.col("start") + i * _CHAR_BYTES, "last"), matching)
-        )
-        for i in range(_STRIP)
-    }
-    masks = random.Random(0).sample(range(1 - 2**31, 2**31), matching.bands * matching.rows)
-    minima = [
-        F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))") for mask in masks
-    ]
-    bands = [F.xxhash64(F.lit(i), *minima[i :: matching.bands]) for i in range(matching.bands)]
-    signed = strips.withColumns(hashes).groupBy(*place).agg(F.array(*bands).alias("buckets"))
-    return signed.withColumn("line_id", F.monotonically_increasing_id())
-
-
-def _with_leaders(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several lines, each with its bucket's most copied line."""
-    leaders = members.groupBy("bucket").agg(
-        F.max_by("line_id", "copies").alias("leader"), F.count("*").alias("size")
+    keys = lines.drop("line").columns
+    strips = lines.select(*keys, _fixed_width("line").alias("chars")).select(
+        "*",
+        _last_start("chars", matching).alias("last"),
+        F.explode(_starts("chars", matching, _STRIP)).alias("start"),
     )
-    return join_on(members, leaders.where("size > 1").drop("size"), ["bucket"])
+    starts = (F.least(F.col("start") + i * _CHAR_BYTES, "last") for i in range(_STRIP))
+    hashes = {f"hash_{i}": F.hash(_shingle("chars", at, matching)) for i, at in enumerate(starts)}
+    bin_end = (2**33 >> matching.n_hashes.bit_length()) - 2**31
 
+    def minimum(number: int) -> str:
+        mask = 2**31 - 1 - number * 2**32 // matching.n_hashes
+        permuted = ", ".join(f"{name} ^ {mask}" for name in hashes)
+        return f"min(least({bin_end}, {permuted})) AS min_{number}"
 
-def _texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Look up the text of each line in the document where it first appears."""
-    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("line_id", "line_no")).alias("at"))
-    found = with_computed(docs.join(wanted, "doc_id"), text=F.split("text", "\n"))
+    numbers = range(matching.n_hashes)
+    signed = strips.withColumns(hashes).groupBy(*keys).agg(*(F.expr(minimum(n)) for n in numbers))
+    signature = f"array({', '.join(f'if(min_{n} < {bin_end}, min_{n}, NULL)' for n in numbers)})"
+    return signed.selectExpr("doc_id", "line_no", f"{signature} AS signature")
 
-    def look_up(at: Column) -> Column:
-        line = _trimmed(F.get("text", at["line_no"]))
-        return F.struct(at["line_id"].alias("line_id"), line.alias("line"))
 
-    return found.select(F.inline(F.transform("at", look_up)))
+def _with_buckets(signatures: DataFrame, matching: LineMatching) -> DataFrame:
+    """Replace each signature by the buckets of its bands.
 
+    An empty bin borrows from the next one that is not (Shrivastava and Li, 2014). The values of a
+    band lie far apart, so that they seldom come from one shingle.
+    """
+    numbers = range(matching.n_hashes)
+    following = ", ".join(f"get(twice, place + {step})" for step in numbers[1:])
+    filled = F.expr(f"transform(signature, (own, place) -> coalesce(own, {following or 0}))")
+    signatures = with_computed(signatures, twice=F.concat("signature", "signature"))
+    bands = (
+        F.xxhash64(F.lit(band), *(F.get("filled", n) for n in numbers[band :: matching.bands]))
+        for band in range(matching.bands)
+    )
+    banded = signatures.withColumn("filled", filled).withColumn("buckets", F.array(*bands))
+    return banded.select("doc_id", "line_no", "buckets")
 
-def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The distinct pairs of line ids whose shingle sets are similar enough."""
 
-    def shingles(chars: str) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(chars, matching), F.lit(_CHAR_BYTES))
-        return F.transform(starts, lambda start: F.xxhash64(_shingle(chars, start, matching)))
+def _candidates(docs: DataFrame, lines: DataFrame, stage_here: Stage) -> DataFrame:
+    """The lines that share a bucket: their place, text, shared buckets and label.
 
-    ends = pairs.columns
-    pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
-    pairs = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
-    pairs = with_computed(pairs, one=_fixed_width("one"), other=_fixed_width("other"))
-    pairs = with_computed(pairs, one=shingles("one"), other=shingles("other"))
-    jaccard = F.size(F.array_intersect("one", "other")) / F.size(F.array_union("one", "other"))
-    scored = with_computed(pairs, jaccard=jaccard)
-    return scored.where(F.col("jaccard") >= matching.threshold).select("a", "b")
+    A label ranks a line by the size of its buckets, which is greatest at the centre of a group of
+    near copies. A line takes over the higher label of one that it is shown to match.
+    """
+    members = lines.select("doc_id", "line_no", F.explode("buckets").alias("bucket"))
+    shared = stage_here(members.groupBy("bucket").count().where("count > 1"))
+    wanted = stage_here(
+        members.join(broadcast_if_small(shared), "bucket")
+        .repartition("doc_id")
+        .groupBy("doc_id", "line_no")
+        .agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("line_no", "company", "buckets")).alias("wanted"))
+    )
+
+    def look_up(line: Column) -> Column:
+        place = F.struct("doc_id", line["line_no"].alias("line_no")).alias("place")
+        label = F.struct(line["company"].alias("company"), place).alias("label")
+        text = _trimmed(F.get("text", line["line_no"])).alias("line")
+        return F.struct(place, text, line["buckets"].alias("buckets"), label)
 
+    if wanted.count() <= MAX_BROADCAST_ROWS:
+        docs = docs.join(F.broadcast(wanted.select("doc_id")), "doc_id", "left_semi")
+    found = docs.join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    found = with_computed(found, text=F.split("text", "\n"))
+    return stage_here(found.select(F.inline(F.transform("wanted", look_up))))
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Retire the leaders, and keep the buckets whose other lines lie in several components.
 
-    Each row gets its component, the bucket's largest component (majority), and the bucket's
-    number of lines outside that one (n_minority).
+def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """The distinct rows in which the lines at place and at other have similar sets of shingles."""
+    both = pairs.distinct().join(texts.toDF("other", "b"), "other")
+    both = both.join(texts.toDF("place", "a"), "place")
+    both = with_computed(both, a=_shingle_hashes("a", matching), b=_shingle_hashes("b", matching))
+    jaccard = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
+    scored = with_computed(both, jaccard=jaccard)
+    return scored.where(F.col("jaccard") >= matching.threshold).select(*pairs.columns)
+
+
+def _unsettled(led: DataFrame, links: DataFrame) -> DataFrame:
+    """Pass on the leaders' labels and retire them. Keep the buckets that still have several labels.
+
+    Each row gets its bucket's commonest label (majority), and the number of lines with another one.
     """
-    rest = members.where("line_id != leader").drop("leader")
-    rest = rest.join(components.toDF("line_id", "component"), "line_id", "left")
-    rest = rest.withColumn("component", F.coalesce("component", "line_id"))
-    sizes = rest.groupBy("bucket", "component").count()
-    buckets = sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("majority"),
+    taken = links.groupBy("place").agg(F.max("other_label").alias("taken"))
+    rest = led.where("place != other").join(taken, "place", "left")
+    rest = rest.select("bucket", "place", F.greatest("label", "taken").alias("label"))
+    buckets = rest.groupBy("bucket", "label").count().groupBy("bucket")
+    buckets = buckets.agg(
+        F.max(F.struct("count", "label"))["label"].alias("majority"),
         (F.sum("count") - F.max("count")).alias("n_minority"),
     )
     return join_on(rest, buckets.where("n_minority > 0"), ["bucket"])
 
 
-def _pairs_across_components(unsettled: DataFrame) -> DataFrame:
-    """Pair each line outside its bucket's majority with that bucket's lines of other components."""
-    salts = F.ceil(F.col("n_minority") / _LINES_PER_SALT)
-    one = unsettled.where("component != majority")
-    one = one.withColumn("salt", F.pmod(F.xxhash64("line_id"), salts)).alias("one")
-    other = unsettled.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).alias("other")
-    pairs = one.join(other, ["bucket", "salt"])
-    pairs = pairs.where("other.component = other.majority OR other.component < one.component")
-    return pairs.select("one.line_id", "other.line_id").toDF("a", "b")
+def _bitmaps(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Replace each line by its number of distinct shingles, and a bitmap where each flips a bit."""
+    keys = [*lines.drop("line").columns, "size"]
+    sets = with_computed(lines, shingles=F.array_distinct(_shingle_hashes("line", matching)))
+    strips = sets.selectExpr(
+        "*", "size(shingles) AS size", f"explode(sequence(0, size(shingles) - 1, {_STRIP})) AS at"
+    )
+    flips = {}
+    for i in range(_STRIP):
+        shingle = f"get(shingles, at + {i})"
+        flips[f"word_{i}"] = F.expr(f"coalesce(pmod(shiftright({shingle}, 6), {_BITMAP_WORDS}), 0)")
+        flips[f"bit_{i}"] = F.expr(f"coalesce(shiftleft(1L, int({shingle} & 63)), 0)")
+
+    def word(number: int) -> Column:
+        flipped = " ^ ".join(f"if(word_{i} = {number}L, bit_{i}, 0L)" for i in range(_STRIP))
+        return F.expr(f"bit_xor({flipped})").alias(f"w{number}")
+
+    bitmap = F.struct(*map(word, range(_BITMAP_WORDS)))
+    return strips.withColumns(flips).groupBy(*keys).agg(bitmap.alias("bitmap"))
+
+
+def _remaining_pairs(unsettled: DataFrame, bitmaps: DataFrame, matching: LineMatching) -> DataFrame:
+    """The lines of one bucket that have different labels, and whose bitmaps allow a match.
+
+    Each differing bit stands for a shingle that only one line has, so no match is lost (Sandes et
+    al., 2020). Lines that merely share a long passage are thus never put out as pairs, and the
+    others only by the first bucket that they share.
+    """
+    members, salts = unsettled.join(bitmaps, "place"), F.ceil(F.col("n_minority") / _LINES_PER_SALT)
+    one = members.where("label != majority").withColumn("salt", F.pmod(F.hash("place"), salts))
+    other = members.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    differing = (f"bit_count(a.bitmap.w{i} ^ b.bitmap.w{i})" for i in range(_BITMAP_WORDS))
+    allowed = (1 - matching.threshold) / (1 + matching.threshold) * F.expr("a.size + b.size")
+    is_close = F.expr(" + ".join(differing)) <= allowed + 1e-6
+    is_first = F.expr("bucket = array_min(array_intersect(a.buckets, b.buckets))")
+    return (
+        one.alias("a")
+        .join(other.alias("b"), ["bucket", "salt"])
+        .where(F.expr("b.label = b.majority OR b.label < a.label") & is_close & is_first)
+        .selectExpr("a.place", "b.place AS other")
+    )
 
 
-def _components(
-    members: DataFrame, texts: DataFrame, matching: LineMatching, stage_here: Stage
-) -> DataFrame:
-    """The components that verifying every pair of every bucket would give, without doing so.
+def _links(candidates: DataFrame, matching: LineMatching, stage_here: Stage) -> DataFrame:
+    """Links that connect what verifying every pair of every bucket would, without doing so.
 
-    Lines are compared with their bucket's leader, which settles a group of near copies at linear
-    cost. Lines that are then in one component need no comparison, and only the others get one.
+    Lines are compared with a leader of their bucket, which settles a group of near copies at
+    linear cost. Lines that then share a label need no comparison, and only the others get one.
     """
-    links, n_pairs_before = None, math.inf
+    texts = candidates.select("place", "line")
+    members = candidates.select(F.explode("buckets").alias("bucket"), "place", "label")
+    links, may_lead, n_pairs_before = [], F.lit(True), math.inf
     while True:
-        pairs = members.where("line_id != leader").select("line_id", "leader")
-        found = _verified(pairs, texts, matching)
-        links = connected_components(found if links is None else found.union(links))
-        unsettled = stage_here(_unsettled(members, links))
-        n_lines, n_pairs = unsettled.agg(F.count("*"), F.sum("n_minority")).first()
-        if n_lines == 0:
-            return links
-        if n_pairs <= _PAIRS_PER_LINE * n_lines or n_pairs > n_pairs_before / 2:
-            found = _verified(_pairs_across_components(unsettled), texts, matching)
-            return connected_components(found.union(links))
-        members = stage_here(_with_leaders(unsettled.select("bucket", "line_id", "copies")))
+        leader = F.max(F.when(may_lead, F.struct("label", "place")))
+        leader = leader["place"].alias("other"), leader["label"].alias("other_label")
+        led = stage_here(with_group_totals(members, ["bucket"], *leader))
+        pairs = led.where("label != other_label").select("place", "other", "other_label")
+        links.append(stage_here(_verified(pairs, texts, matching)))
+        members, may_lead = stage_here(_unsettled(led, links[-1])), F.expr("label != majority")
+        n_lines, n_pairs = members.agg(F.count("*"), F.sum("n_minority")).first()
+        if n_lines == 0 or n_pairs <= _PAIRS_PER_LINE * n_lines or n_pairs > n_pairs_before / 2:
+            break
         n_pairs_before = n_pairs
+    if n_lines:
+        lines = members.groupBy("place").agg(F.collect_list("bucket").alias("buckets"))
+        bitmaps = stage_here(_bitmaps(texts.join(lines, "place"), matching))
+        links.append(_verified(_remaining_pairs(members, bitmaps, matching), texts, matching))
+    return reduce(DataFrame.union, (part.select("place", "other") for part in links))
 
 
 def _kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """For each doc_id, the numbers of its lines that are the first of their component."""
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     with staging_area(docs.sparkSession) as stage_here:
-        lines = stage_here(_with_buckets(_distinct_lines(docs), matching))
-        members = lines.select(F.explode("buckets").alias("bucket"), "line_id", "copies")
-        members = stage_here(_with_leaders(members))
-        texts = stage_here(_texts(docs, lines.join(members, "line_id", "left_semi")))
-        components = _components(members, texts, matching, stage_here)
-
-        linked = components.union(components.select("component", "component").distinct())
-        linked = lines.join(linked.toDF("line_id", "component"), "line_id")
-        first = F.min_by("line_id", F.struct("doc_id", "line_no")).alias("first")
-        later = with_group_totals(linked, ["component"], first).where("line_id != first")
-        kept = lines.join(later.select("line_id"), "line_id", "left_anti").repartition("doc_id")
-        return stage(kept.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
+        lines = stage_here(_with_buckets(_signatures(_distinct_lines(docs), matching), matching))
+        links = _links(_candidates(docs, lines, stage_here), matching, stage_here)
+        later = connected_components(links).selectExpr("node.doc_id", "node.line_no AS later")
+        numbers = lines.drop("buckets").unionByName(later, allowMissingColumns=True)
+        kept = F.array_except(F.collect_list("line_no"), F.collect_list("later"))
+        return stage(numbers.repartition("doc_id").groupBy("doc_id").agg(kept.alias("kept")))
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
