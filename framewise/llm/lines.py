@@ -9,6 +9,7 @@ A distinct line is known by its place: the doc_id and line_no of its first appea
 
 import math
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,11 +31,13 @@ from framewise.sources.scratch import Stage, stage, staging_area
 _CHAR_BYTES = 4
 # One row of an aggregation over shingles covers this many, to spread the cost of a row.
 _STRIP = 16
+# The bits of a hash that rank a shingle within its bin.
+_RANK_BITS = 40
 # Comparing a line with one more leader costs about as much as this many tests of bitmaps.
 _PAIRS_PER_LINE = 512
 # The lines of one bucket that a task compares with the rest of that bucket.
 _LINES_PER_SALT = 128
-# The bitmap of a line's shingles has this many words of 64 bits.
+# The bitmap of a line's shingles has this many words of 64 bits, a power of two.
 _BITMAP_WORDS = 64
 
 
@@ -105,13 +108,22 @@ def _shingle_hashes(line: str, matching: LineMatching) -> Column:
     return let(_fixed_width(line), hashes)
 
 
+def _occupied(bins: Iterable[str]) -> Column:
+    """One bit for each of a strip's bins, modulo 64, given as SQL expressions."""
+    return F.expr(" | ".join(f"shiftleft(1L, int({number}))" for number in bins))
+
+
+def _where_occupied(aggregate: str, number: int) -> Column:
+    """A bin's aggregate, skipping the strips that have nothing for it, as most have not."""
+    return F.expr(f"{aggregate} FILTER (WHERE occupied & shiftleft(1L, {number}) != 0)")
+
+
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each distinct line's place and its MinHash values, some of which may be null.
 
-    Every shingle is hashed once, and each permutation flips a fixed set of the hash's bits. These
-    are spread evenly, so each brings another bin of hashes to the front, as in one permutation
-    hashing (Li et al., 2012). A minimum is sought only in that bin, and is null if it is empty.
-    The lines are still partitioned by their digest, so this needs no shuffle.
+    Every shingle is hashed once, the hashes are dealt to equal bins, and each bin gives its minimum
+    or null if it is empty: one permutation hashing (Li et al., 2012). The lines are still
+    partitioned by their digest, so this needs no shuffle.
     """
     keys = lines.drop("line").columns
     strips = lines.select(*keys, _fixed_width("line").alias("chars")).select(
@@ -120,18 +132,22 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
         F.explode(_starts("chars", matching, _STRIP)).alias("start"),
     )
     starts = (F.least(F.col("start") + i * _CHAR_BYTES, "last") for i in range(_STRIP))
-    hashes = {f"hash_{i}": F.hash(_shingle("chars", at, matching)) for i, at in enumerate(starts)}
-    bin_end = (2**33 >> matching.n_hashes.bit_length()) - 2**31
+    hashes = {
+        f"hash_{i}": F.shiftrightunsigned(F.xxhash64(shingle), 64 - _RANK_BITS) * matching.n_hashes
+        for i, shingle in enumerate(_shingle("chars", start, matching) for start in starts)
+    }
+    # A generator starts a new method in Spark's code. The JVM would not compile a longer one.
+    strips = strips.withColumns(hashes).select(*keys, *hashes, F.explode(F.array(F.lit(0))))
+    occupied = _occupied(f"shiftright({name}, {_RANK_BITS})" for name in hashes)
 
-    def minimum(number: int) -> str:
-        mask = 2**31 - 1 - number * 2**32 // matching.n_hashes
-        permuted = ", ".join(f"{name} ^ {mask}" for name in hashes)
-        return f"min(least({bin_end}, {permuted})) AS min_{number}"
+    def minimum(number: int) -> Column:
+        # Clearing the bin's number puts its own hashes below all others.
+        ranks = ", ".join(f"{name} ^ {number << _RANK_BITS}L" for name in hashes)
+        return _where_occupied(f"min(least({1 << _RANK_BITS}L, {ranks}))", number)
 
-    numbers = range(matching.n_hashes)
-    signed = strips.withColumns(hashes).groupBy(*keys).agg(*(F.expr(minimum(n)) for n in numbers))
-    signature = f"array({', '.join(f'if(min_{n} < {bin_end}, min_{n}, NULL)' for n in numbers)})"
-    return signed.selectExpr("doc_id", "line_no", f"{signature} AS signature")
+    signature = F.array(*map(minimum, range(matching.n_hashes))).alias("signature")
+    signed = strips.withColumn("occupied", occupied).groupBy(*keys).agg(signature)
+    return signed.select("doc_id", "line_no", "signature")
 
 
 def _with_buckets(signatures: DataFrame, matching: LineMatching) -> DataFrame:
@@ -143,6 +159,9 @@ def _with_buckets(signatures: DataFrame, matching: LineMatching) -> DataFrame:
     numbers = range(matching.n_hashes)
     following = ", ".join(f"get(twice, place + {step})" for step in numbers[1:])
     filled = F.expr(f"transform(signature, (own, place) -> coalesce(own, {following or 0}))")
+    # No value is negative, and a search that finds nothing gives null only if it met a null.
+    has_gaps = F.array_contains("signature", -1).isNull()
+    filled = F.when(has_gaps, filled).otherwise(F.col("signature"))
     signatures = with_computed(signatures, twice=F.concat("signature", "signature"))
     bands = (
         F.xxhash64(F.lit(band), *(F.get("filled", n) for n in numbers[band :: matching.bands]))
@@ -215,18 +234,21 @@ def _bitmaps(lines: DataFrame, matching: LineMatching) -> DataFrame:
     strips = sets.selectExpr(
         "*", "size(shingles) AS size", f"explode(sequence(0, size(shingles) - 1, {_STRIP})) AS at"
     )
-    flips = {}
-    for i in range(_STRIP):
-        shingle = f"get(shingles, at + {i})"
-        flips[f"word_{i}"] = F.expr(f"coalesce(pmod(shiftright({shingle}, 6), {_BITMAP_WORDS}), 0)")
-        flips[f"bit_{i}"] = F.expr(f"coalesce(shiftleft(1L, int({shingle} & 63)), 0)")
+    # Places past the last shingle get a bit that lies beyond the bitmap.
+    n_bits = 64 * _BITMAP_WORDS
+    bits = {
+        f"bit_{i}": F.expr(f"coalesce(int(get(shingles, at + {i}) & {n_bits - 1}), {n_bits})")
+        for i in range(_STRIP)
+    }
 
     def word(number: int) -> Column:
-        flipped = " ^ ".join(f"if(word_{i} = {number}L, bit_{i}, 0L)" for i in range(_STRIP))
-        return F.expr(f"bit_xor({flipped})").alias(f"w{number}")
+        flips = (f"if(shiftright({bit}, 6) = {number}, shiftleft(1L, {bit}), 0L)" for bit in bits)
+        flipped = _where_occupied(f"bit_xor({' ^ '.join(flips)})", number)
+        return F.coalesce(flipped, F.lit(0)).alias(f"w{number}")
 
-    bitmap = F.struct(*map(word, range(_BITMAP_WORDS)))
-    return strips.withColumns(flips).groupBy(*keys).agg(bitmap.alias("bitmap"))
+    occupied = _occupied(f"shiftright({bit}, 6)" for bit in bits)
+    strips = strips.withColumns(bits).withColumn("occupied", occupied)
+    return strips.groupBy(*keys).agg(F.struct(*map(word, range(_BITMAP_WORDS))).alias("bitmap"))
 
 
 def _remaining_pairs(unsettled: DataFrame, bitmaps: DataFrame, matching: LineMatching) -> DataFrame:
