@@ -206,9 +206,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     both = pairs.distinct().join(texts.toDF("other", "b"), "other")
     both = both.join(texts.toDF("place", "a"), "place")
     both = with_computed(both, a=_shingle_hashes("a", matching), b=_shingle_hashes("b", matching))
-    jaccard = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
-    scored = with_computed(both, jaccard=jaccard)
-    return scored.where(F.col("jaccard") >= matching.threshold).select(*pairs.columns)
+    both = with_computed(both, n_either=F.size(F.array_union("a", "b")))
+    # The union bounds the intersection, which most dissimilar lines then need not compute.
+    at_most = F.size("a") + F.size("b") - F.col("n_either")
+    n_both = F.size(F.array_intersect("a", "b"))
+    may_match, match = (n / F.col("n_either") >= matching.threshold for n in (at_most, n_both))
+    return both.where(may_match & match).select(*pairs.columns)
 
 
 def _unsettled(led: DataFrame, links: DataFrame) -> DataFrame:
@@ -262,8 +265,9 @@ def _remaining_pairs(unsettled: DataFrame, bitmaps: DataFrame, matching: LineMat
     one = members.where("label != majority").withColumn("salt", F.pmod(F.hash("place"), salts))
     other = members.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     differing = (f"bit_count(a.bitmap.w{i} ^ b.bitmap.w{i})" for i in range(_BITMAP_WORDS))
-    allowed = (1 - matching.threshold) / (1 + matching.threshold) * F.expr("a.size + b.size")
-    is_close = F.expr(" + ".join(differing)) <= allowed + 1e-6
+    allowed = (1 - matching.threshold) / (1 + matching.threshold) * F.expr("a.size + b.size") + 1e-6
+    is_near_in_size = F.expr("abs(a.size - b.size)") <= allowed
+    is_close = is_near_in_size & (F.expr(" + ".join(differing)) <= allowed)
     is_first = F.expr("bucket = array_min(array_intersect(a.buckets, b.buckets))")
     return (
         one.alias("a")
