@@ -327,7 +327,8 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     result, and a row without a doc_id takes no part and stays as it is.
     """
     rows = docs.select("doc_id", F.struct("*").alias("document"))
-    rows = rows.join(_kept_lines(docs, matching), "doc_id", "left")
+    # Line numbers are far smaller than texts, and hashing them spares sorting the texts.
+    rows = rows.join(_kept_lines(docs, matching).hint("shuffle_hash"), "doc_id", "left")
     rows = with_computed(
         rows, lines=F.split("document.text", "\n"), kept=F.coalesce("kept", F.array())
     )
