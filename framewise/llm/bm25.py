@@ -44,10 +44,11 @@ class Bm25Index:
         weight = rarity[term] * frequency * (K1 + 1) / (frequency + damping[entry])
         own_score = np.bincount(entry, weight)
         self._numbers = np.argsort(own_score, kind="stable")
+        self._places = np.argsort(self._numbers)
 
         # Every list ends in a posting without weight for an entry past the last.
         stops = np.arange(len(vocabulary)) << 32 | self._end
-        keys = np.concatenate([term << 32 | np.argsort(self._numbers)[entry], stops])
+        keys = np.concatenate([term << 32 | self._places[entry], stops])
         order = np.argsort(keys)
         self._keys = keys[order]
         self._term, self._entry = self._keys >> 32, self._keys & 0xFFFFFFFF
@@ -74,6 +75,12 @@ class Bm25Index:
         """The term number of each hashed word, or -1 if no entry has the word."""
         return self._vocabulary.get_indexer(words)
 
+    def scores(self, terms: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """What the given entries score for the terms of one query, however little that is."""
+        sought = sorted_distinct(terms) << 32 | self._places[entries, None]
+        posting = np.searchsorted(self._keys, sought)
+        return (self._weight[posting] * (self._keys[posting] == sought)).sum(axis=1)
+
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[Matches]:
         """The query, entry and score of all matches, for pairs of a query and one of its terms."""
         pairs = sorted_distinct(queries << 32 | terms)

@@ -1,8 +1,9 @@
 """Finding the training documents that hold a benchmark's test items.
 
 The items are indexed for BM25, and every passage of every document is a query. What it retrieves
-is verified by how much of the question and of the answer the document repeats. The index travels
-to the documents, so the corpus is read without a shuffle.
+is verified by how much of the question and of the answer the document repeats. A short quotation
+of a long item scores little, so the items' runs of words have an exact index as well. Both indexes
+travel to the documents, so the corpus is read without a shuffle.
 """
 
 import math
@@ -13,13 +14,20 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from framewise.llm.arrays import covered, enumerate_groups, hash_windows, running_total
+from framewise.llm.arrays import (
+    covered,
+    enumerate_groups,
+    hash_windows,
+    running_total,
+    sorted_distinct,
+)
 from framewise.llm.bm25 import Bm25Index
 from framewise.llm.words import Words, byte_classes, chunks
 from framewise.operators.relational import fill_cores
@@ -31,7 +39,8 @@ _STRIDE = 64
 
 _AT_PUNCTUATION = byte_classes(string.whitespace + string.punctuation)
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
-_ANSWER_MARK = r"(?i)\s(?:answer|solution)\s*:"
+_ANSWER_WORDS = ("answer", "solution")
+_ANSWER_MARK = rf"(?i)\s(?:{'|'.join(_ANSWER_WORDS)})\s*:"
 _LEAK = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -53,12 +62,20 @@ class LeakRule:
     The overlap of a question or answer is the share of its words that lie in a run of ``ngram``
     words found near that passage; if it has fewer words, it must be found whole. Both overlaps
     must reach their minimum. Set that of the answer to 0 to catch questions on their own.
+
+    Whatever its score and overlaps, a document also holds an item if it repeats ``min_run`` of the
+    item's words in a row, be they of the question, the answer or both.
     """
 
     min_score: float = 0.4
     ngram: int = 4
     min_question_overlap: float = 0.5
     min_answer_overlap: float = 0.5
+    min_run: int = 8
+
+    def __post_init__(self):
+        if self.min_run < self.ngram:
+            raise ValueError("min_run must be at least ngram")
 
 
 def split_answers(benchmark: DataFrame) -> DataFrame:
@@ -97,6 +114,29 @@ def _overlap(part: np.ndarray, text: np.ndarray, ngram: int) -> tuple[float | No
     return covered(here, here + width, len(part)).mean(), covered(there, there + width, len(text))
 
 
+class _RunIndex:
+    """Every run of ``width`` words of the items, with the numbers of the items that have it."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray, np.ndarray]], width: int):
+        # A quotation may go on from the question to the answer with or without the mark between.
+        marks, runs = _hashed(pa.chunked_array([["", *_ANSWER_WORDS]])), []
+        for _, question, answer in items:
+            forms = [np.r_[question, mark, answer] for mark in marks] if len(answer) else [question]
+            runs.append(sorted_distinct(np.concatenate([hash_windows(x, width) for x in forms])))
+        run, distinct = pd.factorize(np.concatenate(runs))
+        self._width, self._runs = width, pd.Index(distinct)
+        self._items = np.repeat(np.arange(len(items)), list(map(len, runs)))[np.argsort(run)]
+        self._offsets = running_total(np.bincount(run))
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where a run starts among the hashed words, once for each item that has it, and which."""
+        run = self._runs.get_indexer(hash_windows(words, self._width))
+        starts = np.flatnonzero(run >= 0)
+        first, stop = self._offsets[run[starts]], self._offsets[run[starts] + 1]
+        hit, number = enumerate_groups(stop - first)
+        return starts[hit], self._items[first[hit] + number]
+
+
 class _Benchmark:
     """Test items, as their id and the hashed words of question and answer, with their index."""
 
@@ -108,11 +148,12 @@ class _Benchmark:
         part = running_total(n_parts)[item] + place * n_parts[item] // lengths[item]
         self._item_of_part = enumerate_groups(n_parts)[0]
         self._index = Bm25Index(part, np.concatenate([x for _, *both in items for x in both]))
+        self._first_part = running_total(n_parts)
+        self._runs = _RunIndex(items, rule.min_run)
 
-    def _retrieve(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], list]:
+    def _retrieve(self, words: Words, terms: np.ndarray) -> dict[tuple[int, int], list]:
         """For pairs of a text and an item, the start and score of each passage that found it."""
         n_passages = np.maximum(-(-words.counts // _STRIDE) - 1, 1)
-        terms = self._index.terms(hashes)
         known = np.flatnonzero(terms >= 0)
         text, place = (column[known] for column in enumerate_groups(words.counts))
         first, stride = running_total(n_passages)[text], place // _STRIDE
@@ -127,7 +168,24 @@ class _Benchmark:
                 found[text[passage], self._item_of_part[part]].append((start, score))
         return found
 
-    def _verify(self, item: int, text: np.ndarray, passages: list) -> dict | None:
+    def _quotations(
+        self, words: Words, hashes: np.ndarray, terms: np.ndarray
+    ) -> dict[tuple[int, int], list]:
+        """Like `_retrieve`, for the passages in which a run of an item's words starts."""
+        starts, items = self._runs.find(hashes)
+        rows = np.searchsorted(words.offsets, starts, side="right") - 1
+        last_passage = np.maximum(-(-words.counts[rows] // _STRIDE) - 2, 0)
+        passages = np.minimum((starts - words.offsets[rows]) // _STRIDE, last_passage)
+        in_one_text = starts + self._rule.min_run <= words.offsets[rows + 1]
+        hits = np.column_stack([rows, items, passages * _STRIDE])[in_one_text]
+        found = defaultdict(list)
+        for row, item, start in np.unique(hits, axis=0):
+            passage = terms[words.offsets[row] + start : words.offsets[row + 1]][: 2 * _STRIDE]
+            parts = np.arange(*self._first_part[item : item + 2])
+            found[row, item].append((start, self._index.scores(passage[passage >= 0], parts).max()))
+        return found
+
+    def _verify(self, item: int, text: np.ndarray, passages: list, is_quoted: bool) -> dict | None:
         """The evidence that a text holds an item around the given passages, if it does."""
         item_id, question, answer = self._items[item]
         (starts, scores), margin = zip(*passages), len(question) + len(answer)
@@ -136,7 +194,7 @@ class _Benchmark:
         question_overlap, in_question = _overlap(question, nearby, self._rule.ngram)
         answer_overlap, in_answer = _overlap(answer, nearby, self._rule.ngram)
         repeated = np.flatnonzero(in_question | in_answer)
-        if (
+        if not is_quoted and (
             len(repeated) == 0
             or (len(question) and question_overlap < self._rule.min_question_overlap)
             or (len(answer) and answer_overlap < self._rule.min_answer_overlap)
@@ -156,9 +214,12 @@ class _Benchmark:
         for chunk in chunks(batches):
             words = _words(chunk["text"])
             hashes, leaks = words.hashes(), []
-            for (row, item), passages in self._retrieve(words, hashes).items():
+            terms = self._index.terms(hashes)
+            retrieved, quoted = self._retrieve(words, terms), self._quotations(words, hashes, terms)
+            for row, item in retrieved | quoted:
                 text = hashes[words.offsets[row] : words.offsets[row + 1]]
-                if leak := self._verify(item, text, passages):
+                passages = retrieved[row, item] + quoted[row, item]
+                if leak := self._verify(item, text, passages, bool(quoted[row, item])):
                     leaks.append({"doc_id": chunk["doc_id"][row].as_py(), **leak})
             yield pa.RecordBatch.from_pylist(leaks, _LEAK)
 

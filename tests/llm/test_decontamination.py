@@ -62,17 +62,38 @@ def test_questions_and_answers_are_verified_in_any_number_of_shards(spark):
         (5, " ".join(sorted(f"{question} {answer}".split()))),
         (6, f"{prose(37, 'before')} {essay}"),
         (7, " ".join(essay.split()[:70])),
+        (8, " ".join("changed" if n % 8 == 7 else word for n, word in enumerate(words))),
     ]
     docs = documents(spark, docs)
     expected = [
         (1, 1, 1.0, 1.0, 50_000, 50_030),
         (2, 1, 1.0, 1.0, 0, 30),
         (3, 1, 23 / 24, 1.0, 0, 30),
+        (4, 1, 1.0, 0.0, 0, 24),
         (6, 2, 1.0, None, 37, 337),
+        (7, 2, 70 / 300, None, 0, 70),
     ]
     assert_rows(find_leaks(docs, benchmark).drop("score"), expected)
     questions_too = find_leaks(docs, benchmark, LeakRule(min_answer_overlap=0), shard_bytes=3000)
-    assert_rows(questions_too.drop("score"), [*expected, (4, 1, 1.0, 0.0, 0, 24)])
+    assert_rows(questions_too.drop("score"), [*expected, (8, 1, 21 / 24, 0.0, 0, 23)])
+
+
+def test_eight_words_in_a_row_are_a_leak_wherever_they_stand(spark):
+    essay, question, answer = prose(300, "essay").split(), prose(30, "q"), prose(30, "a")
+    benchmark = [(1, " ".join(essay)), (2, f"{question} Answer: {answer}")]
+    benchmark.append((3, " ".join([prose(40, "other"), *essay[:8]])))
+    docs = [
+        (n, " ".join([prose(n, n), *essay[n : n + 8], prose(n % 3 * 50, -n)])) for n in range(293)
+    ]
+    docs.append((300, " ".join([*question.split()[-4:], "Answer:", *answer.split()[:3]])))
+    # Seven words are too few, even if the next document goes on where they end.
+    docs += [(400 + n, " ".join(essay[n : n + 7])) for n in range(0, 70, 7)]
+    leaks = find_leaks(documents(spark, docs), items(spark, benchmark))
+    expected = [*((n, 1, n) for n in range(293)), (0, 3, 0), (300, 2, 0)]
+    assert_rows(leaks.select("doc_id", "item_id", "start"), expected)
+    searched = find_leaks(documents(spark, docs), items(spark, benchmark), LeakRule(min_score=0.01))
+    short = "doc_id IN (0, 3, 30, 300)"
+    assert_rows(leaks.where(short), list(map(tuple, searched.where(short).collect())))
 
 
 def test_an_item_is_found_at_every_offset_and_odd_rows_do_no_harm(spark):

@@ -51,6 +51,15 @@ def test_the_words_of_the_surviving_documents_are_packed(spark, folder):
     assert_rows(packed, [*((n, 150) for n in CLEAN), (20, 62), (21, 60), (50, 10_000)])
 
 
+def test_a_leak_is_dropped_after_line_dedup_took_most_of_its_item(spark, tmp_path):
+    item = "\n".join([text(9, "first"), text(40, "inner"), text(5, "last")])
+    leaking = [(n, f"{text(70, n)} {item} {text(70, -n)}") for n in (60, 61)]
+    documents(spark, [*CLEAN.items(), *leaking]).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark = frame(spark, [(1, item)], CORPUS_SCHEMAS["benchmark"])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {*CLEAN}
+
+
 def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark, folder):
     rows = [*TEXTS.items(), (3, CLEAN[3]), (None, text(40, "no id"))]
     docs = with_clashing_columns(documents(spark, rows))
