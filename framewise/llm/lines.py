@@ -8,6 +8,7 @@ A distinct line is known by its place: the doc_id and line_no of its first appea
 """
 
 import math
+import random
 import string
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -150,19 +151,28 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return signed.select("doc_id", "line_no", "signature")
 
 
+def _probe_order(number: int, n_bins: int) -> list[int]:
+    """A bin, and then all others in a random order of its own, which is the same for every line."""
+    draw = random.Random(number)
+    return sorted(range(n_bins), key=lambda other: (other != number, draw.random()))
+
+
 def _with_buckets(signatures: DataFrame, matching: LineMatching) -> DataFrame:
     """Replace each signature by the buckets of its bands.
 
-    An empty bin borrows from the next one that is not (Shrivastava and Li, 2014). The values of a
-    band lie far apart, so that they seldom come from one shingle.
+    An empty bin borrows from the first filled one in its own order: optimal densification
+    (Shrivastava, 2017). If neighbouring bins borrowed alike, one shingle of a short line could get
+    into every band, and a line without that shingle would then share none.
     """
     numbers = range(matching.n_hashes)
-    following = ", ".join(f"get(twice, place + {step})" for step in numbers[1:])
-    filled = F.expr(f"transform(signature, (own, place) -> coalesce(own, {following or 0}))")
+    orders = ", ".join(
+        f"array({', '.join(map(str, _probe_order(n, matching.n_hashes)))})" for n in numbers
+    )
+    probed = ", ".join(f"get(signature, get(probes, {step}))" for step in numbers)
+    filled = F.expr(f"transform(array({orders}), probes -> coalesce({probed}))")
     # No value is negative, and a search that finds nothing gives null only if it met a null.
     has_gaps = F.array_contains("signature", -1).isNull()
     filled = F.when(has_gaps, filled).otherwise(F.col("signature"))
-    signatures = with_computed(signatures, twice=F.concat("signature", "signature"))
     bands = (
         F.xxhash64(F.lit(band), *(F.get("filled", n) for n in numbers[band :: matching.bands]))
         for band in range(matching.bands)

@@ -2,6 +2,8 @@
 
 import random
 import re
+import string
+from collections import Counter
 
 from framewise.llm.lines import LineMatching, dedup_lines
 from tests.comparing import assert_rows, recorded_plans
@@ -52,6 +54,18 @@ def test_the_default_bands_find_pairs_just_above_the_threshold(spark):
     assert all(row.document.text.startswith(pairs[row.document.doc_id][0]) for row in result)
 
 
+def test_the_default_bands_find_short_pairs_as_well(spark):
+    draw, lengths, n_pairs = random.Random(2), (12, 17, 22, 27, 32, 37, 40), 1000
+    lines = ["".join(draw.choices(string.ascii_letters, k=n)) for n in lengths * n_pairs]
+    pairs = [(line, line[: -((len(line) - 7) // 5)]) for line in lines]
+    assert all(0.8 <= len(shingles(b)) / len(shingles(a)) < 0.82 for a, b in pairs)
+    pairs.append(("Leave a comment", "Leave a comment:"))
+    result = dedup_lines(documents(spark, enumerate(map("\n".join, pairs)))).collect()
+    found = Counter(len(row.document.text) for row in result if row.n_removed)
+    assert all(found[n] >= 0.98 * n_pairs for n in lengths), sorted(found.items())
+    assert found[len("Leave a comment")] == 1
+
+
 def test_odd_rows(spark):
     long_line, many_lines = prose(30_000, "long") + "😀", "\n".join(["again"] * 20_000)
     rows = [
