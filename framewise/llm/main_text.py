@@ -4,26 +4,56 @@ The token streams of a host's pages are concatenated, and a suffix array over th
 many distinct pages each long substring occurs. Blocks that such repeats cover are boilerplate, and
 the unique runs are the text. Markup settles what repetition cannot: a reader's comment is unique
 but no part of the article, and an article stays one even if another page quotes or copies it.
+
+A host that is too large for one task has a suffix array for each shard of its pages. Their counts
+are summed over the host before any block is judged, so the size of the shards changes no result.
 """
 
 from collections import Counter
-from dataclasses import dataclass
-from itertools import chain
+from collections.abc import Iterator
+from dataclasses import dataclass, fields
+from operator import attrgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from framewise.llm.arrays import covered, doubling_shifts, running_total, sorted_distinct
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from framewise.llm.arrays import (
+    as_lists,
+    covered,
+    doubling_shifts,
+    hash_windows,
+    run_starts,
+    running_total,
+    sorted_distinct,
+)
 from framewise.llm.markup import Block, Page
-from framewise.llm.words import utf8
-from framewise.operators.relational import broadcast_if_small
-from framewise.sources.scratch import stage
+from framewise.llm.words import Words, chunk_slices, utf8
+from framewise.operators.relational import broadcast_if_small, fill_cores
+from framewise.sources.scratch import Stage, stage, staging_area
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _PAGE_OVERHEAD_BYTES = 256
-_RESULT = "page_id long, url string, text string, repeated_share double"
+# A page's tokens are stored in one value, parted by a byte that UTF-8 never uses.
+_SEPARATOR = b"\xff"
+_AT_SEPARATOR = (np.arange(256) != ord(_SEPARATOR)).astype(np.uint8)
+_block_values = attrgetter(*(field.name for field in fields(Block)))
+
+_PAGE = {"page_id": pa.int64(), "url": pa.string(), "host": pa.int64()}
+_PARSED = pa.schema(
+    _PAGE | {"identity": pa.int64(), "tokens": pa.binary(), "blocks": pa.binary()}
+)
+_JUDGED = pa.schema(
+    _PAGE
+    | {"text": pa.string(), "with_template": pa.string(), "repeated_share": pa.float64()}
+    | {"template_lead": pa.int64()}
+)
+_COUNTS = "substrings array<long>, counts array<int>"
+_RESULT = pa.schema(map(_JUDGED.field, ("page_id", "url", "text", "repeated_share")))
 
 
 @dataclass(frozen=True)
@@ -58,22 +88,9 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return suffixes, intervals
 
 
-def _page_counts(pages: list[Page], identities: list[int], depth: int) -> np.ndarray:
-    """For each token, the number of distinct pages that hold the substring starting at it."""
-    lengths = [len(page.tokens) for page in pages]
-    tokens = pa.array(chain.from_iterable(page.tokens for page in pages), pa.large_string())
-    suffixes, intervals = suffix_array(tokens.dictionary_encode().indices.to_numpy(), depth)
-    in_one_page = suffixes + depth <= np.repeat(np.cumsum(lengths), lengths)[suffixes]
-    suffixes, intervals = suffixes[in_one_page], intervals[in_one_page]
-    sightings = sorted_distinct(intervals << 32 | np.repeat(identities, lengths)[suffixes])
-    counts = np.zeros(len(tokens), np.int64)
-    counts[suffixes] = np.bincount(sightings >> 32)[intervals]
-    return counts
-
-
-def _candidates(page: Page) -> list[Block]:
+def _candidates(blocks: list[Block]) -> list[Block]:
     """The blocks that may be main text: if the page declares where that is, only those there."""
-    blocks = [block for block in page.blocks if not block.is_furniture]
+    blocks = [block for block in blocks if not block.is_furniture]
     prose = [block for block in blocks if not block.is_links]
     return [b for b in blocks if b.in_article] or [b for b in prose if b.in_main] or prose
 
@@ -108,43 +125,188 @@ def _article(blocks: list[Block], unique: list[Block]) -> list[Block]:
     return [b for b in blocks if b in unique or b.in_article or b.parent == home]
 
 
-def _extract_host(rows: pa.Table, rule: BoilerplateRule) -> pa.Table:
-    pages = [Page(source.decode(errors="replace")) for source in rows["html"].to_pylist()]
-    candidates = [_candidates(page) for page in pages]
-
-    def text(page: Page, blocks: list[Block]) -> str:
-        return "\n\n".join(" ".join(page.tokens[b.start : b.stop]) for b in blocks)
-
-    # Pages with the same text are one page, or they would turn each other into boilerplate.
-    distinct = {}
-    identities = [distinct.setdefault(t, len(distinct)) for t in map(text, pages, candidates)]
-    counts = _page_counts(pages, identities, rule.min_tokens)
-    offsets = running_total([len(page.tokens) for page in pages]).tolist()
-    most_pages = max(rule.template_pages, rule.template_share * len(distinct))
+def _text(tokens: list[bytes], blocks: list[Block]) -> bytes:
+    return b"\n\n".join(b" ".join(tokens[b.start : b.stop]) for b in blocks)
+
+
+def _parse(rows: pa.Table | pa.RecordBatch) -> pa.Table:
+    """Replace each page's html by its identity, tokens and blocks.
+
+    Pages with the same text have one identity, or they would turn each other into boilerplate.
+    """
+    identities, streams, blocks = [], [], []
+    for source in rows["html"].to_pylist():
+        page = Page(source.decode(errors="replace"))
+        tokens = list(map(str.encode, page.tokens))
+        identities.append(xxhash.xxh3_64_intdigest(_text(tokens, _candidates(page.blocks))))
+        streams.append(_SEPARATOR.join(tokens))
+        blocks.append(np.array(list(map(_block_values, page.blocks)), "<i4").tobytes())
+    parsed = np.array(identities, np.uint64).view(np.int64), streams, blocks
+    return pa.table([*(rows[name] for name in _PAGE), *parsed], schema=_PARSED)
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in chunk_slices(batch["html"]):
+            yield from _parse(batch[rows]).to_batches()
+
+
+class _Substrings:
+    """The substrings of ``depth`` tokens in some parsed pages, known by where they start."""
+
+    def __init__(self, pages: pa.Table, depth: int):
+        self._tokens = tokens = Words.split(pages["tokens"].combine_chunks(), _AT_SEPARATOR)
+        self._pages, self._depth, self.n_tokens = pages, depth, len(tokens)
+        ends = np.repeat(tokens.offsets[1:], tokens.counts)
+        self.in_one_page = np.arange(len(tokens)) + depth <= ends
+
+    def hashes(self, starts: np.ndarray) -> np.ndarray:
+        """Names for substrings that are the same in every shard."""
+        return hash_windows(self._tokens.hashes(), self._depth)[starts].view(np.int64)
+
+    def page_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each start, how many distinct pages hold its substring; and one start of each."""
+        tokens = self._tokens.values.dictionary_encode().indices.to_numpy()
+        suffixes, intervals = suffix_array(tokens, self._depth)
+        whole = self.in_one_page[suffixes]
+        suffixes, intervals = suffixes[whole], intervals[whole]
+        page = np.repeat(pd.factorize(self._pages["identity"].to_numpy())[0], self._tokens.counts)
+        sightings = sorted_distinct(intervals << 32 | page[suffixes])
+        counts = np.zeros(len(tokens), np.int64)
+        counts[suffixes] = np.bincount(sightings >> 32)[intervals]
+        return counts, suffixes[run_starts(intervals)]
+
+
+def _judge(pages: pa.Table, counts: np.ndarray, n_distinct: int, rule: BoilerplateRule) -> pa.Table:
+    """Each page's text, given its substrings' page counts in a host of so many distinct pages.
+
+    with_template is the text if the template stays, or null if no block belongs to it.
+    template_lead is how many more of the article's words are in the template than are not.
+    """
+    most_pages = max(rule.template_pages, rule.template_share * n_distinct)
     repeats, template = _Coverage(counts, 2, rule), _Coverage(counts, most_pages, rule)
+    offset, texts, with_template, shares, leads = 0, [], [], [], []
+    for stream, packed in zip(pages["tokens"].to_pylist(), pages["blocks"].to_pylist()):
+        tokens = stream.split(_SEPARATOR) if stream else []
+        values = np.frombuffer(packed, "<i4").reshape(-1, len(fields(Block)))
+        blocks = [Block(*block) for block in values.tolist()]
+        candidates = _candidates(blocks)
+        own = template.unique(offset, candidates)
+
+        def text(among: list[Block]) -> bytes:
+            return _text(tokens, _article(among, repeats.unique(offset, among)))
+
+        texts.append(text(own))
+        with_template.append(text(candidates) if len(own) < len(candidates) else None)
+        n_repeated = sum(repeats.words(offset, block) for block in blocks)
+        shares.append(n_repeated / max(sum(map(_words, blocks)), 1))
+        n_own, n_all = (sum(_words(b) for b in x if b.in_article) for x in (own, candidates))
+        leads.append(n_all - 2 * n_own)
+        offset += len(tokens)
+    judged = texts, with_template, shares, leads
+    return pa.table([*(pages[name] for name in _PAGE), *judged], schema=_JUDGED)
 
+
+def _extract_host(rows: pa.Table, rule: BoilerplateRule) -> pa.Table:
+    """The result for all pages of a host that fits into one task."""
+    pages = _parse(rows)
+    counts, _ = _Substrings(pages, rule.min_tokens).page_counts()
+    judged = _judge(pages, counts, len(pages["identity"].unique()), rule)
     # A template that outweighs all else is none: the pages are versions of one text.
-    own = list(map(template.unique, offsets, candidates))
-    in_articles = [sum(_words(b) for b in chain(*x) if b.in_article) for x in (own, candidates)]
-    if 2 * in_articles[0] < in_articles[1]:
-        own = candidates
-
-    texts, shares = [], []
-    for page, offset, blocks in zip(pages, offsets, own):
-        texts.append(text(page, _article(blocks, repeats.unique(offset, blocks))))
-        n_repeated = sum(repeats.words(offset, block) for block in page.blocks)
-        shares.append(n_repeated / max(sum(map(_words, page.blocks)), 1))
-    columns = {"page_id": rows["page_id"], "url": rows["url"]}
-    return pa.table(columns | {"text": texts, "repeated_share": shares})
-
-
-def _with_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """Deal the pages of a large host to shards at random; each shard then shows its template."""
-    size = F.sum(F.length("html") + _PAGE_OVERHEAD_BYTES)
-    hosts = pages.groupBy("host").agg(F.ceil(size / shard_bytes).alias("n_shards"))
-    large = broadcast_if_small(stage(hosts.where("n_shards > 1")))
-    shard = F.pmod(F.xxhash64("page_id", "url", F.length("html")), F.coalesce("n_shards", F.lit(1)))
-    return pages.join(large, "host", "left").withColumn("shard", shard).drop("n_shards")
+    text = judged["text"]
+    if judged["template_lead"].to_numpy().sum() > 0:
+        text = judged["with_template"].fill_null(text)
+    return pa.table([rows["page_id"], rows["url"], text, judged["repeated_share"]], schema=_RESULT)
+
+
+def _packed(key: str, keys: np.ndarray, substrings: np.ndarray, counts: np.ndarray) -> dict:
+    """Columns with one row for each key, since a row for each substring would cost far more."""
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    offsets = np.append(starts, len(keys))
+    return {
+        key: keys[order[starts]],
+        "substrings": as_lists(substrings[order], offsets),
+        "counts": as_lists(pa.array(counts[order], pa.int32()), offsets),
+    }
+
+
+def _unpacked(rows: pa.Table) -> list[np.ndarray]:
+    return [rows[name].combine_chunks().flatten().to_numpy() for name in ("substrings", "counts")]
+
+
+def _count_shard(pages: pa.Table, rule: BoilerplateRule) -> pa.Table:
+    """The page count of every substring of a shard, dealt to the host's buckets by its hash."""
+    substrings = _Substrings(pages, rule.min_tokens)
+    counts, starts = substrings.page_counts()
+    hashes = substrings.hashes(starts)
+    rows = _packed("bucket", hashes % pages["n_shards"][0].as_py(), hashes, counts[starts])
+    n_rows = len(rows["bucket"])
+    origin = {name: pa.repeat(pages[name][0], n_rows) for name in ("host", "family", "shard")}
+    return pa.table(origin | rows)
+
+
+def _sum_bucket(rows: pa.Table) -> pa.Table:
+    """For each shard, the host's page counts of those of its substrings that are on several."""
+    hashes, counts = _unpacked(rows)
+    sizes = rows["counts"].combine_chunks().value_lengths().to_numpy()
+    family = np.repeat(pd.factorize(rows["family"].to_numpy())[0], sizes)
+    substring = pd.factorize(hashes)[0]
+    once = ~pd.Index(substring << 32 | family).duplicated()
+    totals = np.bincount(substring[once], counts[once]).astype(np.int64)[substring]
+    shard, repeated = np.repeat(rows["shard"].to_numpy(), sizes), totals > 1
+    return pa.table(_packed("shard", shard[repeated], hashes[repeated], totals[repeated]))
+
+
+def _judge_shard(pages: pa.Table, totals: pa.Table, rule: BoilerplateRule) -> pa.Table:
+    substrings, (repeated, n_pages) = _Substrings(pages, rule.min_tokens), _unpacked(totals)
+    starts, counts = np.flatnonzero(substrings.in_one_page), np.zeros(substrings.n_tokens, np.int64)
+    # A substring without a total is on one page.
+    found = pd.Index(repeated).get_indexer(substrings.hashes(starts))
+    counts[starts] = np.append(n_pages, 1)[found]
+    return _judge(pages, counts, pages["n_distinct"][0].as_py(), rule)
+
+
+def _with_shards(parsed: DataFrame, shard_bytes: int, stage_here: Stage) -> DataFrame:
+    """Deal parsed pages to families by their identity, so that the families' counts add up.
+
+    A family is one shard, except that copies of one page which alone overfill a shard are a family
+    of their own, in as many shards as they need.
+    """
+    size = F.sum(F.length("tokens") + F.length("blocks") + _PAGE_OVERHEAD_BYTES)
+    copies = parsed.groupBy("host", "identity").agg(F.ceil(size / shard_bytes).alias("n_parts"))
+    copies = stage_here(copies)
+    hosts = stage_here(copies.groupBy("host").agg(F.count("*").alias("n_distinct")))
+    overfull = broadcast_if_small(stage_here(copies.where("n_parts > 1")))
+    pages = parsed.join(broadcast_if_small(hosts), "host")
+    pages = pages.join(overfull, ["host", "identity"], "left")
+    family = F.expr("if(n_parts IS NULL, pmod(identity, n_shards), identity)")
+    part = F.expr("if(n_parts IS NULL, 0, pmod(xxhash64(page_id, url, tokens), n_parts))")
+    return pages.withColumns({"family": family, "shard": F.xxhash64("host", family, part)})
+
+
+def _extract_large_hosts(
+    pages: DataFrame, large: DataFrame, rule: BoilerplateRule, shard_bytes: int
+) -> DataFrame:
+    """What `_extract_host` gives, for the hosts in ``large``, with no task holding a whole one."""
+    with staging_area(pages.sparkSession) as stage_here:
+        pages = fill_cores(pages).join(large, "host", "left_semi")
+        parsed = stage_here(pages.mapInArrow(_parse_batches, from_arrow_schema(_PARSED)))
+        shards = _with_shards(parsed.join(large, "host"), shard_bytes, stage_here).groupBy("shard")
+        counts = shards.applyInArrow(
+            lambda rows: _count_shard(rows, rule),
+            f"host long, family long, shard long, bucket long, {_COUNTS}",
+        )
+        buckets = counts.groupBy("host", "bucket")
+        totals = stage_here(buckets.applyInArrow(_sum_bucket, f"shard long, {_COUNTS}"))
+        judged = shards.cogroup(totals.groupBy("shard")).applyInArrow(
+            lambda rows, sums: _judge_shard(rows, sums, rule), from_arrow_schema(_JUDGED)
+        )
+        judged = stage(judged)
+    leads = judged.groupBy("host").agg(F.sum("template_lead").alias("host_lead"))
+    versions = broadcast_if_small(stage(leads.where("host_lead > 0")))
+    text = F.coalesce(F.when(F.col("host_lead") > 0, F.col("with_template")), "text")
+    return judged.join(versions, "host", "left").withColumn("text", text).select(_RESULT.names)
 
 
 def extract_main_text(
@@ -155,7 +317,8 @@ def extract_main_text(
     ``pages`` needs page_id, url and html. Each row gives one row: page_id, url, text, and
     repeated_share, the share of the page's words that other pages of its host repeat. Character
     references are decoded, white space in a block becomes one space, and blocks are joined by an
-    empty line. One suffix array covers about ``shard_bytes`` of one host's pages.
+    empty line. One suffix array covers about ``shard_bytes`` of one host's pages, but pages are
+    always counted over the whole host.
 
     A null html, or one without an article, gives an empty text. Pages with a null or unreadable
     url count as one host. Ids are only passed on, so they may be null or repeated.
@@ -167,5 +330,11 @@ def extract_main_text(
         utf8("html").alias("html"),
         host.alias("host"),
     )
-    shards = _with_shards(pages, shard_bytes).groupBy("host", "shard")
-    return shards.applyInArrow(lambda rows: _extract_host(rows, rule), _RESULT)
+    size = F.sum(F.length("html") + _PAGE_OVERHEAD_BYTES)
+    n_shards = F.least(F.ceil(size / shard_bytes), F.count("*")).alias("n_shards")
+    large = broadcast_if_small(stage(pages.groupBy("host").agg(n_shards).where("n_shards > 1")))
+    small = pages.join(large, "host", "left_anti").groupBy("host")
+    result = small.applyInArrow(lambda rows: _extract_host(rows, rule), from_arrow_schema(_RESULT))
+    if large.isEmpty():
+        return result
+    return result.union(_extract_large_hosts(pages, large, rule, shard_bytes))

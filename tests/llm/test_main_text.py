@@ -4,6 +4,7 @@ import html
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -72,6 +73,30 @@ def test_a_template_goes_from_inside_articles_but_versions_of_one_article_stay(s
     assert_rows(texts(spark, pages), [(n, "\n\n".join(b)) for n, b in (news | wiki).items()])
 
 
+@pytest.mark.parametrize("shard_bytes", [1, 6000])
+def test_the_size_of_the_shards_changes_no_result(spark, shard_bytes):
+    teaser, notice, story = prose(15, "teaser"), prose(10, "notice"), prose(60, "story")
+
+    def page(n: int, aside: str) -> str:
+        return f"<div class=b>{paragraphs([prose(40, n)])}</div><div class=c>{aside}</div>"
+
+    # Two pages share a teaser. Thirty are copies of one page, whose aside is thus not repeated.
+    big = [page(n, teaser if n < 2 else "") for n in range(40)]
+    big += [f"<nav>{prose(9, n % 4)}</nav>{page(40, notice)}" for n in range(30)]
+    hosts = {
+        "big": big,
+        "news": [f"<article>{paragraphs([prose(4 + 9 * n, n), notice])}" for n in range(12)],
+        "wiki": [f"<article>{paragraphs([story, f'Version {n}'])}" for n in range(12)],
+        "odd": [None, "", "Bare text"],
+    }
+    sources = [(f"//{host}.example", source) for host in hosts for source in hosts[host]]
+    pages = frame(spark, [(n, *row) for n, row in enumerate(sources)], CORPUS_SCHEMAS["pages"])
+    whole = sorted(extract_main_text(pages).collect())
+    assert [row.text for row in whole[:2]] == [prose(40, 0), prose(40, 1)]
+    assert whole[40].text == f"{prose(40, 40)}\n\n{notice}"
+    assert sorted(extract_main_text(pages, shard_bytes=shard_bytes).collect()) == whole
+
+
 def test_markup_and_odd_rows(spark):
     page = """<!DOCTYPE html><title>Tab</title><style>p{}</style><script>w("</p>x")</script>
         <body class="has-sidebar"><header>Site</header><nav><a href="/?a>b">Home</a></nav>
