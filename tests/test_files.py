@@ -1,22 +1,25 @@
 """Reading and writing trees of reports."""
 
+import threading
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from framewise.functions.delimited import NUMBER
 from framewise.operators.validation import quarantine_rows, report_statuses
 from framewise.operators.wide import normalize_columns
 from framewise.schema import FUNCTION
 from framewise.sources import reports
-from framewise.sources.file_tree import list_files
+from framewise.sources.file_tree import list_files, overlapping
 from framewise.sources.file_writer import write_files, write_sorted_lines
 from framewise.sources.folder import open_folder
 from framewise.sources.packed import list_packed, pack_tree, unpack_tree
 from framewise.sources.scratch import stage, stage_briefly
 from tests.awkward import ODD_NAMES
 from tests.building import HEADER, NAN, arrow_table, at, frame, line, read_tree, report, write_tree
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 
 
 def test_every_name_and_number_survives_a_round_trip(spark, tmp_path):
@@ -178,3 +181,30 @@ def test_staging_leaves_the_session_as_it_was(spark):
     before = spark.conf.getAll, spark.sparkContext.getCheckpointDir()
     stage(spark.range(3))
     assert (spark.conf.getAll, spark.sparkContext.getCheckpointDir()) == before
+
+
+def test_numbers_are_read_strictly_without_a_match_for_each_cell(spark):
+    # The garbled numbers are made up for the test.
+    good = ["007", "-0.5", "1E+2", "1e999", "1e-999", "4.9E-324", "0." + "3" * 400]
+    bad = ["+1", " 1", "1.", ".5", "1d", "nan", "Infinity", "0x1p3", "1\r", "٣"]
+    times = [(name, text) for text in good + bad for name in ("f", '"f"')] * 300
+    files = [(f"q/it{n}.csv", at(0), text) for n, text in enumerate([report(*times), None] * 3)]
+    parsed = reports.parse_reports(frame(spark, files, "report_files").coalesce(1))
+    assert NUMBER not in physical_plan(parsed)
+    found = parsed.where("line_no > 0").orderBy("iteration", "line_no")
+    expected = [("f", None, float(t)) if t in good else ("f", "bad_number", None) for _, t in times]
+    assert found.select(FUNCTION, "problem", "cpu_time").collect() == expected * 3
+    assert_rows(parsed.where("line_no = 0").select("problem"), [(None,), ("empty",)] * 3)
+
+
+def test_only_slow_storage_is_given_threads():
+    def visit(item):
+        number, delay = item
+        if delay:
+            time.sleep(delay)
+        return number, threading.get_ident()
+
+    numbers, threads = zip(*overlapping(visit, enumerate([0] * 20 + [0.005] * 20 + [0] * 40), 4))
+    assert numbers == tuple(range(80))
+    assert {*threads[:20], *threads[-20:]} == {threading.get_ident()}
+    assert threading.get_ident() not in threads[25:35]
