@@ -208,3 +208,19 @@ def test_only_slow_storage_is_given_threads():
     assert numbers == tuple(range(80))
     assert {*threads[:20], *threads[-20:]} == {threading.get_ident()}
     assert threading.get_ident() not in threads[25:35]
+
+
+def test_each_writer_drafts_in_a_folder_of_its_own_that_is_no_series(spark, tmp_path):
+    rows = [("q/it1.csv", 0, "head\n"), ("q/it1.csv", 2, "")]
+    batches = arrow_table(rows, "file_path string, section int, text string").to_batches()
+    list(write_sorted_lines(open_folder(spark, tmp_path / "done"), False, batches))
+    assert [path.name for path in (tmp_path / "done").iterdir()] == ["q"]
+
+    # A folder in the report's place makes each writer fail, and so leave its draft behind.
+    blocked = tmp_path / "blocked"
+    (blocked / "q/it1.csv").mkdir(parents=True)
+    for _ in range(2):
+        with pytest.raises(OSError):
+            list(write_sorted_lines(open_folder(spark, blocked), False, batches))
+    assert len({draft.parent for draft in blocked.rglob("*.draft")}) == 2
+    assert reports.parse_report_paths(list_files(spark, str(blocked))).isEmpty()
