@@ -25,43 +25,50 @@ def stream_report_ingest(spark: SparkSession, data_dir: str, home: Home = None)
 
 def stream_profile_summary(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """Every function's mean and skewness, kept current while report lines arrive."""
-    lines = stream_table(spark, data_dir, "profile_samples")
-    return reports.summarize_lines(lines, home or _scratch(spark)).finish()
+    home = home or _scratch(spark)
+    lines = home.feed(data_dir, "profile_samples")
+    return reports.summarize_lines(lines, home).finish()
 
 
 def stream_report_upserts(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """The newest version of each re-exported report."""
-    exports = stream_table(spark, data_dir, "report_reexports")
-    return reports.keep_newest_exports(exports, home or _scratch(spark)).finish().drop("entries")
+    home = home or _scratch(spark)
+    exports = home.feed(data_dir, "report_reexports")
+    return reports.keep_newest_exports(exports, home).finish().drop("entries")
 
 
 def stream_slowdown_alerts(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """One alert for each export that costs half as much again as its series usually does."""
-    exports = stream_table(spark, data_dir, "report_reexports")
+    home = home or _scratch(spark)
+    exports = home.feed(data_dir, "report_reexports")
     archive = read_table(spark, data_dir, "profile_samples")
-    return reports.alert_on_slowdowns(exports, archive, home or _scratch(spark)).finish()
+    return reports.alert_on_slowdowns(exports, archive, home).finish()
 
 
 def stream_frame_extraction(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """Each run's totals per iteration, from the sample feed."""
-    feed = stream_table(spark, data_dir, "raw_samples")
+    home = home or _scratch(spark)
+    feed = home.feed(data_dir, "raw_samples")
     listing = read_table(spark, data_dir, "profiler_runs")
-    return samples.extract_frames(feed, listing, home or _scratch(spark)).finish()
+    return samples.extract_frames(feed, listing, home).finish()
 
 
 def stream_utilization_windows(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """Each run's CPU use over sliding one-minute windows, late samples set aside."""
-    feed = stream_table(spark, data_dir, "raw_samples")
-    return samples.follow_utilization(feed, home or _scratch(spark)).finish()
+    home = home or _scratch(spark)
+    feed = home.feed(data_dir, "raw_samples")
+    return samples.follow_utilization(feed, home).finish()
 
 
 def stream_thread_bursts(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """Each thread's bursts of activity."""
-    feed = stream_table(spark, data_dir, "raw_samples")
-    return samples.follow_bursts(feed, home or _scratch(spark)).finish()
+    home = home or _scratch(spark)
+    feed = home.feed(data_dir, "raw_samples")
+    return samples.follow_bursts(feed, home).finish()
 
 
 def stream_frame_durations(spark: SparkSession, data_dir: str, home: Home = None) -> DataFrame:
     """Each frame's elapsed time, and the frames that never closed."""
-    marks = stream_table(spark, data_dir, "frame_marks")
-    return samples.follow_frame_durations(marks, home or _scratch(spark)).finish()
+    home = home or _scratch(spark)
+    marks = home.feed(data_dir, "frame_marks")
+    return samples.follow_frame_durations(marks, home).finish()

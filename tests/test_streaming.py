@@ -16,7 +16,7 @@ from framewise.streaming import queries
 from framewise.streaming.job import StreamHome
 from framewise.streaming.reports import watch_tree
 from framewise.streaming.samples import join_slots
-from tests.building import at, frame, report, write_tree
+from tests.building import arrow_table, at, frame, line, report, write_tree
 from tests.comparing import assert_rows, assert_same_table, run_sql
 
 
@@ -131,3 +131,31 @@ def test_thread_bursts(check):
 
 def test_frame_durations(check):
     check(queries.stream_frame_durations, "frame_marks")
+
+
+def test_a_task_gets_a_bounded_share_of_any_backlog(spark, tmp_path):
+    feed, checkpoint = tmp_path / "profile_samples.parquet", tmp_path / "home/checkpoints/totals"
+    feed.mkdir()
+
+    def land(iteration: int) -> int:
+        rows = [line("q", 1, iteration, f"f{n}", 2.0) for n in range(20)]
+        file = feed / f"{iteration}.parquet"
+        pq.write_table(arrow_table(rows, TABLE_SCHEMAS["profile_samples"]), file)
+        return file.stat().st_size
+
+    file_bytes, settings = max(map(land, range(1, 9))), spark.conf.getAll
+    home = StreamHome(spark, str(tmp_path / "home"), partition_bytes=file_bytes)
+    queries.stream_profile_summary(spark, str(tmp_path), home)
+    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == 8
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == 1
+
+    for iteration in range(9, 21):
+        land(iteration)
+    summary = queries.stream_profile_summary(spark, str(tmp_path), home)
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == 3
+    assert_rows(summary, [("q", 1, f"f{n}", 20, 2.0, None) for n in range(20)])
+    assert spark.conf.getAll == settings
+
+
+def test_a_feed_may_be_opened_before_its_table_exists(spark, tmp_path):
+    assert StreamHome(spark, str(tmp_path / "home")).feed(str(tmp_path), "raw_samples").isStreaming
