@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from framewise.functions.paths import result_path
 from framewise.operators.filters import filter_queries
-from framewise.operators.relational import join_on, top_per_group
+from framewise.operators.relational import join_on, top_per_group, with_computed
 from framewise.operators.runs import usable_runs
 from framewise.operators.wide import iteration_header
 from framewise.plans.analysis import (
@@ -90,10 +90,13 @@ def published_runs(spark: SparkSession, root: str) -> DataFrame:
     runs = series_runs(spark, root).read().where(F.col("progress") == PUBLISHED)
     cells = read_result_cells(find_files(runs.select(result_path().alias("file_path")), root), root)
     iteration = F.regexp_extract("column_name", f"^{iteration_header('cpu_time', '([0-9]+)')}$", 1)
+    # Columns are totalled first, so that a name is parsed once for each file and not for each cell.
+    columns = cells.groupBy(*SERIES, "column_name").agg(
+        F.count("*").alias("n_rows"), F.sum("cell").alias("total")
+    )
     contents = (
-        cells.where(iteration != "")
-        .groupBy(*SERIES, iteration.cast("int").alias("iteration"))
-        .agg(F.count("*").alias("n_rows"), F.sum("cell").alias("total"))
+        with_computed(columns, iteration=iteration.try_cast("int"))
+        .where(F.isnotnull("iteration"))
         .groupBy(*SERIES, "n_rows")
         .agg(F.sort_array(F.collect_list(F.struct("iteration", "total")))["total"].alias("totals"))
     )

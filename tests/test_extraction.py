@@ -37,6 +37,17 @@ def inputs(spark):
     return listing, frame(spark, samples, "raw_samples")
 
 
+def test_published_totals_parse_a_column_name_once_for_each_file(spark, inputs, tmp_path):
+    listing, samples = inputs
+    delivery = listing.where(listing["run_name"] == RUNS["good"])
+    workflow.deliver_runs(delivery, samples, str(tmp_path))
+    published = workflow.published_runs(spark, str(tmp_path))
+    assert_rows(published, [("q1", 1, RUNS["good"], 1, [2.0, 0.0])])
+    per_column, _, per_cell = physical_plan(published).partition("partial_sum(cell")
+    assert "regexp_extract(column_name" in per_column
+    assert not re.search(r"regexp_extract\((column_name|cell)", per_cell)
+
+
 def rejected_runs(spark, root):
     return spark.read.json(str(root / "audit/rejected_runs")).select("run_name", "reason")
 
