@@ -1,5 +1,7 @@
 """Jobs on the profiler's live feeds of samples and frame marks."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,12 +9,15 @@ from framewise.functions.metrics import seconds_between, totals, wall_time
 from framewise.operators.filters import filter_modules
 from framewise.operators.runs import RUN, pair_marks, select_frames, usable_runs
 from framewise.schema import FRAME, REPORT, TIER_DIVISORS
+from framewise.session import core_count
 from framewise.streaming.job import StreamHome, StreamJob
 
 BY_RUN = ("run_name",)
 THREAD = ("run_name", "thread_id")
 # A task sorts at most this many slots of one thread together.
 SLOTS_PER_SPAN = 4096
+# A task merges about this many slots, of whichever threads.
+SLOTS_PER_TASK = 400_000
 
 
 def extract_frames(samples: DataFrame, listing: DataFrame, home: StreamHome) -> StreamJob:
@@ -56,13 +61,14 @@ def follow_utilization(
     return StreamJob([*job.queries, set_aside], job.result)
 
 
-def _join_neighbours(parts: DataFrame, max_gap_seconds: int) -> DataFrame:
+def _join_neighbours(parts: DataFrame, max_gap_seconds: int, n_tasks: int) -> DataFrame:
     """Merge the parts of each thread and span that no gap divides, and tell the inner bursts."""
     in_order = Window.partitionBy(*THREAD, "span").orderBy("first_at")
     gap = seconds_between(F.lag("last_at").over(in_order), "first_at")
     is_inner = F.isnotnull(gap) & F.isnotnull(F.lead("first_at").over(in_order))
     return (
-        parts.withColumns({"is_break": gap > max_gap_seconds, "is_inner": is_inner})
+        parts.repartition(n_tasks, *THREAD, "span")
+        .withColumns({"is_break": gap > max_gap_seconds, "is_inner": is_inner})
         .withColumn("burst", F.count_if("is_break").over(in_order))
         .groupBy(*THREAD, "span", "burst")
         .agg(
@@ -77,17 +83,21 @@ def _join_neighbours(parts: DataFrame, max_gap_seconds: int) -> DataFrame:
 
 
 def join_slots(
-    slots: DataFrame, max_gap_seconds: int, slots_per_span: int = SLOTS_PER_SPAN
+    slots: DataFrame,
+    max_gap_seconds: int,
+    slots_per_span: int = SLOTS_PER_SPAN,
+    slots_per_task: int = SLOTS_PER_TASK,
 ) -> DataFrame:
     """Merge neighbouring slots into bursts, first within spans of time and then across them.
 
     Only a span's first and last burst can go on in another, so a long-lived thread brings two rows
     for each span together, not all its slots.
     """
+    n_tasks = max(core_count(slots.sparkSession), math.ceil(slots.count() / slots_per_task))
     spans = slots.withColumn("span", F.floor(F.col("slot") / slots_per_span))
-    bursts = _join_neighbours(spans, max_gap_seconds)
+    bursts = _join_neighbours(spans, max_gap_seconds, n_tasks)
     bursts = bursts.withColumn("span", F.when(F.col("is_inner"), F.col("span")))
-    return _join_neighbours(bursts, max_gap_seconds).drop("span", "is_inner")
+    return _join_neighbours(bursts, max_gap_seconds, n_tasks).drop("span", "is_inner")
 
 
 def follow_bursts(samples: DataFrame, home: StreamHome, max_gap_seconds: int = 5) -> StreamJob:

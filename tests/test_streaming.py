@@ -159,3 +159,18 @@ def test_a_task_gets_a_bounded_share_of_any_backlog(spark, tmp_path):
 
 def test_a_feed_may_be_opened_before_its_table_exists(spark, tmp_path):
     assert StreamHome(spark, str(tmp_path / "home")).feed(str(tmp_path), "raw_samples").isStreaming
+
+
+def test_more_slots_are_merged_by_more_tasks(spark):
+    slots = spark.range(2000).selectExpr(
+        "concat('r', id DIV 1000) AS run_name",
+        "id DIV 2 AS thread_id",
+        "id % 2 AS slot",
+        "timestamp_seconds(id % 2) AS first_at",
+        "timestamp_seconds(id % 2) AS last_at",
+        "1L AS n_samples",
+        "0.5D AS cpu_time",
+    )
+    bursts = join_slots(slots, 1, slots_per_task=100)
+    assert bursts.rdd.getNumPartitions() == 20
+    assert_rows(bursts.select("thread_id", "n_samples"), [(n, 2) for n in range(1000)])
