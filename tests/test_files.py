@@ -224,3 +224,10 @@ def test_each_writer_drafts_in_a_folder_of_its_own_that_is_no_series(spark, tmp_
             list(write_sorted_lines(open_folder(spark, blocked), False, batches))
     assert len({draft.parent for draft in blocked.rglob("*.draft")}) == 2
     assert reports.parse_report_paths(list_files(spark, str(blocked))).isEmpty()
+
+
+def test_reports_without_any_quote_are_parsed(spark):
+    files = [(f"q/it{n}.csv", at(0), report(*[("f", n)] * n)) for n in range(40)]
+    parsed = reports.parse_reports(frame(spark, files, "report_files").repartition(8))
+    expected = [("f", float(n)) for n in range(40) for _ in range(n)]
+    assert_rows(reports.good_lines(parsed).select(FUNCTION, "cpu_time"), expected)
