@@ -7,41 +7,48 @@ but no part of the article, and an article stays one even if another page quotes
 
 A host that is too large for one task has a suffix array for each shard of its pages. Their counts
 are summed over the host before any block is judged, so the size of the shards changes no result.
+The shards are stored once and read in place, and are counted one range of substrings at a time.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, fields
-from operator import attrgetter
+from dataclasses import dataclass
+from functools import reduce
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from framewise.llm.arrays import (
     as_lists,
     covered,
-    doubling_shifts,
-    hash_windows,
+    mix,
     run_starts,
     running_total,
     sorted_distinct,
 )
 from framewise.llm.markup import Block, Page
-from framewise.llm.words import Words, chunk_slices, utf8
+from framewise.llm.words import chunk_slices, utf8
 from framewise.operators.relational import broadcast_if_small, fill_cores
-from framewise.sources.scratch import Stage, stage, staging_area
+from framewise.session import core_count
+from framewise.sources.scratch import stage, stage_bucketed
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _PAGE_OVERHEAD_BYTES = 256
+# The hashes of all substrings outweigh the pages, so only one of so many ranges is on disk at once.
+_HASH_RANGES = 3
+# Every task writes a file for each bucket of stored shards, so their number is limited.
+_SHARDS_PER_BUCKET, _MAX_BUCKETS_PER_CORE = 16, 16
 # A page's tokens are stored in one value, parted by a byte that UTF-8 never uses.
 _SEPARATOR = b"\xff"
-_AT_SEPARATOR = (np.arange(256) != ord(_SEPARATOR)).astype(np.uint8)
-_block_values = attrgetter(*(field.name for field in fields(Block)))
 
 _PAGE = {"page_id": pa.int64(), "url": pa.string(), "host": pa.int64()}
 _PARSED = pa.schema(
@@ -71,21 +78,26 @@ class BoilerplateRule:
     template_pages: int = 5
 
 
-def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the suffixes by their first ``depth`` tokens, by prefix doubling (Manber and Myers).
+def suffix_array(
+    tokens: np.ndarray, depth: int, starts: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the suffixes at ``starts``, or all, by their first ``depth`` tokens.
 
     Returns their starts in that order, and for each the number of its interval: the neighbours
     that share all ``depth`` tokens. A longer repeat is a chain of such intervals, so sorting
-    deeper would cover nothing more.
+    deeper would cover nothing more. Each step refines the ranks by the tokens that fit in 63 bits.
     """
-    rank = tokens.astype(np.int64) + 1
-    for shift in list(doubling_shifts(depth)) or [0]:
-        keys = rank << 32
-        keys[: max(len(keys) - shift, 0)] |= rank[shift:]
-        suffixes = np.argsort(keys)
-        intervals = np.cumsum(np.diff(keys[suffixes], prepend=0) != 0)
-        rank[suffixes] = intervals
-    return suffixes, intervals
+    starts = np.arange(len(tokens)) if starts is None else starts
+    padded = np.append(tokens.astype(np.int64) + 1, np.zeros(depth, np.int64))
+    bits, rank = int(padded.max(initial=1)).bit_length(), np.zeros(len(starts), np.int64)
+    for offsets in batched(range(depth), (63 - len(starts).bit_length()) // bits):
+        keys = rank
+        for offset in offsets:
+            keys = keys << bits | padded[starts + offset]
+        order = np.argsort(keys)
+        intervals = np.cumsum(np.diff(keys[order], prepend=0) != 0)
+        rank[order] = intervals
+    return starts[order], intervals
 
 
 def _candidates(blocks: list[Block]) -> list[Block]:
@@ -140,7 +152,7 @@ def _parse(rows: pa.Table | pa.RecordBatch) -> pa.Table:
         tokens = list(map(str.encode, page.tokens))
         identities.append(xxhash.xxh3_64_intdigest(_text(tokens, _candidates(page.blocks))))
         streams.append(_SEPARATOR.join(tokens))
-        blocks.append(np.array(list(map(_block_values, page.blocks)), "<i4").tobytes())
+        blocks.append(np.fromiter(chain.from_iterable(page.blocks), "<i4").tobytes())
     parsed = np.array(identities, np.uint64).view(np.int64), streams, blocks
     return pa.table([*(rows[name] for name in _PAGE), *parsed], schema=_PARSED)
 
@@ -155,24 +167,33 @@ class _Substrings:
     """The substrings of ``depth`` tokens in some parsed pages, known by where they start."""
 
     def __init__(self, pages: pa.Table, depth: int):
-        self._tokens = tokens = Words.split(pages["tokens"].combine_chunks(), _AT_SEPARATOR)
-        self._pages, self._depth, self.n_tokens = pages, depth, len(tokens)
-        ends = np.repeat(tokens.offsets[1:], tokens.counts)
-        self.in_one_page = np.arange(len(tokens)) + depth <= ends
-
-    def hashes(self, starts: np.ndarray) -> np.ndarray:
-        """Names for substrings that are the same in every shard."""
-        return hash_windows(self._tokens.hashes(), self._depth)[starts].view(np.int64)
-
-    def page_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each start, how many distinct pages hold its substring; and one start of each."""
-        tokens = self._tokens.values.dictionary_encode().indices.to_numpy()
-        suffixes, intervals = suffix_array(tokens, self._depth)
-        whole = self.in_one_page[suffixes]
-        suffixes, intervals = suffixes[whole], intervals[whole]
-        page = np.repeat(pd.factorize(self._pages["identity"].to_numpy())[0], self._tokens.counts)
-        sightings = sorted_distinct(intervals << 32 | page[suffixes])
-        counts = np.zeros(len(tokens), np.int64)
+        streams = pages["tokens"].combine_chunks()
+        is_filled = pc.not_equal(streams, b"")
+        lists = pc.split_pattern(streams.filter(is_filled), _SEPARATOR)
+        encoded, sizes = lists.flatten().dictionary_encode(), lists.value_lengths().to_numpy()
+        self._tokens, self._vocabulary = encoded.indices.to_numpy(), encoded.dictionary
+        identities = pd.factorize(pages["identity"].filter(is_filled).to_numpy())[0]
+        self._pages, self._depth = np.repeat(identities.astype(np.int32), sizes), depth
+        n_starts = np.maximum(sizes - depth + 1, 0)
+        runs = np.column_stack([n_starts, sizes - n_starts]).ravel()
+        self.in_one_page = np.repeat(np.tile([True, False], len(sizes)), runs)
+
+    def hashes(self) -> np.ndarray:
+        """For each start, a name for its substring that is the same in every shard.
+
+        It is the sum of its tokens' hashes, each times a random odd weight for its place.
+        """
+        words = self._vocabulary.to_numpy(zero_copy_only=False)
+        tokens = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64).take(self._tokens)
+        weights = mix(np.arange(1, self._depth + 1, dtype=np.uint64)) | 1
+        padded = np.append(tokens, np.zeros(self._depth, np.uint64))
+        return (sliding_window_view(padded, self._depth)[:-1] @ weights).view(np.int64)
+
+    def page_counts(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """At the given starts, how many distinct pages hold the substring; and a start of each."""
+        suffixes, intervals = suffix_array(self._tokens, self._depth, starts)
+        sightings = sorted_distinct(intervals << 32 | self._pages[suffixes])
+        counts = np.zeros(len(self._tokens), np.int32)
         counts[suffixes] = np.bincount(sightings >> 32)[intervals]
         return counts, suffixes[run_starts(intervals)]
 
@@ -188,8 +209,8 @@ def _judge(pages: pa.Table, counts: np.ndarray, n_distinct: int, rule: Boilerpla
     offset, texts, with_template, shares, leads = 0, [], [], [], []
     for stream, packed in zip(pages["tokens"].to_pylist(), pages["blocks"].to_pylist()):
         tokens = stream.split(_SEPARATOR) if stream else []
-        values = np.frombuffer(packed, "<i4").reshape(-1, len(fields(Block)))
-        blocks = [Block(*block) for block in values.tolist()]
+        values = np.frombuffer(packed, "<i4").reshape(-1, len(Block._fields))
+        blocks = list(map(Block._make, values.tolist()))
         candidates = _candidates(blocks)
         own = template.unique(offset, candidates)
 
@@ -210,7 +231,8 @@ def _judge(pages: pa.Table, counts: np.ndarray, n_distinct: int, rule: Boilerpla
 def _extract_host(rows: pa.Table, rule: BoilerplateRule) -> pa.Table:
     """The result for all pages of a host that fits into one task."""
     pages = _parse(rows)
-    counts, _ = _Substrings(pages, rule.min_tokens).page_counts()
+    substrings = _Substrings(pages, rule.min_tokens)
+    counts, _ = substrings.page_counts(np.flatnonzero(substrings.in_one_page))
     judged = _judge(pages, counts, len(pages["identity"].unique()), rule)
     # A template that outweighs all else is none: the pages are versions of one text.
     text = judged["text"]
@@ -235,12 +257,15 @@ def _unpacked(rows: pa.Table) -> list[np.ndarray]:
     return [rows[name].combine_chunks().flatten().to_numpy() for name in ("substrings", "counts")]
 
 
-def _count_shard(pages: pa.Table, rule: BoilerplateRule) -> pa.Table:
-    """The page count of every substring of a shard, dealt to the host's buckets by its hash."""
+def _count_shard(pages: pa.Table, hash_range: int, rule: BoilerplateRule) -> pa.Table:
+    """The page count of a shard's substrings in one range, dealt to the host's buckets by hash."""
     substrings = _Substrings(pages, rule.min_tokens)
-    counts, starts = substrings.page_counts()
-    hashes = substrings.hashes(starts)
-    rows = _packed("bucket", hashes % pages["n_shards"][0].as_py(), hashes, counts[starts])
+    hashes = substrings.hashes()
+    in_range = substrings.in_one_page & (hashes.view(np.uint64) % _HASH_RANGES == hash_range)
+    counts, starts = substrings.page_counts(np.flatnonzero(in_range))
+    hashes = hashes[starts]
+    n_buckets = math.ceil(pages["n_shards"][0].as_py() / _HASH_RANGES)
+    rows = _packed("bucket", hashes // _HASH_RANGES % n_buckets, hashes, counts[starts])
     n_rows = len(rows["bucket"])
     origin = {name: pa.repeat(pages[name][0], n_rows) for name in ("host", "family", "shard")}
     return pa.table(origin | rows)
@@ -259,50 +284,75 @@ def _sum_bucket(rows: pa.Table) -> pa.Table:
 
 
 def _judge_shard(pages: pa.Table, totals: pa.Table, rule: BoilerplateRule) -> pa.Table:
+    if not len(pages):
+        return _JUDGED.empty_table()
     substrings, (repeated, n_pages) = _Substrings(pages, rule.min_tokens), _unpacked(totals)
-    starts, counts = np.flatnonzero(substrings.in_one_page), np.zeros(substrings.n_tokens, np.int64)
     # A substring without a total is on one page.
-    found = pd.Index(repeated).get_indexer(substrings.hashes(starts))
-    counts[starts] = np.append(n_pages, 1)[found]
+    found = pd.Index(repeated).get_indexer(substrings.hashes())
+    counts = np.append(n_pages, 1)[found] * substrings.in_one_page
     return _judge(pages, counts, pages["n_distinct"][0].as_py(), rule)
 
 
-def _with_shards(parsed: DataFrame, shard_bytes: int, stage_here: Stage) -> DataFrame:
-    """Deal parsed pages to families by their identity, so that the families' counts add up.
+def _store_families(pages: DataFrame, large: DataFrame) -> DataFrame:
+    """Parse the large hosts' pages into families by identity, so that their counts add up."""
+    pages = fill_cores(pages).join(large, "host", "left_semi")
+    parsed = pages.mapInArrow(_parse_batches, from_arrow_schema(_PARSED)).join(large, "host")
+    family = F.pmod("identity", "n_shards")
+    parsed = parsed.withColumns({"family": family, "shard": F.xxhash64("host", family)})
+    cores, n_shards = core_count(pages.sparkSession), large.agg(F.sum("n_shards")).first()[0]
+    per_core = min(math.ceil(n_shards / _SHARDS_PER_BUCKET / cores), _MAX_BUCKETS_PER_CORE)
+    return stage_bucketed(parsed, "shard", cores * per_core)
+
+
+def _shards(families: DataFrame, shard_bytes: int) -> list[GroupedData]:
+    """The stored pages by shard: those that stay in place, and any that have to be dealt anew.
 
     A family is one shard, except that copies of one page which alone overfill a shard are a family
     of their own, in as many shards as they need.
     """
     size = F.sum(F.length("tokens") + F.length("blocks") + _PAGE_OVERHEAD_BYTES)
-    copies = parsed.groupBy("host", "identity").agg(F.ceil(size / shard_bytes).alias("n_parts"))
-    copies = stage_here(copies)
-    hosts = stage_here(copies.groupBy("host").agg(F.count("*").alias("n_distinct")))
-    overfull = broadcast_if_small(stage_here(copies.where("n_parts > 1")))
-    pages = parsed.join(broadcast_if_small(hosts), "host")
-    pages = pages.join(overfull, ["host", "identity"], "left")
-    family = F.expr("if(n_parts IS NULL, pmod(identity, n_shards), identity)")
-    part = F.expr("if(n_parts IS NULL, 0, pmod(xxhash64(page_id, url, tokens), n_parts))")
-    return pages.withColumns({"family": family, "shard": F.xxhash64("host", family, part)})
+    copies = families.groupBy("host", "identity").agg(F.ceil(size / shard_bytes).alias("n_parts"))
+    copies = stage(copies)
+    hosts = stage(copies.groupBy("host").agg(F.count("*").alias("n_distinct")))
+    overfull = broadcast_if_small(stage(copies.where("n_parts > 1")))
+    pages = families.join(broadcast_if_small(hosts), "host")
+    if overfull.isEmpty():
+        return [pages.groupBy("shard")]
+    part = F.pmod(F.xxhash64("page_id", "url", "tokens"), "n_parts")
+    dealt = pages.join(overfull, ["host", "identity"]).withColumns(
+        {"family": F.col("identity"), "shard": F.xxhash64("host", "identity", part)}
+    )
+    in_place = pages.join(overfull, ["host", "identity"], "left_anti")
+    return [in_place.groupBy("shard"), dealt.groupBy("shard")]
+
+
+def _host_totals(shards: list[GroupedData], hash_range: int, rule: BoilerplateRule) -> DataFrame:
+    """For each shard, the host-wide page counts of its repeated substrings in one range."""
+
+    def count(rows: pa.Table) -> pa.Table:
+        return _count_shard(rows, hash_range, rule)
+
+    schema = f"host long, family long, shard long, bucket long, {_COUNTS}"
+    counts = reduce(DataFrame.union, (part.applyInArrow(count, schema) for part in shards))
+    return counts.groupBy("host", "bucket").applyInArrow(_sum_bucket, f"shard long, {_COUNTS}")
 
 
 def _extract_large_hosts(
     pages: DataFrame, large: DataFrame, rule: BoilerplateRule, shard_bytes: int
 ) -> DataFrame:
-    """What `_extract_host` gives, for the hosts in ``large``, with no task holding a whole one."""
-    with staging_area(pages.sparkSession) as stage_here:
-        pages = fill_cores(pages).join(large, "host", "left_semi")
-        parsed = stage_here(pages.mapInArrow(_parse_batches, from_arrow_schema(_PARSED)))
-        shards = _with_shards(parsed.join(large, "host"), shard_bytes, stage_here).groupBy("shard")
-        counts = shards.applyInArrow(
-            lambda rows: _count_shard(rows, rule),
-            f"host long, family long, shard long, bucket long, {_COUNTS}",
-        )
-        buckets = counts.groupBy("host", "bucket")
-        totals = stage_here(buckets.applyInArrow(_sum_bucket, f"shard long, {_COUNTS}"))
-        judged = shards.cogroup(totals.groupBy("shard")).applyInArrow(
-            lambda rows, sums: _judge_shard(rows, sums, rule), from_arrow_schema(_JUDGED)
-        )
-        judged = stage(judged)
+    """What `_extract_host` gives, for the hosts in ``large``, with no task holding a whole one.
+
+    Pages are judged twice, first to weigh each host's template, so that no text has to be stored.
+    """
+
+    def judge(rows: pa.Table, sums: pa.Table) -> pa.Table:
+        return _judge_shard(rows, sums, rule)
+
+    shards, schema = _shards(_store_families(pages, large), shard_bytes), from_arrow_schema(_JUDGED)
+    ranges = (stage(_host_totals(shards, number, rule)) for number in range(_HASH_RANGES))
+    totals = reduce(DataFrame.union, ranges).groupBy("shard")
+    judged = (part.cogroup(totals).applyInArrow(judge, schema) for part in shards)
+    judged = reduce(DataFrame.union, judged)
     leads = judged.groupBy("host").agg(F.sum("template_lead").alias("host_lead"))
     versions = broadcast_if_small(stage(leads.where("host_lead > 0")))
     text = F.coalesce(F.when(F.col("host_lead") > 0, F.col("with_template")), "text")

@@ -3,7 +3,6 @@
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass
 from typing import NamedTuple
 
 # HTML's elements that start a block, that have no end tag, and that the next of their kind ends.
@@ -37,8 +36,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
-@dataclass(frozen=True)
-class Block:
+class Block(NamedTuple):
     """A block of text: the range of its words among the page's tokens, and where it stands."""
 
     start: int

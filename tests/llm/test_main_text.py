@@ -13,7 +13,7 @@ from framewise.llm.main_text import extract_main_text, suffix_array
 from framewise.llm.markup import Page
 from framewise.llm.tables import CORPUS_SCHEMAS, read_corpus_table
 from tests.building import frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan, recorded_plans
 from tests.llm.corpus import prose, with_clashing_columns
 
 
@@ -97,6 +97,18 @@ def test_the_size_of_the_shards_changes_no_result(spark, shard_bytes):
     assert sorted(extract_main_text(pages, shard_bytes=shard_bytes).collect()) == whole
 
 
+def test_a_large_host_is_counted_in_ranges_and_its_pages_are_not_shuffled(scattered):
+    articles = [[prose(25, (n, part)) for part in range(3)] for n in range(60)]
+    pages = [(n, "//big.example", unmarked_page(article, n)) for n, article in enumerate(articles)]
+    with recorded_plans() as plans:
+        result = texts(scattered, pages, shard_bytes=10_000)
+        assert_rows(result, list(enumerate(map("\n\n".join, articles))))
+    counting = [plan for plan in plans[scattered] if "_sum_bucket" in plan]
+    assert len(counting) > 1 and "hashpartitioning(shard" not in "".join(counting)
+    assert all("Bucketed: true" in plan for plan in [*counting, physical_plan(result)])
+    assert physical_plan(result).count("hashpartitioning(shard") == 1
+
+
 def test_markup_and_odd_rows(spark):
     page = """<!DOCTYPE html><title>Tab</title><style>p{}</style><script>w("</p>x")</script>
         <body class="has-sidebar"><header>Site</header><nav><a href="/?a>b">Home</a></nav>
