@@ -30,8 +30,9 @@ from framewise.sources.scratch import Stage, stage, staging_area
 
 # Lines are shingled as UTF-32, where a character is found by its position without a scan.
 _CHAR_BYTES = 4
-# One row of an aggregation over shingles covers this many, to spread the cost of a row.
-_STRIP = 16
+# One row of an aggregation over shingles covers this many, to spread the cost of a row. Both are
+# powers of two, so a place in a strip is found by a bitwise or, which has no overflow to check.
+_STRIP, _BITMAP_STRIP = 16, 8
 # The bits of a hash that rank a shingle within its bin.
 _RANK_BITS = 40
 # Comparing a line with one more leader costs about as much as this many tests of bitmaps.
@@ -132,11 +133,11 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
         _last_start("chars", matching).alias("last"),
         F.explode(_starts("chars", matching, _STRIP)).alias("start"),
     )
-    starts = (F.least(F.col("start") + i * _CHAR_BYTES, "last") for i in range(_STRIP))
-    hashes = {
-        f"hash_{i}": F.shiftrightunsigned(F.xxhash64(shingle), 64 - _RANK_BITS) * matching.n_hashes
-        for i, shingle in enumerate(_shingle("chars", start, matching) for start in starts)
-    }
+    starts = (F.least(F.col("start").bitwiseOR(i * _CHAR_BYTES), "last") for i in range(_STRIP))
+    hashed = (F.xxhash64(_shingle("chars", start, matching)) for start in starts)
+    # A double holds the product exactly, and is spared Spark's costly check for overflow.
+    scaled = (F.shiftrightunsigned(h, 64 - _RANK_BITS) * float(matching.n_hashes) for h in hashed)
+    hashes = {f"hash_{i}": value.cast("long") for i, value in enumerate(scaled)}
     # A generator starts a new method in Spark's code. The JVM would not compile a longer one.
     strips = strips.withColumns(hashes).select(*keys, *hashes, F.explode(F.array(F.lit(0))))
     occupied = _occupied(f"shiftright({name}, {_RANK_BITS})" for name in hashes)
@@ -244,24 +245,24 @@ def _bitmaps(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Replace each line by its number of distinct shingles, and a bitmap where each flips a bit."""
     keys = [*lines.drop("line").columns, "size"]
     sets = with_computed(lines, shingles=F.array_distinct(_shingle_hashes("line", matching)))
-    strips = sets.selectExpr(
-        "*", "size(shingles) AS size", f"explode(sequence(0, size(shingles) - 1, {_STRIP})) AS at"
-    )
-    # Places past the last shingle get a bit that lies beyond the bitmap.
-    n_bits = 64 * _BITMAP_WORDS
-    bits = {
-        f"bit_{i}": F.expr(f"coalesce(int(get(shingles, at + {i}) & {n_bits - 1}), {n_bits})")
-        for i in range(_STRIP)
-    }
+    starts = f"explode(sequence(0, size(shingles) - 1, {_BITMAP_STRIP})) AS at"
+    strips = sets.selectExpr("*", "size(shingles) AS size", starts)
+    # Every word's aggregate repeats what it asks of a shingle, so that is worked out beforehand.
+    # Places past the last shingle flip nothing.
+    places, columns = range(_BITMAP_STRIP), {}
+    for i in places:
+        bit = f"int(get(shingles, at | {i}) & {64 * _BITMAP_WORDS - 1})"
+        columns[f"word_{i}"] = F.expr(f"coalesce(shiftright({bit}, 6), 0)")
+        columns[f"flip_{i}"] = F.expr(f"coalesce(shiftleft(1L, {bit}), 0L)")
 
     def word(number: int) -> Column:
-        flips = (f"if(shiftright({bit}, 6) = {number}, shiftleft(1L, {bit}), 0L)" for bit in bits)
+        flips = (f"if(word_{i} = {number}, flip_{i}, 0L)" for i in places)
         flipped = _where_occupied(f"bit_xor({' ^ '.join(flips)})", number)
         return F.coalesce(flipped, F.lit(0)).alias(f"w{number}")
 
-    occupied = _occupied(f"shiftright({bit}, 6)" for bit in bits)
-    strips = strips.withColumns(bits).withColumn("occupied", occupied)
-    return strips.groupBy(*keys).agg(F.struct(*map(word, range(_BITMAP_WORDS))).alias("bitmap"))
+    occupied = _occupied(f"word_{i}" for i in places)
+    strips = strips.withColumns(columns).withColumn("occupied", occupied)
+    return strips.groupBy(*keys).agg(*map(word, range(_BITMAP_WORDS)))
 
 
 def _remaining_pairs(unsettled: DataFrame, bitmaps: DataFrame, matching: LineMatching) -> DataFrame:
@@ -274,10 +275,10 @@ def _remaining_pairs(unsettled: DataFrame, bitmaps: DataFrame, matching: LineMat
     members, salts = unsettled.join(bitmaps, "place"), F.ceil(F.col("n_minority") / _LINES_PER_SALT)
     one = members.where("label != majority").withColumn("salt", F.pmod(F.hash("place"), salts))
     other = members.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    differing = (f"bit_count(a.bitmap.w{i} ^ b.bitmap.w{i})" for i in range(_BITMAP_WORDS))
+    differing = (f"bit_count(a.w{i} ^ b.w{i})" for i in range(_BITMAP_WORDS))
     allowed = (1 - matching.threshold) / (1 + matching.threshold) * F.expr("a.size + b.size") + 1e-6
     is_near_in_size = F.expr("abs(a.size - b.size)") <= allowed
-    is_close = is_near_in_size & (F.expr(" + ".join(differing)) <= allowed)
+    is_close = is_near_in_size & (F.expr(" + ".join(["0D", *differing])) <= allowed)
     is_first = F.expr("bucket = array_min(array_intersect(a.buckets, b.buckets))")
     return (
         one.alias("a")

@@ -94,3 +94,16 @@ def test_odd_rows(spark):
             (7, "again", 20_000, 19_999),
         ],
     )
+
+
+def test_the_work_for_each_shingle_and_pair_has_a_lean_plan(scattered):
+    passage = prose(40, "passage")
+    rows = [(n, f"{passage} {prose(15, n)}") for n in range(30)]
+    scattered.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    with recorded_plans() as plans:
+        result = dedup_lines(documents(scattered, rows))
+        assert_rows(result.select("document.doc_id", "document.text"), rows)
+    every_plan = "".join(plans[scattered])
+    assert re.search(r"bit_count\(\(w0#\d+L \^ w0#", every_plan)
+    assert not re.search(r"start#\d+ \+ ", every_plan)
+    assert max(len(plan) for plan in plans[scattered] if "bit_xor" in plan) < 80_000
