@@ -26,13 +26,14 @@ from framewise.operators.relational import (
     with_computed,
     with_group_totals,
 )
+from framewise.session import setting
 from framewise.sources.scratch import Stage, stage, staging_area
 
 # Lines are shingled as UTF-32, where a character is found by its position without a scan.
 _CHAR_BYTES = 4
-# One row of an aggregation over shingles covers this many, to spread the cost of a row. Both are
-# powers of two, so a place in a strip is found by a bitwise or, which has no overflow to check.
-_STRIP, _BITMAP_STRIP = 16, 8
+# One row of an aggregation over shingles covers this many, to spread the cost of a row. It is a
+# power of two, so a place in a strip is found by a bitwise or, which has no overflow to check.
+_STRIP = 8
 # The bits of a hash that rank a shingle within its bin.
 _RANK_BITS = 40
 # Comparing a line with one more leader costs about as much as this many tests of bitmaps.
@@ -128,18 +129,19 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     partitioned by their digest, so this needs no shuffle.
     """
     keys = lines.drop("line").columns
-    strips = lines.select(*keys, _fixed_width("line").alias("chars")).select(
-        "*",
-        _last_start("chars", matching).alias("last"),
-        F.explode(_starts("chars", matching, _STRIP)).alias("start"),
-    )
+    chars = lines.select(*keys, F.coalesce(_fixed_width("line"), F.lit(b"")).alias("chars"))
+    chars = with_computed(chars, last=_last_start("chars", matching))
+    strips = chars.withColumn("start", F.explode(_starts("chars", matching, _STRIP)))
     starts = (F.least(F.col("start").bitwiseOR(i * _CHAR_BYTES), "last") for i in range(_STRIP))
-    hashed = (F.xxhash64(_shingle("chars", start, matching)) for start in starts)
+    shingles = {f"shingle_{i}": _shingle("chars", at, matching) for i, at in enumerate(starts)}
+    ranks = (F.shiftrightunsigned(F.xxhash64(name), 64 - _RANK_BITS) for name in shingles)
     # A double holds the product exactly, and is spared Spark's costly check for overflow.
-    scaled = (F.shiftrightunsigned(h, 64 - _RANK_BITS) * float(matching.n_hashes) for h in hashed)
-    hashes = {f"hash_{i}": value.cast("long") for i, value in enumerate(scaled)}
-    # A generator starts a new method in Spark's code. The JVM would not compile a longer one.
-    strips = strips.withColumns(hashes).select(*keys, *hashes, F.explode(F.array(F.lit(0))))
+    scaled = ((rank * float(matching.n_hashes)).cast("long") for rank in ranks)
+    # No hash is null. Unless Spark knows that, it hands a flag for each to every bin's aggregate.
+    hashes = {f"hash_{i}": F.coalesce(value, F.lit(0)) for i, value in enumerate(scaled)}
+    for columns in (shingles, hashes):
+        # A generator starts a new method in Spark's code, and the JVM compiles short ones best.
+        strips = strips.withColumns(columns).select(*keys, *columns, F.explode(F.array(F.lit(0))))
     occupied = _occupied(f"shiftright({name}, {_RANK_BITS})" for name in hashes)
 
     def minimum(number: int) -> Column:
@@ -159,7 +161,7 @@ def _probe_order(number: int, n_bins: int) -> list[int]:
 
 
 def _with_buckets(signatures: DataFrame, matching: LineMatching) -> DataFrame:
-    """Replace each signature by the buckets of its bands.
+    """Replace each signature by a column for the bucket of each of its bands.
 
     An empty bin borrows from the first filled one in its own order: optimal densification
     (Shrivastava, 2017). If neighbouring bins borrowed alike, one shingle of a short line could get
@@ -178,8 +180,8 @@ def _with_buckets(signatures: DataFrame, matching: LineMatching) -> DataFrame:
         F.xxhash64(F.lit(band), *(F.get("filled", n) for n in numbers[band :: matching.bands]))
         for band in range(matching.bands)
     )
-    banded = signatures.withColumn("filled", filled).withColumn("buckets", F.array(*bands))
-    return banded.select("doc_id", "line_no", "buckets")
+    buckets = (bucket.alias(f"bucket_{band}") for band, bucket in enumerate(bands))
+    return signatures.withColumn("filled", filled).select("doc_id", "line_no", *buckets)
 
 
 def _candidates(docs: DataFrame, lines: DataFrame, stage_here: Stage) -> DataFrame:
@@ -188,7 +190,8 @@ def _candidates(docs: DataFrame, lines: DataFrame, stage_here: Stage) -> DataFra
     A label ranks a line by the size of its buckets, which is greatest at the centre of a group of
     near copies. A line takes over the higher label of one that it is shown to match.
     """
-    members = lines.select("doc_id", "line_no", F.explode("buckets").alias("bucket"))
+    buckets = lines.drop("doc_id", "line_no").columns
+    members = lines.unpivot(["doc_id", "line_no"], buckets, "band", "bucket").drop("band")
     shared = stage_here(members.groupBy("bucket").count().where("count > 1"))
     wanted = stage_here(
         members.join(broadcast_if_small(shared), "bucket")
@@ -231,7 +234,7 @@ def _unsettled(led: DataFrame, links: DataFrame) -> DataFrame:
     Each row gets its bucket's commonest label (majority), and the number of lines with another one.
     """
     taken = links.groupBy("place").agg(F.max("other_label").alias("taken"))
-    rest = led.where("place != other").join(taken, "place", "left")
+    rest = led.where("place != other").join(taken.hint("shuffle_hash"), "place", "left")
     rest = rest.select("bucket", "place", F.greatest("label", "taken").alias("label"))
     buckets = rest.groupBy("bucket", "label").count().groupBy("bucket")
     buckets = buckets.agg(
@@ -244,12 +247,14 @@ def _unsettled(led: DataFrame, links: DataFrame) -> DataFrame:
 def _bitmaps(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Replace each line by its number of distinct shingles, and a bitmap where each flips a bit."""
     keys = [*lines.drop("line").columns, "size"]
-    sets = with_computed(lines, shingles=F.array_distinct(_shingle_hashes("line", matching)))
-    starts = f"explode(sequence(0, size(shingles) - 1, {_BITMAP_STRIP})) AS at"
+    # Spark interprets all of an expression that holds a lambda, so the set is a step of its own.
+    sets = with_computed(lines, shingles=_shingle_hashes("line", matching))
+    sets = with_computed(sets, shingles=F.array_distinct("shingles"))
+    starts = f"explode(sequence(0, size(shingles) - 1, {_STRIP})) AS at"
     strips = sets.selectExpr("*", "size(shingles) AS size", starts)
     # Every word's aggregate repeats what it asks of a shingle, so that is worked out beforehand.
     # Places past the last shingle flip nothing.
-    places, columns = range(_BITMAP_STRIP), {}
+    places, columns = range(_STRIP), {}
     for i in places:
         bit = f"int(get(shingles, at | {i}) & {64 * _BITMAP_WORDS - 1})"
         columns[f"word_{i}"] = F.expr(f"coalesce(shiftright({bit}, 6), 0)")
@@ -272,18 +277,26 @@ def _remaining_pairs(unsettled: DataFrame, bitmaps: DataFrame, matching: LineMat
     al., 2020). Lines that merely share a long passage are thus never put out as pairs, and the
     others only by the first bucket that they share.
     """
-    members, salts = unsettled.join(bitmaps, "place"), F.ceil(F.col("n_minority") / _LINES_PER_SALT)
-    one = members.where("label != majority").withColumn("salt", F.pmod(F.hash("place"), salts))
+    # Nothing in a bitmap is null. Once Spark knows that, it does not test each word of each pair.
+    members = unsettled.join(bitmaps.fillna(0), "place")
+    members = members.withColumn("in_majority", F.expr("label <=> majority"))
+    salts = F.ceil(F.col("n_minority") / _LINES_PER_SALT)
+    one = members.where("NOT in_majority").withColumn("salt", F.pmod(F.hash("place"), salts))
     other = members.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    differing = (f"bit_count(a.w{i} ^ b.w{i})" for i in range(_BITMAP_WORDS))
+    differing = [f"bit_count(a.w{i} ^ b.w{i})" for i in range(_BITMAP_WORDS)]
     allowed = (1 - matching.threshold) / (1 + matching.threshold) * F.expr("a.size + b.size") + 1e-6
     is_near_in_size = F.expr("abs(a.size - b.size)") <= allowed
-    is_close = is_near_in_size & (F.expr(" + ".join(["0D", *differing])) <= allowed)
+    # A pair that differs in too many bits within half of its words is spared the other half.
+    half_is_close, is_close = (
+        F.expr(" + ".join(["0D", *differing[:n_words]])) <= allowed
+        for n_words in (_BITMAP_WORDS // 2, _BITMAP_WORDS)
+    )
+    is_in_order = F.expr("b.in_majority OR b.label < a.label")
     is_first = F.expr("bucket = array_min(array_intersect(a.buckets, b.buckets))")
     return (
         one.alias("a")
         .join(other.alias("b"), ["bucket", "salt"])
-        .where(F.expr("b.label = b.majority OR b.label < a.label") & is_close & is_first)
+        .where(is_near_in_size & is_in_order & half_is_close & is_close & is_first)
         .selectExpr("a.place", "b.place AS other")
     )
 
@@ -318,11 +331,13 @@ def _links(candidates: DataFrame, matching: LineMatching, stage_here: Stage) ->
 def _kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """For each doc_id, the numbers of its lines that are the first of their component."""
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    with staging_area(docs.sparkSession) as stage_here:
+    spark = docs.sparkSession
+    # The staged hashes and lines hardly repeat, so Parquet would build its dictionaries in vain.
+    with staging_area(spark) as stage_here, setting(spark, "parquet.enable.dictionary", False):
         lines = stage_here(_with_buckets(_signatures(_distinct_lines(docs), matching), matching))
         links = _links(_candidates(docs, lines, stage_here), matching, stage_here)
         later = connected_components(links).selectExpr("node.doc_id", "node.line_no AS later")
-        numbers = lines.drop("buckets").unionByName(later, allowMissingColumns=True)
+        numbers = lines.select("doc_id", "line_no").unionByName(later, allowMissingColumns=True)
         kept = F.array_except(F.collect_list("line_no"), F.collect_list("later"))
         return stage(numbers.repartition("doc_id").groupBy("doc_id").agg(kept.alias("kept")))
 

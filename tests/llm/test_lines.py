@@ -5,7 +5,10 @@ import re
 import string
 from collections import Counter
 
-from framewise.llm.lines import LineMatching, dedup_lines
+import xxhash
+
+from framewise.llm.lines import LineMatching, _signatures, dedup_lines
+from tests.building import frame
 from tests.comparing import assert_rows, recorded_plans
 from tests.llm.corpus import CLASHING_NAMES, documents, lowest_reachable, prose, words
 
@@ -107,3 +110,28 @@ def test_the_work_for_each_shingle_and_pair_has_a_lean_plan(scattered):
     assert re.search(r"bit_count\(\(w0#\d+L \^ w0#", every_plan)
     assert not re.search(r"start#\d+ \+ ", every_plan)
     assert max(len(plan) for plan in plans[scattered] if "bit_xor" in plan) < 80_000
+
+
+def test_a_signature_holds_the_least_hash_of_each_bin(spark):
+    lines = [("😀" + prose(200, n))[:n] for n in (*range(1, 42), 700)]
+    expected = []
+    for doc_id, line in enumerate(lines):
+        hashes = (xxhash.xxh64_intdigest(part.encode("utf-32-be"), 42) for part in shingles(line))
+        least = dict(sorted((divmod((h >> 24) * 40, 1 << 40) for h in hashes), reverse=True))
+        expected.append((doc_id, 0, [least.get(number) for number in range(40)]))
+    rows = [(doc_id, 0, line) for doc_id, line in enumerate(lines)]
+    table = frame(spark, rows, "doc_id long, line_no int, line string")
+    assert sorted(map(tuple, _signatures(table, LineMatching()).collect())) == expected
+
+
+def test_hashes_need_no_null_flags_and_a_bitmap_test_can_stop_halfway(scattered):
+    passage = prose(40, "passage")
+    rows = [(n, f"{passage} {prose(15, n)}") for n in range(30)]
+    scattered.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    with recorded_plans() as plans:
+        result = dedup_lines(documents(scattered, rows))
+        assert_rows(result.select("document.doc_id", "document.text"), rows)
+    assert re.search(r"coalesce\(.*, 0\) AS hash_0#", plans[scattered][0])
+    (pairing,) = (plan for plan in plans[scattered] if "bit_count" in plan)
+    assert pairing.count("bit_count((w0#") > pairing.count("bit_count((w63#") > 0
+    assert scattered.conf.get("parquet.enable.dictionary", None) is None
