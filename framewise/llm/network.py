@@ -31,7 +31,10 @@ class Network:
 
     def logits(self, features: np.ndarray) -> np.ndarray:
         """The uncalibrated log-odds of the label 1."""
-        return _forward(self.weights, (features - self.centre) / self.scale)[1]
+        inputs, weights = (features - self.centre) / self.scale, self.weights
+        # A matrix product rounds a row by its place in the batch, so equal rows could differ.
+        hidden = np.einsum("ij,jk->ik", inputs, weights["hidden"]) + weights["hidden_bias"]
+        return (np.maximum(hidden, 0) * weights["output"]).sum(axis=1) + weights["output_bias"]
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """The calibrated probability of the label 1."""
