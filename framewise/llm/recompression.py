@@ -62,13 +62,15 @@ class Symbols:
 
 def _replace_runs(symbols: Symbols, words: np.ndarray, seed: int) -> tuple[Symbols, np.ndarray]:
     """Name each run of equal symbols. Returns all symbols and the positions of the new ones."""
-    runs, sizes = symbols.merged(run_starts(symbols.name))
     # One adjacent word mostly shows that a run goes no further; otherwise the whole neighbour must.
-    before, after = runs.first - 1, runs.last + 1
-    runs.depend_on_neighbours(
-        words.take(before, mode="clip") == words[runs.last],
-        words.take(after, mode="clip") == words[runs.first],
+    # That is one symbol and not its run, whose length depends on words outside the context.
+    symbols = Symbols(*(column.copy() for column in vars(symbols).values()))
+    symbols.depend_on_neighbours(
+        words.take(symbols.first - 1, mode="clip") == words[symbols.last],
+        words.take(symbols.last + 1, mode="clip") == words[symbols.first],
     )
+    runs, sizes = symbols.merged(run_starts(symbols.name))
+    before, after = runs.first - 1, runs.last + 1
     np.minimum(runs.context_first, before, out=runs.context_first)
     np.maximum(runs.context_last, after, out=runs.context_last)
     new = np.flatnonzero(sizes > 1)

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from framewise.llm.arrays import mix
@@ -37,6 +37,7 @@ PIECES = st.lists(st.lists(st.integers(0, 3), min_size=1, max_size=25), min_size
 
 @settings(max_examples=300, deadline=None)
 @given(PIECES, st.lists(st.integers(0, 3), min_size=1, max_size=30), st.sampled_from([1, 2, 7, 20]))
+@example([[0, 2, 0, 0, 0, 2, 0, 0, 0]], [0, 0, 0, 0], 20)
 def test_equal_windows_get_two_occurrences_of_one_symbol(pieces, order, width):
     tokens = [token for n in order for token in pieces[n % len(pieces)]] + [9] * width
     names = {}
